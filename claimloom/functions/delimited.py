@@ -2,11 +2,14 @@
 
 A field is plain (no comma, no leading quote) or wholly enclosed in double quotes, with inner
 quotes doubled; backslashes mean nothing. Spark's CSV reader repairs broken quotes and drops blank
-lines without a trace, whereas a load has to account for every line.
+lines without a trace, whereas a load has to account for every line. So a pattern judges each
+line, and Spark's parser reads the sound ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,17 +18,26 @@ NULL_SPELLINGS = ("", "NULL", "null")
 
 # Possessive repeats keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
+def has_fields(line: Column, count: int) -> Column:
+    """Whether ``line`` is exactly ``count`` sound fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z")
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields in ``line``; null if its quoting is broken."""
+    fields = F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of ``line`` as written, quotes included; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+def read_fields(line: Column, columns: Sequence[str]) -> Column:
+    """A sound line as a struct of texts, unquoted but otherwise as written."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in columns), _DOUBLED_QUOTES)
 
 
-def field_value(field: Column) -> Column:
-    """The value that one of :func:`split_fields` stands for."""
-    missing = [*NULL_SPELLINGS, *(f'"{spelling}"' for spelling in NULL_SPELLINGS)]
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(missing), None).when(field.startswith('"'), unquoted).otherwise(field)
+def null_if_missing(column: str) -> Column:
+    """The text in ``column``, or null if it spells a missing value."""
+    return F.expr(f"IF({column} IN {NULL_SPELLINGS}, NULL, {column})")

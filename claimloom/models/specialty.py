@@ -69,8 +69,9 @@ def _predict(evidence: DataFrame, weights: DataFrame) -> DataFrame:
         .agg((F.count("*") - 1).alias("substances"))
     )
     score = F.col("weight") + F.col("substances") * F.col("unseen")
+    # The join multiplies rows by specialties; with an npi's rows together they are summed at once.
     return (
-        lookup(evidence, weights, ["generic_name"])
+        lookup(evidence.repartition("npi"), weights, ["generic_name"])
         .groupBy("npi", "specialty")
         .agg(F.sum("weight").alias("weight"), F.sum("unseen").alias("unseen"))
         .join(sizes, "npi")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.delimited import field_value, split_fields
+from claimloom.functions import delimited
 from claimloom.functions.numbers import widen
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
@@ -27,31 +27,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     if "segment" not in lines.columns:
         lines = lines.withColumn("segment", F.lit(0))
-    expected, found = len(RELEASE_COLUMNS), F.array_size("fields")
-    verdict = F.when(F.col("line_no") == 1, HEADER).when(found == expected, GOOD).otherwise(REJECTED)
+    line, expected, found = F.col("line"), len(RELEASE_COLUMNS), F.col("field_count")
+    verdict = (
+        F.when(F.col("line_no") == 1, HEADER)
+        .when(delimited.has_fields(line, expected), GOOD)
+        .otherwise(REJECTED)
+    )
     reason = (
         F.when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
         .otherwise("bad_quote")
     )
-    evidence = {
-        "line_no": F.col("line_no"),
-        "line": F.col("line"),
-        "reason": reason,
-        "field_count": found,
-    }
     good, rejected = F.col("verdict") == GOOD, F.col("verdict") == REJECTED
     return (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumn("verdict", verdict)
+        lines.withColumn("verdict", verdict)
+        .withColumn("fields", F.when(good, delimited.read_fields(line, RELEASE_COLUMNS)))
+        .withColumn("field_count", F.when(rejected, delimited.field_count(line)))
         .select(
             "file_name",
             "segment",
-            *(F.when(rejected, value).alias(name) for name, value in evidence.items()),
-            *(
-                F.when(good, field_value(F.get("fields", place))).alias(name)
-                for place, name in enumerate(RELEASE_COLUMNS)
-            ),
+            F.when(rejected, F.col("line_no")).alias("line_no"),
+            F.when(rejected, line).alias("line"),
+            F.when(rejected, reason).alias("reason"),
+            "field_count",
+            *(delimited.null_if_missing(f"fields.{name}").alias(name) for name in RELEASE_COLUMNS),
             "verdict",
         )
     )

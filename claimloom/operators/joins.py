@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.hashing import scatter
+from claimloom.session import shuffle_tasks
 
 # Salting copies rows of the right side, so only joins driven by the left side stay correct.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
@@ -46,7 +47,7 @@ def lookup(
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
     piece_count = F.coalesce("_pieces", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
@@ -80,7 +81,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that fills over half a task, the pieces to cut it into."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     # Fewer than 2 * tasks keys can be that large; the extra row is the grand total.
     sizes = dict(
         rows.select(F.xxhash64(*on).alias("_hash"))

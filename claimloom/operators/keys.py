@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.sources.layout import clustered
 from claimloom.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def with_dense_keys(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
     The rows are sorted into files once, and a row's key is its index in its file plus the size
     of the files before it. So no task sees all rows, and a retry or a rerun gives the same keys.
     """
-    stored = materialize(rows.orderBy(*rows.columns))
+    stored = materialize(clustered(rows, rows.columns))
     placed = stored.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),

@@ -18,6 +18,8 @@ WITHHELD_MIN, WITHHELD_MAX = 1, 10
 
 DRUG_NAMES = ("drug_name", "generic_name")
 
+SOUND, BROKEN = "sound", "broken"
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -41,9 +43,6 @@ class Measure:
     def is_withheld(self) -> Column:
         return F.trim(self.source).eqNullSafe(WITHHELD_MARK)
 
-    def is_unreadable(self) -> Column:
-        return ~self.is_missing() & ~self.is_withheld() & self.value().isNull()
-
 
 BENEFICIARIES = Measure("beneficiary_count", "tot_benes", parse_count)
 CLAIMS = Measure("claim_count", "tot_clms", parse_count)
@@ -52,6 +51,9 @@ DAY_SUPPLY = Measure("total_day_supply", "tot_day_suply", parse_count)
 COST = Measure("total_drug_cost", "tot_drug_cst", parse_amount)
 MEASURES = (BENEFICIARIES, CLAIMS, FILLS, DAY_SUPPLY, COST)
 
+# The raw columns that a staged claim is made from.
+CLAIM_SOURCES = ("prscrbr_npi", "brnd_name", "gnrc_name", *(measure.source for measure in MEASURES))
+
 
 def becomes_claim() -> Column:
     """Whether a raw row reaches the claim staging table."""
@@ -65,8 +67,7 @@ def stage_claims(raw: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame
     """
     return raw.where(becomes_claim()).select(
         require_id("prscrbr_npi").alias("npi"),
-        cleaned_upper("brnd_name").alias("drug_name"),
-        cleaned_upper("gnrc_name").alias("generic_name"),
+        *_drug_names(),
         *(measure.staged().alias(measure.name) for measure in MEASURES),
         *keep,
     )
@@ -131,15 +132,43 @@ def apply_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
-def screen_claims(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into the sound ones and those, with their ``reasons``, that break a rule."""
+def screen_claims(raw: DataFrame) -> DataFrame:
+    """Judge every raw row, reading each value once. No value fails the job.
+
+    A row whose ``verdict`` is sound has the columns of a staged claim. A broken one has the
+    whole ``raw_row`` and the ``reasons``, which name the rules that it breaks.
+    """
+    typed = raw.select(
+        "*",
+        parse_id("prscrbr_npi").alias("npi"),
+        *_drug_names(),
+        *(measure.value().alias(measure.name) for measure in MEASURES),
+    )
+    unreadable = (
+        F.col(measure.name).isNull() & ~F.trim(measure.source).isin("", WITHHELD_MARK)
+        for measure in MEASURES
+    )
     rules = {
-        "bad_npi": parse_id("prscrbr_npi").isNull(),
-        "missing_drug": cleaned("brnd_name").isNull() | cleaned("gnrc_name").isNull(),
-        "negative_cost": COST.value() < 0,
-        "unreadable_measure": F.greatest(*(measure.is_unreadable() for measure in MEASURES)),
+        "bad_npi": F.col("npi").isNull(),
+        "missing_drug": F.col("drug_name").isNull() | F.col("generic_name").isNull(),
+        "negative_cost": F.col(COST.name) < 0,
+        "unreadable_measure": F.greatest(*unreadable),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    judged = raw.withColumn("reasons", reasons)
     sound = F.col("reasons") == ""
-    return judged.where(sound).drop("reasons"), judged.where(~sound)
+    return typed.withColumn("reasons", reasons).select(
+        "npi",
+        *DRUG_NAMES,
+        *(F.zeroifnull(measure.name).alias(measure.name) for measure in MEASURES),
+        "file_name",
+        F.when(~sound, F.struct(*raw.columns)).alias("raw_row"),
+        "reasons",
+        F.when(sound, SOUND).otherwise(BROKEN).alias("verdict"),
+    )
+
+
+def _drug_names() -> list[Column]:
+    return [
+        cleaned_upper("brnd_name").alias("drug_name"),
+        cleaned_upper("gnrc_name").alias("generic_name"),
+    ]

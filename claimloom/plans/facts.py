@@ -26,7 +26,7 @@ def replace_year(tx: Transaction, reporting_year: int) -> None:
     claims = tx.read(STG_CLAIMS)
     providers = scd2.current(tx.read(DIM_PROVIDER))
     fact = star.claim_fact(claims, tx.read(DIM_DRUG), providers, reporting_year)
-    tx.replace_partition(FCT_CLAIMS, reporting_year, fact, expected_rows=claims.count())
+    tx.replace_partitions(FCT_CLAIMS, [reporting_year], fact, expected_rows=claims.count())
 
 
 def store_clustered(tx: Transaction, fact: DataFrame) -> None:

@@ -25,18 +25,11 @@ class Load:
 def load_lines(tx: Transaction, lines: DataFrame) -> Load:
     """Append good lines to the raw table, bad ones to the rejects, and log every file.
 
-    The text is read and parsed once and written once, into a folder per verdict. The good folder
-    joins the raw table as it is; rejects and counts come from the written columns.
+    The text is read and parsed once; rejects and counts come from the written columns.
     """
     loaded_at = utc_now()
     parsed = ingest.parse_lines(lines).withColumn("loaded_at", F.lit(loaded_at))
-    folder = tx.new_folder(RAW_CLAIMS)
-    parsed.write.partitionBy("verdict").parquet(folder.path)
-    good = folder / f"verdict={ingest.GOOD}"
-    good.make_folder()
-    tx.attach(RAW_CLAIMS, good.path)
-
-    stored = tx.spark.read.schema(parsed.schema).parquet(folder.path)
+    stored = tx.append_accepted(RAW_CLAIMS, parsed, ingest.GOOD)
     tallies = ingest.segment_tallies(stored)
     rejects = ingest.rejected_lines(stored, tallies)
     tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at)))

@@ -38,7 +38,7 @@ def expire_changed(
 ) -> None:
     """Close the current versions that ``source`` outdates. Closed versions are not rewritten."""
     current = scd2.current(tx.read_or_empty(DIM_PROVIDER))
-    tx.replace_partition(DIM_PROVIDER, True, scd2.expire(current, source, run_date, rules))
+    tx.replace_partitions(DIM_PROVIDER, [True], scd2.expire(current, source, run_date, rules))
 
 
 def insert_missing(tx: Transaction, source: DataFrame, run_date: date) -> None:

@@ -28,9 +28,10 @@ def rebuild_claims(tx: Transaction) -> None:
 
 def rebuild_screened_claims(tx: Transaction) -> None:
     """Stage only the sound raw rows, and quarantine the others whole."""
-    sound, broken = staging.screen_claims(tx.read(RAW_CLAIMS))
-    tx.replace(QUARANTINED_CLAIMS, broken)
-    tx.replace(STG_CLAIMS, staging.stage_claims(sound, keep=["file_name"]))
+    tx.truncate(STG_CLAIMS)
+    judged = tx.append_accepted(STG_CLAIMS, staging.screen_claims(tx.read(RAW_CLAIMS)), staging.SOUND)
+    broken = judged.where(F.col("verdict") == staging.BROKEN)
+    tx.replace(QUARANTINED_CLAIMS, broken.select("raw_row.*", "reasons"))
 
 
 def rebuild_corrected_claims(tx: Transaction) -> None:

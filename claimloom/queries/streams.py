@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom import tables
+from claimloom.operators.staging import CLAIM_SOURCES
 from claimloom.queries.release import ENGINEER, fresh_warehouse
 from claimloom.sources.extracts import (
     DQ_LOG,
@@ -30,7 +31,7 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals per state and specialty once the whole release has streamed in."""
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
-    replay_rows(claims.running_totals, warehouse, RAW_CLAIMS.read(spark, data_dir))
+    replay_rows(claims.running_totals, warehouse, _claim_feed(spark, data_dir))
     return warehouse.snapshot().read_or_empty(tables.LIVE_TOTALS)
 
 
@@ -46,13 +47,13 @@ def stream_provider_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prescriber's newest record after the update feed has arrived in any order."""
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     replay_rows(providers.upsert_latest, warehouse, PROVIDER_UPDATES.read(spark, data_dir))
-    return warehouse.read(tables.PROVIDER_LATEST, ENGINEER).drop("update_id")
+    return warehouse.read(tables.PROVIDER_LATEST, ENGINEER).drop("update_id", "bucket")
 
 
 def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks of every file once all of its rows have arrived."""
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.check_files, warehouse, RAW_CLAIMS.read(spark, data_dir))
+    replay_rows(monitoring.check_files, warehouse, _claim_feed(spark, data_dir))
     return monitoring.latest_file_results(warehouse.snapshot().read_or_empty(tables.DQ_FILE_RESULTS))
 
 
@@ -68,3 +69,8 @@ def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_dir)
     replay_rows(monitoring.load_windows, warehouse, LOAD_LOG.read(spark, data_dir))
     return warehouse.snapshot().read_or_empty(tables.LOAD_WINDOWS)
+
+
+def _claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows, without the columns that claim streams never read."""
+    return RAW_CLAIMS.read(spark, data_dir).select("file_name", *CLAIM_SOURCES)

@@ -27,9 +27,9 @@ class Location:
         """The absolute form of the path, with its file system."""
         return self._fs.makeQualified(self._handle).toString()
 
-    def encoded_path(self) -> str:
-        """The absolute path as Spark's file metadata spells it, without the file system."""
-        return self._fs.makeQualified(self._handle).toUri().getRawPath().rstrip("/")
+    def absolute_path(self) -> str:
+        """The absolute form of the path, without its file system or a closing slash."""
+        return self._fs.makeQualified(self._handle).toUri().getPath().rstrip("/")
 
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
@@ -83,7 +83,8 @@ class OwnFolder(Location):
     """A folder whose random name this run drew, and so the only kind that it may remove."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._handle, True)

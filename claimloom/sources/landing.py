@@ -8,19 +8,24 @@ Spark reads a large file in several splits at once, so lines are numbered per ``
 split of one physical file): a header is line 1 and data lines count from 2.
 """
 
+import re
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, unquote_plus, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.session import shuffle_tasks
 from claimloom.sources.files import Location
 from claimloom.tables import RELEASE_COLUMNS
 
-LINES_PER_PIECE = 1_000_000
+_MIN_PIECE_LINES = 5_000
+_MAX_PIECE_LINES = 1_000_000
 
-_PIECE_FOLDER = r"(?:\A|/)piece=(-?[0-9]+)-([^/]*)/[^/]+\z"
+_PIECE_FOLDER = re.compile(r"(?:^|/)piece=(-?[0-9]+)-([^/]*)/[^/]+$")
 
 
 class LandingFolder:
@@ -29,12 +34,12 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._locate = _locator(Location(spark, path).absolute_path())
 
     def files(self) -> DataFrame:
         """``file_name`` and ``file_path`` of every physical file, without opening any."""
         listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        name, _ = self._delivery(F.col("_metadata.file_path"))
-        return listing.select(name.alias("file_name"), F.col("path").alias("file_path"))
+        return self._placed(listing).select("place.file_name", F.col("path").alias("file_path"))
 
     def lines(self, only: Sequence[str] | None = None) -> DataFrame:
         """The lines of all files, or of those with the given paths."""
@@ -48,47 +53,32 @@ class LandingFolder:
         reader = reader.option("maxFileAge", "36500d")
         return self._numbered(reader.text(self.path, recursiveFileLookup=True))
 
+    def _placed(self, scan: DataFrame) -> DataFrame:
+        split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")
+        return scan.withColumn("place", self._locate(split))
+
     def _numbered(self, text: DataFrame) -> DataFrame:
-        path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        name, piece = self._delivery(path)
-        first_line_no = F.when(offset == 0, 1).otherwise(2)
-        return text.select(
-            name.alias("file_name"),
-            F.struct(piece.alias("piece"), offset.alias("offset")).alias("segment"),
-            (_place_in_run(F.xxhash64(path, offset)) + first_line_no).alias("line_no"),
+        return self._placed(text).select(
+            "place.file_name",
+            F.struct("place.piece", "place.offset").alias("segment"),
+            "place.line_no",
             F.col("value").alias("line"),
         )
 
-    def _delivery(self, file_path: Column) -> tuple[Column, Column]:
-        """The delivery's name and the piece's number for the URI of a physical file."""
-        root = Location(self.spark, self.path).encoded_path()
-        relative = F.substring_index(file_path, f"{root}/", -1)
-        is_piece = relative.contains("piece=") & relative.rlike(_PIECE_FOLDER)
-        # A piece's name is encoded three times: by the writer, as a folder name and as a URI.
-        encoded = F.regexp_extract(relative, _PIECE_FOLDER, 2)
-        piece_name = F.url_decode(F.url_decode(F.url_decode(encoded)))
-        plain_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        number = F.regexp_extract(relative, _PIECE_FOLDER, 1).try_cast("bigint")
-        return (
-            F.when(is_piece, piece_name).otherwise(plain_name),
-            F.when(is_piece, number).otherwise(0),
-        )
-
 
 def write_deliveries(
-    lines: DataFrame,
-    path: str,
-    *,
-    grouped_by: Sequence[str] = (),
-    lines_per_piece: int = LINES_PER_PIECE,
+    lines: DataFrame, path: str, *, grouped_by: Sequence[str] = (), piece_lines: int | None = None
 ) -> None:
     """Lay archived lines (``file_name``, ``line_no``, ``line``) out as a new landing folder.
 
-    No task gets more than ``lines_per_piece`` lines of a delivery in one piece. The columns in
-    ``grouped_by`` become folders above the pieces.
+    A delivery is cut into pieces of ``piece_lines``, by default half a task's fair share. The
+    columns in ``grouped_by`` become folders above the pieces.
     """
+    tasks = shuffle_tasks(lines.sparkSession)
+    if piece_lines is None:
+        piece_lines = min(max(lines.count() // (2 * tasks), _MIN_PIECE_LINES), _MAX_PIECE_LINES)
     is_header = F.col("line_no") == 1
-    number = F.floor((F.col("line_no") - 1) / lines_per_piece)
+    number = F.floor((F.col("line_no") - 1) / piece_lines)
     pieces = lines.withColumn("piece", F.concat_ws("-", number, F.url_encode("file_name")))
     folders = [*grouped_by, "piece"]
     header = F.coalesce(F.max(F.when(is_header, F.col("line"))), F.lit(",".join(RELEASE_COLUMNS)))
@@ -97,7 +87,7 @@ def write_deliveries(
         pieces.where(~is_header)
         .select(*folders, "line", "line_no")
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(*folders)
+        .repartition(tasks, *folders)
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy(*folders)
@@ -106,26 +96,38 @@ def write_deliveries(
 
 
 def _without_wildcards(path: str) -> str:
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _place_in_run(label: Column) -> Column:
-    """Number the rows from 0 within each run of equal labels, in the order of the scan.
+def _locator(root: str):
+    """A function that gives each row, from its split's offset and URI, its place in a delivery.
 
-    The text source has no row index, and a window would shuffle every line to make one. Only
-    the eight-byte label goes to Python; the lines stay in the JVM.
+    The text source has no row index, and a window would shuffle every line to make one. This
+    counts the rows of a split as they stream by. The lines themselves stay in the JVM, and the
+    function is self-contained, so executors need not have this package.
     """
 
-    @F.arrow_udf("bigint")
-    def place_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        open_label, open_length = None, 0
+    def delivery(uri: str) -> tuple[str, int]:
+        relative = unquote(urlsplit(uri).path).removeprefix(f"{root}/")
+        piece = _PIECE_FOLDER.search(relative)
+        # Spark escapes the already encoded name once more when it makes the folder.
+        return (unquote_plus(unquote(piece[2])), int(piece[1])) if piece else (relative, 0)
+
+    @F.arrow_udf("file_name string, piece bigint, offset bigint, line_no bigint")
+    def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_split, line_no = None, 0
         for batch in batches:
-            labels = batch.to_numpy()
-            rows = np.arange(len(labels))
-            run_start = np.where(labels != np.roll(labels, 1), rows, -open_length)
-            run_start[0] = -open_length if labels[0] == open_label else 0
-            places = rows - np.maximum.accumulate(run_start)
-            open_label, open_length = labels[-1], places[-1] + 1
-            yield pa.array(places)
-
-    return place_in_run.asNondeterministic()(label)
+            runs, places = pc.run_end_encode(batch), []
+            for split, rows in zip(runs.values.to_pylist(), np.diff(runs.run_ends, prepend=0)):
+                offset, _, uri = split.partition(" ")
+                if split != open_split:
+                    open_split, line_no = split, 1 if offset == "0" else 2
+                columns = [pa.repeat(value, rows) for value in (*delivery(uri), int(offset))]
+                columns.append(pa.array(np.arange(line_no, line_no + rows)))
+                places.append(
+                    pa.StructArray.from_arrays(columns, ["file_name", "piece", "offset", "line_no"])
+                )
+                line_no += rows
+            yield pa.concat_arrays(places)
+
+    return locate.asNondeterministic()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import reduce
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.masking import Mask
 from claimloom.sources import layout
 from claimloom.sources.files import Location, OwnFolder
-from claimloom.tables import Table
+from claimloom.tables import ALL_TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,18 @@ class Warehouse:
         """The committed table as ``role`` sees it."""
         return self.snapshot().read_as(table, role)
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only commits before the last ``keep_versions`` use.
+
+        The warehouse never deletes committed data; this list is for a retention job.
+        """
+        newest = self.snapshot().version
+        old, kept = set(), set()
+        for version in range(1, newest + 1):
+            in_use = kept if version > newest - max(keep_versions, 1) else old
+            in_use.update(self.snapshot(version).own_folders())
+        return sorted(old - kept)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes when it ends, or discard them all if it raises."""
@@ -123,6 +135,15 @@ class Snapshot:
         folders = self._folders(table)
         return self._scan(table, {name: folders[name] for name in folders if name not in old})
 
+    def own_folders(self) -> list[str]:
+        """The folders inside the warehouse that hold this state; attached ones are left out."""
+        return [
+            f"{self._home(table)}/{folder}"
+            for table in ALL_TABLES
+            for folder in self._folders(table)
+            if not _is_attached(folder)
+        ]
+
     def progress(self, name: str) -> Any:
         """What a job last recorded under ``name``, or None."""
         return self._get("progress", name)
@@ -141,7 +162,7 @@ class Snapshot:
         home = self._home(table)
         plain, partitioned = [], []
         for folder, partition in folders.items():
-            path = folder if ":/" in folder else f"{home}/{folder}"
+            path = folder if _is_attached(folder) else f"{home}/{folder}"
             (plain if partition is None else partitioned).append(path)
         scans = []
         if plain:
@@ -171,28 +192,45 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just those rows as stored."""
         added = self._write(table, rows)
-        self._set("table", table.name, self._folders(table) | added)
+        self._add(table, added)
         return self._scan(table, added)
 
-    def replace_partition(
-        self, table: Table, value: int | bool, rows: DataFrame, expected_rows: int | None = None
+    def append_accepted(self, table: Table, rows: DataFrame, accepted: str) -> DataFrame:
+        """Add those ``rows`` whose ``verdict`` is ``accepted``, and return all of them as stored.
+
+        The rows are computed once and written into a folder per verdict. The accepted folder
+        joins the table as it is, and the few other rows can be read back without touching it.
+        """
+        folder = self._new_folder(table)
+        rows.write.partitionBy("verdict").parquet(folder.path)
+        part = f"verdict={accepted}"
+        (folder / part).make_folder()
+        self._add(table, {f"{folder.name}/{part}": None})
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def replace_partitions(
+        self,
+        table: Table,
+        values: Iterable[int | bool],
+        rows: DataFrame,
+        expected_rows: int | None = None,
     ) -> None:
-        """Drop one partition and add ``rows``, leaving the files of all others as they are."""
+        """Drop some partitions and add ``rows``, leaving the files of all others as they are."""
         folders = self._folders(table)
         if None in folders.values():
             raise ValueError(f"{table.name} has files that are not partitioned; rewrite it first")
-        dropped = f"{table.partition_by}={str(value).lower()}"
-        kept = {folder: part for folder, part in folders.items() if part != dropped}
+        dropped = {f"{table.partition_by}={str(value).lower()}" for value in values}
+        kept = {folder: part for folder, part in folders.items() if part not in dropped}
         self._set("table", table.name, kept | self._write(table, rows, expected_rows))
 
+    def rewrite(self, table: Table) -> None:
+        """Write the table anew in its own layout, merging the small files that appends leave."""
+        rows = self.read(table)
+        self.replace(table, rows, rows.count() if table.cluster_by else None)
+
     def attach(self, table: Table, path: str) -> None:
         """Add existing Parquet files to the table without copying them. They must not change."""
-        inside = f"{self._home(table)}/"
-        if path.startswith(inside):
-            folder = path.removeprefix(inside)
-        else:
-            folder = Location(self.spark, path).qualified()
-        self._set("table", table.name, self._folders(table) | {folder: None})
+        self._add(table, {Location(self.spark, path).qualified(): None})
 
     def truncate(self, table: Table) -> None:
         """Make the table empty, creating it if need be."""
@@ -213,12 +251,6 @@ class Transaction(Snapshot):
         """Commit a small JSON value together with the tables that it describes."""
         self._set("progress", name, value)
 
-    def new_folder(self, table: Table) -> OwnFolder:
-        """A place for new files of the table, which is removed if the transaction fails."""
-        folder = Location(self.spark, self._home(table)).new_folder("write_id=")
-        self._written.append(folder)
-        return folder
-
     def applied_to(self, newest: Snapshot) -> dict[str, Any]:
         """The manifest that results from committing on top of ``newest``."""
         stale = sorted(key for key in self._used if newest.entries.get(key) != self._base.get(key))
@@ -241,6 +273,14 @@ class Transaction(Snapshot):
         self._used.add(f"{kind}/{name}")
         self.entries[f"{kind}/{name}"] = value
 
+    def _add(self, table: Table, folders: dict[str, str | None]) -> None:
+        self._set("table", table.name, self._folders(table) | folders)
+
+    def _new_folder(self, table: Table) -> OwnFolder:
+        folder = Location(self.spark, self._home(table)).new_folder("write_id=")
+        self._written.append(folder)
+        return folder
+
     def _write(
         self, table: Table, rows: DataFrame, expected_rows: int | None = None
     ) -> dict[str, str | None]:
@@ -249,9 +289,13 @@ class Transaction(Snapshot):
         if table.cluster_by:
             rows = layout.clustered(rows, [*partition_by, *table.cluster_by])
         options = {} if expected_rows is None else layout.page_options(expected_rows)
-        folder = self.new_folder(table)
+        folder = self._new_folder(table)
         rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
-        name = folder.path.rpartition("/")[2]
         if not partition_by:
-            return {name: None}
-        return {f"{name}/{part}": part for part in folder.names(f"{table.partition_by}=*")}
+            return {folder.name: None}
+        return {f"{folder.name}/{part}": part for part in folder.names(f"{table.partition_by}=*")}
+
+
+def _is_attached(folder: str) -> bool:
+    """Whether a manifest names the folder by its URI rather than within its table's home."""
+    return ":/" in folder

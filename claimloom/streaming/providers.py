@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +15,11 @@ from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.streaming.sink import checkpointed, commit_batches
 from claimloom.tables import DIM_PROVIDER, PROVIDER_LATEST
 
+# The names under which these streams keep their progress in the warehouse.
 _MERGED_RUNS = "provider_runs"
+_BUCKETS = "provider_latest_buckets"
+
+_MIN_BUCKETS = 8
 
 
 def merge_runs(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
@@ -46,20 +50,39 @@ def merge_runs(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     return checkpointed(records, warehouse, _MERGED_RUNS).foreachBatch(merge)
 
 
-def upsert_latest(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
+def upsert_latest(
+    warehouse: Warehouse, updates: DataFrame, bucket_rows: int = 1_000_000
+) -> DataStreamWriter:
     """Keep each npi's newest record, starting from the dimension's current rows.
 
-    A row remembers the update that it came from, so a stale update never overwrites it.
+    A row remembers the update that it came from, so a stale update never overwrites it. The
+    table is hashed into buckets of about ``bucket_rows``, and a batch rewrites only its own.
     """
+    buckets = _seed_latest(warehouse, bucket_rows)
 
     def upsert(tx: Transaction, batch: DataFrame, _: int) -> None:
-        both = tx.read(PROVIDER_LATEST).unionByName(batch)
-        tx.replace(PROVIDER_LATEST, latest_per_key(both, ["npi"], UPDATE_ORDER))
+        touched = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+        both = tx.read(PROVIDER_LATEST).where(F.col("bucket").isin(touched)).unionByName(batch)
+        newest = latest_per_key(both, ["npi"], UPDATE_ORDER)
+        tx.replace_partitions(PROVIDER_LATEST, touched, newest.hint("rebalance", "bucket"))
+
+    records = provider_records(updates, UPDATE_ORDER).withColumn("bucket", _bucket(buckets))
+    return commit_batches(records, warehouse, PROVIDER_LATEST.name, upsert)
+
 
+def _seed_latest(warehouse: Warehouse, bucket_rows: int) -> int:
+    """Fill the table unless an earlier start did, and return its number of buckets."""
     with warehouse.transaction() as tx:
         if not tx.has(PROVIDER_LATEST):
             current = scd2.current(tx.read_or_empty(DIM_PROVIDER))
-            newest = latest_per_key(current, ["npi"], ["provider_key"])
-            tx.replace(PROVIDER_LATEST, newest.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None))))
-    records = provider_records(updates, UPDATE_ORDER)
-    return commit_batches(records, warehouse, PROVIDER_LATEST.name, upsert)
+            buckets = max(current.count() // bucket_rows, _MIN_BUCKETS)
+            seed = latest_per_key(current, ["npi"], ["provider_key"]).withColumns(
+                {**dict.fromkeys(UPDATE_ORDER, F.lit(None)), "bucket": _bucket(buckets)}
+            )
+            tx.replace(PROVIDER_LATEST, seed.hint("rebalance", "bucket"))
+            tx.record_progress(_BUCKETS, buckets)
+        return tx.progress(_BUCKETS)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("npi"), buckets).cast("int")

@@ -164,7 +164,10 @@ PROVIDER_HISTORY = Table(
 )
 
 PROVIDER_LATEST = Table(
-    "analytics", "provider_latest", {**_PROVIDER, "changed_at": "timestamp", "update_id": "bigint"}
+    "analytics",
+    "provider_latest",
+    {**_PROVIDER, "changed_at": "timestamp", "update_id": "bigint", "bucket": "int"},
+    partition_by="bucket",
 )
 
 DIM_DRUG = Table(

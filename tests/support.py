@@ -121,7 +121,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     with duck(folder) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     result = actual.toArrow()
     assert _columns(result) == _columns(expected), f"{_columns(result)} != {_columns(expected)}"
     assert_same_rows(result, tuples(expected))
