@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from claimloom.queries.common_sql import PROVIDER_NAME
 from claimloom.queries.loading_sql import GOOD_ROWS
 from claimloom.queries.providers_sql import merged
@@ -20,11 +18,8 @@ def _latest_updates(condition: str = "true") -> str:
     ORDER BY changed_at DESC, update_id DESC"""
 
 
-def merged_run(dimension: str, run_date: date) -> str:
-    """The dimension after one run of the feed. The runs themselves come from the data."""
-    day = f"DATE '{run_date}'"
-    return merged(dimension, _latest_updates(f"run_date = {day}"), day)
-
+# The table ``dimension`` after the feed's run of the date ``$run``; apply it to each run in turn.
+MERGED_RUN = merged("FROM dimension", _latest_updates("run_date = $run"), "$run::DATE")
 
 STAGED_CLAIMS_OF_LANDED_FILES = f"""
 WITH raw_claims AS ({GOOD_ROWS})

@@ -20,6 +20,8 @@ from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS
 
 HEADER = ",".join(RELEASE_COLUMNS)
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # A sound release row. The prescriber and the drug are made up for the tests.
 SOUND_ROW = {
     "prscrbr_npi": "3000000001",
