@@ -62,7 +62,12 @@ def _adopt(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> No
 
 def _load(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Append the CSV files that were not loaded before to the raw table."""
-    load.load_new_files(warehouse, options.landing).show(truncate=False)
+    if options.replace:
+        with warehouse.transaction() as tx:
+            report = load.reload_folder(tx, options.landing).report
+    else:
+        report = load.load_new_files(warehouse, options.landing)
+    report.show(truncate=False)
 
 
 def _watch(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
@@ -120,7 +125,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("build", _build).add_argument("landing")
     command("adopt", _adopt).add_argument("extracts")
-    command("load", _load).add_argument("landing")
+    loading = command("load", _load)
+    loading.add_argument("landing")
+    loading.add_argument(
+        "--replace", action="store_true", help="start a new release: write the raw table anew"
+    )
     watch = command("watch", _watch)
     watch.add_argument("landing")
     watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

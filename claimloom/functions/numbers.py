@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept 'NaN', '30d', hexadecimal floats and tabs, so a pattern goes first.
+# The usual spellings have short patterns of their own, which spare them the range checks.
 _DIGITS = r"\A[0-9]++\z"
+_SHORT_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 _WIDE_INTEGER = "decimal(38,0)"
@@ -30,7 +32,8 @@ def parse_amount(text: Column | str) -> Column:
     """A decimal number with optional sign, fraction and exponent as a finite double, or null."""
     bare = F.trim(text)
     value = bare.try_cast("double")
-    return F.when(bare.rlike(_DECIMAL), F.when(F.abs(value) < float("inf"), value))
+    finite = F.when(F.abs(value) < float("inf"), value)
+    return F.when(bare.rlike(_SHORT_DECIMAL), value).when(bare.rlike(_DECIMAL), finite)
 
 
 def parse_count(text: Column | str) -> Column:
@@ -64,6 +67,11 @@ def widen(integer: Column) -> Column:
     return integer.cast(_WIDE_INTEGER)
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The quotient of two integers, cut towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """The exact quotient of two integers, rounded half away from zero; null for a divisor of 0.
 
@@ -71,7 +79,7 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """
     scale = 10**places
     top, bottom = F.abs(widen(dividend)), F.abs(widen(divisor))
-    units = F.call_function("div", top * (2 * scale) + bottom, bottom * 2)
+    units = whole_quotient(top * (2 * scale) + bottom, bottom * 2)
     signed = F.when((dividend < 0) != (divisor < 0), -units).otherwise(units)
     return F.when(divisor != 0, signed / scale)
 

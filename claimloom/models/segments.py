@@ -52,5 +52,6 @@ def segment_prescribers(profiles: DataFrame, segments: int = 8, seed: int = 42)
         for name, (mean, spread) in zip(FEATURES, moments)
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+    # The block solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

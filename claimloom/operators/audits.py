@@ -1,4 +1,4 @@
-"""Where rows and money are lost, doubled or understated on their way through the layers."""
+"""Where rows and money are lost or doubled on their way through the layers."""
 
 from __future__ import annotations
 
@@ -129,19 +129,6 @@ def fact_orphans(fact: DataFrame, dimension: DataFrame, drugs: DataFrame) -> Dat
     )
 
 
-def suppression_bounds(raw: DataFrame) -> DataFrame:
-    """Per drug, the least and greatest beneficiary total that its withheld counts allow."""
-    claims = staging.stage_claims(raw, [staging.BENEFICIARIES.is_withheld().alias("withheld")])
-    withheld, reported = F.count_if("withheld"), F.sum("beneficiary_count")
-    return claims.groupBy(*staging.DRUG_NAMES).agg(
-        F.count("*").alias("claim_rows"),
-        withheld.alias("withheld_rows"),
-        reported.alias("reported_total"),
-        (reported + staging.WITHHELD_MIN * withheld).alias("lower_bound"),
-        (reported + staging.WITHHELD_MAX * withheld).alias("upper_bound"),
-    )
-
-
 def release_diff(claims: DataFrame, old_fact: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per npi, how many drugs the staged ``claims`` add to, keep or drop from ``old_fact``."""
     names = fully_named(drugs).select("drug_key", *staging.DRUG_NAMES)

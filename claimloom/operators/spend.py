@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.numbers import to_cents, to_dollars
+from claimloom.functions.numbers import sum_where, to_cents, to_dollars, whole_quotient
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import (
     integer_block,
@@ -108,41 +108,103 @@ def rank_movement(fact: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
 
 
 def yoy_state_drug_spend(fact: DataFrame) -> DataFrame:
-    """Each drug's spend per state against the calendar year before, launches and exits included.
+    """Each drug's spend per state against the calendar year before, launches and exits included."""
+    now, before = F.zeroifnull("cents"), F.zeroifnull("previous_cents")
+    return _drug_years(fact).select(
+        "state",
+        "drug_key",
+        "reporting_year",
+        to_dollars(now).alias("total_spend"),
+        to_dollars(before).alias("previous_spend"),
+        "presence",
+        F.try_divide((now - before) * 100.0, before).alias("pct_change"),
+    )
+
 
-    Only years that the fact holds together with the year before are compared.
+def change_breakdown(fact: DataFrame) -> DataFrame:
+    """Split each state's yearly change in spend into launches, withdrawals, volume and price.
+
+    For a drug of both years, volume is its change in claims at the old cost per claim, and price
+    is the rest of its change. The four effects add up to the change in spend.
     """
-    year = F.col("reporting_year")
+    now, before, old_claims = F.col("cents"), F.col("previous_cents"), F.col("previous_claims")
+    at_old_price = before / old_claims * (F.col("claims") - old_claims)
+    volume = to_dollars(sum_where(old_claims > 0, at_old_price))
+    presence = F.col("presence")
+    return (
+        _drug_years(fact)
+        .groupBy("reporting_year", "state")
+        .agg(
+            to_dollars(F.zeroifnull(F.sum(before))).alias("previous_spend"),
+            to_dollars(F.zeroifnull(F.sum(now))).alias("total_spend"),
+            to_dollars(sum_where(presence == "started", now)).alias("launch_effect"),
+            to_dollars(sum_where(presence == "stopped", -before)).alias("withdrawal_effect"),
+            volume.alias("volume_effect"),
+            (to_dollars(F.zeroifnull(F.sum(now - before))) - volume).alias("price_effect"),
+        )
+    )
+
+
+def _drug_years(fact: DataFrame) -> DataFrame:
+    """Per state, drug and year, its cents and claims beside those of the year before, or nulls.
+
+    Only years that the fact holds together with the year before are kept.
+    """
+    year, measures = F.col("reporting_year"), ("cents", "claims")
     # One value per year of the fact.
     years = {value for (value,) in fact.select(year).distinct().collect()}
     comparable = sorted(value for value in years if value - 1 in years)
+    presence = (
+        F.when(F.col("previous_cents").isNull(), "started")
+        .when(F.col("cents").isNull(), "stopped")
+        .otherwise("continued")
+    )
     # Each yearly sum goes to its own year and the next, which spares a self-join.
-    paired = (
+    return (
         fact.groupBy("state", "drug_key", year)
-        .agg(_cents())
+        .agg(_cents(), F.sum("claim_count").alias("claims"))
         .withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("reporting_year", year + F.col("shift"))
         .where(year.isin(comparable))
         .groupBy("state", "drug_key", year)
         .agg(
-            F.sum(F.when(F.col("shift") == 0, F.col("cents"))).alias("now"),
-            F.sum(F.when(F.col("shift") == 1, F.col("cents"))).alias("before"),
+            *(
+                F.sum(F.when(F.col("shift") == shift, F.col(name))).alias(prefix + name)
+                for shift, prefix in enumerate(("", "previous_"))
+                for name in measures
+            )
         )
+        .withColumn("presence", presence)
     )
-    now, before = F.zeroifnull("now"), F.zeroifnull("before")
-    presence = (
-        F.when(F.col("before").isNull(), "started")
-        .when(F.col("now").isNull(), "stopped")
-        .otherwise("continued")
+
+
+def concentration(fact: DataFrame) -> DataFrame:
+    """Per year and state, how unevenly spend lies on its prescribers of positive net spend.
+
+    ``prescribers_for_half`` is the fewest prescribers who account for half of the spend. ``gini``
+    is 0 if all spend alike and nears 1 if one has it all. Both are exact.
+    """
+    market = ["reporting_year", "state"]
+    cents, count, below, total = map(F.col, ("cents", "count", "cents_below", "total_cents"))
+    histogram = materialize(
+        fact.groupBy(*market, "npi").agg(_cents()).where(cents > 0).groupBy(*market, cents).count()
     )
-    return paired.select(
-        "state",
-        "drug_key",
-        year,
-        to_dollars(now).alias("total_spend"),
-        to_dollars(before).alias("previous_spend"),
-        presence.alias("presence"),
-        F.try_divide((now - before) * 100.0, before).alias("pct_change"),
+    ladder = with_preceding(
+        histogram,
+        market,
+        [cents],
+        integer_block(cents),
+        sums={"cents_below": count * cents},
+        totals={"total_cents": count * cents},
+    )
+    # How many prescribers of this amount still fit into the lower half of the spend.
+    fitting = whole_quotient(whole_quotient(total, 2) - below, cents)
+    lorenz_area = F.sum(count * ((2 * below + count * cents) / total)) / F.sum(count)
+    return ladder.groupBy(*market).agg(
+        F.sum(count).alias("prescribers"),
+        to_dollars(F.max(total)).alias("total_spend"),
+        F.sum(count - F.least(F.greatest(fitting, F.lit(0)), count)).alias("prescribers_for_half"),
+        (1 - lorenz_area).alias("gini"),
     )
 
 
@@ -179,7 +241,7 @@ def generic_savings(fact: DataFrame, drugs: DataFrame) -> DataFrame:
 def cost_outliers(fact: DataFrame, factor: int = 5, min_peers: int = 10) -> DataFrame:
     """Prescribers whose cost per claim is over ``factor`` times the drug's median that year."""
     market = ["reporting_year", "drug_key"]
-    per_claim = F.call_function("div", F.sum(to_cents("total_drug_cost")), F.sum("claim_count"))
+    per_claim = whole_quotient(F.sum(to_cents("total_drug_cost")), F.sum("claim_count"))
     prices = materialize(
         paid_claims(fact).groupBy(*market, "npi").agg(per_claim.alias("cents_per_claim"))
     )

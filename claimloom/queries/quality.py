@@ -56,11 +56,6 @@ def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def suppression_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range in which each drug's true beneficiary total lies."""
-    return audits.suppression_bounds(RAW_CLAIMS.read(spark, data_dir))
-
-
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs that each prescriber added, kept or dropped since the last stored year."""
     fact = CLAIM_HISTORY.read(spark, data_dir)

@@ -98,15 +98,6 @@ FROM (
 )
 GROUP BY reporting_year"""
 
-SUPPRESSION_BOUNDS = f"""
-SELECT drug_name, generic_name, count(*) AS claim_rows, count(*) FILTER (withheld) AS withheld_rows,
-       sum(beneficiary_count)::BIGINT AS reported_total,
-       sum(if(withheld, 1, beneficiary_count))::BIGINT AS lower_bound,
-       sum(if(withheld, 10, beneficiary_count))::BIGINT AS upper_bound
-FROM ({TYPED_ROWS})
-WHERE staged
-GROUP BY ALL"""
-
 RELEASE_DIFF = f"""
 SELECT npi,
        CASE WHEN count(was) = 0 THEN 'joined' WHEN count(is_now) = 0 THEN 'left' ELSE 'stayed' END

@@ -35,6 +35,16 @@ def yoy_state_drug_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.yoy_state_drug_spend(CLAIM_HISTORY.read(spark, data_dir))
 
 
+def spend_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each state's yearly change is due to launches, withdrawals, volume and price."""
+    return spend.change_breakdown(CLAIM_HISTORY.read(spark, data_dir))
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few prescribers account for half of each state's yearly spend, and its Gini index."""
+    return spend.concentration(CLAIM_HISTORY.read(spark, data_dir))
+
+
 def generic_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each specialty would have saved per year at the prices of the generics."""
     return spend.generic_savings(

@@ -66,6 +66,41 @@ FROM paired
 WHERE reporting_year IN (SELECT reporting_year FROM spend)
   AND reporting_year - 1 IN (SELECT reporting_year FROM spend)"""
 
+CHANGE_BREAKDOWN = f"""
+WITH volume AS (
+    SELECT state, drug_key, reporting_year, sum(claim_count) AS claims
+    FROM claim_history
+    GROUP BY ALL
+)
+SELECT y.reporting_year, y.state,
+       fsum(previous_spend) AS previous_spend, fsum(total_spend) AS total_spend,
+       fsum(if(presence = 'started', total_spend, 0)) AS launch_effect,
+       fsum(if(presence = 'stopped', -previous_spend, 0)) AS withdrawal_effect,
+       fsum(if(e.claims > 0 AND presence = 'continued',
+               previous_spend * (n.claims - e.claims) / e.claims, 0)) AS volume_effect,
+       fsum(if(presence = 'continued', total_spend - previous_spend, 0)) - volume_effect
+           AS price_effect
+FROM ({YOY_STATE_DRUG_SPEND}) y
+LEFT JOIN volume n ON n.state IS NOT DISTINCT FROM y.state AND n.drug_key = y.drug_key
+                  AND n.reporting_year = y.reporting_year
+LEFT JOIN volume e ON e.state IS NOT DISTINCT FROM y.state AND e.drug_key = y.drug_key
+                  AND e.reporting_year = y.reporting_year - 1
+GROUP BY y.reporting_year, y.state"""
+
+CONCENTRATION = f"""
+SELECT reporting_year, state, count(*) AS prescribers, sum(spend)::DOUBLE AS total_spend,
+       count(*) FILTER (2 * (running - spend) < total) AS prescribers_for_half,
+       (count(*) + 1 - 2 * sum(place * spend) / sum(spend)) / count(*) AS gini
+FROM (
+    SELECT *, sum(spend) OVER (PARTITION BY reporting_year, state) AS total,
+           sum(spend) OVER falling AS running, row_number() OVER falling AS place
+    FROM (SELECT reporting_year, state, npi, sum({EXACT_COST}) AS spend
+          FROM claim_history GROUP BY ALL)
+    WHERE spend > 0
+    WINDOW falling AS (PARTITION BY reporting_year, state ORDER BY spend DESC, npi)
+)
+GROUP BY reporting_year, state"""
+
 GENERIC_SAVINGS = """
 WITH supply AS (
     FROM claim_history JOIN drug_catalog USING (drug_key)

@@ -9,22 +9,25 @@ def _text(column: str) -> str:
     return f"nullif(trim({column}, ' '), '')"
 
 
-def _amount(column: str) -> str:
+def amount_in(column: str) -> str:
+    """A text column as a finite double, null where it is not readable."""
     value = f"try_cast({column} AS DOUBLE)"
     return f"if(regexp_full_match({column}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
-def _count(column: str) -> str:
-    return f"if(regexp_full_match({column}, '{_NUMBER}'), try_cast({_text(column)} AS BIGINT), NULL)"
+def count_in(column: str) -> str:
+    """A text column rounded to a bigint, null where it is not readable."""
+    value = f"try_cast({_text(column)} AS BIGINT)"
+    return f"if(regexp_full_match({column}, '{_NUMBER}'), {value}, NULL)"
 
 
 # Each raw measure as a number, null where it is not readable.
 MEASURE_VALUES = {
-    "tot_benes": _count("tot_benes"),
-    "tot_clms": _count("tot_clms"),
-    "tot_30day_fills": _amount("tot_30day_fills"),
-    "tot_day_suply": _count("tot_day_suply"),
-    "tot_drug_cst": _amount("tot_drug_cst"),
+    "tot_benes": count_in("tot_benes"),
+    "tot_clms": count_in("tot_clms"),
+    "tot_30day_fills": amount_in("tot_30day_fills"),
+    "tot_day_suply": count_in("tot_day_suply"),
+    "tot_drug_cst": amount_in("tot_drug_cst"),
 }
 
 # Every raw row, with the columns of both staging tables beside its own.

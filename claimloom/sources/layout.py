@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 
 from claimloom.functions.hashing import scatter
 
-# A filter reads whole Parquet pages. A table gets about this many pages per column, within the
-# limits below, so that a small table can skip as well as a large one.
-_TARGET_PAGES = 400
-_MIN_PAGE_ROWS = 100
-_MAX_PAGE_ROWS = 20_000
+# A filter reads whole row groups. A table gets at least about this many, so that a small table
+# can skip as well as a large one, whose row groups reach Parquet's limit in bytes first.
+_ROW_GROUPS = 300
+_MIN_GROUP_ROWS = 100
+_MAX_GROUP_ROWS = 100_000_000
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange ``rows`` so that every file and page holds a narrow range of ``columns``.
+    """Arrange ``rows`` so that every file and row group holds a narrow range of ``columns``.
 
     Ranges are used instead of one folder per value, because folders cannot tell null from empty
     text and give rare values tiny files. The last range key spreads a huge cluster over several
@@ -31,10 +31,10 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def page_options(expected_rows: int) -> dict[str, str]:
+def row_group_options(expected_rows: int) -> dict[str, str]:
     """Parquet writer options for a clustered table of about that size."""
-    page_rows = min(max(expected_rows // _TARGET_PAGES, _MIN_PAGE_ROWS), _MAX_PAGE_ROWS)
-    return {"parquet.page.row.count.limit": str(page_rows)}
+    group_rows = min(max(expected_rows // _ROW_GROUPS, _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
+    return {"parquet.block.row.count.limit": str(group_rows)}
 
 
 @dataclass(frozen=True)

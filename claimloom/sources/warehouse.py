@@ -186,7 +186,7 @@ class Transaction(Snapshot):
         self._written: list[OwnFolder] = []
 
     def replace(self, table: Table, rows: DataFrame, expected_rows: int | None = None) -> None:
-        """Make ``rows`` the whole table. ``expected_rows`` sizes the pages of a clustered one."""
+        """Make ``rows`` the whole table. ``expected_rows`` sizes a clustered one's row groups."""
         self._set("table", table.name, self._write(table, rows, expected_rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -288,7 +288,7 @@ class Transaction(Snapshot):
         rows = table.conform(rows)
         if table.cluster_by:
             rows = layout.clustered(rows, [*partition_by, *table.cluster_by])
-        options = {} if expected_rows is None else layout.page_options(expected_rows)
+        options = {} if expected_rows is None else layout.row_group_options(expected_rows)
         folder = self._new_folder(table)
         rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
         if not partition_by:

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 from claimloom.functions.dates import OPEN_END
 from claimloom.sources import extracts
-from tests.support import HEADER, arrow_table, csv_line, data_dir, raw_row, utc
+from tests.support import HEADER, arrow_table, csv_line, data_dir, raw_row, utc, write_extract
 
 HOT_NPI = 8_800_000_008
 
@@ -34,7 +34,7 @@ def _raw_claims() -> list[dict]:
         raw_row(prscrbr_npi=str(8_000_000_000 + place), **dict.fromkeys(measures + senior, text))
         for place, text in enumerate(_ODD_NUMBERS)
     ]
-    names = (None, "", "  ", "zorvax", " Zorvax ", "Zorvax\t", "Zorvax ", "Z" * 3000)
+    names = (None, "", "  ", "zorvax", " Zorvax ", "Zorvax\t", "Zorvax\xa0", "Z" * 3000)
     rows += [raw_row(brnd_name=brand, gnrc_name=generic) for brand in names for generic in names[:4]]
     rows += [
         raw_row(tot_clms="9223372036854775808"),
@@ -197,5 +197,5 @@ def write_odd(folder: Path) -> str:
 def write_empty(folder: Path) -> str:
     """Every extract with its columns and no row."""
     for extract in extracts.ALL_EXTRACTS:
-        pq.write_table(arrow_table(extract.ddl, []), extract.path(folder))
+        write_extract(folder, extract, [])
     return str(folder)

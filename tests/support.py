@@ -11,11 +11,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.sources.extracts import ALL_EXTRACTS
+from claimloom.sources.extracts import ALL_EXTRACTS, Extract
 from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS
 
 HEADER = ",".join(RELEASE_COLUMNS)
@@ -60,6 +61,10 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple | Mapping]) -> Dat
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
+def write_extract(folder: Path, extract: Extract, rows: Iterable[tuple | Mapping]) -> None:
+    pq.write_table(arrow_table(extract.ddl, rows), extract.path(folder))
+
+
 def raw_row(**changes) -> dict:
     return {**SOUND_ROW, "file_name": "a.csv", "loaded_at": utc(2026, 6, 29), **changes}
 

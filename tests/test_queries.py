@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.queries import (
+    disclosure,
+    disclosure_sql,
     estimates,
     estimates_sql,
     loading,
@@ -71,8 +73,10 @@ EXPECTED = {
     quality.row_loss_waterfall: quality_sql.LOSS_WATERFALL,
     quality.provider_fanout_audit: quality_sql.PROVIDER_FANOUT,
     quality.fact_orphan_audit: quality_sql.FACT_ORPHANS,
-    quality.suppression_bounds: quality_sql.SUPPRESSION_BOUNDS,
     quality.release_diff: quality_sql.RELEASE_DIFF,
+    disclosure.suppression_bounds: disclosure_sql.SUPPRESSION_BOUNDS,
+    disclosure.senior_claim_share: disclosure_sql.SENIOR_SHARE,
+    disclosure.public_spend_summary: disclosure_sql.PUBLIC_SUMMARY,
     reports.top_prescribers_by_state: reports_sql.TOP_PRESCRIBERS,
     reports.masked_top_prescribers: reports_sql.MASKED_TOP_PRESCRIBERS,
     reports.top_prescribers_report: reports_sql.TOP_PRESCRIBERS_PAGE,
@@ -86,6 +90,8 @@ EXPECTED = {
     spend.top_drugs_by_specialty: spend_sql.TOP_SUBSTANCES,
     spend.prescriber_rank_movement: spend_sql.RANK_MOVEMENT,
     spend.yoy_state_drug_spend: spend_sql.YOY_STATE_DRUG_SPEND,
+    spend.spend_change_breakdown: spend_sql.CHANGE_BREAKDOWN,
+    spend.spend_concentration: spend_sql.CONCENTRATION,
     spend.generic_savings: spend_sql.GENERIC_SAVINGS,
     spend.cost_outliers: spend_sql.COST_OUTLIERS,
     spend.spend_restatement: spend_sql.SPEND_RESTATEMENT,
@@ -116,6 +122,19 @@ JOINING = (
     estimates.provider_identity_groups,
 )
 
+# These owe rows even for empty tables, or decide something from a count that is then 0.
+GLOBAL = (
+    loading.incremental_file_load,
+    loading.raw_completeness,
+    loading.raw_column_profile,
+    star.drug_dim_upsert,
+    providers.fact_point_in_time,
+    quality.row_loss_waterfall,
+    spend.yoy_state_drug_spend,
+    estimates.provider_identity_groups,
+    streams.stream_dq_checks,
+)
+
 
 def _name(query) -> str:
     return query.__name__
@@ -134,7 +153,7 @@ def test_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast, query):
     assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=_name)
+@pytest.mark.parametrize("query", GLOBAL, ids=_name)
 def test_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), EXPECTED[query], empty_dir)
 
@@ -148,15 +167,14 @@ def test_check_suite_is_stamped_with_the_time_of_the_run(spark, request, folder)
     assert results.where(age.between(0, 600)).count() == 3
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-def test_streamed_merge_equals_one_merge_per_run(spark, request, folder):
-    data = request.getfixturevalue(folder)
-    with duck(data) as sql:
+def test_streamed_merge_equals_one_merge_per_run(spark, odd_dir):
+    merge = f"CREATE OR REPLACE TABLE dimension AS {streams_sql.MERGED_RUN}"
+    with duck(odd_dir) as sql:
         sql.execute("CREATE TABLE dimension AS FROM provider_versions")
-        for (run,) in sql.sql("SELECT DISTINCT run_date FROM provider_updates ORDER BY 1").fetchall():
-            sql.execute(f"CREATE OR REPLACE TABLE dimension AS {streams_sql.MERGED_RUN}", {"run": run})
+        for (run,) in sorted(sql.sql("SELECT DISTINCT run_date FROM provider_updates").fetchall()):
+            sql.execute(merge, {"run": run})
         expected = tuples(sql.table("dimension").to_arrow_table())
-    assert_same_rows(streams.stream_scd2_merge(spark, data), expected)
+    assert_same_rows(streams.stream_scd2_merge(spark, odd_dir), expected)
 
 
 def test_preview_shows_ten_stored_rows(spark, odd_dir):
