@@ -72,7 +72,8 @@ def _load(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> Non
 
 def _watch(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Load and stage CSV files as a stream, each line exactly once."""
-    writer = load_and_stage(warehouse, LandingFolder(warehouse.spark, options.landing).line_stream())
+    landing = LandingFolder(warehouse.spark, options.landing)
+    writer = load_and_stage(warehouse, landing.line_stream())
     if options.every:
         writer = writer.trigger(processingTime=options.every)
     writer.start().awaitTermination()

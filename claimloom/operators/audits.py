@@ -138,7 +138,9 @@ def release_diff(claims: DataFrame, old_fact: DataFrame, drugs: DataFrame) -> Da
         fully_named(claims).select(*pair, F.lit(True).alias("is_new"))
     )
     now, before = F.col("now"), F.col("before")
-    presence = F.when(~F.bool_or(before), "joined").when(~F.bool_or(now), "left").otherwise("stayed")
+    presence = (
+        F.when(~F.bool_or(before), "joined").when(~F.bool_or(now), "left").otherwise("stayed")
+    )
     return (
         sightings.groupBy(*pair)
         .agg(F.bool_or("is_new").alias("now"), F.bool_or(~F.col("is_new")).alias("before"))

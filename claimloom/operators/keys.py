@@ -29,7 +29,7 @@ def with_dense_keys(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
     files = sorted(sizes, key=lambda name: (len(name), name))
     first_keys = list(accumulate((sizes[name] for name in files), initial=start))[:-1]
     offsets = rows.sparkSession.createDataFrame(
-        pa.table({"_file": pa.array(files, pa.string()), "_first": pa.array(first_keys, pa.int64())})
+        pa.table({"_file": files, "_first": first_keys}), "_file string, _first bigint"
     )
     return placed.join(F.broadcast(offsets), "_file").select(
         (F.col("_first") + F.col("_index")).alias(key), *rows.columns

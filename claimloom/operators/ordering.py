@@ -85,7 +85,12 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     histogram = rows.groupBy(*keys, value).count()
     count = F.col("count")
     placed = with_preceding(
-        histogram, keys, [value], integer_block(value), sums={"below": count}, totals={"size": count}
+        histogram,
+        keys,
+        [value],
+        integer_block(value),
+        sums={"below": count},
+        totals={"size": count},
     )
     middle = F.shiftright(F.col("size") + 1, 1)
     return placed.where((F.col("below") < middle) & (middle <= F.col("below") + count)).select(

@@ -47,8 +47,8 @@ def top_prescribers_by_state(
 
 def top_prescribers_page(top_prescribers: DataFrame, size: int = 20) -> DataFrame:
     """The first rows of :func:`top_prescribers_by_state` by state and rank."""
-    order = [F.asc_nulls_last(name) for name in ("state", "spend_rank", "provider_name", "specialty")]
-    return _first_page(top_prescribers, order, size)
+    order = ("state", "spend_rank", "provider_name", "specialty")
+    return _first_page(top_prescribers, [F.asc_nulls_last(name) for name in order], size)
 
 
 def rank_overflow(top_prescribers: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
@@ -77,7 +77,8 @@ def specialty_brand_ratios(fact: DataFrame, drugs: DataFrame) -> DataFrame:
 def top_brand_specialties(ratios: DataFrame, size: int = 15, low_volume: int = 100) -> DataFrame:
     """The specialties with the highest brand ratio, among those above a low volume."""
     busy = ratios.where(F.greatest("brand_claims", "generic_claims") > low_volume)
-    return _first_page(busy, [F.desc_nulls_last("brand_ratio"), F.asc_nulls_last("specialty")], size)
+    order = [F.desc_nulls_last("brand_ratio"), F.asc_nulls_last("specialty")]
+    return _first_page(busy, order, size)
 
 
 def yoy_drug_volume(

@@ -80,10 +80,9 @@ def expire(
         newest = judged.where(stays).groupBy("npi").agg(F.max("provider_key").alias("newest_key"))
         judged = lookup(judged, newest, ["npi"], "left")
         stays = F.col("provider_key").eqNullSafe(F.col("newest_key"))
-    last_day = F.lit(run_date - timedelta(days=1))
-    return judged.withColumns(
-        {"expiry_date": F.when(stays, F.col("expiry_date")).otherwise(last_day), "is_current": stays}
-    ).select(*current_rows.columns)
+    expiry = F.when(stays, F.col("expiry_date")).otherwise(F.lit(run_date - timedelta(days=1)))
+    aged = judged.withColumns({"expiry_date": expiry, "is_current": stays})
+    return aged.select(*current_rows.columns)
 
 
 def new_versions(dimension: DataFrame, source: DataFrame, run_date: date) -> DataFrame:

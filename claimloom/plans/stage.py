@@ -28,8 +28,9 @@ def rebuild_claims(tx: Transaction) -> None:
 
 def rebuild_screened_claims(tx: Transaction) -> None:
     """Stage only the sound raw rows, and quarantine the others whole."""
+    screened = staging.screen_claims(tx.read(RAW_CLAIMS))
     tx.truncate(STG_CLAIMS)
-    judged = tx.append_accepted(STG_CLAIMS, staging.screen_claims(tx.read(RAW_CLAIMS)), staging.SOUND)
+    judged = tx.append_accepted(STG_CLAIMS, screened, staging.SOUND)
     broken = judged.where(F.col("verdict") == staging.BROKEN)
     tx.replace(QUARANTINED_CLAIMS, broken.select("raw_row.*", "reasons"))
 

@@ -77,7 +77,8 @@ def provider_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_headcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prescribers and new arrivals of each state at the start of every month."""
-    return history.monthly_headcount(PROVIDER_VERSIONS.read(spark, data_dir), HISTORY_START, RUN_DATE)
+    dimension = PROVIDER_VERSIONS.read(spark, data_dir)
+    return history.monthly_headcount(dimension, HISTORY_START, RUN_DATE)
 
 
 def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

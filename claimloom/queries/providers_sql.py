@@ -24,7 +24,8 @@ _NOT_NEWEST_MATCH = """v.provider_key IS DISTINCT FROM (
 def _opened(records: str, run_date: str, last_key: str) -> str:
     return f"""
     SELECT {last_key} + row_number() OVER (
-               ORDER BY npi, provider_name, specialty NULLS FIRST, state NULLS FIRST) AS provider_key,
+               ORDER BY npi, provider_name, specialty NULLS FIRST, state NULLS FIRST
+           ) AS provider_key,
            npi, provider_name, specialty, state,
            {run_date} AS effective_date, DATE '9999-12-31' AS expiry_date, true AS is_current
     FROM ({records})"""
@@ -33,6 +34,7 @@ def _opened(records: str, run_date: str, last_key: str) -> str:
 def merged(dimension: str, records: str, run_date: str, expires: str = _CONTRADICTED) -> str:
     """The whole dimension after ``records`` are merged into it."""
     uncovered = "FROM incoming WHERE npi NOT IN (SELECT npi FROM aged WHERE is_current)"
+    last_key = "(SELECT coalesce(max(provider_key), 0) FROM stored)"
     return f"""
     WITH stored AS ({dimension}), incoming AS ({records}), aged AS (
         SELECT * EXCLUDE (expires) REPLACE (
@@ -41,7 +43,7 @@ def merged(dimension: str, records: str, run_date: str, expires: str = _CONTRADI
         FROM (SELECT *, is_current AND {expires} AS expires FROM stored v)
     )
     FROM aged
-    UNION ALL {_opened(uncovered, run_date, "(SELECT coalesce(max(provider_key), 0) FROM stored)")}"""
+    UNION ALL {_opened(uncovered, run_date, last_key)}"""
 
 
 SEEDED_DIMENSION = _opened(PROVIDER_RECORDS, RUN_DATE, "0")
@@ -71,7 +73,8 @@ SELECT npi,
        source_rows, current_rows, rows_to_expire,
        if(rows_to_expire = current_rows, source_rows, 0) AS rows_to_insert
 FROM (
-    SELECT npi, count(DISTINCT record_no) AS source_rows, count(DISTINCT provider_key) AS current_rows,
+    SELECT npi, count(DISTINCT record_no) AS source_rows,
+           count(DISTINCT provider_key) AS current_rows,
            count(DISTINCT provider_key) FILTER (i.state <> v.state OR i.specialty <> v.specialty)
                AS rows_to_expire,
            bool_or((i.state IS NULL) <> (v.state IS NULL)
@@ -139,7 +142,8 @@ FROM facts, LATERAL (VALUES
 WHERE applies"""
 
 VERSION_TIMELINE = """
-SELECT provider_key, npi, (row_number() OVER w)::INT AS version_no, effective_date, state, specialty,
+SELECT provider_key, npi, (row_number() OVER w)::INT AS version_no,
+       effective_date, state, specialty,
        lag(state) OVER w AS previous_state, lag(specialty) OVER w AS previous_specialty,
        CASE WHEN version_no = 1 THEN 'first'
             WHEN state IS DISTINCT FROM previous_state
@@ -169,7 +173,8 @@ SELECT c.npi, drug_key, reporting_year, claim_count, total_drug_cost,
 FROM (SELECT *, row_number() OVER () AS claim_no FROM claim_history) c
 LEFT JOIN provider_versions v
        ON v.npi = c.npi AND make_date(reporting_year, 7, 1) BETWEEN effective_date AND expiry_date
-QUALIFY row_number() OVER (PARTITION BY claim_no ORDER BY effective_date DESC, provider_key DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY claim_no ORDER BY effective_date DESC, provider_key DESC) = 1"""
 
 DIMENSION_BY_ROLE = " UNION ALL ".join(
     f"""

@@ -58,8 +58,8 @@ FROM (VALUES ('null_npi', 'staging'), ('null_brand', 'staging'), ('blank_brand',
              ('no_generic', 'fact'), ('kept', NULL)) AS fates(fate, lost_at)
 LEFT JOIN (
     SELECT CASE WHEN prscrbr_npi IS NULL THEN 'null_npi' WHEN brnd_name IS NULL THEN 'null_brand'
-                WHEN drug_name IS NULL THEN 'blank_brand' WHEN generic_name IS NULL THEN 'no_generic'
-                ELSE 'kept' END AS fate,
+                WHEN drug_name IS NULL THEN 'blank_brand'
+                WHEN generic_name IS NULL THEN 'no_generic' ELSE 'kept' END AS fate,
            claim_count, total_drug_cost
     FROM ({TYPED_ROWS})
 ) USING (fate)

@@ -35,7 +35,8 @@ def top_prescribers_by_npi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top prescribers with every claim counted once and namesakes kept apart."""
     current = scd2.current(PROVIDER_VERSIONS.read(spark, data_dir))
     newest = latest_per_key(current, ["npi"], ["provider_key"])
-    return reports.top_prescribers_by_state(CLAIM_HISTORY.read(spark, data_dir), newest, by_npi=True)
+    fact = CLAIM_HISTORY.read(spark, data_dir)
+    return reports.top_prescribers_by_state(fact, newest, by_npi=True)
 
 
 def specialty_brand_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

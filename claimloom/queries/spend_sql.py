@@ -49,7 +49,9 @@ WHERE r.spend_rank <= 10"""
 
 YOY_STATE_DRUG_SPEND = f"""
 WITH spend AS (
-    SELECT state, drug_key, reporting_year, sum({EXACT_COST}) AS amount FROM claim_history GROUP BY ALL
+    SELECT state, drug_key, reporting_year, sum({EXACT_COST}) AS amount
+    FROM claim_history
+    GROUP BY ALL
 ), paired AS (
     SELECT coalesce(n.state, e.state) AS state, coalesce(n.drug_key, e.drug_key) AS drug_key,
            coalesce(n.reporting_year, e.reporting_year + 1) AS reporting_year,

@@ -33,7 +33,8 @@ MEASURE_VALUES = {
 # Every raw row, with the columns of both staging tables beside its own.
 TYPED_ROWS = f"""
 SELECT *,
-       if(regexp_full_match(prscrbr_npi, ' *[0-9]+ *'), try_cast(prscrbr_npi AS BIGINT), NULL) AS npi,
+       if(regexp_full_match(prscrbr_npi, ' *[0-9]+ *'), try_cast(prscrbr_npi AS BIGINT), NULL)
+           AS npi,
        {_text("prscrbr_last_org_name")} AS last_name,
        {_text("prscrbr_first_name")} AS first_name,
        upper({_text("prscrbr_city")}) AS city,

@@ -54,7 +54,8 @@ def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks of every file once all of its rows have arrived."""
     warehouse = fresh_warehouse(spark, data_dir)
     replay_rows(monitoring.check_files, warehouse, _claim_feed(spark, data_dir))
-    return monitoring.latest_file_results(warehouse.snapshot().read_or_empty(tables.DQ_FILE_RESULTS))
+    file_log = warehouse.snapshot().read_or_empty(tables.DQ_FILE_RESULTS)
+    return monitoring.latest_file_results(file_log)
 
 
 def stream_dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,8 @@ def running_totals(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
         )
         providers = scd2.current(tx.read(DIM_PROVIDER)).select("npi", *cell)
         arrived = lookup(providers, per_npi, ["npi"]).drop("npi")
-        tx.replace(
-            LIVE_TOTALS, tx.read_or_empty(LIVE_TOTALS).unionByName(arrived).groupBy(*cell).agg(*sums)
-        )
+        both = tx.read_or_empty(LIVE_TOTALS).unionByName(arrived)
+        tx.replace(LIVE_TOTALS, both.groupBy(*cell).agg(*sums))
 
     claims = stage_claims(raw).select(
         "npi", "drug_name", "generic_name", "claim_count", "total_drug_cost"

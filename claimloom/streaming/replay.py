@@ -8,6 +8,7 @@ caught up, as it does under a scheduler.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def replay_files(
 
 def _deliver(writer: DataStreamWriter, held: Location, watched: Location, waves: int) -> None:
     deliveries = held.names("delivery=*")
-    for wave in range(waves):
-        for name in deliveries[wave * len(deliveries) // waves : (wave + 1) * len(deliveries) // waves]:
+    for first, end in pairwise(wave * len(deliveries) // waves for wave in range(waves + 1)):
+        for name in deliveries[first:end]:
             (held / name).move_to(watched / name)
         writer.start().awaitTermination()

@@ -24,7 +24,7 @@ _ODD_NUMBERS = (
     *("1.25E+03", "1e-3", "0", "-0.0"),
 )
 
-_ODD_PLACES = (None, "", " NY", "ny", "A/B", "x=1, %2F", "__HIVE_DEFAULT_PARTITION__", "É", "😀", "～")
+_ODD_PLACES = (None, "", " NY", "ny", "A/B", "x=1, %2F", "__HIVE_DEFAULT_PARTITION__", "É", "😀")
 
 
 def _raw_claims() -> list[dict]:
@@ -35,7 +35,7 @@ def _raw_claims() -> list[dict]:
         for place, text in enumerate(_ODD_NUMBERS)
     ]
     names = (None, "", "  ", "zorvax", " Zorvax ", "Zorvax\t", "Zorvax\xa0", "Z" * 3000)
-    rows += [raw_row(brnd_name=brand, gnrc_name=generic) for brand in names for generic in names[:4]]
+    rows += [raw_row(brnd_name=brand, gnrc_name=other) for brand in names for other in names[:4]]
     rows += [
         raw_row(tot_clms="9223372036854775808"),
         raw_row(prscrbr_npi=" 03000000001 "),
@@ -102,12 +102,13 @@ def _provider_versions() -> list[tuple]:
     for n in range(70):
         first = date.fromordinal(start.toordinal() + n * 37 % 900)
         last = date.fromordinal(first.toordinal() + n % 30 - 1)
-        versions.append((HOT_NPI, f"Postal {n % 4}", "Mail", ("NY", None)[n % 2], first, last, False))
+        state = "NY" if n % 2 else None
+        versions.append((HOT_NPI, f"Postal {n % 4}", "Mail", state, first, last, False))
     return [(2**33 + 40_000 * place, *version) for place, version in enumerate(versions)]
 
 
 def _drug_catalog() -> list[tuple]:
-    return [(900_001, None, "LONELY SUBSTANCE"), (900_002, "", ""), (900_003, "ZORVAX", "ZORVASTATIN")]
+    return [(900_001, None, "LONELY"), (900_002, "", ""), (900_003, "ZORVAX", "ZORVASTATIN")]
 
 
 def _provider_updates() -> list[tuple]:

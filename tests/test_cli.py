@@ -88,5 +88,6 @@ def test_adopted_tables_can_be_rewritten(warehouse, run, odd_dir):
 def test_settings_come_from_arguments_before_the_session(spark):
     with pytest.raises(ValueError, match="spark.claimloom.warehouse"):
         Settings.from_session(spark)
-    with configured(spark, {"spark.claimloom.warehouse": "a", "spark.claimloom.runDate": "2030-01-02"}):
+    in_session = {"spark.claimloom.warehouse": "a", "spark.claimloom.runDate": "2030-01-02"}
+    with configured(spark, in_session):
         assert Settings.from_session(spark, warehouse="b") == Settings("b", date(2030, 1, 2), 2030)

@@ -25,7 +25,10 @@ def half_away(value: Decimal, places: int) -> Decimal:
     return value.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
 
 
-UNREADABLE = (None, "", "*", "N/A", "NaN", "Infinity", "$5", "1,200", "30d", "0x1p3", "7\t", "٧", ".")
+UNREADABLE = (
+    *(None, "", "*", "N/A", "NaN", "Infinity", "$5", "1,200"),
+    *("30d", "0x1p3", "7\t", "٧", "."),
+)
 
 
 def test_counts_round_half_away_from_zero_and_must_fit(spark):

@@ -15,7 +15,8 @@ def test_clustering_brings_a_slice_below_the_scan_target(spark, tmp_path):
     states = ["NY", None, "", *(f"S{number}" for number in range(20))]
     specialties = ["Internal Medicine", None, "A/B", "Oncology", "Urology"]
     rows = [
-        (n, 1, states[n % 23], specialties[n % 5], 1, 1, 1.0, 1, 2024 + n % 2) for n in range(46_000)
+        (n, 1, states[n % 23], specialties[n % 5], 1, 1, 1.0, 1, 2024 + n % 2)
+        for n in range(46_000)
     ]
     write_extract(tmp_path, CLAIM_HISTORY, rows)
 

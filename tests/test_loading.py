@@ -101,7 +101,7 @@ def test_only_new_and_failed_files_are_loaded_even_after_a_stop(warehouse, tmp_p
         load.load_new_files(warehouse, str(landing))
     report = load.load_new_files(warehouse, str(landing))
 
-    assert tuples(report.select("file_name", "row_count")) == [("repaired.csv", 2), ("second.csv", 1)]
+    assert dict(tuples(report["file_name", "row_count"])) == {"repaired.csv": 2, "second.csv": 1}
     version = warehouse.snapshot().version
     assert load.load_new_files(warehouse, str(landing)).isEmpty()
     assert warehouse.snapshot().version == version

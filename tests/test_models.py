@@ -63,7 +63,8 @@ def test_no_specialty_is_predicted_without_a_train_fold(spark, tmp_path):
 
 
 def test_specialty_accuracy_on_a_whole_release(spark):
-    assert gain_over_guessing(tuples(estimates.specialty_prediction(spark, data_dir("sf0.1")))) > 0.1
+    predictions = tuples(estimates.specialty_prediction(spark, data_dir("sf0.1")))
+    assert gain_over_guessing(predictions) > 0.1
 
 
 def test_beneficiaries_follow_the_substance_and_withheld_ones_stay_in_range(spark, tmp_path):
@@ -76,7 +77,7 @@ def test_beneficiaries_follow_the_substance_and_withheld_ones_stay_in_range(spar
     rows += [claim(npi, None, 1200, "100") for npi in (1, 2, 3)]
     rows += [claim(5, "ACUTE", 100, "1"), claim(5, None, 120, "1"), claim(5, "NEW", 66, "1")]
     rows += [claim(6, "ACUTE", 50, " * "), claim(6, None, 2, "*"), claim(6, None, 2, "*")]
-    rows += [claim(7, "DROPPED", 0, "*"), claim(7, "DROPPED", 9, None), claim(7, "DROPPED", 9, "-1")]
+    rows += [claim(7, "UNUSED", 0, "*"), claim(7, "UNUSED", 9, None), claim(7, "UNUSED", 9, "-1")]
     write_extract(tmp_path, RAW_CLAIMS, rows)
 
     result = tuples(estimates.suppressed_count_estimate(spark, str(tmp_path)))

@@ -70,7 +70,11 @@ def test_row_checks_at_their_limits(spark, check, checked, failed, rate, status)
 
 @pytest.mark.parametrize(
     ("source", "target", "rate", "status"),
-    [(2000, 1001, Decimal("49.95"), "PASS"), (1000, 2000, Decimal(100), "WARN"), (0, 0, None, "PASS")],
+    [
+        (2000, 1001, Decimal("49.95"), "PASS"),
+        (1000, 2000, Decimal(100), "WARN"),
+        (0, 0, None, "PASS"),
+    ],
 )
 def test_reconciliation_at_its_limit(spark, source, target, rate, status):
     result = quality.ROW_RECONCILIATION.reconcile(spark.range(source), spark.range(target)).first()

@@ -69,7 +69,7 @@ def test_each_rule_expires_its_own_rows(seeded, source, rules, expired_keys):
 
 def test_preview_names_what_a_merge_does_and_misses(seeded, source):
     assert_same_rows(
-        scd2.preview(seeded, source).select("npi", "change_kind", "rows_to_expire", "rows_to_insert"),
+        scd2.preview(seeded, source).drop("source_rows", "current_rows"),
         [
             (1, "same", 0, 0),
             (2, "changed", 1, 1),
@@ -101,8 +101,10 @@ def test_merges_add_versions_and_never_rewrite_closed_ones(warehouse, seeded, so
         *[(10, 2), (11, 5), (12, 5), (13, 6)],
         *[(14, 5), (15, 5)],
     ]
-    versions = history.versions_of(dimension, 2).select("specialty", "effective_date", "expiry_date")
-    assert versions.collect() == [("Cardiology", SEEDED, SEEDED), ("Neurology", MERGED, OPEN_END)]
+    assert history.versions_of(dimension, 2).collect() == [
+        (2, 2, "Retrained", "Cardiology", "NY", SEEDED, SEEDED, False),
+        (10, 2, "Retrained", "Neurology", "NY", MERGED, OPEN_END, True),
+    ]
 
 
 def test_a_strict_merge_settles_at_once(warehouse, seeded, source):

@@ -76,7 +76,8 @@ def test_a_replayed_file_is_loaded_once(spark, warehouse, tmp_path):
 
     assert warehouse.snapshot().version == version
     for table in (tables.RAW_CLAIMS, tables.STG_CLAIMS):
-        assert tuples(warehouse.read(table).select("file_name")) == [("a.csv",), ("a.csv",), ("b.csv",)]
+        per_file = warehouse.read(table).groupBy("file_name").count()
+        assert tuples(per_file) == [("a.csv", 2), ("b.csv", 1)]
     assert warehouse.read(tables.LOAD_REJECTS).count() == 1
 
 
@@ -88,7 +89,8 @@ def test_a_replayed_batch_is_checked_and_logged_once(spark, warehouse, tmp_path)
     catch_up(monitoring.check_files(warehouse, feed.stream))
 
     log = warehouse.read(tables.DQ_FILE_RESULTS).where("check_name = 'null_npi_rate'")
-    assert tuples(log.select("batch_id", "records_checked", "records_failed")) == [(0, 2, 1), (1, 3, 1)]
+    counts = log.select("batch_id", "records_checked", "records_failed")
+    assert tuples(counts) == [(0, 2, 1), (1, 3, 1)]
 
 
 def test_a_batch_of_two_runs_resumes_between_them(spark, warehouse, tmp_path):
