@@ -25,14 +25,17 @@ def log_reconciliation(tx: Transaction) -> DataFrame:
 
 
 def log_all_checks(tx: Transaction) -> DataFrame:
-    """Check the staged npis, the costs in the fact and the row counts."""
+    """Check the staged npis, the costs in the fact and the row counts.
+
+    A layer that was never built is checked as an empty one, so it does not stop the others.
+    """
     return log_results(
         tx,
-        NULL_NPI.count_failures(tx.read(STG_PRESCRIBERS), F.col("npi").isNull()),
-        NEGATIVE_COST.count_failures(tx.read(FCT_CLAIMS), F.col("total_drug_cost") < 0),
+        NULL_NPI.count_failures(tx.read_or_empty(STG_PRESCRIBERS), F.col("npi").isNull()),
+        NEGATIVE_COST.count_failures(tx.read_or_empty(FCT_CLAIMS), F.col("total_drug_cost") < 0),
         _reconciliation(tx),
     )
 
 
 def _reconciliation(tx: Transaction) -> DataFrame:
-    return ROW_RECONCILIATION.reconcile(tx.read(RAW_CLAIMS), tx.read(STG_CLAIMS))
+    return ROW_RECONCILIATION.reconcile(tx.read(RAW_CLAIMS), tx.read_or_empty(STG_CLAIMS))

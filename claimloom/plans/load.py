@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import utc_now
 from claimloom.operators import ingest
 from claimloom.sources.landing import LandingFolder
+from claimloom.sources.scratch import materialize
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.tables import LOAD_LOG, LOAD_REJECTS, RAW_CLAIMS
 
@@ -30,7 +31,7 @@ def load_lines(tx: Transaction, lines: DataFrame) -> Load:
     loaded_at = utc_now()
     parsed = ingest.parse_lines(lines).withColumn("loaded_at", F.lit(loaded_at))
     stored = tx.append_accepted(RAW_CLAIMS, parsed, ingest.GOOD)
-    tallies = ingest.segment_tallies(stored)
+    tallies = materialize(ingest.segment_tallies(stored))
     rejects = ingest.rejected_lines(stored, tallies)
     tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at)))
     report = tx.append(LOAD_LOG, ingest.load_log_entries(tallies, loaded_at))

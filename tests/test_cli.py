@@ -63,6 +63,10 @@ def test_an_unreadable_npi_fails_the_refresh_and_changes_nothing(warehouse, run,
     assert "step 'expire provider versions' started" in caplog.text
     assert "step 'log reconciliation' finished" in caplog.text
 
+    assert run("check") == 0
+    failed = warehouse.read(tables.DQ_RESULTS).where("status = 'FAIL'")
+    assert tuples(failed.select("check_name", "records_checked")) == [("negative_drug_cost", 0)]
+
     deliver(tmp_path / "landing", "unsound.csv", csv_line(prscrbr_npi="n/a"))
     assert run("load", tmp_path / "landing") == 0
     version = warehouse.snapshot().version
