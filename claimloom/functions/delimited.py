@@ -13,13 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The spellings of a missing value, quoted or not.
-NULL_SPELLINGS = ("", "NULL", "null")
-
 # Possessive repeats keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",][^,]*+|)'
 
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# A missing value is spelled as empty text, NULL or null, quoted or not. The parser knows the
+# first two. The pattern finds the third, stepping over quoted fields that merely contain it.
+_FORMAT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": "NULL",
+    "emptyValue": "NULL",
+}
+_LOWER_CASE_NULL = rf'(?<![^,])(?:(?:null|"null")(?![^,])|({_QUOTED}))'
 
 
 def has_fields(line: Column, count: int) -> Column:
@@ -34,10 +40,7 @@ def field_count(line: Column) -> Column:
 
 
 def read_fields(line: Column, columns: Sequence[str]) -> Column:
-    """A sound line as a struct of texts, unquoted but otherwise as written."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in columns), _DOUBLED_QUOTES)
-
-
-def null_if_missing(column: str) -> Column:
-    """The text in ``column``, or null if it spells a missing value."""
-    return F.expr(f"IF({column} IN {NULL_SPELLINGS}, NULL, {column})")
+    """A sound line as a struct of unquoted texts, with null for every missing value."""
+    blanked = F.when(line.contains("null"), F.regexp_replace(line, _LOWER_CASE_NULL, "$1"))
+    schema = ", ".join(f"{name} string" for name in columns)
+    return F.from_csv(blanked.otherwise(line), schema, _FORMAT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import sum_where, to_cents, to_dollars
@@ -72,20 +72,20 @@ def reconcile_files(load_log: DataFrame, raw: DataFrame, since: datetime) -> Dat
 
 def provider_fanout(prescribers: DataFrame, claims: DataFrame) -> DataFrame:
     """The npis that are staged more than once, and the cost that the fact counts too much."""
-    variety = {
-        "names": ("last_name", "first_name"),
-        "cities": ("city",),
-        "states": ("state",),
-        "specialties": ("specialty",),
-    }
-    conflicting = (F.min("state") != F.max("state")) | (F.min("specialty") != F.max("specialty"))
+
+    def values(column: str) -> Column:
+        return F.count_distinct(column) + F.bool_or(F.isnull(column)).cast("int")
+
+    conflicting = (F.count_distinct("state") > 1) | (F.count_distinct("specialty") > 1)
     repeated = (
         prescribers.groupBy("npi")
         .agg(
             F.count("*").alias("provider_rows"),
-            # A struct is never null, so null counts as one of the values.
-            *(F.count_distinct(F.struct(*parts)).alias(name) for name, parts in variety.items()),
-            F.coalesce(conflicting, F.lit(False)).alias("conflicting"),
+            F.count_distinct(F.struct("last_name", "first_name")).alias("names"),
+            values("city").alias("cities"),
+            values("state").alias("states"),
+            values("specialty").alias("specialties"),
+            conflicting.alias("conflicting"),
         )
         .where(F.col("provider_rows") > 1)
     )

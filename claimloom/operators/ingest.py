@@ -13,8 +13,6 @@ from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS
 
-HEADER, GOOD, REJECTED = "header", "good", "rejected"
-
 # The outcomes of loading one file.
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 
@@ -22,45 +20,29 @@ LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAIL
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge every line (``file_name``, ``line_no``, ``line``, optionally ``segment``) alone.
 
-    ``verdict`` is header, good or rejected. Good lines fill the release columns; rejected ones
-    keep ``line`` and ``line_no`` and gain a ``reason`` and a ``field_count``.
+    A good line is ``accepted`` and fills the release columns. A rejected one keeps ``line`` and
+    ``line_no``, and a header keeps nothing but its file.
     """
     if "segment" not in lines.columns:
         lines = lines.withColumn("segment", F.lit(0))
-    line, expected, found = F.col("line"), len(RELEASE_COLUMNS), F.col("field_count")
-    verdict = (
-        F.when(F.col("line_no") == 1, HEADER)
-        .when(delimited.has_fields(line, expected), GOOD)
-        .otherwise(REJECTED)
-    )
-    reason = (
-        F.when(found < expected, "too_few_fields")
-        .when(found > expected, "too_many_fields")
-        .otherwise("bad_quote")
-    )
-    good, rejected = F.col("verdict") == GOOD, F.col("verdict") == REJECTED
+    line, is_data, accepted = F.col("line"), F.col("line_no") != 1, F.col("accepted")
     return (
-        lines.withColumn("verdict", verdict)
-        .withColumn("fields", F.when(good, delimited.read_fields(line, RELEASE_COLUMNS)))
-        .withColumn("field_count", F.when(rejected, delimited.field_count(line)))
+        lines.withColumn("accepted", is_data & delimited.has_fields(line, len(RELEASE_COLUMNS)))
+        .withColumn("fields", F.when(accepted, delimited.read_fields(line, RELEASE_COLUMNS)))
         .select(
             "file_name",
             "segment",
-            F.when(rejected, F.col("line_no")).alias("line_no"),
-            F.when(rejected, line).alias("line"),
-            F.when(rejected, reason).alias("reason"),
-            "field_count",
-            *(delimited.null_if_missing(f"fields.{name}").alias(name) for name in RELEASE_COLUMNS),
-            "verdict",
+            F.when(is_data & ~accepted, F.col("line_no")).alias("line_no"),
+            F.when(is_data & ~accepted, line).alias("line"),
+            "fields.*",
+            "accepted",
         )
     )
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The lines of :func:`parse_lines` that become raw rows."""
-    return parsed.where(F.col("verdict") == GOOD).drop(
-        "segment", "line_no", "line", "reason", "field_count", "verdict"
-    )
+    return parsed.where(F.col("accepted")).drop("segment", "line_no", "line", "accepted")
 
 
 def segment_tallies(parsed: DataFrame) -> DataFrame:
@@ -73,8 +55,8 @@ def segment_tallies(parsed: DataFrame) -> DataFrame:
     return (
         parsed.groupBy("file_name", "segment")
         .agg(
-            F.count_if(F.col("verdict") == GOOD).alias("good"),
-            F.count_if(F.col("verdict") == REJECTED).alias("rejected"),
+            F.count_if("accepted").alias("good"),
+            F.count("line_no").alias("rejected"),
             F.min("line_no").alias("first_rejected"),
         )
         .withColumn(
@@ -88,15 +70,23 @@ def rejected_lines(parsed: DataFrame, tallies: DataFrame | None = None) -> DataF
 
     Lines that were numbered per segment need the ``tallies`` to get their place in the file.
     """
-    rejected = parsed.where(F.col("verdict") == REJECTED).select(
-        "file_name", "segment", "line_no", "line", "reason", "field_count"
+    rejected = parsed.where(~F.col("accepted") & F.col("line_no").isNotNull()).select(
+        "file_name", "segment", "line_no", "line"
     )
     if tallies is not None:
         starts = tallies.where(F.col("rejected") > 0).select("file_name", "segment", "lines_before")
         rejected = lookup(rejected, starts, ["file_name", "segment"]).withColumn(
             "line_no", F.col("line_no") + F.col("lines_before")
         )
-    return rejected.drop("segment", "lines_before")
+    found, expected = F.col("field_count"), len(RELEASE_COLUMNS)
+    reason = (
+        F.when(found < expected, "too_few_fields")
+        .when(found > expected, "too_many_fields")
+        .otherwise("bad_quote")
+    )
+    return rejected.withColumn("field_count", delimited.field_count(F.col("line"))).select(
+        "file_name", "line_no", "line", reason.alias("reason"), "field_count"
+    )
 
 
 def load_log_entries(tallies: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -136,20 +126,17 @@ def recent_loads(
 def resent_files(lines: DataFrame) -> DataFrame:
     """For each file, the first-arrived file that has the same data lines in any order.
 
-    A file's content is summarised as its line count and the sums of four 60-bit slices of each
-    line's SHA-256. Sums ignore order, count repeats and shrink before the shuffle, so no file is
-    gathered in one task and no two files are compared.
+    A file's content is summarised as its line count and three sums of 64-bit numbers drawn from
+    each line's SHA-256. Sums ignore order, count repeats and shrink before the shuffle, so no file
+    is gathered in one task and no two files are compared.
     """
-    slices = [
-        widen(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint"))
-        for start in (1, 16, 31, 46)
-    ]
+    numbers = [widen(F.xxhash64(F.lit(seed), "digest")) for seed in range(3)]
     files = materialize(
         lines.withColumn("digest", F.when(F.col("line_no") != 1, F.sha2("line", 256)))
         .groupBy("file_name")
         .agg(
             F.count("digest").alias("data_lines"),
-            F.concat_ws(":", *(F.sum(part) for part in slices)).alias("fingerprint"),
+            F.concat_ws(":", *(F.sum(number) for number in numbers)).alias("fingerprint"),
             F.min("arrived_at").alias("arrived_at"),
         )
     )

@@ -19,6 +19,8 @@ def with_dense_keys(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
     of the files before it. So no task sees all rows, and a retry or a rerun gives the same keys.
     """
     stored = materialize(clustered(rows, rows.columns))
+    if len(stored.inputFiles()) == 1:
+        return stored.select((F.col("_metadata.row_index") + start).alias(key), "*")
     placed = stored.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),

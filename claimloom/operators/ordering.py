@@ -4,11 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from claimloom.operators.joins import lookup
+from claimloom.sources.scratch import materialize
+
 _BLOCK_BITS = 16
 
+# A band of values is about 6 percent wide, so all 64-bit integers fall into 1,400 bands.
+_BANDS_PER_LOG_UNIT = 16
+
+
+def group_by_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``rows.groupBy(*keys)`` with a leading ``_hash``, for aggregates that Spark has to sort for.
+
+    Spark's sort is quick only as far as its first key tells the groups apart.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
 
 def greatest_row(order: Sequence[str], others: Sequence[str] = ()) -> Column:
     """Aggregate: the greatest row by ``order`` and then by ``others``, as a struct.
@@ -81,20 +95,35 @@ def with_preceding(
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, its ``size`` and the exact lower ``median`` of an integer column."""
-    histogram = rows.groupBy(*keys, value).count()
-    count = F.col("count")
-    placed = with_preceding(
-        histogram,
-        keys,
-        [value],
-        integer_block(value),
-        sums={"below": count},
-        totals={"size": count},
+    """Per group, its ``size`` and the exact lower ``median`` of an integer column.
+
+    A coarse histogram finds the band that holds the median, and a fine one of that band alone
+    finds the value. Only histograms are shuffled and sorted. ``rows`` is read twice.
+    """
+    band = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_LOG_UNIT
+    banded = rows.select(*keys, value, F.floor(band).alias("band"))
+    coarse = (
+        banded.groupBy(*keys, "band")
+        .count()
+        .withColumn("size", F.sum("count").over(Window.partitionBy(*keys)))
+        .withColumn("place", F.shiftright(F.col("size") + 1, 1))
+    )
+    middle_bands = materialize(_bar_holding_place(coarse, keys, "band"))
+    fine = (
+        lookup(banded, middle_bands, [*keys, "band"], null_safe=True)
+        .groupBy(*keys, "size", "place", value)
+        .count()
     )
-    middle = F.shiftright(F.col("size") + 1, 1)
-    return placed.where((F.col("below") < middle) & (middle <= F.col("below") + count)).select(
-        *keys, "size", F.col(value).alias("median")
+    return _bar_holding_place(fine, keys, value).select(*keys, "size", F.col(value).alias("median"))
+
+
+def _bar_holding_place(histogram: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each group's bar that holds the row at ``place``, which then counts within that bar."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        histogram.withColumn("place", F.col("place") - F.zeroifnull(F.sum("count").over(earlier)))
+        .where(F.col("place").between(1, F.col("count")))
+        .drop("count")
     )
 
 

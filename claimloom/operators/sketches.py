@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.ordering import group_by_hash
+
 # 2**14 registers give a standard error of about 0.8 percent.
 _REACH_PRECISION = 14
 
-# The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size puts 99 in 100 estimates within 0.15 percent of their rank.
+_QUANTILE_SKETCH_SIZE = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Frequent-value sketches are merged in shards of this many scan tasks.
@@ -38,15 +40,16 @@ def prescriber_reach(fact: DataFrame) -> DataFrame:
 def cost_quantiles(fact: DataFrame) -> DataFrame:
     """The median and upper percentiles of cost per claim for each year and specialty."""
     per_claim = F.col("total_drug_cost") / F.col("claim_count")
-    estimates = F.percentile_approx(per_claim, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        fact.where(F.col("claim_count") > 0)
-        .groupBy("reporting_year", "specialty")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+    cell = ["reporting_year", "specialty"]
+    sketches = group_by_hash(fact.where(F.col("claim_count") > 0), cell).agg(
+        F.count("*").alias("fact_rows"),
+        F.kll_sketch_agg_double(per_claim, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
     )
+    return sketches.select(*cell, "fact_rows", *estimates)
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0075) -> DataFrame:

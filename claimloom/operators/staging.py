@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import parse_amount, parse_count, parse_id, require_id
 from claimloom.functions.text import cleaned, cleaned_upper
-from claimloom.operators.ordering import greatest_row
+from claimloom.operators.ordering import greatest_row, group_by_hash
 
 # A release prints this mark in place of a count within these limits.
 WITHHELD_MARK = "*"
@@ -18,8 +18,6 @@ WITHHELD_MIN, WITHHELD_MAX = 1, 10
 
 DRUG_NAMES = ("drug_name", "generic_name")
 
-SOUND, BROKEN = "sound", "broken"
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -119,8 +117,7 @@ def apply_corrections(raw: DataFrame) -> DataFrame:
         *(measure.name for measure in (CLAIMS, COST, DAY_SUPPLY, BENEFICIARIES, FILLS)),
     )
     return (
-        stage_claims(raw, keep=["file_name", "loaded_at"])
-        .groupBy("npi", *DRUG_NAMES)
+        group_by_hash(stage_claims(raw, keep=["file_name", "loaded_at"]), ["npi", *DRUG_NAMES])
         .agg(greatest_row(recency).alias("last"), (F.count("*") - 1).alias("rows_replaced"))
         .select(
             "npi",
@@ -135,8 +132,8 @@ def apply_corrections(raw: DataFrame) -> DataFrame:
 def screen_claims(raw: DataFrame) -> DataFrame:
     """Judge every raw row, reading each value once. No value fails the job.
 
-    A row whose ``verdict`` is sound has the columns of a staged claim. A broken one has the
-    whole ``raw_row`` and the ``reasons``, which name the rules that it breaks.
+    A row that is ``accepted`` has the columns of a staged claim. Any other has the whole
+    ``raw_row`` and the ``reasons``, which name the rules that it breaks.
     """
     typed = raw.select(
         "*",
@@ -163,7 +160,7 @@ def screen_claims(raw: DataFrame) -> DataFrame:
         "file_name",
         F.when(~sound, F.struct(*raw.columns)).alias("raw_row"),
         "reasons",
-        F.when(sound, SOUND).otherwise(BROKEN).alias("verdict"),
+        sound.alias("accepted"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from claimloom import tables
 from claimloom.operators.star import with_generic_flag
 from claimloom.plans import providers
+from claimloom.session import side_by_side
 from claimloom.sources import extracts
 from claimloom.sources.extracts import Extract
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warehouse import Transaction, Warehouse
 
 # The warehouse table that each stored extract becomes.
 TABLE_OF = {
@@ -41,12 +43,15 @@ def adopt_extracts(
         for extract in attach:
             tx.truncate(TABLE_OF[extract])
             tx.attach(TABLE_OF[extract], extract.path(folder))
-        for extract in copy:
-            table, rows = TABLE_OF[extract], extract.read(tx.spark, folder)
-            tx.replace(table, _completed(extract, rows), rows.count() if table.cluster_by else None)
+        side_by_side(tx.spark, *(partial(_copy, tx, extract, folder) for extract in copy))
         providers.mask_names(tx)
 
 
+def _copy(tx: Transaction, extract: Extract, folder: str) -> None:
+    table, rows = TABLE_OF[extract], extract.read(tx.spark, folder)
+    tx.replace(table, _completed(extract, rows), rows.count() if table.cluster_by else None)
+
+
 def _completed(extract: Extract, rows: DataFrame) -> DataFrame:
     """``rows`` with the columns that the warehouse keeps and the extract lacks."""
     if extract is extracts.DRUG_CATALOG:

@@ -9,11 +9,10 @@ from claimloom.sources.warehouse import Transaction
 from claimloom.tables import DIM_DRUG, DIM_PROVIDER, FCT_CLAIMS, STG_CLAIMS
 
 
-def rebuild_drugs_and_fact(tx: Transaction, reporting_year: int) -> None:
-    """Key the staged drugs afresh and replace the whole fact, whose old keys are now void."""
+def rebuild_drugs(tx: Transaction) -> None:
+    """Key the staged drugs afresh, and empty the fact, whose old keys are now void."""
     tx.replace(DIM_DRUG, star.drug_dimension(tx.read(STG_CLAIMS)))
     tx.truncate(FCT_CLAIMS)
-    replace_year(tx, reporting_year)
 
 
 def add_new_drugs(tx: Transaction, claims: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from claimloom.operators import scd2
 from claimloom.plans import checks, facts, load, providers, stage, views
-from claimloom.plans.steps import Steps, run_steps
+from claimloom.plans.steps import Phase, run_phases
 from claimloom.settings import Settings
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.tables import STG_CLAIMS
@@ -21,81 +22,81 @@ def build(
     spark: SparkSession, settings: Settings, landing: str, role: str | None = None
 ) -> Warehouse:
     """Build every layer anew from a landing folder, and offer the views to ``role``."""
-    warehouse = _run(
-        spark,
-        settings,
-        {
-            "load files": partial(load.reload_folder, landing=landing),
-            **_star_steps(settings),
-            "log checks": checks.log_all_checks,
-            "mask names": providers.mask_names,
-        },
-    )
-    for view in views.ALL_VIEWS:
-        views.open_view(warehouse, view, role)
+    phases = [
+        {"load files": partial(load.reload_folder, landing=landing)},
+        *_star_phases(settings),
+        {"log checks": checks.log_all_checks, "mask names": providers.mask_names},
+    ]
+    warehouse = _run(spark, settings, phases)
+    views.offer_views(warehouse.snapshot(), views.ALL_VIEWS, role)
     return warehouse
 
 
 def rebuild_star(spark: SparkSession, settings: Settings) -> Warehouse:
     """Build staging, both dimensions and the fact anew from the raw table, dropping history."""
-    return _run(spark, settings, _star_steps(settings))
+    return _run(spark, settings, _star_phases(settings))
 
 
 def refresh(
     spark: SparkSession, settings: Settings, rules: scd2.MergeRules = scd2.STANDARD
 ) -> Warehouse:
     """The scheduled run: restage, version the providers and reconcile the row counts."""
-    return _run(spark, settings, refresh_steps(settings.run_date, rules))
+    return _run(spark, settings, refresh_phases(settings.run_date, rules))
 
 
 def load_year(
     spark: SparkSession, settings: Settings, rules: scd2.MergeRules = scd2.STANDARD
 ) -> Warehouse:
     """Add the raw release to a fact of many years, keeping all stored keys and other years."""
-    return _run(
-        spark,
-        settings,
-        {
-            **_merge_steps(settings.run_date, rules),
-            "add new drugs": lambda tx: facts.add_new_drugs(tx, tx.read(STG_CLAIMS)),
-            "replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year),
-            "log checks": checks.log_all_checks,
-        },
-    )
+    expire, insert = _merge_phases(settings.run_date, rules)
+    phases = [
+        _staging_phase(one_per_npi=rules.one_current),
+        {**expire, "add new drugs": lambda tx: facts.add_new_drugs(tx, tx.read(STG_CLAIMS))},
+        insert,
+        {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)},
+        {"log checks": checks.log_all_checks},
+    ]
+    return _run(spark, settings, phases)
+
+
+def refresh_phases(run_date: date, rules: scd2.MergeRules = scd2.STANDARD) -> list[Phase]:
+    """The steps of :func:`refresh`."""
+    return [
+        _staging_phase(one_per_npi=rules.one_current),
+        *_merge_phases(run_date, rules),
+        {"log reconciliation": checks.log_reconciliation},
+    ]
 
 
-def refresh_steps(run_date: date, rules: scd2.MergeRules = scd2.STANDARD) -> Steps:
-    """The steps of :func:`refresh`."""
-    return {**_merge_steps(run_date, rules), "log reconciliation": checks.log_reconciliation}
+def _staging_phase(*, one_per_npi: bool = False) -> Phase:
+    return {
+        "stage prescribers": partial(stage.rebuild_prescribers, one_per_npi=one_per_npi),
+        "stage claims": stage.rebuild_claims,
+    }
 
 
-def _merge_steps(run_date: date, rules: scd2.MergeRules) -> Steps:
+def _merge_phases(run_date: date, rules: scd2.MergeRules) -> list[Phase]:
     def expire(tx: Transaction) -> None:
         providers.expire_changed(tx, providers.staged_providers(tx), run_date, rules)
 
     def insert(tx: Transaction) -> None:
         providers.insert_missing(tx, providers.staged_providers(tx), run_date)
 
-    return {
-        "stage prescribers": partial(stage.rebuild_prescribers, one_per_npi=rules.one_current),
-        "stage claims": stage.rebuild_claims,
-        "expire provider versions": expire,
-        INSERT_STEP: insert,
-    }
+    return [{"expire provider versions": expire}, {INSERT_STEP: insert}]
 
 
-def _star_steps(settings: Settings) -> Steps:
-    return {
-        "stage prescribers": stage.rebuild_prescribers,
-        "stage claims": stage.rebuild_claims,
-        "seed providers": partial(providers.seed, run_date=settings.run_date),
-        "build drugs and fact": partial(
-            facts.rebuild_drugs_and_fact, reporting_year=settings.reporting_year
-        ),
-    }
+def _star_phases(settings: Settings) -> list[Phase]:
+    return [
+        _staging_phase(),
+        {
+            "seed providers": partial(providers.seed, run_date=settings.run_date),
+            "key drugs": facts.rebuild_drugs,
+        },
+        {"build fact": partial(facts.replace_year, reporting_year=settings.reporting_year)},
+    ]
 
 
-def _run(spark: SparkSession, settings: Settings, steps: Steps) -> Warehouse:
+def _run(spark: SparkSession, settings: Settings, phases: Sequence[Phase]) -> Warehouse:
     warehouse = Warehouse(spark, settings.warehouse)
-    run_steps(warehouse, steps)
+    run_phases(warehouse, phases)
     return warehouse

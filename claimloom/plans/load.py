@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import utc_now
 from claimloom.operators import ingest
+from claimloom.session import side_by_side
 from claimloom.sources.landing import LandingFolder
 from claimloom.sources.scratch import materialize
 from claimloom.sources.warehouse import Transaction, Warehouse
@@ -30,11 +31,14 @@ def load_lines(tx: Transaction, lines: DataFrame) -> Load:
     """
     loaded_at = utc_now()
     parsed = ingest.parse_lines(lines).withColumn("loaded_at", F.lit(loaded_at))
-    stored = tx.append_accepted(RAW_CLAIMS, parsed, ingest.GOOD)
+    stored = tx.append_accepted(RAW_CLAIMS, parsed)
     tallies = materialize(ingest.segment_tallies(stored))
-    rejects = ingest.rejected_lines(stored, tallies)
-    tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at)))
-    report = tx.append(LOAD_LOG, ingest.load_log_entries(tallies, loaded_at))
+    rejects = ingest.rejected_lines(stored, tallies).withColumn("loaded_at", F.lit(loaded_at))
+    _, report = side_by_side(
+        tx.spark,
+        lambda: tx.append(LOAD_REJECTS, rejects),
+        lambda: tx.append(LOAD_LOG, ingest.load_log_entries(tallies, loaded_at)),
+    )
     return Load(ingest.good_rows(stored), report)
 
 

@@ -30,8 +30,7 @@ def rebuild_screened_claims(tx: Transaction) -> None:
     """Stage only the sound raw rows, and quarantine the others whole."""
     screened = staging.screen_claims(tx.read(RAW_CLAIMS))
     tx.truncate(STG_CLAIMS)
-    judged = tx.append_accepted(STG_CLAIMS, screened, staging.SOUND)
-    broken = judged.where(F.col("verdict") == staging.BROKEN)
+    broken = tx.append_accepted(STG_CLAIMS, screened).where(~F.col("accepted"))
     tx.replace(QUARANTINED_CLAIMS, broken.select("raw_row.*", "reasons"))
 
 

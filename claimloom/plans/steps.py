@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
+from claimloom.session import side_by_side
 from claimloom.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Step names and their work, in the order in which they run.
-Steps = Mapping[str, Callable[[Transaction], object]]
+Step = Callable[[Transaction], object]
+
+# Named steps that run side by side, so none may read or write a table that another one writes.
+Phase = Mapping[str, Step]
 
 
 class StepFailed(RuntimeError):
@@ -22,15 +26,19 @@ class StepFailed(RuntimeError):
         self.step = step
 
 
-def run_steps(warehouse: Warehouse, steps: Steps) -> None:
-    """Run the steps in order and commit after the last; roll back at the first error."""
+def run_phases(warehouse: Warehouse, phases: Sequence[Phase]) -> None:
+    """Run the phases in order and commit after the last; roll back at the first that fails."""
     with warehouse.transaction() as tx:
-        for name, work in steps.items():
-            log.info("step '%s' started", name)
-            started = time.monotonic()
-            try:
-                work(tx)
-            except Exception as error:
-                log.error("step '%s' failed", name)
-                raise StepFailed(name) from error
-            log.info("step '%s' finished in %.1f s", name, time.monotonic() - started)
+        for phase in phases:
+            side_by_side(tx.spark, *(partial(_run_step, tx, *step) for step in phase.items()))
+
+
+def _run_step(tx: Transaction, name: str, work: Step) -> None:
+    log.info("step '%s' started", name)
+    started = time.monotonic()
+    try:
+        work(tx)
+    except Exception as error:
+        log.error("step '%s' failed", name)
+        raise StepFailed(name) from error
+    log.info("step '%s' finished in %.1f s", name, time.monotonic() - started)

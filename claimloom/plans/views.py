@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from claimloom.operators import quality, reports, scd2
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warehouse import Snapshot, Warehouse
 from claimloom.tables import ALL_TABLES, DIM_DRUG, DIM_PROVIDER, DQ_RESULTS, FCT_CLAIMS, Table
 
 
@@ -32,7 +32,7 @@ BRAND_RATIOS = View(
     "v_specialty_brand_ratios", (FCT_CLAIMS, DIM_DRUG), reports.specialty_brand_ratios
 )
 YOY_DRUG_VOLUME = View("v_yoy_drug_volume", (FCT_CLAIMS, DIM_DRUG), reports.yoy_drug_volume)
-SCORECARD = View("v_dq_scorecard", (DQ_RESULTS,), quality.scorecard)
+SCORECARD = View("v_dq_pipeline_scorecard", (DQ_RESULTS,), quality.scorecard)
 
 ALL_VIEWS = (TOP_PRESCRIBERS, BRAND_RATIOS, YOY_DRUG_VOLUME, SCORECARD)
 
@@ -44,20 +44,23 @@ def register_views(warehouse: Warehouse, role: str | None = None) -> None:
     Names that this commit cannot serve are withdrawn, so none keeps an earlier role's rights.
     """
     snapshot = warehouse.snapshot()
-    named = {t.name: snapshot.read_as(t, role) for t in ALL_TABLES if snapshot.has(t)}
-    for view in ALL_VIEWS:
-        if all(table.name in named for table in view.inputs):
-            named[view.name] = view.definition(*(named[table.name] for table in view.inputs))
     for item in (*ALL_TABLES, *ALL_VIEWS):
-        if item.name in named:
-            named[item.name].createOrReplaceTempView(item.name)
-        else:
-            warehouse.spark.catalog.dropTempView(item.name)
+        warehouse.spark.catalog.dropTempView(item.name)
+    for table in filter(snapshot.has, ALL_TABLES):
+        snapshot.read_as(table, role).createOrReplaceTempView(table.name)
+    offer_views(snapshot, [view for view in ALL_VIEWS if all(map(snapshot.has, view.inputs))], role)
+
+
+def offer_views(snapshot: Snapshot, views: Sequence[View], role: str | None = None) -> None:
+    """Name some views in the session, all over one commit and as ``role`` sees it."""
+    needed = {table for view in views for table in view.inputs}
+    readings = {table: snapshot.read_as(table, role) for table in needed}
+    for view in views:
+        report = view.definition(*(readings[table] for table in view.inputs))
+        report.createOrReplaceTempView(view.name)
 
 
 def open_view(warehouse: Warehouse, view: View, role: str | None = None) -> DataFrame:
     """Name one view in the session, as ``role`` sees it, and read it by that name."""
-    snapshot = warehouse.snapshot()
-    inputs = (snapshot.read_as(table, role) for table in view.inputs)
-    view.definition(*inputs).createOrReplaceTempView(view.name)
+    offer_views(warehouse.snapshot(), [view], role)
     return warehouse.spark.table(view.name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from claimloom.queries.release import (
     fresh_warehouse,
     restore_landing_folder,
 )
+from claimloom.session import side_by_side
 from claimloom.sources.extracts import LANDING_LINES, LOAD_LOG, RAW_CLAIMS
 
 
@@ -45,8 +48,11 @@ def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new files, then load again: per file, what the first run did and its raw rows."""
-    warehouse = fresh_warehouse(spark, data_dir, copy=[RAW_CLAIMS, LOAD_LOG])
-    landing = restore_landing_folder(spark, data_dir)
+    warehouse, landing = side_by_side(
+        spark,
+        lambda: fresh_warehouse(spark, data_dir, copy=[RAW_CLAIMS, LOAD_LOG]),
+        lambda: restore_landing_folder(spark, data_dir),
+    )
     first_run = load.load_new_files(warehouse, landing)
     load.load_new_files(warehouse, landing)
     raw_rows = warehouse.read(tables.RAW_CLAIMS).groupBy("file_name").count()
@@ -66,9 +72,11 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempts to load the raw table in the two hours before the run."""
-    return ingest.recent_loads(LOAD_LOG.read(spark, data_dir), RUN_TIME)
+def recent_load_history(
+    spark: SparkSession, data_dir: str, *, now: datetime = RUN_TIME
+) -> DataFrame:
+    """The attempts to load the raw table since two hours before ``now``."""
+    return ingest.recent_loads(LOAD_LOG.read(spark, data_dir), now)
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +22,25 @@ from claimloom.sources.extracts import (
 )
 
 
-def scd2_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_seed(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A new dimension with one current version per staged prescriber record."""
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_prescribers(tx)
-        providers.seed(tx, RUN_DATE)
+        providers.seed(tx, run_date)
     return warehouse.read(tables.DIM_PROVIDER, ENGINEER)
 
 
-def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_merge(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The stored dimension after the release has expired changed rows and added versions."""
-    return _merged(spark, data_dir, scd2.STANDARD)
+    return _merged(spark, data_dir, run_date, scd2.STANDARD)
 
 
-def scd2_merge_one_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_merge_one_current(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """The stored dimension after a strict merge, which leaves one current row per source npi."""
-    return _merged(spark, data_dir, scd2.STRICT)
+    return _merged(spark, data_dir, run_date, scd2.STRICT)
 
 
 def scd2_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +102,9 @@ def provider_masking_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged(spark: SparkSession, data_dir: str, rules: scd2.MergeRules) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, run_date: date, rules: scd2.MergeRules) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_dir, copy=[PROVIDER_VERSIONS], attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_prescribers(tx, one_per_npi=rules.one_current)
-        providers.merge(tx, providers.staged_providers(tx), RUN_DATE, rules)
+        providers.merge(tx, providers.staged_providers(tx), run_date, rules)
     return warehouse.read(tables.DIM_PROVIDER, ENGINEER)

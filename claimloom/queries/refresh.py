@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom import tables
 from claimloom.plans import jobs
-from claimloom.plans.steps import StepFailed, run_steps
+from claimloom.plans.steps import Phase, StepFailed, run_phases
 from claimloom.queries.release import RUN_DATE, fresh_warehouse, settings_for
 from claimloom.sources.extracts import DQ_LOG, PROVIDER_VERSIONS, RAW_CLAIMS
 from claimloom.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -39,15 +39,15 @@ def refresh_rollback_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see after a refresh that stops midway, its restart, and the next day's run."""
     warehouse = _before_the_run(spark, data_dir)
     attempts = (
-        {**jobs.refresh_steps(RUN_DATE), jobs.INSERT_STEP: _interrupt},
-        jobs.refresh_steps(RUN_DATE),
-        jobs.refresh_steps(RUN_DATE + timedelta(days=1)),
+        _interrupted_at(jobs.INSERT_STEP, jobs.refresh_phases(RUN_DATE)),
+        jobs.refresh_phases(RUN_DATE),
+        jobs.refresh_phases(RUN_DATE + timedelta(days=1)),
     )
     outcomes = []
-    for number, steps in enumerate(attempts, start=1):
+    for number, phases in enumerate(attempts, start=1):
         before = warehouse.snapshot()
         try:
-            run_steps(warehouse, steps)
+            run_phases(warehouse, phases)
         except StepFailed as failure:
             if not isinstance(failure.__cause__, DrillInterruption):
                 raise
@@ -70,8 +70,11 @@ def _before_the_run(spark: SparkSession, data_dir: str) -> Warehouse:
     return fresh_warehouse(spark, data_dir, copy=[PROVIDER_VERSIONS, DQ_LOG], attach=[RAW_CLAIMS])
 
 
-def _interrupt(_: Transaction) -> None:
-    raise DrillInterruption("stopped on purpose between expiring and inserting")
+def _interrupted_at(step: str, phases: Sequence[Phase]) -> list[Phase]:
+    def interrupt(_: Transaction) -> None:
+        raise DrillInterruption(f"stopped on purpose before step '{step}'")
+
+    return [{**phase, step: interrupt} if step in phase else phase for phase in phases]
 
 
 def _row_counts(snapshot: Snapshot, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import staging, star
 from claimloom.plans.adopt import adopt_extracts
+from claimloom.session import side_by_side
 from claimloom.settings import Settings
 from claimloom.sources.extracts import LANDING_LINES, Extract
 from claimloom.sources.landing import write_deliveries
@@ -56,6 +57,9 @@ def settings_for(warehouse: Warehouse) -> Settings:
 def release_fact(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fact and the drug dimension of the raw release alone, without storing its staging."""
     claims = staging.stage_claims(raw)
-    drugs = star.drug_dimension(claims)
-    providers = materialize(star.provider_records(staging.stage_prescribers(raw)))
+    drugs, providers = side_by_side(
+        raw.sparkSession,
+        lambda: star.drug_dimension(claims),
+        lambda: materialize(star.provider_records(staging.stage_prescribers(raw))),
+    )
     return star.claim_fact(claims, drugs, providers, REPORTING_YEAR), drugs

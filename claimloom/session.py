@@ -1,25 +1,35 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and sharing it between independent actions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These must be known before the session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster, spark-submit or the caller sets them.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # An overflowing total must stop the job instead of wrapping around.
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Enough for a dimension of a few million prescribers, which spares the fact a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Beyond this many groups a task sorts its rows instead of keeping a sketch per group.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # The streams never drop late rows, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -27,13 +37,33 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("claimloom").config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("claimloom").config(map=_AT_START | dict(settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return apply_defaults(builder.getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of :data:`DEFAULTS` that it does not set itself."""
+    for name in DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULTS[name])
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions at once, so that each uses the executors that the others leave idle.
+
+    All of them have ended when this returns their results or raises the first one's error, so
+    the caller can safely clean up.
+    """
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,10 @@ class Location:
     """A file or folder, addressed by a Hadoop path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if not path:
+            raise ValueError("a path must not be empty")
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._handle = self._path_class(path)
-        self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -76,7 +76,15 @@ class Location:
         return OwnFolder(self, prefix)
 
     def _glob(self, pattern: str):
-        return self._fs.globStatus(self._path_class(self._handle, pattern)) or []
+        return self._fs.globStatus((self / pattern)._handle) or []
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/")
+
+    @cached_property
+    def _fs(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder(Location):

@@ -77,16 +77,19 @@ def write_deliveries(
     tasks = shuffle_tasks(lines.sparkSession)
     if piece_lines is None:
         piece_lines = min(max(lines.count() // (2 * tasks), _MIN_PIECE_LINES), _MAX_PIECE_LINES)
-    is_header = F.col("line_no") == 1
-    number = F.floor((F.col("line_no") - 1) / piece_lines)
-    pieces = lines.withColumn("piece", F.concat_ws("-", number, F.url_encode("file_name")))
+    numbered = lines.withColumn("number", F.floor((F.col("line_no") - 1) / piece_lines))
+    # Every piece that does not hold its delivery's own header gets the standard one.
+    added_headers = (
+        numbered.groupBy(*grouped_by, "file_name", "number")
+        .agg(F.bool_or(F.col("line_no") == 1).alias("has_header"))
+        .where(~F.col("has_header"))
+        .withColumn("line", F.lit(",".join(RELEASE_COLUMNS)))
+    )
+    piece = F.concat_ws("-", "number", F.url_encode("file_name")).alias("piece")
     folders = [*grouped_by, "piece"]
-    header = F.coalesce(F.max(F.when(is_header, F.col("line"))), F.lit(",".join(RELEASE_COLUMNS)))
-    headers = pieces.groupBy(*folders).agg(header.alias("line"))
     (
-        pieces.where(~is_header)
-        .select(*folders, "line", "line_no")
-        .unionByName(headers, allowMissingColumns=True)
+        numbered.unionByName(added_headers, allowMissingColumns=True)
+        .select(*grouped_by, piece, "line", "line_no")
         .repartition(tasks, *folders)
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
         .drop("line_no")

@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimloom.functions.hashing import scatter
+from claimloom.session import shuffle_tasks
+
+# The rows of one writing task. The upper limit gives files of a few hundred megabytes.
+_MIN_FILE_ROWS = 5_000
+_MAX_FILE_ROWS = 20_000_000
 
 # A filter reads whole row groups. A table gets at least about this many, so that a small table
 # can skip as well as a large one, whose row groups reach Parquet's limit in bytes first.
@@ -16,21 +21,33 @@ _MIN_GROUP_ROWS = 100
 _MAX_GROUP_ROWS = 100_000_000
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clustered(
+    rows: DataFrame,
+    columns: Sequence[str],
+    split_by: Sequence[str] = (),
+    expected_rows: int | None = None,
+) -> DataFrame:
     """Arrange ``rows`` so that every file and row group holds a narrow range of ``columns``.
 
     Ranges are used instead of one folder per value, because folders cannot tell null from empty
-    text and give rare values tiny files. The last range key spreads a huge cluster over several
-    neighbouring files.
+    text and give rare values tiny files. A huge cluster is spread over neighbouring files, along
+    ``split_by`` as far as that goes and then at random.
     """
+    tasks = [] if expected_rows is None else [file_count(rows.sparkSession, expected_rows)]
     return (
         rows.withColumn("_scatter", scatter(rows.columns))
-        .repartitionByRange(*columns, "_scatter")
+        .repartitionByRange(*tasks, *columns, *split_by, "_scatter")
         .drop("_scatter")
         .sortWithinPartitions(*columns)
     )
 
 
+def file_count(spark: SparkSession, expected_rows: int) -> int:
+    """One file per shuffle task, unless the files would then be tiny or huge."""
+    fewest, most = expected_rows // _MAX_FILE_ROWS + 1, expected_rows // _MIN_FILE_ROWS + 1
+    return min(max(shuffle_tasks(spark), fewest), most)
+
+
 def row_group_options(expected_rows: int) -> dict[str, str]:
     """Parquet writer options for a clustered table of about that size."""
     group_rows = min(max(expected_rows // _ROW_GROUPS, _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)

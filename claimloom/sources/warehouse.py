@@ -186,7 +186,7 @@ class Transaction(Snapshot):
         self._written: list[OwnFolder] = []
 
     def replace(self, table: Table, rows: DataFrame, expected_rows: int | None = None) -> None:
-        """Make ``rows`` the whole table. ``expected_rows`` sizes a clustered one's row groups."""
+        """Make ``rows`` the whole table. ``expected_rows`` sizes a clustered one's files."""
         self._set("table", table.name, self._write(table, rows, expected_rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -195,15 +195,15 @@ class Transaction(Snapshot):
         self._add(table, added)
         return self._scan(table, added)
 
-    def append_accepted(self, table: Table, rows: DataFrame, accepted: str) -> DataFrame:
-        """Add those ``rows`` whose ``verdict`` is ``accepted``, and return all of them as stored.
+    def append_accepted(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add those ``rows`` whose flag ``accepted`` is true, and return all of them as stored.
 
-        The rows are computed once and written into a folder per verdict. The accepted folder
-        joins the table as it is, and the few other rows can be read back without touching it.
+        The rows are computed once and written into two folders. The accepted one joins the table
+        as it is, and the few other rows can be read back without touching it.
         """
         folder = self._new_folder(table)
-        rows.write.partitionBy("verdict").parquet(folder.path)
-        part = f"verdict={accepted}"
+        rows.write.partitionBy("accepted").parquet(folder.path)
+        part = "accepted=true"
         (folder / part).make_folder()
         self._add(table, {f"{folder.name}/{part}": None})
         return self.spark.read.schema(rows.schema).parquet(folder.path)
@@ -287,7 +287,8 @@ class Transaction(Snapshot):
         partition_by = [table.partition_by] if table.partition_by else []
         rows = table.conform(rows)
         if table.cluster_by:
-            rows = layout.clustered(rows, [*partition_by, *table.cluster_by])
+            clusters = [*partition_by, *table.cluster_by]
+            rows = layout.clustered(rows, clusters, table.split_by, expected_rows)
         options = {} if expected_rows is None else layout.row_group_options(expected_rows)
         folder = self._new_folder(table)
         rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)

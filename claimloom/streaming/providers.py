@@ -30,7 +30,7 @@ def merge_runs(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        runs = latest_per_key(batch, ["run_date", "npi"], UPDATE_ORDER).persist()
+        runs = latest_per_key(batch, ["npi", "run_date"], UPDATE_ORDER).persist()
         try:
             # At most one value per calendar day.
             for (run_date,) in sorted(runs.select("run_date").distinct().collect()):

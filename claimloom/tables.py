@@ -18,7 +18,8 @@ class Table:
     """A table's place, columns and physical layout.
 
     ``partition_by`` names a never-null number or flag whose values can be replaced one at a
-    time. ``cluster_by`` names the columns by which every write orders the rows.
+    time. ``cluster_by`` names the columns by which every write orders the rows, and
+    ``split_by`` those along which a cluster is cut if it fills several files.
     """
 
     layer: str
@@ -26,6 +27,7 @@ class Table:
     columns: Mapping[str, str]
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    split_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -176,7 +178,7 @@ DIM_DRUG = Table(
     {"drug_key": "bigint", "drug_name": "string", "generic_name": "string", "is_generic": "string"},
 )
 
-# Reports filter by state and specialty. Keeping a prescriber's rows together inside such a
+# Reports filter by state and specialty. Keeping a prescriber's rows in one file of such a
 # cluster lets per-prescriber sums shrink before their shuffle.
 FCT_CLAIMS = Table(
     "analytics",
@@ -193,7 +195,8 @@ FCT_CLAIMS = Table(
         "reporting_year": "int",
     },
     partition_by="reporting_year",
-    cluster_by=("state", "specialty", "npi"),
+    cluster_by=("state", "specialty"),
+    split_by=("npi",),
 )
 
 SPEND_SUMMARY = Table(

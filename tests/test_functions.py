@@ -107,10 +107,11 @@ def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark):
     draw = random.Random(1)
     pieces = ['"', '""', ",", ",", "a", " ", "\\", "é", "#", "\t", "\0", "NULL", "null", "Null"]
     lines = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(20_000)]
+    lines += ['"a,null,b",null,"null"', '",""null"",",null,null', 'a",null,b"', '"NULL","",""""']
     line = F.col("value")
     sound = delimited.has_fields(line, 3)
     fields = F.when(sound, delimited.read_fields(line, ["a", "b", "c"]))
-    values = F.array(*(delimited.null_if_missing(f"fields.{name}") for name in "abc"))
+    values = F.array("fields.a", "fields.b", "fields.c")
     rows = frame(spark, "value string", [(line,) for line in lines]).withColumn("fields", fields)
     read = rows.select(line, delimited.field_count(line), F.when(sound, values)).collect()
 
@@ -122,7 +123,7 @@ def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark):
             assert (count, found) == (None, None), line
             continue
         assert count == len(expected), line
-        nulled = [None if value in delimited.NULL_SPELLINGS else value for value in expected]
+        nulled = [None if value in ("", "NULL", "null") else value for value in expected]
         assert found == (nulled if count == 3 else None), line
 
 
