@@ -10,12 +10,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql.streaming import DataStreamWriter
+
+from claimloom.functions.delimited import COMMA
 from claimloom.operators import quality, scd2
 from claimloom.plans import adopt, checks, jobs, load, views
 from claimloom.session import build_session
 from claimloom.settings import Settings
 from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Warehouse
+from claimloom.streaming import feeds
 from claimloom.streaming.claims import load_and_stage
 from claimloom.tables import ALL_TABLES
 
@@ -64,18 +68,26 @@ def _load(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> Non
     """Append the CSV files that were not loaded before to the raw table."""
     if options.replace:
         with warehouse.transaction() as tx:
-            report = load.reload_folder(tx, options.landing).report
+            report = load.reload_folder(tx, options.landing, options.delimiter).report
     else:
-        report = load.load_new_files(warehouse, options.landing)
+        report = load.load_new_files(warehouse, options.landing, options.delimiter)
     report.show(truncate=False)
 
 
 def _watch(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Load and stage CSV files as a stream, each line exactly once."""
     landing = LandingFolder(warehouse.spark, options.landing)
-    writer = load_and_stage(warehouse, landing.line_stream())
-    if options.every:
-        writer = writer.trigger(processingTime=options.every)
+    _run_stream(load_and_stage(warehouse, landing.line_stream()), options.every)
+
+
+def _follow(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
+    """Feed the Parquet files that arrive in a folder through a streaming job."""
+    _run_stream(feeds.follow(warehouse, options.job, options.folder), options.every)
+
+
+def _run_stream(writer: DataStreamWriter, every: str | None) -> None:
+    if every:
+        writer = writer.trigger(processingTime=every)
     writer.start().awaitTermination()
 
 
@@ -98,6 +110,11 @@ def _check(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> No
         raise ChecksFailed("a quality check failed")
 
 
+def _run_chores(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    """Run steps that no scheduled job includes, such as repairs, in one commit."""
+    jobs.run_chores(warehouse.spark, settings, options.chores)
+
+
 def _rewrite(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Write a table anew in its own layout, merging the small files that appends leave."""
     with warehouse.transaction() as tx:
@@ -131,9 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument(
         "--replace", action="store_true", help="start a new release: write the raw table anew"
     )
-    watch = command("watch", _watch)
+    loading.add_argument("--delimiter", default=COMMA, help="the character between two fields")
+    watch, follow = command("watch", _watch), command("follow", _follow)
     watch.add_argument("landing")
-    watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    follow.add_argument("job", choices=feeds.FEEDS)
+    follow.add_argument("folder")
+    for streaming in (watch, follow):
+        streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     for merging in (command("refresh", _refresh), command("load-year", _load_year)):
         merging.add_argument(
             "--strict",
@@ -146,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check).add_argument(
         "--gate", action="store_true", help="end with status 1 if a check fails"
     )
+    command("run", _run_chores).add_argument("chores", nargs="+", choices=jobs.CHORES)
     command("rewrite", _rewrite).add_argument("table", choices=_TABLES, metavar="table")
     sql = command("sql", _sql)
     sql.add_argument("statement")

@@ -1,6 +1,6 @@
-"""The strict comma-separated format of a release file.
+"""The strict delimited format of a release file.
 
-A field is plain (no comma, no leading quote) or wholly enclosed in double quotes, with inner
+A field is plain (no delimiter, no leading quote) or wholly enclosed in double quotes, with inner
 quotes doubled; backslashes mean nothing. Spark's CSV reader repairs broken quotes and drops blank
 lines without a trace, whereas a load has to account for every line. So a pattern judges each
 line, and Spark's parser reads the sound ones.
@@ -13,34 +13,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+COMMA = ","
+
 # Possessive repeats keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",][^,]*+|)'
 
-# A missing value is spelled as empty text, NULL or null, quoted or not. The parser knows the
-# first two. The pattern finds the third, stepping over quoted fields that merely contain it.
-_FORMAT = {
+# A missing value is spelled as empty text, NULL or null, quoted or not. The parser takes only one
+# word for it, so read_fields blanks the lower-case one beforehand.
+_PARSER_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "nullValue": "NULL",
     "emptyValue": "NULL",
 }
-_LOWER_CASE_NULL = rf'(?<![^,])(?:(?:null|"null")(?![^,])|({_QUOTED}))'
 
 
-def has_fields(line: Column, count: int) -> Column:
+def has_fields(line: Column, count: int, delimiter: str = COMMA) -> Column:
     """Whether ``line`` is exactly ``count`` sound fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z")
+    gap, field = _patterns(delimiter)
+    return line.rlike(rf"\A{field}(?:{gap}{field}){{{count - 1}}}+\z")
 
 
-def field_count(line: Column) -> Column:
+def field_count(line: Column, delimiter: str = COMMA) -> Column:
     """The number of fields in ``line``; null if its quoting is broken."""
-    fields = F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    gap, field = _patterns(delimiter)
+    fields = F.regexp_count(F.concat(F.lit(delimiter), line), F.lit(gap + field))
+    return F.when(line.rlike(rf"\A{field}(?:{gap}{field})*+\z"), fields)
 
 
-def read_fields(line: Column, columns: Sequence[str]) -> Column:
+def read_fields(line: Column, columns: Sequence[str], delimiter: str = COMMA) -> Column:
     """A sound line as a struct of unquoted texts, with null for every missing value."""
-    blanked = F.when(line.contains("null"), F.regexp_replace(line, _LOWER_CASE_NULL, "$1"))
+    gap, _ = _patterns(delimiter)
+    # Other quoted fields are matched and put back whole, so that a "null" inside them stays.
+    null_or_quoted = rf'(?<![^{gap}])(?:(?:null|"null")(?![^{gap}])|({_QUOTED}))'
+    blanked = F.when(line.contains("null"), F.regexp_replace(line, null_or_quoted, "$1"))
     schema = ", ".join(f"{name} string" for name in columns)
-    return F.from_csv(blanked.otherwise(line), schema, _FORMAT)
+    return F.from_csv(blanked.otherwise(line), schema, {**_PARSER_OPTIONS, "sep": delimiter})
+
+
+def _patterns(delimiter: str) -> tuple[str, str]:
+    """The patterns of the gap between two fields and of one field."""
+    if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\\\r\n':
+        raise ValueError(f"{delimiter!r} cannot separate fields")
+    gap = rf"\x{{{ord(delimiter):x}}}"
+    return gap, rf'(?:{_QUOTED}|[^"{gap}][^{gap}]*+|)'

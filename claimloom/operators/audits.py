@@ -129,6 +129,27 @@ def fact_orphans(fact: DataFrame, dimension: DataFrame, drugs: DataFrame) -> Dat
     )
 
 
+def fact_duplicates(fact: DataFrame) -> DataFrame:
+    """Per year, how far the fact is from one row per prescriber and drug.
+
+    ``copied_rows`` repeat another row exactly and add ``copied_cost`` to every report.
+    ``rival_rows`` share a prescriber and drug with another row but differ from it.
+    """
+    copies = F.col("count") - 1
+    return (
+        fact.groupBy(*fact.columns)
+        .count()
+        .groupBy("reporting_year")
+        .agg(
+            F.sum("count").alias("fact_rows"),
+            F.count_distinct("npi", "drug_key").alias("prescriber_drugs"),
+            F.sum(copies).alias("copied_rows"),
+            (F.count("*") - F.count_distinct("npi", "drug_key")).alias("rival_rows"),
+            to_dollars(F.sum(copies * to_cents("total_drug_cost"))).alias("copied_cost"),
+        )
+    )
+
+
 def release_diff(claims: DataFrame, old_fact: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per npi, how many drugs the staged ``claims`` add to, keep or drop from ``old_fact``."""
     names = fully_named(drugs).select("drug_key", *staging.DRUG_NAMES)

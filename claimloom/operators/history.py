@@ -119,6 +119,34 @@ def compact(dimension: DataFrame) -> DataFrame:
     )
 
 
+def repair(dimension: DataFrame) -> DataFrame:
+    """Redate the versions so that each npi has one unbroken timeline and at most one current row.
+
+    Start dates are trusted: every version ends on the day before the next one starts. Of versions
+    that start together the newest key stays, and those that end before they start vanish. An npi
+    stays current if a flag or an open end says so; otherwise it ends when it last did.
+    """
+    described = ["provider_name", "specialty", "state"]
+    lasts_until = F.when(F.col("is_current"), F.lit(OPEN_END)).otherwise(F.col("expiry_date"))
+    # One row per npi and day is left, which bounds the window by the calendar.
+    starts = (
+        dimension.where(~_is_inverted())
+        .groupBy("npi", "effective_date")
+        .agg(
+            greatest_row(["provider_key"], described).alias("version"),
+            F.max(lasts_until).alias("until"),
+        )
+    )
+    by_day = Window.partitionBy("npi").orderBy("effective_date")
+    before_next = F.date_sub(F.lead("effective_date").over(by_day), 1)
+    expiry = F.coalesce(before_next, F.max("until").over(by_day))
+    return (
+        starts.select("npi", "version.*", "effective_date", expiry.alias("expiry_date"))
+        .withColumn("is_current", F.col("expiry_date") == F.lit(OPEN_END))
+        .select(*dimension.columns)
+    )
+
+
 def rebuild_from_updates(updates: DataFrame) -> DataFrame:
     """Gapless versions by the day on which each change became true, whenever it arrived."""
     # One row per npi and day is left, which bounds the windows by the calendar.
@@ -205,5 +233,5 @@ def _is_inverted() -> Column:
 
 def _along_versions(dimension: DataFrame, **aggregates) -> DataFrame:
     """:func:`with_preceding` over each npi's versions. Keys are unique, which bounds a block."""
-    block = F.struct("effective_date", integer_block("provider_key"))
+    block = F.struct("effective_date", integer_block("provider_key", bits=20))
     return with_preceding(dimension, ["npi"], _VERSION_ORDER, block, **aggregates)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions import delimited
+from claimloom.functions.delimited import COMMA, field_count, has_fields, read_fields
 from claimloom.functions.numbers import widen
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
@@ -17,7 +17,7 @@ from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
     """Judge every line (``file_name``, ``line_no``, ``line``, optionally ``segment``) alone.
 
     A good line is ``accepted`` and fills the release columns. A rejected one keeps ``line`` and
@@ -27,8 +27,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines = lines.withColumn("segment", F.lit(0))
     line, is_data, accepted = F.col("line"), F.col("line_no") != 1, F.col("accepted")
     return (
-        lines.withColumn("accepted", is_data & delimited.has_fields(line, len(RELEASE_COLUMNS)))
-        .withColumn("fields", F.when(accepted, delimited.read_fields(line, RELEASE_COLUMNS)))
+        lines.withColumn("accepted", is_data & has_fields(line, len(RELEASE_COLUMNS), delimiter))
+        .withColumn("fields", F.when(accepted, read_fields(line, RELEASE_COLUMNS, delimiter)))
         .select(
             "file_name",
             "segment",
@@ -65,7 +65,9 @@ def segment_tallies(parsed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(parsed: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+def rejected_lines(
+    parsed: DataFrame, tallies: DataFrame | None = None, delimiter: str = COMMA
+) -> DataFrame:
     """The skipped lines with their place and reason.
 
     Lines that were numbered per segment need the ``tallies`` to get their place in the file.
@@ -84,12 +86,14 @@ def rejected_lines(parsed: DataFrame, tallies: DataFrame | None = None) -> DataF
         .when(found > expected, "too_many_fields")
         .otherwise("bad_quote")
     )
-    return rejected.withColumn("field_count", delimited.field_count(F.col("line"))).select(
+    return rejected.withColumn("field_count", field_count(F.col("line"), delimiter)).select(
         "file_name", "line_no", "line", reason.alias("reason"), "field_count"
     )
 
 
-def load_log_entries(tallies: DataFrame, loaded_at: datetime) -> DataFrame:
+def load_log_entries(
+    tallies: DataFrame, loaded_at: datetime, batch_id: int | None = None
+) -> DataFrame:
     """One load log row per file: its status and its parsed, loaded and rejected lines."""
     loaded, errors = F.sum("good"), F.sum("rejected")
     status = F.when(errors == 0, LOADED).when(loaded == 0, LOAD_FAILED).otherwise(PARTIALLY_LOADED)
@@ -101,6 +105,7 @@ def load_log_entries(tallies: DataFrame, loaded_at: datetime) -> DataFrame:
         errors.alias("error_count"),
         F.min(F.col("first_rejected") + F.col("lines_before")).alias("first_error_line"),
         F.lit(loaded_at).alias("loaded_at"),
+        F.lit(batch_id).alias("batch_id"),
     )
 
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
-_BLOCK_BITS = 16
-
 # A band of values is about 6 percent wide, so all 64-bit integers fall into 1,400 bands.
 _BANDS_PER_LOG_UNIT = 16
 
@@ -50,9 +48,9 @@ def top_ranks(
     return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= ranks)
 
 
-def integer_block(value: Column | str) -> Column:
-    """A block for :func:`with_preceding` that spans 65,536 consecutive integers."""
-    return F.shiftright(value, _BLOCK_BITS)
+def integer_block(value: Column | str, bits: int = 16) -> Column:
+    """A block for :func:`with_preceding` that spans ``2**bits`` consecutive integers."""
+    return F.shiftright(value, bits)
 
 
 def with_preceding(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import OPEN_END
 from claimloom.operators.joins import lookup
 from claimloom.operators.keys import next_key, with_dense_keys
+from claimloom.operators.ordering import greatest_row
 from claimloom.sources.scratch import materialize
 
 
@@ -51,11 +52,11 @@ def current(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("is_current"))
 
 
-def open_versions(source: DataFrame, run_date: date, first_key: int = 1) -> DataFrame:
+def open_versions(source: DataFrame, since: date | Column, first_key: int = 1) -> DataFrame:
     """Each source row as a current version with a fresh key. This also seeds a new dimension."""
     return with_dense_keys(source, "provider_key", start=first_key).withColumns(
         {
-            "effective_date": F.lit(run_date),
+            "effective_date": F.lit(since),
             "expiry_date": F.lit(OPEN_END),
             "is_current": F.lit(True),
         }
@@ -92,6 +93,31 @@ def new_versions(dimension: DataFrame, source: DataFrame, run_date: date) -> Dat
     return open_versions(uncovered, run_date, next_key(dimension, "provider_key"))
 
 
+def inferred_versions(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """A placeholder version for each npi that has claims but no version, so reports count them.
+
+    It is valid from the npi's first year and has the state and specialty of its last. Its name
+    holds the npi, because reports would merge equal names into one large prescriber.
+    """
+    # Spark would move an anti join ahead of the grouping, and so shuffle the whole fact for it.
+    known = dimension.select("npi", F.lit(True).alias("known")).distinct()
+    unknown = (
+        fact.select("npi", "reporting_year", "specialty", "state")
+        .distinct()
+        .groupBy("npi")
+        .agg(
+            F.concat(F.lit("Unknown prescriber "), "npi").alias("provider_name"),
+            greatest_row(["reporting_year"], ["specialty", "state"]).alias("last"),
+            F.min("reporting_year").alias("first_year"),
+        )
+        .join(known, "npi", "left")
+        .where(F.col("known").isNull())
+        .select("npi", "provider_name", "last.specialty", "last.state", "first_year")
+    )
+    new_year = F.make_date("first_year", F.lit(1), F.lit(1))
+    return open_versions(unknown, new_year, next_key(dimension, "provider_key")).drop("first_year")
+
+
 def preview(dimension: DataFrame, source: DataFrame) -> DataFrame:
     """Per npi, what a standard merge would do, and which kind of change it would overlook."""
     tracked, name = STANDARD.tracked, ["provider_name"]

@@ -101,9 +101,16 @@ def _prescriber_records(raw: DataFrame) -> DataFrame:
         cleaned("prscrbr_last_org_name").alias("last_name"),
         cleaned("prscrbr_first_name").alias("first_name"),
         cleaned_upper("prscrbr_city").alias("city"),
+        *state_and_specialty(),
+    )
+
+
+def state_and_specialty() -> list[Column]:
+    """Where and what a raw row says that its prescriber practises, cleaned."""
+    return [
         cleaned_upper("prscrbr_state_abrvtn").alias("state"),
         cleaned("prscrbr_type").alias("specialty"),
-    )
+    ]
 
 
 def apply_corrections(raw: DataFrame) -> DataFrame:

@@ -57,5 +57,5 @@ def _completed(extract: Extract, rows: DataFrame) -> DataFrame:
     if extract is extracts.DRUG_CATALOG:
         return with_generic_flag(rows)
     if extract is extracts.LOAD_LOG:
-        return rows.withColumn("first_error_line", F.lit(None))
+        return rows.withColumns({"first_error_line": F.lit(None), "batch_id": F.lit(None)})
     return rows

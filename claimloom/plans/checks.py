@@ -37,5 +37,10 @@ def log_all_checks(tx: Transaction) -> DataFrame:
     )
 
 
+def reset_log(tx: Transaction) -> None:
+    """Start the quality log afresh. Earlier snapshots keep the old results."""
+    tx.truncate(DQ_RESULTS)
+
+
 def _reconciliation(tx: Transaction) -> DataFrame:
     return ROW_RECONCILIATION.reconcile(tx.read(RAW_CLAIMS), tx.read_or_empty(STG_CLAIMS))

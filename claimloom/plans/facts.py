@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from claimloom.operators import scd2, star
+from claimloom.operators import scd2, spend, star
 from claimloom.sources.warehouse import Transaction
-from claimloom.tables import DIM_DRUG, DIM_PROVIDER, FCT_CLAIMS, STG_CLAIMS
+from claimloom.tables import DIM_DRUG, DIM_PROVIDER, FCT_CLAIMS, SPEND_SUMMARY, STG_CLAIMS
 
 
 def rebuild_drugs(tx: Transaction) -> None:
@@ -31,3 +31,8 @@ def replace_year(tx: Transaction, reporting_year: int) -> None:
 def store_clustered(tx: Transaction, fact: DataFrame) -> None:
     """Make already stored rows the whole fact, clustered by state and specialty."""
     tx.replace(FCT_CLAIMS, fact, expected_rows=fact.count())
+
+
+def rebuild_summary(tx: Transaction) -> None:
+    """Replace the yearly totals by state and specialty, with all subtotals."""
+    tx.replace(SPEND_SUMMARY, spend.rollup(tx.read(FCT_CLAIMS)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,13 +10,25 @@ from pyspark.sql import SparkSession
 
 from claimloom.operators import scd2
 from claimloom.plans import checks, facts, load, providers, stage, views
-from claimloom.plans.steps import Phase, run_phases
+from claimloom.plans.steps import Phase, Step, run_phases
 from claimloom.settings import Settings
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.tables import STG_CLAIMS
 
 INSERT_STEP = "insert provider versions"
 
+# Steps that no scheduled job needs, to be run on demand.
+CHORES: Mapping[str, Step] = {
+    "quarantine": stage.rebuild_screened_claims,
+    "apply-corrections": stage.rebuild_corrected_claims,
+    "flatten-providers": providers.rebuild_flat,
+    "compact-history": providers.compact_history,
+    "repair-history": providers.repair_history,
+    "infer-providers": providers.infer_missing,
+    "summarise-spend": facts.rebuild_summary,
+    "reset-checks": checks.reset_log,
+}
+
 
 def build(
     spark: SparkSession, settings: Settings, landing: str, role: str | None = None
@@ -59,6 +71,11 @@ def load_year(
     return _run(spark, settings, phases)
 
 
+def run_chores(spark: SparkSession, settings: Settings, names: Sequence[str]) -> Warehouse:
+    """Run some of the :data:`CHORES` in the given order."""
+    return _run(spark, settings, [{name: CHORES[name]} for name in names])
+
+
 def refresh_phases(run_date: date, rules: scd2.MergeRules = scd2.STANDARD) -> list[Phase]:
     """The steps of :func:`refresh`."""
     return [

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import utc_now
+from claimloom.functions.delimited import COMMA
 from claimloom.operators import ingest
 from claimloom.session import side_by_side
 from claimloom.sources.landing import LandingFolder
@@ -24,35 +25,38 @@ class Load:
     report: DataFrame
 
 
-def load_lines(tx: Transaction, lines: DataFrame) -> Load:
+def load_lines(
+    tx: Transaction, lines: DataFrame, delimiter: str = COMMA, batch_id: int | None = None
+) -> Load:
     """Append good lines to the raw table, bad ones to the rejects, and log every file.
 
     The text is read and parsed once; rejects and counts come from the written columns.
     """
     loaded_at = utc_now()
-    parsed = ingest.parse_lines(lines).withColumn("loaded_at", F.lit(loaded_at))
+    parsed = ingest.parse_lines(lines, delimiter).withColumn("loaded_at", F.lit(loaded_at))
     stored = tx.append_accepted(RAW_CLAIMS, parsed)
     tallies = materialize(ingest.segment_tallies(stored))
-    rejects = ingest.rejected_lines(stored, tallies).withColumn("loaded_at", F.lit(loaded_at))
+    rejects = ingest.rejected_lines(stored, tallies, delimiter)
     _, report = side_by_side(
         tx.spark,
-        lambda: tx.append(LOAD_REJECTS, rejects),
-        lambda: tx.append(LOAD_LOG, ingest.load_log_entries(tallies, loaded_at)),
+        lambda: tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at))),
+        lambda: tx.append(LOAD_LOG, ingest.load_log_entries(tallies, loaded_at, batch_id)),
     )
     return Load(ingest.good_rows(stored), report)
 
 
-def reload_folder(tx: Transaction, landing: str) -> Load:
+def reload_folder(tx: Transaction, landing: str, delimiter: str = COMMA) -> Load:
     """Write the raw table anew from every file in the landing folder."""
     tx.truncate(RAW_CLAIMS)
-    return load_lines(tx, LandingFolder(tx.spark, landing).lines())
+    return load_lines(tx, LandingFolder(tx.spark, landing).lines(), delimiter)
 
 
-def load_new_files(warehouse: Warehouse, landing: str) -> DataFrame:
+def load_new_files(warehouse: Warehouse, landing: str, delimiter: str = COMMA) -> DataFrame:
     """Append the files that the load log does not show as loaded; return their log entries.
 
     Files that were loaded before are never opened. Rows and log entries commit together, so a
-    run that stops midway can simply be started again.
+    run that stops midway can simply be started again. A file of which no line could be read
+    counts as new, so it can be tried again with another ``delimiter``.
     """
     folder = LandingFolder(warehouse.spark, landing)
     with warehouse.transaction() as tx:
@@ -61,4 +65,4 @@ def load_new_files(warehouse: Warehouse, landing: str) -> DataFrame:
         waiting = folder.files().join(done, "file_name", "left_anti")
         # One path per file: no more than Spark's own listing of the folder holds.
         paths = [row.file_path for row in waiting.select("file_path").collect()]
-        return load_lines(tx, folder.lines(paths)).report if paths else log.limit(0)
+        return load_lines(tx, folder.lines(paths), delimiter).report if paths else log.limit(0)

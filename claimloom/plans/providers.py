@@ -7,19 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from claimloom.functions.masking import NAME_MASK, Mask
-from claimloom.operators import scd2
+from claimloom.operators import history, scd2
+from claimloom.operators.staging import stage_prescribers
 from claimloom.operators.star import provider_records
 from claimloom.sources.warehouse import Transaction
-from claimloom.tables import ALL_TABLES, DIM_PROVIDER, STG_PRESCRIBERS
-
-# The columns that spell out a prescriber's name, in whichever table. A rejected line may too.
-_NAME_COLUMNS = (
-    "provider_name",
-    "last_name",
-    "first_name",
-    "prscrbr_last_org_name",
-    "prscrbr_first_name",
-    "line",
+from claimloom.tables import (
+    ALL_TABLES,
+    DIM_PROVIDER,
+    DIM_PROVIDER_COMPACT,
+    DIM_PROVIDER_FLAT,
+    FCT_CLAIMS,
+    RAW_CLAIMS,
+    STG_PRESCRIBERS,
 )
 
 
@@ -54,9 +53,29 @@ def merge(
     insert_missing(tx, source, run_date)
 
 
+def rebuild_flat(tx: Transaction) -> None:
+    """Replace the provider dimension without history by the prescribers of the raw release."""
+    tx.replace(DIM_PROVIDER_FLAT, provider_records(stage_prescribers(tx.read(RAW_CLAIMS))))
+
+
+def compact_history(tx: Transaction) -> None:
+    """Write a copy of the dimension with its duplicate and unchanged versions merged."""
+    tx.replace(DIM_PROVIDER_COMPACT, history.compact(tx.read(DIM_PROVIDER)))
+
+
+def repair_history(tx: Transaction) -> None:
+    """Rewrite the dimension without gaps, overlaps or second current rows."""
+    tx.replace(DIM_PROVIDER, history.repair(tx.read(DIM_PROVIDER)))
+
+
+def infer_missing(tx: Transaction) -> DataFrame:
+    """Add a placeholder version for each npi of the fact that the dimension lacks."""
+    inferred = scd2.inferred_versions(tx.read(DIM_PROVIDER), tx.read(FCT_CLAIMS))
+    return tx.append(DIM_PROVIDER, inferred)
+
+
 def mask_names(tx: Transaction, mask: Mask = NAME_MASK) -> None:
     """Bind ``mask`` to the dimension's name, and to every copy that an npi could be joined to."""
     for table in ALL_TABLES:
-        for column in _NAME_COLUMNS:
-            if column in table.columns:
-                tx.bind_mask(table, column, mask)
+        for column in table.name_columns:
+            tx.bind_mask(table, column, mask)

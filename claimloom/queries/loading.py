@@ -21,6 +21,15 @@ from claimloom.queries.release import (
 from claimloom.session import side_by_side
 from claimloom.sources.extracts import LANDING_LINES, LOAD_LOG, RAW_CLAIMS
 
+_REPORT_COLUMNS = (
+    "file_name",
+    "status",
+    "row_count",
+    "row_parsed",
+    "error_count",
+    "first_error_line",
+)
+
 
 def raw_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a bulk load of the waiting files that skips bad lines."""
@@ -43,7 +52,7 @@ def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = ingest.segment_tallies(ingest.parse_lines(LANDING_LINES.read(spark, data_dir)))
     with fresh_warehouse(spark, data_dir).transaction() as tx:
         stored = tx.append(tables.LOAD_LOG, ingest.load_log_entries(tallies, utc_now()))
-    return stored.drop("table_name", "loaded_at")
+    return stored.select(*_REPORT_COLUMNS)
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +81,14 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failed_file_reload(spark: SparkSession, data_dir: str, *, delimiter: str = ";") -> DataFrame:
+    """Load the waiting files, then report on a second try at the failed ones with ``delimiter``."""
+    warehouse, landing = fresh_warehouse(spark, data_dir), restore_landing_folder(spark, data_dir)
+    with warehouse.transaction() as tx:
+        load.reload_folder(tx, landing)
+    return load.load_new_files(warehouse, landing, delimiter).select(*_REPORT_COLUMNS)
+
+
 def recent_load_history(
     spark: SparkSession, data_dir: str, *, now: datetime = RUN_TIME
 ) -> DataFrame:

@@ -5,17 +5,41 @@ from __future__ import annotations
 from claimloom.queries.staging_sql import MEASURE_VALUES
 from claimloom.tables import RELEASE_COLUMNS
 
-_FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
 
-_DATA_LINES = f"""
-SELECT *, len(fields) AS field_count, coalesce(len(fields) = 22, false) AS good
-FROM (
-    SELECT file_name, line_no, line,
-           CASE WHEN regexp_full_match(line, '{_FIELD}(?:,{_FIELD})*')
-                THEN regexp_extract_all(line || ',', '({_FIELD}),', 1) END AS fields
-    FROM landing_lines
-    WHERE line_no <> 1
-)"""
+def _data_lines(delimiter: str) -> str:
+    field = f'(?:"(?:[^"]|"")*"|[^"{delimiter}][^{delimiter}]*|)'
+    return f"""
+    SELECT *, len(fields) AS field_count, coalesce(len(fields) = 22, false) AS good
+    FROM (
+        SELECT file_name, line_no, line,
+               CASE WHEN regexp_full_match(line, '{field}(?:{delimiter}{field})*')
+                    THEN regexp_extract_all(line || '{delimiter}', '({field}){delimiter}', 1)
+               END AS fields
+        FROM landing_lines
+        WHERE line_no <> 1
+    )"""
+
+
+def _file_report(delimiter: str) -> str:
+    return f"""
+    SELECT file_name,
+           CASE WHEN error_count = 0 THEN 'LOADED'
+                WHEN row_count = 0 THEN 'LOAD_FAILED'
+                ELSE 'PARTIALLY_LOADED' END AS status,
+           row_count, row_parsed, error_count, first_error_line
+    FROM (
+        SELECT file_name,
+               count(*) FILTER (good) AS row_count,
+               count(good) AS row_parsed,
+               count(*) FILTER (NOT good) AS error_count,
+               min(line_no) FILTER (NOT good) AS first_error_line
+        FROM (SELECT DISTINCT file_name FROM landing_lines)
+        LEFT JOIN ({_data_lines(delimiter)}) USING (file_name)
+        GROUP BY file_name
+    )"""
+
+
+_DATA_LINES = _data_lines(",")
 
 _NAMED_VALUES = ", ".join(
     f"CASE WHEN texts[{place}] NOT IN ('', 'NULL', 'null') THEN texts[{place}] END AS {name}"
@@ -39,22 +63,11 @@ SELECT file_name, line_no, line,
 FROM ({_DATA_LINES})
 WHERE NOT good"""
 
-FILE_REPORT = f"""
-SELECT file_name,
-       CASE WHEN error_count = 0 THEN 'LOADED'
-            WHEN row_count = 0 THEN 'LOAD_FAILED'
-            ELSE 'PARTIALLY_LOADED' END AS status,
-       row_count, row_parsed, error_count, first_error_line
-FROM (
-    SELECT file_name,
-           count(*) FILTER (good) AS row_count,
-           count(good) AS row_parsed,
-           count(*) FILTER (NOT good) AS error_count,
-           min(line_no) FILTER (NOT good) AS first_error_line
-    FROM (SELECT DISTINCT file_name FROM landing_lines)
-    LEFT JOIN ({_DATA_LINES}) USING (file_name)
-    GROUP BY file_name
-)"""
+FILE_REPORT = _file_report(",")
+
+SEMICOLON_RETRY_REPORT = f"""
+FROM ({_file_report(";")})
+SEMI JOIN (FROM ({FILE_REPORT}) WHERE status = 'LOAD_FAILED') USING (file_name)"""
 
 INCREMENTAL_LOAD = f"""
 SELECT file_name, skipped,

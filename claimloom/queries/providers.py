@@ -60,13 +60,27 @@ def scd2_rebuild_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension with its duplicate and unchanged versions merged."""
-    compacted = history.compact(PROVIDER_VERSIONS.read(spark, data_dir))
-    warehouse = fresh_warehouse(spark, data_dir)
+    warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     with warehouse.transaction() as tx:
-        tx.replace(tables.DIM_PROVIDER_COMPACT, compacted)
+        providers.compact_history(tx)
     return warehouse.read(tables.DIM_PROVIDER_COMPACT, ENGINEER)
 
 
+def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension after its gaps, overlaps and wrong current flags have been mended."""
+    warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
+    with warehouse.transaction() as tx:
+        providers.repair_history(tx)
+    return warehouse.read(tables.DIM_PROVIDER, ENGINEER)
+
+
+def provider_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholder versions that are added for npis which only the stored claims know."""
+    warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS, CLAIM_HISTORY])
+    with warehouse.transaction() as tx:
+        return providers.infer_missing(tx)
+
+
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions with broken date ranges or wrong current flags."""
     return history.integrity_problems(PROVIDER_VERSIONS.read(spark, data_dir))

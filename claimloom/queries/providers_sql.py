@@ -120,6 +120,29 @@ SELECT min(provider_key) AS provider_key, npi,
 FROM sound v ASOF JOIN starts s ON v.post = s.post AND v.effective_date >= s.first_day
 GROUP BY npi, specialty, state, first_day"""
 
+REPAIRED_DIMENSION = """
+WITH sound AS (
+    SELECT *, max(if(is_current, DATE '9999-12-31', expiry_date)) OVER (PARTITION BY npi) AS ends
+    FROM provider_versions
+    WHERE expiry_date >= effective_date
+    QUALIFY provider_key = max(provider_key) OVER (PARTITION BY npi, effective_date)
+)
+SELECT v.provider_key, v.npi, v.provider_name, v.specialty, v.state, v.effective_date,
+       coalesce(n.effective_date - 1, v.ends) AS expiry_date,
+       n.npi IS NULL AND v.ends = DATE '9999-12-31' AS is_current
+FROM sound v ASOF LEFT JOIN sound n ON v.npi = n.npi AND v.effective_date < n.effective_date"""
+
+INFERRED_VERSIONS = """
+SELECT (SELECT coalesce(max(provider_key), 0) FROM provider_versions)
+           + row_number() OVER (ORDER BY npi) AS provider_key,
+       *, DATE '9999-12-31' AS expiry_date, true AS is_current
+FROM (
+    SELECT DISTINCT ON (npi) npi, 'Unknown prescriber ' || npi AS provider_name, specialty, state,
+           make_date(min(reporting_year) OVER (PARTITION BY npi), 1, 1) AS effective_date
+    FROM claim_history ANTI JOIN provider_versions USING (npi)
+    ORDER BY reporting_year DESC, specialty DESC NULLS LAST, state DESC NULLS LAST
+)"""
+
 INTEGRITY_PROBLEMS = """
 WITH facts AS (
     SELECT *, expiry_date < effective_date AS inverted,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators import audits, quality
-from claimloom.operators.staging import stage_claims, stage_prescribers
+from claimloom.operators import audits, drift, quality
+from claimloom.operators.staging import stage_claims, stage_prescribers, state_and_specialty
+from claimloom.operators.star import fully_named
 from claimloom.plans import checks, jobs, views
 from claimloom.queries.release import REPORTING_YEAR, fresh_warehouse, settings_for
 from claimloom.sources.extracts import (
@@ -56,11 +57,25 @@ def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the stored claims that repeat or rival another, and the cost that copies add."""
+    return audits.fact_duplicates(CLAIM_HISTORY.read(spark, data_dir))
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs that each prescriber added, kept or dropped since the last stored year."""
-    fact = CLAIM_HISTORY.read(spark, data_dir)
     return audits.release_diff(
         stage_claims(RAW_CLAIMS.read(spark, data_dir)),
-        fact.where(F.col("reporting_year") == REPORTING_YEAR - 1),
+        _last_stored_year(spark, data_dir),
         DRUG_CATALOG.read(spark, data_dir),
     )
+
+
+def release_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the release's mix of states, specialties, volumes and prices is from last year's."""
+    claims = stage_claims(RAW_CLAIMS.read(spark, data_dir), keep=state_and_specialty())
+    return drift.stability(_last_stored_year(spark, data_dir), fully_named(claims))
+
+
+def _last_stored_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CLAIM_HISTORY.read(spark, data_dir).where(F.col("reporting_year") == REPORTING_YEAR - 1)

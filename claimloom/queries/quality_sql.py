@@ -112,3 +112,50 @@ FULL JOIN (
     WHERE reporting_year = 2025 AND drug_name IS NOT NULL AND generic_name IS NOT NULL
 ) USING (npi, drug_name, generic_name)
 GROUP BY npi"""
+
+FACT_DUPLICATES = f"""
+SELECT reporting_year, count(*) AS fact_rows, count(DISTINCT (npi, drug_key)) AS prescriber_drugs,
+       count(*) FILTER (is_copy) AS copied_rows,
+       fact_rows - prescriber_drugs - copied_rows AS rival_rows,
+       coalesce(sum({EXACT_COST}) FILTER (is_copy), 0)::DOUBLE AS copied_cost
+FROM (SELECT *, row_number() OVER (PARTITION BY c) > 1 AS is_copy FROM claim_history c)
+GROUP BY reporting_year"""
+
+
+def _octave(value: str) -> str:
+    return f"round(log2(if({value} > 0, {value}, NULL)))::INT::VARCHAR"
+
+
+_DRIFT_COLUMNS = "state, specialty, claim_count, total_drug_cost, total_day_supply"
+
+RELEASE_STABILITY = f"""
+WITH claims AS (
+    SELECT false AS is_new, {_DRIFT_COLUMNS} FROM claim_history WHERE reporting_year = 2025
+    UNION ALL
+    SELECT true, {_DRIFT_COLUMNS} FROM ({TYPED_ROWS})
+    WHERE staged AND drug_name IS NOT NULL AND generic_name IS NOT NULL
+), counts AS (
+    SELECT feature, count(*) FILTER (NOT is_new) AS was, count(*) FILTER (is_new) AS now
+    FROM (
+        SELECT is_new,
+               unnest(['state', 'specialty', 'claims', 'cost_per_claim', 'days_per_claim'])
+                   AS feature,
+               unnest([state, specialty, {_octave("claim_count")},
+                       {_octave("total_drug_cost / nullif(claim_count, 0)")},
+                       {_octave("total_day_supply / nullif(claim_count, 0)")}]) AS bin
+        FROM claims
+    )
+    GROUP BY feature, bin
+), shares AS (
+    SELECT *, (was + 0.5)::DOUBLE / sum(was + 0.5) OVER (PARTITION BY feature) AS old_share,
+           (now + 0.5)::DOUBLE / sum(now + 0.5) OVER (PARTITION BY feature) AS new_share
+    FROM counts
+)
+SELECT feature, count(*) AS bins, sum(was)::BIGINT AS old_rows, sum(now)::BIGINT AS new_rows,
+       if(old_rows > 0 AND new_rows > 0,
+          round(sum((new_share - old_share) * ln(new_share / old_share)), 6), NULL)
+           AS stability_index,
+       CASE WHEN stability_index < 0.1 THEN 'PASS' WHEN stability_index < 0.25 THEN 'WARN'
+            ELSE 'FAIL' END AS status
+FROM shares
+GROUP BY feature"""

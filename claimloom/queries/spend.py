@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import tables
 from claimloom.operators import scd2, spend
+from claimloom.plans import facts
 from claimloom.queries.release import fresh_warehouse
 from claimloom.sources.extracts import CLAIM_HISTORY, DRUG_CATALOG, PROVIDER_VERSIONS
 
@@ -14,7 +15,7 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published summary of each year by state and specialty, with all subtotals."""
     warehouse = fresh_warehouse(spark, data_dir, attach=[CLAIM_HISTORY])
     with warehouse.transaction() as tx:
-        tx.replace(tables.SPEND_SUMMARY, spend.rollup(tx.read(tables.FCT_CLAIMS)))
+        facts.rebuild_summary(tx)
     return warehouse.read(tables.SPEND_SUMMARY)
 
 

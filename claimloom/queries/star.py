@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom import tables
 from claimloom.operators import profiling, reports, staging, star
 from claimloom.operators.joins import lookup
-from claimloom.plans import facts, jobs, views
+from claimloom.plans import facts, jobs, providers, views
 from claimloom.queries.release import (
     ENGINEER,
     REPORTING_YEAR,
@@ -29,10 +29,9 @@ SCAN_TARGET = 0.05
 
 def provider_dim_type1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider dimension without history."""
-    prescribers = staging.stage_prescribers(RAW_CLAIMS.read(spark, data_dir))
-    warehouse = fresh_warehouse(spark, data_dir)
+    warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
-        tx.replace(tables.DIM_PROVIDER_FLAT, star.provider_records(prescribers))
+        providers.rebuild_flat(tx)
     return warehouse.read(tables.DIM_PROVIDER_FLAT, ENGINEER)
 
 

@@ -28,8 +28,8 @@ class Extract:
         return spark.read.schema(self.ddl).parquet(self.path(folder))
 
 
-def _without(table: tables.Table, column: str) -> dict[str, str]:
-    return {name: kind for name, kind in table.columns.items() if name != column}
+def _without(table: tables.Table, *columns: str) -> dict[str, str]:
+    return {name: kind for name, kind in table.columns.items() if name not in columns}
 
 
 RAW_CLAIMS = Extract("raw_claims", tables.RAW_CLAIMS.columns)
@@ -37,7 +37,7 @@ CLAIM_HISTORY = Extract("claim_history", tables.FCT_CLAIMS.columns)
 PROVIDER_VERSIONS = Extract("provider_versions", tables.DIM_PROVIDER.columns)
 DRUG_CATALOG = Extract("drug_catalog", _without(tables.DIM_DRUG, "is_generic"))
 DQ_LOG = Extract("dq_log", tables.DQ_RESULTS.columns)
-LOAD_LOG = Extract("load_log", _without(tables.LOAD_LOG, "first_error_line"))
+LOAD_LOG = Extract("load_log", _without(tables.LOAD_LOG, "first_error_line", "batch_id"))
 LANDING_LINES = Extract(
     "landing_lines",
     {"file_name": "string", "line_no": "bigint", "line": "string", "arrived_at": "timestamp"},

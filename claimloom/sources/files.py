@@ -6,6 +6,15 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file that arrives below a folder. A file must appear whole, as by a rename.
+
+    By default Spark would ignore a file that is a week older than the newest one.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 class Location:

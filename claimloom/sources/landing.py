@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.session import shuffle_tasks
-from claimloom.sources.files import Location
+from claimloom.sources.files import Location, file_stream
 from claimloom.tables import RELEASE_COLUMNS
 
 _MIN_PIECE_LINES = 5_000
@@ -47,11 +47,9 @@ class LandingFolder:
         return self._numbered(self.spark.read.text(paths, recursiveFileLookup=True))
 
     def line_stream(self, max_files_per_batch: int = 1000) -> DataFrame:
-        """The lines of files as they arrive. A file must appear whole, as by a rename."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        return self._numbered(reader.text(self.path, recursiveFileLookup=True))
+        """The lines of files as they arrive."""
+        reader = file_stream(self.spark).option("maxFilesPerTrigger", max_files_per_batch)
+        return self._numbered(reader.text(self.path))
 
     def _placed(self, scan: DataFrame) -> DataFrame:
         split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.masking import Mask
+from claimloom.functions.masking import NAME_MASK, Mask
 from claimloom.sources import layout
 from claimloom.sources.files import Location, OwnFolder
 from claimloom.tables import ALL_TABLES, Table
@@ -123,10 +123,15 @@ class Snapshot:
         return self._scan(table, self._folders(table))
 
     def read_as(self, table: Table, role: str | None) -> DataFrame:
-        """The stored rows with every bound mask applied for ``role``."""
-        masks = self._get("masks", table.name) or {}
+        """The stored rows with every bound mask applied for ``role``.
+
+        Names to which no job has bound a mask get the standard one, so none shows by oversight.
+        """
+        bound = self._get("masks", table.name) or {}
+        masks = dict.fromkeys(table.name_columns, NAME_MASK)
+        masks |= {column: Mask(**mask) for column, mask in bound.items()}
         return self.read(table).withColumns(
-            {column: Mask(**mask).seen_by(role, F.col(column)) for column, mask in masks.items()}
+            {column: mask.seen_by(role, F.col(column)) for column, mask in masks.items()}
         )
 
     def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:

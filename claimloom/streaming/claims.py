@@ -8,20 +8,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.functions.numbers import sum_where
 from claimloom.operators import scd2
+from claimloom.operators.ingest import completed_loads
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage_claims
 from claimloom.operators.star import fully_named, is_generic
 from claimloom.plans.load import load_lines
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.streaming.sink import commit_batches
-from claimloom.tables import DIM_PROVIDER, LIVE_TOTALS, STG_CLAIMS
+from claimloom.tables import DIM_PROVIDER, LIVE_TOTALS, LOAD_LOG, STG_CLAIMS
 
 
 def load_and_stage(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Add arriving files to the raw table, the rejects, the load log and the claim staging."""
+    """Add arriving files to the raw table, the rejects, the load log and the claim staging.
 
-    def load(tx: Transaction, batch: DataFrame, _: int) -> None:
-        tx.append(STG_CLAIMS, stage_claims(load_lines(tx, batch).rows, keep=["file_name"]))
+    The checkpoint knows only the stream's own files, so those that a batch job has loaded are
+    looked up in the load log and passed over.
+    """
+
+    def load(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
+        loaded = completed_loads(tx.read_or_empty(LOAD_LOG)).where(F.col("batch_id").isNull())
+        waiting = lookup(batch, loaded.select("file_name"), ["file_name"], "left_anti")
+        added = load_lines(tx, waiting, batch_id=batch_id)
+        tx.append(STG_CLAIMS, stage_claims(added.rows, keep=["file_name"]))
 
     return commit_batches(lines, warehouse, "file_load", load)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.sources.files import Location
+from claimloom.sources.files import Location, file_stream
 from claimloom.sources.landing import LandingFolder, write_deliveries
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.warehouse import Warehouse
@@ -44,8 +44,7 @@ def replay_rows(
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held.path)
     folder.remove_on_exit()
     watched.make_folder()
-    reader = warehouse.spark.readStream.schema(rows.schema)
-    stream = reader.parquet(watched.path, recursiveFileLookup=True)
+    stream = file_stream(warehouse.spark).schema(rows.schema).parquet(watched.path)
     _deliver(job(warehouse, stream), held, watched, waves)
 
 

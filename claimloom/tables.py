@@ -7,6 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# The columns that spell out a prescriber's name, in whichever table. A rejected line may too.
+_NAME_COLUMNS = (
+    "provider_name",
+    "last_name",
+    "first_name",
+    "prscrbr_last_org_name",
+    "prscrbr_first_name",
+    "line",
+)
+
 
 def to_ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark schema."""
@@ -33,6 +43,11 @@ class Table:
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
+    @property
+    def name_columns(self) -> list[str]:
+        """The columns that only privileged roles may read."""
+        return [name for name in self.columns if name in _NAME_COLUMNS]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Reduce ``rows`` to this table's columns, in their order and with their types."""
         return rows.selectExpr(
@@ -85,6 +100,7 @@ LOAD_REJECTS = Table(
     },
 )
 
+# batch_id is null unless a stream loaded the file.
 LOAD_LOG = Table(
     "raw",
     "load_log",
@@ -97,6 +113,7 @@ LOAD_LOG = Table(
         "error_count": "bigint",
         "first_error_line": "bigint",
         "loaded_at": "timestamp",
+        "batch_id": "bigint",
     },
 )
 

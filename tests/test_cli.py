@@ -10,9 +10,11 @@ import pytest
 from claimloom import tables
 from claimloom.cli import main
 from claimloom.functions.masking import NAME_MASK
+from claimloom.operators import audits, history
 from claimloom.plans import stage, views
 from claimloom.settings import Settings
-from tests.support import configured, csv_line, deliver, tuples
+from claimloom.sources.extracts import DQ_LOG
+from tests.support import configured, csv_line, deliver, tuples, utc, write_extract
 
 
 @pytest.fixture
@@ -89,6 +91,39 @@ def test_adopted_tables_can_be_rewritten(warehouse, run, odd_dir):
     assert tuples(warehouse.read(tables.FCT_CLAIMS)) == before
 
 
+def test_repairs_leave_the_audits_nothing_to_find(warehouse, run, odd_dir):
+    assert run("adopt", odd_dir) == 0
+    assert run("run", "repair-history", "infer-providers", "reset-checks") == 0
+
+    fact, drugs = warehouse.read(tables.FCT_CLAIMS), warehouse.read(tables.DIM_DRUG)
+    dimension = warehouse.read(tables.DIM_PROVIDER)
+    # Prescribers who have left are meant to have no current row.
+    assert history.integrity_problems(dimension).where("problem <> 'no_current'").isEmpty()
+    assert audits.fact_orphans(fact, dimension, drugs).where("unknown_npi_rows > 0").isEmpty()
+    assert warehouse.read(tables.DQ_RESULTS).isEmpty()
+
+    assert run("run", "infer-providers", "repair-history") == 0
+    assert tuples(warehouse.read(tables.DIM_PROVIDER)) == tuples(dimension)
+
+
+def test_batch_and_streamed_loads_can_take_turns(warehouse, run, tmp_path):
+    for number, command in enumerate(["load", "watch", "load", "watch"]):
+        deliver(tmp_path / "landing", f"{number}.csv", csv_line())
+        assert run(command, tmp_path / "landing") == 0
+    loaded = warehouse.read(tables.RAW_CLAIMS).select("file_name")
+    assert tuples(loaded) == [(f"{number}.csv",) for number in range(4)]
+
+
+def test_a_followed_folder_is_taken_up_where_it_was_left(warehouse, run, tmp_path):
+    for day, status in ((2, "FAIL"), (1, "PASS")):
+        folder = tmp_path / "results" / status
+        folder.mkdir(parents=True)
+        write_extract(folder, DQ_LOG, [("costs", "fact", 1, 0, None, status, utc(2026, 7, day))])
+        assert run("follow", "scorecard", tmp_path / "results") == 0
+    score = warehouse.read(tables.LIVE_SCORECARD).select("status", "results_seen", "last_pass_at")
+    assert tuples(score) == [("FAIL", 2, utc(2026, 7, 1))]
+
+
 def test_settings_come_from_arguments_before_the_session(spark):
     with pytest.raises(ValueError, match="spark.claimloom.warehouse"):
         Settings.from_session(spark)

@@ -103,22 +103,24 @@ def test_days_are_cut_in_utc(spark):
     assert days == [date(2026, 7, 5), date(2026, 7, 6), date(1969, 12, 31)]
 
 
-def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark):
+@pytest.mark.parametrize("delimiter", [",", "|", "\t"])
+def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark, delimiter):
     draw = random.Random(1)
     pieces = ['"', '""', ",", ",", "a", " ", "\\", "é", "#", "\t", "\0", "NULL", "null", "Null"]
     lines = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(20_000)]
     lines += ['"a,null,b",null,"null"', '",""null"",",null,null', 'a",null,b"', '"NULL","",""""']
+    lines = [line.translate(str.maketrans("," + delimiter, delimiter + ",")) for line in lines]
     line = F.col("value")
-    sound = delimited.has_fields(line, 3)
-    fields = F.when(sound, delimited.read_fields(line, ["a", "b", "c"]))
+    sound = delimited.has_fields(line, 3, delimiter)
+    fields = F.when(sound, delimited.read_fields(line, ["a", "b", "c"], delimiter))
     values = F.array("fields.a", "fields.b", "fields.c")
     rows = frame(spark, "value string", [(line,) for line in lines]).withColumn("fields", fields)
-    read = rows.select(line, delimited.field_count(line), F.when(sound, values)).collect()
+    read = rows.select(line, delimited.field_count(line, delimiter), F.when(sound, values)).collect()
 
     assert sum(found is not None for _, _, found in read) > 1000
     for line, count, found in read:
         try:
-            (expected,) = csv.reader([line], strict=True)
+            (expected,) = csv.reader([line], delimiter=delimiter, strict=True)
         except csv.Error:
             assert (count, found) == (None, None), line
             continue
@@ -127,6 +129,12 @@ def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark):
         assert found == (nulled if count == 3 else None), line
 
 
+@pytest.mark.parametrize("delimiter", ["", ";;", '"', "n"])
+def test_a_delimiter_is_one_character_that_means_nothing_else(spark, delimiter):
+    with pytest.raises(ValueError, match="cannot separate fields"):
+        delimited.has_fields(F.col("value"), 3, delimiter)
+
+
 def test_very_long_fields_are_read_whole(spark):
     name = 'a ""long"", name ' * 20_000
     line = F.col("value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from claimloom.operators import reports
 from claimloom.queries.star import SCAN_TARGET, clustered_scan_fraction
 from claimloom.sources.extracts import CLAIM_HISTORY
-from claimloom.sources.layout import clustered
+from claimloom.sources.layout import clustered, file_count
 from tests.support import configured, physical_plan, tuples, write_extract
 
 
@@ -41,6 +41,11 @@ def test_one_huge_cluster_is_written_by_many_tasks(spark):
         assert tasks.agg(F.max("count")).first()[0] < 3000
 
 
+def test_files_are_neither_tiny_nor_huge(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert [file_count(spark, rows) for rows in (0, 10**8, 10**12)] == [1, 200, 50_001]
+
+
 def test_a_slice_is_filtered_in_the_scan_and_reads_few_columns(spark, odd_dir):
     totals = reports.slice_totals(CLAIM_HISTORY.read(spark, odd_dir), "NY", "Mail")
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

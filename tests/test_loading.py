@@ -7,6 +7,7 @@ import gzip
 import pytest
 
 from claimloom.plans import load
+from claimloom.queries.release import ENGINEER
 from claimloom.sources.landing import LandingFolder, write_deliveries
 from claimloom.tables import LOAD_LOG, LOAD_REJECTS, RAW_CLAIMS
 from tests.support import HEADER, assert_same_rows, configured, csv_line, deliver, frame, tuples
@@ -35,7 +36,7 @@ def test_every_line_is_loaded_or_rejected_with_its_reason(warehouse, tmp_path):
         ],
     )
     assert_same_rows(
-        warehouse.read(LOAD_REJECTS).drop("loaded_at"),
+        warehouse.read(LOAD_REJECTS, ENGINEER).drop("loaded_at"),
         [
             ("mixed.csv", 3, short, "too_few_fields", 21),
             ("mixed.csv", 4, "", "too_few_fields", 1),
@@ -67,7 +68,7 @@ def test_a_large_file_is_read_in_splits_and_keeps_its_line_numbers(spark, wareho
         added = load.reload_folder(tx, str(tmp_path / "landing"))
     assert len(warehouse.read(RAW_CLAIMS).inputFiles()) > 5
     assert added.rows.count() == 988
-    assert tuples(warehouse.read(LOAD_REJECTS).select("line_no", "line")) == [
+    assert tuples(warehouse.read(LOAD_REJECTS, ENGINEER).select("line_no", "line")) == [
         (number, f"bad {number}") for number in range(97, 1000, 97)
     ]
 
@@ -84,7 +85,7 @@ def test_archived_lines_survive_the_trip_through_a_landing_folder(spark, warehou
     with warehouse.transaction() as tx:
         load.reload_folder(tx, str(tmp_path / "landing"))
     assert_same_rows(
-        warehouse.read(LOAD_REJECTS).select(*lines.columns), [row for row in rows if row[1] > 1]
+        warehouse.read(LOAD_REJECTS, ENGINEER).select(*lines.columns), [row for row in rows if row[1] > 1]
     )
 
 
@@ -106,3 +107,18 @@ def test_only_new_and_failed_files_are_loaded_even_after_a_stop(warehouse, tmp_p
     assert load.load_new_files(warehouse, str(landing)).isEmpty()
     assert warehouse.snapshot().version == version
     assert warehouse.read(RAW_CLAIMS).count() == 4
+
+
+def test_a_failed_file_is_loaded_with_its_own_delimiter(warehouse, tmp_path):
+    line = csv_line(brnd_name='"Zor,vax"', gnrc_name="null").replace(",", ";")
+    deliver(tmp_path / "landing", "commas.csv", csv_line())
+    deliver(tmp_path / "landing", "semicolons.csv", line, "a;b")
+    load.load_new_files(warehouse, str(tmp_path / "landing"))
+    report = load.load_new_files(warehouse, str(tmp_path / "landing"), ";")
+
+    assert tuples(report.select(*REPORT)) == [("semicolons.csv", "PARTIALLY_LOADED", 2, 1, 1, 3)]
+    assert_same_rows(
+        warehouse.read(RAW_CLAIMS).select("brnd_name", "gnrc_name"),
+        [("Zorvax", "Zorvastatin"), ("Zor;vax", None)],
+    )
+    assert tuples(warehouse.read(LOAD_REJECTS).select("field_count")) == [(1,), (1,), (2,)]

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators import disclosure, quality, reports, spend, star
+from claimloom.operators import disclosure, drift, quality, reports, spend, star
 from claimloom.operators.identity import connected_components
 from claimloom.operators.staging import stage_claims, stage_prescribers
 from claimloom.tables import DIM_DRUG, FCT_CLAIMS
@@ -108,6 +108,19 @@ def test_a_change_in_spend_is_split_by_its_causes(spark):
     assert tuples(spend.change_breakdown(fact)) == [(2025, "NY", 107, 189, 9, -7, 50, 30)]
 
 
+def test_drift_shows_costs_in_cents_and_a_missing_state_and_nothing_else(spark):
+    rows = [(n, 1, ("NY", None)[n % 2], "Urology", 20, 0, 80.0 + n, 600, 2025) for n in range(400)]
+    old = frame(spark, FCT_CLAIMS.ddl, rows)
+    new = old.where("state = 'NY'").withColumn("total_drug_cost", F.col("total_drug_cost") * 100)
+
+    def failing(claims) -> set[str]:
+        return {r.feature for r in drift.stability(old, claims).collect() if r.status != "PASS"}
+
+    assert failing(old.unionByName(old)) == set()
+    assert failing(new) == {"state", "cost_per_claim"}
+    assert len(failing(old.limit(0))) == 5
+
+
 def test_components_are_found_along_a_long_shuffled_chain(spark):
     chain = [1 + step * 37 % 101 for step in range(101)]
     pairs = [*zip(chain, chain[1:]), (500, 400), (500, 400), (600, 600)]

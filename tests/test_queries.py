@@ -36,6 +36,7 @@ EXPECTED = {
     loading.load_rejects: loading_sql.REJECTED_LINES,
     loading.load_file_report: loading_sql.FILE_REPORT,
     loading.incremental_file_load: loading_sql.INCREMENTAL_LOAD,
+    loading.failed_file_reload: loading_sql.SEMICOLON_RETRY_REPORT,
     loading.recent_load_history: loading_sql.RECENT_LOADS,
     loading.resent_file_detection: loading_sql.RESENT_FILES,
     loading.file_reconciliation: loading_sql.FILE_RECONCILIATION,
@@ -61,6 +62,8 @@ EXPECTED = {
     providers.scd2_change_preview: providers_sql.MERGE_PREVIEW,
     providers.scd2_rebuild_from_updates: providers_sql.HISTORY_FROM_UPDATES,
     providers.scd2_history_compaction: providers_sql.COMPACTED_DIMENSION,
+    providers.scd2_history_repair: providers_sql.REPAIRED_DIMENSION,
+    providers.provider_inferred_members: providers_sql.INFERRED_VERSIONS,
     providers.scd2_integrity_audit: providers_sql.INTEGRITY_PROBLEMS,
     providers.provider_version_timeline: providers_sql.VERSION_TIMELINE,
     providers.provider_headcount_by_month: providers_sql.MONTHLY_HEADCOUNT,
@@ -73,7 +76,9 @@ EXPECTED = {
     quality.row_loss_waterfall: quality_sql.LOSS_WATERFALL,
     quality.provider_fanout_audit: quality_sql.PROVIDER_FANOUT,
     quality.fact_orphan_audit: quality_sql.FACT_ORPHANS,
+    quality.fact_duplicate_audit: quality_sql.FACT_DUPLICATES,
     quality.release_diff: quality_sql.RELEASE_DIFF,
+    quality.release_drift_check: quality_sql.RELEASE_STABILITY,
     disclosure.suppression_bounds: disclosure_sql.SUPPRESSION_BOUNDS,
     disclosure.senior_claim_share: disclosure_sql.SENIOR_SHARE,
     disclosure.public_spend_summary: disclosure_sql.PUBLIC_SUMMARY,
@@ -113,6 +118,7 @@ JOINING = (
     providers.scd2_merge_one_current,
     providers.scd2_change_preview,
     providers.fact_point_in_time,
+    providers.provider_inferred_members,
     quality.fact_orphan_audit,
     quality.release_diff,
     reports.top_prescribers_by_state,
@@ -120,6 +126,7 @@ JOINING = (
     spend.prescriber_rank_movement,
     spend.cost_outliers,
     estimates.provider_identity_groups,
+    streams.stream_file_load,
 )
 
 # These owe rows even for empty tables, or decide something from a count that is then 0.

@@ -9,6 +9,7 @@ import pytest
 from claimloom.functions.dates import OPEN_END
 from claimloom.operators import history, scd2
 from claimloom.plans import providers
+from claimloom.queries.release import ENGINEER
 from claimloom.tables import DIM_PROVIDER, DIM_PROVIDER_FLAT
 from tests.support import assert_same_rows, frame, tuples
 
@@ -94,7 +95,7 @@ def test_merges_add_versions_and_never_rewrite_closed_ones(warehouse, seeded, so
     with warehouse.transaction() as tx:
         providers.merge(tx, source, MERGED_AGAIN)
 
-    dimension = warehouse.read(DIM_PROVIDER)
+    dimension = warehouse.read(DIM_PROVIDER, ENGINEER)
     assert closed and closed < closed_files()
     # Only the npi in two states, whose rows contradict each other, changes a second time.
     assert tuples(dimension.where("provider_key > 9").select("provider_key", "npi")) == [

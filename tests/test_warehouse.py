@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.functions.masking import NAME_MASK
+from claimloom.functions.masking import NAME_MASK, Mask
 from claimloom.plans.providers import mask_names
 from claimloom.sources.scratch import materialize
 from claimloom.sources.warehouse import ConcurrentChange, MissingTable, Warehouse
@@ -129,6 +129,18 @@ def test_names_cannot_be_recovered_from_the_raw_table(spark, warehouse):
     assert not {"Quill", "Ada"} & set(warehouse.read(RAW_CLAIMS).first())
 
 
+def test_names_are_masked_until_another_mask_is_bound(spark, warehouse):
+    def first_name(role):
+        return warehouse.read(RAW_CLAIMS, role).first().prscrbr_first_name
+
+    with warehouse.transaction() as tx:
+        tx.replace(RAW_CLAIMS, raw_frame(spark, raw_row()))
+    assert (first_name("DATA_ENGINEER"), first_name("auditor")) == ("Ada", NAME_MASK.label)
+    with warehouse.transaction() as tx:
+        mask_names(tx, Mask(["auditor"], "hidden"))
+    assert (first_name("DATA_ENGINEER"), first_name("auditor")) == ("hidden", "Ada")
+
+
 def test_only_text_columns_take_a_mask(warehouse):
     with pytest.raises(ValueError, match="no text column npi"), warehouse.transaction() as tx:
         tx.bind_mask(DIM_PROVIDER_FLAT, "npi", NAME_MASK)
