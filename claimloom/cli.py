@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
     try:
-        spark = build_session(options.master)
+        spark = build_session(options.master, dict(options.conf))
         settings = Settings.from_session(
             spark,
             warehouse=options.warehouse,
@@ -127,12 +127,20 @@ def _sql(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", help="root folder; default: spark.claimloom.warehouse")
     shared.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
     shared.add_argument("--reporting-year", type=int, help="default: the year of the run")
     shared.add_argument("--master", help="Spark master; default: as spark-submit sets it")
+    shared.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 

@@ -35,7 +35,7 @@ def predict_specialties(claims: DataFrame, prescribers: DataFrame) -> DataFrame:
     train = labels.where(F.col("fold") == TRAIN).select(
         "npi", F.col("known_specialty").alias("specialty")
     )
-    weights = _learn(lookup(evidence, train, ["npi"]))
+    weights = materialize(_learn(lookup(evidence, train, ["npi"])))
     return labels.join(_predict(evidence, weights), "npi", "left")
 
 
@@ -68,12 +68,19 @@ def _predict(evidence: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy("npi")
         .agg((F.count("*") - 1).alias("substances"))
     )
+    # The join multiplies rows by specialties. With an npi's rows together they are summed at
+    # once, and under a number in place of the long name.
+    numbered = weights.withColumn("label", F.xxhash64("specialty"))
+    seen = numbered.select("generic_name", "label", "weight")
+    sums = (
+        lookup(evidence.repartition("npi"), seen, ["generic_name"], counted_in=evidence)
+        .groupBy("npi", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    priors = numbered.where(F.col("generic_name") == _EVERYONE)
     score = F.col("weight") + F.col("substances") * F.col("unseen")
-    # The join multiplies rows by specialties; with an npi's rows together they are summed at once.
     return (
-        lookup(evidence.repartition("npi"), weights, ["generic_name"])
-        .groupBy("npi", "specialty")
-        .agg(F.sum("weight").alias("weight"), F.sum("unseen").alias("unseen"))
+        lookup(sums, priors.select("label", "specialty", "unseen"), ["label"])
         .join(sizes, "npi")
         .groupBy("npi")
         .agg(F.min(F.struct(-score, "specialty"))["specialty"].alias("predicted_specialty"))

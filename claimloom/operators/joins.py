@@ -25,18 +25,22 @@ def lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, with ``other``, which may be of any size.
 
     A small ``other`` is left for Spark to broadcast. Otherwise the hot keys of ``rows`` are
     salted. Adaptive execution alone would not do: it splits a skewed join only if both sides
     come straight from a shuffle, and ``other`` is usually an aggregate.
+
+    Finding the hot keys takes a pass over the key columns. If ``rows`` is dear to compute, let
+    them be ``counted_in`` the stored table that it derives from.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN}, not {how!r}")
     if fits_broadcast(other):
         return equi_join(rows, other, on, how, null_safe=null_safe)
-    pieces = _hot_key_pieces(rows, on)
+    pieces = _hot_key_pieces(rows if counted_in is None else counted_in, on)
     if not pieces:
         return equi_join(rows, other, on, how, null_safe=null_safe)
 

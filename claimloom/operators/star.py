@@ -75,7 +75,8 @@ def claim_fact(
         "npi", *DRUG_NAMES, *_FACT_MEASURES, F.lit(reporting_year).alias("reporting_year")
     )
     keyed = lookup(dated, drug_keys, DRUG_NAMES, null_safe=match_unnamed_drugs).drop(*DRUG_NAMES)
-    return FCT_CLAIMS.conform(lookup(keyed, providers.select("npi", "state", "specialty"), ["npi"]))
+    practices = providers.select("npi", "state", "specialty")
+    return FCT_CLAIMS.conform(lookup(keyed, practices, ["npi"], counted_in=claims))
 
 
 def claim_detail(fact: DataFrame, providers: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def claim_detail(fact: DataFrame, providers: DataFrame, drugs: DataFrame) -> Dat
     claims = fact.select("npi", "drug_key", "claim_count", "total_drug_cost")
     people = providers.select("npi", "provider_name", "specialty", "state")
     products = with_generic_flag(drugs).select("drug_key", "drug_name", "is_generic")
-    return lookup(lookup(claims, people, ["npi"]), products, ["drug_key"]).select(
+    named = lookup(claims, people, ["npi"])
+    return lookup(named, products, ["drug_key"], counted_in=fact).select(
         "provider_name",
         "specialty",
         "state",

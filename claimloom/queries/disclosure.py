@@ -9,15 +9,27 @@ from claimloom.sources.extracts import CLAIM_HISTORY, RAW_CLAIMS
 
 
 def suppression_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range in which each drug's true beneficiary total lies."""
+    """The range in which each drug's true beneficiary total lies.
+
+    A withheld count stands for 1 to 10 beneficiaries but is staged as 0, so reported totals are too
+    low.
+    """
     return disclosure.suppression_bounds(RAW_CLAIMS.read(spark, data_dir))
 
 
 def senior_claim_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each substance's share of claims for ages 65 and over, where the release discloses it."""
+    """Each substance's share of claims for ages 65 and over, where the release discloses it.
+
+    Rows that withhold the figure, or give more senior claims than claims, are counted but left out
+    of the share.
+    """
     return disclosure.senior_share(RAW_CLAIMS.read(spark, data_dir))
 
 
 def public_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly totals by state and specialty with small cells withheld, for publication."""
+    """Yearly totals by state and specialty with small cells withheld, for publication.
+
+    A cell of under 11 prescribers could single one of them out, so it shows a mark instead of
+    figures.
+    """
     return disclosure.public_summary(CLAIM_HISTORY.read(spark, data_dir))

@@ -18,55 +18,94 @@ from claimloom.sources.extracts import CLAIM_HISTORY, DRUG_CATALOG, RAW_CLAIMS
 
 
 def approx_prescriber_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many prescribers use each drug, per year and over all years."""
+    """About how many prescribers use each drug, per year and over all years.
+
+    Sketches replace a shuffle of every prescriber and drug, at an error of about 1 percent.
+    """
     return sketches.prescriber_reach(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of cost per claim by year and specialty."""
+    """The estimated median, 90th and 99th percentile of cost per claim by year and specialty.
+
+    A few very dear drugs make means useless here. Each estimate lies within half a percent of its
+    rank.
+    """
     return sketches.cost_quantiles(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prescribers, drugs, states and specialties that dominate the fact."""
+    """The prescribers, drugs, states and specialties that dominate the fact.
+
+    These are the keys that would overfill a task or a folder. Every value with 1 percent of the
+    rows is listed.
+    """
     return sketches.hot_keys(
         CLAIM_HISTORY.read(spark, data_dir), ["npi", "drug_key", "state", "specialty"]
     )
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of one in twenty prescribers of every state."""
+    """A repeatable sample of one in twenty prescribers of every state.
+
+    It is drawn for review by hand: every state is covered, and a small practice is as likely as a
+    large one.
+    """
     return sample_prescribers(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def provider_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged npi with the group of npis that look like the same person."""
+    """Every staged npi with the group of npis that look like the same person.
+
+    One person may bill under several npis. Records with the same full name, city and state link
+    them, through chains of any length, and a group is named by its smallest npi.
+    """
     return identity_groups(stage_prescribers(RAW_CLAIMS.read(spark, data_dir)))
 
 
 def drug_mix_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's cost against what their mix of drugs costs elsewhere."""
+    """Each prescriber's cost against what their mix of drugs costs elsewhere.
+
+    Plain cost per claim blames those who must prescribe dear drugs. An index above 1 means dearer
+    than others for the same drugs.
+    """
     return fit_cost_index(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def specialty_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's specialty as their prescriptions suggest it."""
+    """Each prescriber's specialty as their prescriptions suggest it.
+
+    It fills missing specialties and questions stated ones. Every fifth npi is held out of the
+    training, so accuracy can be read off the result.
+    """
     raw = RAW_CLAIMS.read(spark, data_dir)
     return predict_specialties(stage_claims(raw), stage_prescribers(raw))
 
 
 def suppressed_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated beneficiaries per substance, withheld counts included."""
+    """Estimated beneficiaries per substance, withheld counts included.
+
+    Rates are learned from the rows that disclose their count. The held-out fold shows how close the
+    estimates come.
+    """
     return estimate_beneficiaries(RAW_CLAIMS.read(spark, data_dir))
 
 
 def prescriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prescriber's practice profile and one of eight segments."""
+    """Every prescriber's practice profile and one of eight segments.
+
+    Segments give fairer peer groups than specialties do. They follow volume, cost per claim, brand
+    share and days of supply.
+    """
     return segment_prescribers(
         practice_profiles(CLAIM_HISTORY.read(spark, data_dir), DRUG_CATALOG.read(spark, data_dir))
     )
 
 
 def drug_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that each state's trend for a drug predicts for the new release."""
+    """The claims that each state's trend for a drug predicts for the new release.
+
+    It is a yardstick for the volumes that the release then reports. The trend is a straight line
+    through the stored years.
+    """
     return forecast_drug_volume(CLAIM_HISTORY.read(spark, data_dir), REPORTING_YEAR)

@@ -32,7 +32,11 @@ _REPORT_COLUMNS = (
 
 
 def raw_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after a bulk load of the waiting files that skips bad lines."""
+    """The raw table after a bulk load of the waiting files that skips bad lines.
+
+    Everything lands as text, so that no value can stop a load and typing can be redone later. The
+    rejected lines and one log entry per file are committed with the rows.
+    """
     warehouse = fresh_warehouse(spark, data_dir)
     with warehouse.transaction() as tx:
         load.reload_folder(tx, restore_landing_folder(spark, data_dir))
@@ -40,7 +44,11 @@ def raw_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that a load skips, with their place and reason, as kept in quarantine."""
+    """The lines that a load skips, with their place and reason, as kept in quarantine.
+
+    A supplier can be sent the exact lines to fix. The reason is bad_quote, too_few_fields or
+    too_many_fields, and a line with broken quotes has no field count.
+    """
     rejects = ingest.rejected_lines(ingest.parse_lines(LANDING_LINES.read(spark, data_dir)))
     with fresh_warehouse(spark, data_dir).transaction() as tx:
         stored = tx.append(tables.LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(utc_now())))
@@ -48,7 +56,11 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each waiting file's load status and line counts, as appended to the load log."""
+    """Each waiting file's load status and line counts, as appended to the load log.
+
+    A file is LOADED without rejects, LOAD_FAILED if all of its lines are rejected, and
+    PARTIALLY_LOADED otherwise. Later loads go by this status to tell which files are new.
+    """
     tallies = ingest.segment_tallies(ingest.parse_lines(LANDING_LINES.read(spark, data_dir)))
     with fresh_warehouse(spark, data_dir).transaction() as tx:
         stored = tx.append(tables.LOAD_LOG, ingest.load_log_entries(tallies, utc_now()))
@@ -56,7 +68,11 @@ def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the new files, then load again: per file, what the first run did and its raw rows."""
+    """Load the new files, then load again: per file, what the first run did and its raw rows.
+
+    The load log decides by name which files are skipped, so a scheduler can rerun the load at will.
+    ``raw_rows`` is counted after both runs and shows that the second added nothing.
+    """
     warehouse, landing = side_by_side(
         spark,
         lambda: fresh_warehouse(spark, data_dir, copy=[RAW_CLAIMS, LOAD_LOG]),
@@ -82,7 +98,11 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_file_reload(spark: SparkSession, data_dir: str, *, delimiter: str = ";") -> DataFrame:
-    """Load the waiting files, then report on a second try at the failed ones with ``delimiter``."""
+    """Load the waiting files, then report on a second try at the failed ones with ``delimiter``.
+
+    A file exported with another delimiter fails as a whole. This brings its rows in without asking
+    for it again, and without opening the files that were loaded.
+    """
     warehouse, landing = fresh_warehouse(spark, data_dir), restore_landing_folder(spark, data_dir)
     with warehouse.transaction() as tx:
         load.reload_folder(tx, landing)
@@ -92,17 +112,28 @@ def failed_file_reload(spark: SparkSession, data_dir: str, *, delimiter: str = "
 def recent_load_history(
     spark: SparkSession, data_dir: str, *, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """The attempts to load the raw table since two hours before ``now``."""
+    """The attempts to load the raw table since two hours before ``now``.
+
+    This is the first look after a load, so failures and retries are listed as they were logged.
+    """
     return ingest.recent_loads(LOAD_LOG.read(spark, data_dir), now)
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which waiting files repeat an earlier file's content under another name."""
+    """Which waiting files repeat an earlier file's content under another name.
+
+    Loads recognise a file by its name, so such a copy would double its claims. The header and the
+    order of lines are ignored, and the copy that arrived first is the original.
+    """
     return ingest.resent_files(LANDING_LINES.read(spark, data_dir))
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file of the release has the rows that the load log says it has."""
+    """Whether each file of the release has the rows that the load log says it has.
+
+    A file's latest successful entry is compared with the raw table. The verdict is ok, unlogged,
+    missing or mismatch, and ``staged_rows`` shows how many of its rows staging keeps.
+    """
     return audits.reconcile_files(
         LOAD_LOG.read(spark, data_dir), RAW_CLAIMS.read(spark, data_dir), RELEASE_START
     )
@@ -114,15 +145,25 @@ def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw row count and how complete the prescriber id is."""
+    """The raw row count and how complete the prescriber id is.
+
+    Ids are counted as the text that was delivered, so a padded one differs from its plain form.
+    """
     return profiling.npi_completeness(RAW_CLAIMS.read(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls, blanks, distinct values and greatest length of every release column."""
+    """The nulls, blanks, distinct values and greatest length of every release column.
+
+    A column that arrives empty or shifted shows here, before staging hides it behind defaults.
+    """
     return profiling.column_profile(RAW_CLAIMS.read(spark, data_dir), tables.RELEASE_COLUMNS)
 
 
 def measure_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and measure, the different kinds of value that staging would turn into zero."""
+    """Per file and measure, the different kinds of value that staging would turn into zero.
+
+    It tells a file with many withheld counts, which is normal, from one with unreadable numbers,
+    which is not. The six counts of a row add up to the file's rows.
+    """
     return profiling.measure_classes(RAW_CLAIMS.read(spark, data_dir))

@@ -23,7 +23,10 @@ from claimloom.sources.extracts import (
 
 
 def scd2_seed(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """A new dimension with one current version per staged prescriber record."""
+    """A new dimension with one current version per staged prescriber record.
+
+    Keys count from 1, and every version runs from ``run_date`` to the open end.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_prescribers(tx)
@@ -32,25 +35,41 @@ def scd2_seed(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The stored dimension after the release has expired changed rows and added versions."""
+    """The stored dimension after the release has expired changed rows and added versions.
+
+    A new state or specialty closes the current version on the day before ``run_date`` and opens
+    another, so that past claims can still be reported as they were. Both happen in one commit.
+    """
     return _merged(spark, data_dir, run_date, scd2.STANDARD)
 
 
 def scd2_merge_one_current(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The stored dimension after a strict merge, which leaves one current row per source npi."""
+    """The stored dimension after a strict merge, which leaves one current row per source npi.
+
+    Each npi is taken from its commonest record, a change to or from null counts, and npis that the
+    release lacks are closed. Claims then cannot fan out, and a second run changes nothing.
+    """
     return _merged(spark, data_dir, run_date, scd2.STRICT)
 
 
 def scd2_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the release would do to each npi. The dimension is not changed."""
+    """What merging the release would do to each npi. The dimension is not changed.
+
+    Besides new, absent, changed and same, it names the two kinds of change that a standard merge
+    overlooks: null_change and renamed.
+    """
     source = provider_records(staging.stage_prescribers(RAW_CLAIMS.read(spark, data_dir)))
     return scd2.preview(PROVIDER_VERSIONS.read(spark, data_dir), source)
 
 
 def scd2_rebuild_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that the update feed gives when it is ordered by the time of each change."""
+    """The history that the update feed gives when it is ordered by the time of each change.
+
+    Merging run by run dates a late update by its arrival. This puts it where it belongs. The last
+    update of a day holds, and only a new state or specialty starts a version.
+    """
     rebuilt = history.rebuild_from_updates(PROVIDER_UPDATES.read(spark, data_dir))
     warehouse = fresh_warehouse(spark, data_dir)
     with warehouse.transaction() as tx:
@@ -59,7 +78,11 @@ def scd2_rebuild_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension with its duplicate and unchanged versions merged."""
+    """The dimension with its duplicate and unchanged versions merged.
+
+    Repeated merges of contradictory records leave such versions behind. The compacted copy covers
+    the same days for each npi, state and specialty.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     with warehouse.transaction() as tx:
         providers.compact_history(tx)
@@ -67,7 +90,10 @@ def scd2_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension after its gaps, overlaps and wrong current flags have been mended."""
+    """The dimension after its gaps, overlaps and wrong current flags have been mended.
+
+    Afterwards a date finds at most one version of an npi, and no report counts a claim twice.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     with warehouse.transaction() as tx:
         providers.repair_history(tx)
@@ -75,37 +101,59 @@ def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholder versions that are added for npis which only the stored claims know."""
+    """The placeholder versions that are added for npis which only the stored claims know.
+
+    Reports join claims to a current version, so without one they silently lose that spend.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS, CLAIM_HISTORY])
     with warehouse.transaction() as tx:
         return providers.infer_missing(tx)
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored versions with broken date ranges or wrong current flags."""
+    """The stored versions with broken date ranges or wrong current flags.
+
+    Such rows make reports lose or double claims. There is one row per version and problem:
+    inverted, wrong_flag, many_current, no_current, overlap or gap.
+    """
     return history.integrity_problems(PROVIDER_VERSIONS.read(spark, data_dir))
 
 
 def provider_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's versions in order, with what changed and the days that each was valid."""
+    """Each prescriber's versions in order, with what changed and the days that each was valid.
+
+    Days are counted up to the day before the run, so an open version has a finite length.
+    """
     return history.timeline(PROVIDER_VERSIONS.read(spark, data_dir), RUN_DATE - timedelta(days=1))
 
 
 def provider_headcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prescribers and new arrivals of each state at the start of every month."""
+    """The prescribers and new arrivals of each state at the start of every month.
+
+    It goes by the dates of the versions, not their flags. An arrival is a prescriber who was not in
+    that state a month earlier.
+    """
     dimension = PROVIDER_VERSIONS.read(spark, data_dir)
     return history.monthly_headcount(dimension, HISTORY_START, RUN_DATE)
 
 
 def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored claim with the provider version that was valid on 1 July of its year."""
+    """Every stored claim with the provider version that was valid on 1 July of its year.
+
+    No claim is lost or doubled: of overlapping versions the one that started last is taken, and a
+    claim without any gets nulls.
+    """
     return history.link_to_valid_version(
         CLAIM_HISTORY.read(spark, data_dir), PROVIDER_VERSIONS.read(spark, data_dir)
     )
 
 
 def provider_masking_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same stored dimension as each privileged role and a restricted one read it."""
+    """The same stored dimension as each privileged role and a restricted one read it.
+
+    The mask is applied when the table is read. Every role gets all rows, and a restricted one
+    cannot even tell which names are missing.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     readings = (
         warehouse.read(tables.DIM_PROVIDER, role).withColumn("role_name", F.lit(role))

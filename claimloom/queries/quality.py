@@ -20,7 +20,11 @@ from claimloom.sources.extracts import (
 
 
 def dq_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema, check it, and return the three results appended to the log."""
+    """Build the star schema, check it, and return the three results appended to the log.
+
+    The checks are the rate of null npis in staging, negative costs in the fact, and the rows lost
+    between raw and staging. A breach is logged and stops nothing.
+    """
     warehouse = fresh_warehouse(spark, data_dir, copy=[DQ_LOG], attach=[RAW_CLAIMS])
     jobs.rebuild_star(spark, settings_for(warehouse))
     with warehouse.transaction() as tx:
@@ -28,28 +32,47 @@ def dq_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of every check's latest result."""
+    """The view of every check's latest result.
+
+    It shows the present health of the warehouse. Of results logged at one instant the worst is
+    taken.
+    """
     return views.open_view(fresh_warehouse(spark, data_dir, attach=[DQ_LOG]), views.SCORECARD)
 
 
 def dq_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each check began to fail, for how many runs, and when it recovered."""
+    """When each check began to fail, for how many runs, and when it recovered.
+
+    One row is one incident. A warning counts as a failure, and an incident that is still open has
+    no ``recovered_at``.
+    """
     return quality.failure_streaks(DQ_LOG.read(spark, data_dir))
 
 
 def row_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, claims and cost that staging and the fact drop, by cause."""
+    """The rows, claims and cost that staging and the fact drop, by cause.
+
+    The reconciliation check says only how many rows are missing. Here every raw row has exactly one
+    fate, so the five rows add up to the release.
+    """
     return audits.loss_waterfall(RAW_CLAIMS.read(spark, data_dir))
 
 
 def provider_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prescribers that are staged more than once, and how much they inflate the fact."""
+    """The prescribers that are staged more than once, and how much they inflate the fact.
+
+    Each extra record repeats all claims of its npi. The counts of names, cities, states and
+    specialties show what the records disagree on.
+    """
     raw = RAW_CLAIMS.read(spark, data_dir)
     return audits.provider_fanout(stage_prescribers(raw), stage_claims(raw))
 
 
 def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the stored claims that reports lose or double because of their dimension rows."""
+    """Per year, the stored claims that reports lose or double because of their dimension rows.
+
+    ``lost_cost`` is the spend of the claims that lack a known drug or a current provider.
+    """
     return audits.fact_orphans(
         CLAIM_HISTORY.read(spark, data_dir),
         PROVIDER_VERSIONS.read(spark, data_dir),
@@ -58,12 +81,19 @@ def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the stored claims that repeat or rival another, and the cost that copies add."""
+    """Per year, the stored claims that repeat or rival another, and the cost that copies add.
+
+    The fact has no key, so a file that was loaded twice shows nowhere else.
+    """
     return audits.fact_duplicates(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drugs that each prescriber added, kept or dropped since the last stored year."""
+    """The drugs that each prescriber added, kept or dropped since the last stored year.
+
+    Drugs are matched by name, because new ones have no key yet. ``presence`` says whether the
+    prescriber joined, stayed or left.
+    """
     return audits.release_diff(
         stage_claims(RAW_CLAIMS.read(spark, data_dir)),
         _last_stored_year(spark, data_dir),
@@ -72,7 +102,10 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the release's mix of states, specialties, volumes and prices is from last year's."""
+    """How far the release's mix of states, specialties, volumes and prices is from last year's.
+
+    Run it before the year is loaded. Each feature gets a stability index and PASS, WARN or FAIL.
+    """
     claims = stage_claims(RAW_CLAIMS.read(spark, data_dir), keep=state_and_specialty())
     return drift.stability(_last_stored_year(spark, data_dir), fully_named(claims))
 

@@ -22,7 +22,11 @@ class DrillInterruption(RuntimeError):
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh; return each npi's rows in the committed tables, and the logged result."""
+    """Run the refresh; return each npi's rows in the committed tables, and the logged result.
+
+    The refresh rebuilds both staging tables, merges the provider dimension and logs how many raw
+    rows staging dropped. It leaves the drugs and the fact alone, and commits only at its end.
+    """
     warehouse = _before_the_run(spark, data_dir)
     before = warehouse.snapshot()
     after = jobs.refresh(spark, settings_for(warehouse)).snapshot()
@@ -36,7 +40,11 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_rollback_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see after a refresh that stops midway, its restart, and the next day's run."""
+    """What readers see after a refresh that stops midway, its restart, and the next day's run.
+
+    The drill stops the first attempt at the worst point, with versions expired and their successors
+    not yet inserted. Nothing of it may show, and the restart needs no clean-up.
+    """
     warehouse = _before_the_run(spark, data_dir)
     attempts = (
         _interrupted_at(jobs.INSERT_STEP, jobs.refresh_phases(RUN_DATE)),

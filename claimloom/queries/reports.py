@@ -12,12 +12,19 @@ from claimloom.sources.extracts import CLAIM_HISTORY, DRUG_CATALOG, PROVIDER_VER
 
 
 def top_prescribers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of each state's ten highest ranks by drug spend, with names."""
+    """The view of each state's ten highest ranks by drug spend, with names.
+
+    Spend covers all years and follows the prescriber's current version. Equal spend shares a rank,
+    and namesakes of one state and specialty count as one prescriber.
+    """
     return _view(spark, data_dir, views.TOP_PRESCRIBERS, ENGINEER)
 
 
 def masked_top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same view under a restricted role, where all names read alike before the grouping."""
+    """The same view under a restricted role, where all names read alike before the grouping.
+
+    A row is then a whole specialty of a state, so neither totals nor ranks reveal a person.
+    """
     return _view(spark, data_dir, views.TOP_PRESCRIBERS, ANALYST)
 
 
@@ -27,12 +34,18 @@ def top_prescribers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_overflow_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's rows in the top prescriber view, flagged where ties make them over ten."""
+    """Each state's rows in the top prescriber view, flagged where ties make them over ten.
+
+    A consumer that expects ten rows per state can check this first.
+    """
     return reports.rank_overflow(top_prescribers_by_state(spark, data_dir))
 
 
 def top_prescribers_by_npi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top prescribers with every claim counted once and namesakes kept apart."""
+    """The top prescribers with every claim counted once and namesakes kept apart.
+
+    An npi with several current versions is reported under the newest of them.
+    """
     current = scd2.current(PROVIDER_VERSIONS.read(spark, data_dir))
     newest = latest_per_key(current, ["npi"], ["provider_key"])
     fact = CLAIM_HISTORY.read(spark, data_dir)
@@ -40,22 +53,37 @@ def top_prescribers_by_npi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def specialty_brand_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of each specialty's brand and generic claims."""
+    """The view of each specialty's brand and generic claims.
+
+    A high share of brands marks where generics could save most. Claims of unknown drugs are left
+    out.
+    """
     return _view(spark, data_dir, views.BRAND_RATIOS)
 
 
 def top_brand_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen specialties that lean most on brands, leaving out low volumes."""
+    """The fifteen specialties that lean most on brands, leaving out low volumes.
+
+    A specialty needs over 100 brand or generic claims, so that a handful of claims cannot top the
+    list.
+    """
     return reports.top_brand_specialties(specialty_brand_ratios(spark, data_dir))
 
 
 def yoy_drug_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of each drug's yearly claims and their change."""
+    """The view of each drug's yearly claims and their change.
+
+    A year is compared with the drug's last earlier year that has claims, even across a gap.
+    """
     return _view(spark, data_dir, views.YOY_DRUG_VOLUME)
 
 
 def claim_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored claim with its current provider and its drug."""
+    """Every stored claim with its current provider and its drug.
+
+    This is the star join for ad hoc reports. A claim without either drops out, and one with two
+    current providers appears twice.
+    """
     return star.claim_detail(
         CLAIM_HISTORY.read(spark, data_dir),
         scd2.current(PROVIDER_VERSIONS.read(spark, data_dir)),

@@ -12,7 +12,11 @@ from claimloom.sources.extracts import CLAIM_HISTORY, DRUG_CATALOG, PROVIDER_VER
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published summary of each year by state and specialty, with all subtotals."""
+    """The published summary of each year by state and specialty, with all subtotals.
+
+    Distinct prescribers cannot be added up from finer rows, so each level is stored. ``grain``
+    tells a subtotal from a group whose state or specialty is null.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[CLAIM_HISTORY])
     with warehouse.transaction() as tx:
         facts.rebuild_summary(tx)
@@ -20,46 +24,75 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drugs_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest ranks of substances by spend, for each specialty and year."""
+    """The ten highest ranks of substances by spend, for each specialty and year.
+
+    Brands and generics of a substance count together. ``spend_share`` is its part of the
+    specialty's spend.
+    """
     return spend.top_substances(
         CLAIM_HISTORY.read(spark, data_dir), DRUG_CATALOG.read(spark, data_dir)
     )
 
 
 def prescriber_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's top ten npis per year, and the places that they gained."""
+    """Each state's top ten npis per year, and the places that they gained.
+
+    A sudden climb is worth a review, so the earlier rank is given however low it was. It is null
+    for a newcomer to the state.
+    """
     return spend.rank_movement(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def yoy_state_drug_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug's spend per state against the calendar year before."""
+    """Each drug's spend per state against the calendar year before.
+
+    A drug that is missing from one of the two years still gets its row, marked started or stopped.
+    """
     return spend.yoy_state_drug_spend(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def spend_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each state's yearly change is due to launches, withdrawals, volume and price."""
+    """How much of each state's yearly change is due to launches, withdrawals, volume and price.
+
+    The four effects add up to the difference between the two years.
+    """
     return spend.change_breakdown(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few prescribers account for half of each state's yearly spend, and its Gini index."""
+    """How few prescribers account for half of each state's yearly spend, and its Gini index.
+
+    It tells whether a review of a few prescribers can reach most of the money.
+    """
     return spend.concentration(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def generic_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each specialty would have saved per year at the prices of the generics."""
+    """What each specialty would have saved per year at the prices of the generics.
+
+    Brand supply is priced by the day at that year's generics of the same substance. Brands without
+    a generic are left out, and savings can be negative.
+    """
     return spend.generic_savings(
         CLAIM_HISTORY.read(spark, data_dir), DRUG_CATALOG.read(spark, data_dir)
     )
 
 
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prescribers whose cost per claim is over five times the median of their peers."""
+    """The prescribers whose cost per claim is over five times the median of their peers.
+
+    Peers are all prescribers of the same drug in the same year, and there must be at least ten. The
+    median is exact and, unlike a mean, is not dragged up by the outliers themselves.
+    """
     return spend.cost_outliers(CLAIM_HISTORY.read(spark, data_dir))
 
 
 def spend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past spend by the state of then and the prescriber's state of now."""
+    """Past spend by the state of then and the prescriber's state of now.
+
+    It explains why totals from the fact's own state differ from those of views that follow the
+    dimension.
+    """
     return spend.restatement(
         CLAIM_HISTORY.read(spark, data_dir), scd2.current(PROVIDER_VERSIONS.read(spark, data_dir))
     )

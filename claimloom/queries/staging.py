@@ -11,7 +11,11 @@ from claimloom.sources.extracts import RAW_CLAIMS
 
 
 def stage_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table of distinct, cleaned prescriber records."""
+    """The staging table of distinct, cleaned prescriber records.
+
+    Texts lose their outer spaces, blanks become null, and city and state are put in upper case. An
+    npi that is no whole number fails the job and leaves the old table in place.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_prescribers(tx)
@@ -19,7 +23,11 @@ def stage_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table of typed claims, with zero for withheld or unreadable measures."""
+    """The staging table of typed claims, with zero for withheld or unreadable measures.
+
+    Rows without an npi or a brand are dropped and repeats are kept. Drug names are trimmed and put
+    in upper case, so that the spellings of one drug meet in the dimension.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_claims(tx)
@@ -27,7 +35,11 @@ def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the sound raw rows, and list the quarantined ones with the rules that they break."""
+    """Stage the sound raw rows, and list the quarantined ones with the rules that they break.
+
+    Plain staging turns a bad measure into zero and fails on a bad npi. This variant sets such rows
+    aside whole, with those that lack a drug name or have a negative cost.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_screened_claims(tx)
@@ -37,7 +49,10 @@ def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One claim per prescriber and drug: later loads correct earlier ones and copies vanish."""
+    """One claim per prescriber and drug: later loads correct earlier ones and copies vanish.
+
+    All measures come from the one winning row, and ``rows_replaced`` counts the rows that it beat.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_corrected_claims(tx)

@@ -28,7 +28,11 @@ SCAN_TARGET = 0.05
 
 
 def provider_dim_type1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider dimension without history."""
+    """The provider dimension without history.
+
+    It suits reports that need only today's name, specialty and state. There is one row per staged
+    record, so an npi seen in two cities appears twice.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         providers.rebuild_flat(tx)
@@ -36,7 +40,10 @@ def provider_dim_type1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drug dimension of the release, keyed from 1."""
+    """The drug dimension of the release, keyed from 1.
+
+    A drug is a pair of product and substance name. It is generic if the two are the same.
+    """
     claims = staging.stage_claims(RAW_CLAIMS.read(spark, data_dir))
     warehouse = fresh_warehouse(spark, data_dir)
     with warehouse.transaction() as tx:
@@ -45,7 +52,10 @@ def drug_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored drug dimension after the release's new drugs are added; ``is_new`` marks them."""
+    """The stored drug dimension after the release's new drugs are added; ``is_new`` marks them.
+
+    Stored keys never change, so the years already in the fact stay valid.
+    """
     claims = staging.stage_claims(RAW_CLAIMS.read(spark, data_dir))
     with fresh_warehouse(spark, data_dir, copy=[DRUG_CATALOG]).transaction() as tx:
         kept = tx.read(tables.DIM_DRUG)
@@ -56,7 +66,11 @@ def drug_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema from the raw release; return the written fact with its drug names."""
+    """Build the star schema from the raw release; return the written fact with its drug names.
+
+    Both staging tables, both dimensions and the fact are committed together. A claim appears once
+    for each staged record of its npi, and not at all if it lacks a drug name.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     stored = jobs.rebuild_star(spark, settings_for(warehouse)).snapshot()
     fact = stored.read(tables.FCT_CLAIMS)
@@ -67,7 +81,10 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema from the raw release, and count the rows of each of its tables."""
+    """Build the star schema from the raw release, and count the rows of each of its tables.
+
+    The counts show at a glance where a run lost or multiplied rows.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[RAW_CLAIMS])
     stored = jobs.rebuild_star(spark, settings_for(warehouse)).snapshot()
     return profiling.row_counts(
@@ -76,14 +93,22 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every layer from the waiting CSV files; return the top prescribers, unmasked."""
+    """Build every layer from the waiting CSV files; return the top prescribers, unmasked.
+
+    This is the first run of a new warehouse: it loads, stages, models and checks the claims, binds
+    the name mask and offers the views. The result is read through one of those views.
+    """
     settings = settings_for(fresh_warehouse(spark, data_dir))
     jobs.build(spark, settings, restore_landing_folder(spark, data_dir), ENGINEER)
     return spark.table(views.TOP_PRESCRIBERS.name)
 
 
 def fact_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the release to the stored fact; return the totals of every year and state."""
+    """Add the release to the stored fact; return the totals of every year and state.
+
+    Both dimensions are updated first, and only the release's own year is replaced, so the job can
+    be repeated. The totals are for comparing the new year with the old ones.
+    """
     warehouse = fresh_warehouse(
         spark, data_dir, copy=[CLAIM_HISTORY, PROVIDER_VERSIONS, DRUG_CATALOG], attach=[RAW_CLAIMS]
     )
@@ -92,12 +117,20 @@ def fact_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored fact clustered, and take control totals from the written table."""
+    """Rewrite the stored fact clustered, and take control totals from the written table.
+
+    Reports filter by state and specialty, and can skip the other rows once those of a pair lie
+    together. The totals must equal those of the fact before the rewrite.
+    """
     return reports.cluster_totals(_clustered(CLAIM_HISTORY.read(spark, data_dir), data_dir))
 
 
 def clustered_slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of one state and specialty: all years before clustering, the new year after."""
+    """The totals of one state and specialty: all years before clustering, the new year after.
+
+    This is the typical report for which the layout is chosen. The fact is the stored years plus the
+    raw release.
+    """
     new_year, _ = release_fact(RAW_CLAIMS.read(spark, data_dir))
     fact = CLAIM_HISTORY.read(spark, data_dir).unionByName(materialize(new_year))
     before = reports.slice_totals(fact, SLICE_STATE, SLICE_SPECIALTY)
@@ -110,7 +143,11 @@ def clustered_slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_scan_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the fact that one state and specialty makes Spark read, in each layout."""
+    """The share of the fact that one state and specialty makes Spark read, in each layout.
+
+    The filter is really run and the rows that leave the file scan are counted. A layout meets the
+    target if it reads under 5 percent.
+    """
     fact = CLAIM_HISTORY.read(spark, data_dir)
     condition = reports.in_slice(SLICE_STATE, SLICE_SPECIALTY)
     costs = {

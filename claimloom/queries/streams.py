@@ -21,7 +21,11 @@ from claimloom.streaming.replay import replay_files, replay_rows
 
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim staging table after the waiting files have arrived in a watched folder."""
+    """The claim staging table after the waiting files have arrived in a watched folder.
+
+    Each batch commits its raw rows, rejects, log entries and staged claims together, so a restart
+    neither loses nor repeats a line.
+    """
     warehouse = fresh_warehouse(spark, data_dir)
     replay_files(claims.load_and_stage, warehouse, LANDING_LINES.read(spark, data_dir))
     staged = warehouse.snapshot().read_or_empty(tables.STG_CLAIMS)
@@ -29,14 +33,21 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals per state and specialty once the whole release has streamed in."""
+    """The running totals per state and specialty once the whole release has streamed in.
+
+    Dashboards can follow a release while it arrives, without waiting for the fact to be built.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     replay_rows(claims.running_totals, warehouse, _claim_feed(spark, data_dir))
     return warehouse.snapshot().read_or_empty(tables.LIVE_TOTALS)
 
 
 def stream_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 dimension after every run of the update feed has been merged in turn."""
+    """The type 2 dimension after every run of the update feed has been merged in turn.
+
+    A run applies each npi's newest update in it by the rules of the standard merge, and is one
+    commit.
+    """
     warehouse = fresh_warehouse(spark, data_dir, copy=[PROVIDER_VERSIONS])
     updates = PROVIDER_UPDATES.read(spark, data_dir)
     replay_rows(providers.merge_runs, warehouse, updates, delivery=F.col("run_date"))
@@ -44,14 +55,21 @@ def stream_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_provider_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's newest record after the update feed has arrived in any order."""
+    """Each prescriber's newest record after the update feed has arrived in any order.
+
+    The table keeps no history. An update that is older than the stored one is ignored.
+    """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     replay_rows(providers.upsert_latest, warehouse, PROVIDER_UPDATES.read(spark, data_dir))
     return warehouse.read(tables.PROVIDER_LATEST, ENGINEER).drop("update_id", "bucket")
 
 
 def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three checks of every file once all of its rows have arrived."""
+    """The three checks of every file once all of its rows have arrived.
+
+    A bad file shows while it is still arriving, and is not averaged away in the totals of the
+    release.
+    """
     warehouse = fresh_warehouse(spark, data_dir)
     replay_rows(monitoring.check_files, warehouse, _claim_feed(spark, data_dir))
     file_log = warehouse.snapshot().read_or_empty(tables.DQ_FILE_RESULTS)
@@ -59,14 +77,21 @@ def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live scorecard after the quality log has arrived in any order."""
+    """The live scorecard after the quality log has arrived in any order.
+
+    A result that is logged late is counted, but never replaces a newer one.
+    """
     warehouse = fresh_warehouse(spark, data_dir)
     replay_rows(monitoring.live_scorecard, warehouse, DQ_LOG.read(spark, data_dir))
     return warehouse.snapshot().read_or_empty(tables.LIVE_SCORECARD)
 
 
 def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load attempts and rows per table over sliding two-hour windows."""
+    """Load attempts and rows per table over sliding two-hour windows.
+
+    A window starts every hour, so a burst of failures or a silence shows soon. Repeated log entries
+    count once.
+    """
     warehouse = fresh_warehouse(spark, data_dir)
     replay_rows(monitoring.load_windows, warehouse, LOAD_LOG.read(spark, data_dir))
     return warehouse.snapshot().read_or_empty(tables.LOAD_WINDOWS)

@@ -23,6 +23,8 @@ DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     # Enough for a dimension of a few million prescribers, which spares the fact a shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # A larger dimension is hashed if its shuffled parts prove small, which spares the fact a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond this many groups a task sorts its rows instead of keeping a sketch per group.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # The streams never drop late rows, so their state has to be able to outgrow the heap.

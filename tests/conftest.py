@@ -13,7 +13,8 @@ from tests.support import NO_BROADCAST, configured
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return build_session(
-        "local[4]",
+        # Four threads, and a second attempt for a task that fails.
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
