@@ -46,6 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             warehouse=options.warehouse,
             run_date=options.run_date,
             reporting_year=options.reporting_year,
+            quarantine=options.quarantine,
         )
         options.run(Warehouse(spark, settings.warehouse), settings, options)
     except Exception:
@@ -132,7 +133,7 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", help="root folder; default: spark.claimloom.warehouse")
     shared.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
@@ -141,29 +142,37 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
     )
+    shared.set_defaults(quarantine=False)
+    return shared
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Command) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[shared], help=run.__doc__)
+        added = commands.add_parser(name, parents=[_shared_options()], help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    command("build", _build).add_argument("landing")
-    command("adopt", _adopt).add_argument("extracts")
-    loading = command("load", _load)
-    loading.add_argument("landing")
+    build, loading = command("build", _build), command("load", _load)
+    watch, follow = command("watch", _watch), command("follow", _follow)
+    refresh, load_year = command("refresh", _refresh), command("load-year", _load_year)
+    for reading in (build, loading, watch):
+        reading.add_argument("landing")
     loading.add_argument(
         "--replace", action="store_true", help="start a new release: write the raw table anew"
     )
     loading.add_argument("--delimiter", default=COMMA, help="the character between two fields")
-    watch, follow = command("watch", _watch), command("follow", _follow)
-    watch.add_argument("landing")
     follow.add_argument("job", choices=feeds.FEEDS)
     follow.add_argument("folder")
     for streaming in (watch, follow):
         streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    for merging in (command("refresh", _refresh), command("load-year", _load_year)):
+    for staging in (build, refresh, load_year):
+        staging.add_argument(
+            "--quarantine", action="store_true", help="set broken raw rows aside when staging"
+        )
+    for merging in (refresh, load_year):
         merging.add_argument(
             "--strict",
             dest="rules",
@@ -172,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
             default=scd2.STANDARD,
             help="keep one current row per npi, see changes to null and close departed npis",
         )
+    command("adopt", _adopt).add_argument("extracts")
     command("check", _check).add_argument(
         "--gate", action="store_true", help="end with status 1 if a check fails"
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 COMMA = ","
 
-# Possessive repeats keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# Atomic groups keep matching linear and off the stack, however long a field is.
+_QUOTED = r'(?>"[^"]*")++'
 
 # A missing value is spelled as empty text, NULL or null, quoted or not. The parser takes only one
 # word for it, so read_fields blanks the lower-case one beforehand.
@@ -56,4 +56,4 @@ def _patterns(delimiter: str) -> tuple[str, str]:
     if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\\\r\n':
         raise ValueError(f"{delimiter!r} cannot separate fields")
     gap = rf"\x{{{ord(delimiter):x}}}"
-    return gap, rf'(?:{_QUOTED}|[^"{gap}][^{gap}]*+|)'
+    return gap, rf'(?>{_QUOTED}|[^"{gap}][^{gap}]*|)'

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 # Spark's casts also accept 'NaN', '30d', hexadecimal floats and tabs, so a pattern goes first.
 # The usual spellings have short patterns of their own, which spare them the range checks.
-_DIGITS = r"\A[0-9]++\z"
-_SHORT_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?+\z"
+_DIGITS = r"\A[0-9]+\z"
+_PLAIN_DECIMAL = r"\A(?>[0-9]+)\.?[0-9]*\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# A double holds any number of this many digits.
+_FINITE_DIGITS = 308
+
 _WIDE_INTEGER = "decimal(38,0)"
 
 
@@ -33,7 +36,8 @@ def parse_amount(text: Column | str) -> Column:
     bare = F.trim(text)
     value = bare.try_cast("double")
     finite = F.when(F.abs(value) < float("inf"), value)
-    return F.when(bare.rlike(_SHORT_DECIMAL), value).when(bare.rlike(_DECIMAL), finite)
+    plain = bare.rlike(_PLAIN_DECIMAL) & (F.octet_length(bare) <= _FINITE_DIGITS)
+    return F.when(plain, value).when(bare.rlike(_DECIMAL), finite)
 
 
 def parse_count(text: Column | str) -> Column:

@@ -17,6 +17,7 @@ from claimloom.operators.ordering import (
     with_preceding,
 )
 from claimloom.operators.star import provider_records
+from claimloom.sources.scratch import materialize
 
 _VERSION_ORDER = ("effective_date", "provider_key")
 
@@ -189,7 +190,8 @@ def link_to_valid_version(
         .where(F.col("day").between(F.col("effective_date"), F.col("expiry_date")))
         .select("npi", F.year("day").alias("reporting_year"), *_VERSION_ORDER, "state", "specialty")
     )
-    valid = latest_per_key(candidates, ["npi", "reporting_year"], _VERSION_ORDER)
+    # Spark's estimate ignores that the years multiply the rows; stored, they have their true size.
+    valid = materialize(latest_per_key(candidates, ["npi", "reporting_year"], _VERSION_ORDER))
     claims = fact.select("npi", "drug_key", "reporting_year", "claim_count", "total_drug_cost")
     return lookup(claims, valid.drop("effective_date"), ["npi", "reporting_year"], "left").select(
         *claims.columns, "provider_key", "state", "specialty"

@@ -19,7 +19,6 @@ INSERT_STEP = "insert provider versions"
 
 # Steps that no scheduled job needs, to be run on demand.
 CHORES: Mapping[str, Step] = {
-    "quarantine": stage.rebuild_screened_claims,
     "apply-corrections": stage.rebuild_corrected_claims,
     "flatten-providers": providers.rebuild_flat,
     "compact-history": providers.compact_history,
@@ -53,7 +52,7 @@ def refresh(
     spark: SparkSession, settings: Settings, rules: scd2.MergeRules = scd2.STANDARD
 ) -> Warehouse:
     """The scheduled run: restage, version the providers and reconcile the row counts."""
-    return _run(spark, settings, refresh_phases(settings.run_date, rules))
+    return _run(spark, settings, refresh_phases(settings, rules))
 
 
 def load_year(
@@ -62,7 +61,7 @@ def load_year(
     """Add the raw release to a fact of many years, keeping all stored keys and other years."""
     expire, insert = _merge_phases(settings.run_date, rules)
     phases = [
-        _staging_phase(one_per_npi=rules.one_current),
+        _staging_phase(settings, one_per_npi=rules.one_current),
         {**expire, "add new drugs": lambda tx: facts.add_new_drugs(tx, tx.read(STG_CLAIMS))},
         insert,
         {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)},
@@ -76,19 +75,22 @@ def run_chores(spark: SparkSession, settings: Settings, names: Sequence[str]) ->
     return _run(spark, settings, [{name: CHORES[name]} for name in names])
 
 
-def refresh_phases(run_date: date, rules: scd2.MergeRules = scd2.STANDARD) -> list[Phase]:
+def refresh_phases(settings: Settings, rules: scd2.MergeRules = scd2.STANDARD) -> list[Phase]:
     """The steps of :func:`refresh`."""
     return [
-        _staging_phase(one_per_npi=rules.one_current),
-        *_merge_phases(run_date, rules),
+        _staging_phase(settings, one_per_npi=rules.one_current),
+        *_merge_phases(settings.run_date, rules),
         {"log reconciliation": checks.log_reconciliation},
     ]
 
 
-def _staging_phase(*, one_per_npi: bool = False) -> Phase:
+def _staging_phase(settings: Settings, *, one_per_npi: bool = False) -> Phase:
+    screened = settings.quarantine
     return {
-        "stage prescribers": partial(stage.rebuild_prescribers, one_per_npi=one_per_npi),
-        "stage claims": stage.rebuild_claims,
+        "stage prescribers": partial(
+            stage.rebuild_prescribers, one_per_npi=one_per_npi, skip_bad_npis=screened
+        ),
+        "stage claims": stage.rebuild_screened_claims if screened else stage.rebuild_claims,
     }
 
 
@@ -104,7 +106,7 @@ def _merge_phases(run_date: date, rules: scd2.MergeRules) -> list[Phase]:
 
 def _star_phases(settings: Settings) -> list[Phase]:
     return [
-        _staging_phase(),
+        _staging_phase(settings),
         {
             "seed providers": partial(providers.seed, run_date=settings.run_date),
             "key drugs": facts.rebuild_drugs,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from claimloom.functions.numbers import parse_id
 from claimloom.operators import staging
 from claimloom.sources.warehouse import Transaction
 from claimloom.tables import (
@@ -15,10 +16,15 @@ from claimloom.tables import (
 )
 
 
-def rebuild_prescribers(tx: Transaction, *, one_per_npi: bool = False) -> None:
+def rebuild_prescribers(
+    tx: Transaction, *, one_per_npi: bool = False, skip_bad_npis: bool = False
+) -> None:
     """Replace the prescriber staging table, with every distinct record or each npi's commonest."""
     stage = staging.stage_dominant_prescribers if one_per_npi else staging.stage_prescribers
-    tx.replace(STG_PRESCRIBERS, stage(tx.read(RAW_CLAIMS)))
+    raw = tx.read(RAW_CLAIMS)
+    if skip_bad_npis:
+        raw = raw.where(parse_id("prscrbr_npi").isNotNull())
+    tx.replace(STG_PRESCRIBERS, stage(raw))
 
 
 def rebuild_claims(tx: Transaction) -> None:

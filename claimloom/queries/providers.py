@@ -164,7 +164,9 @@ def provider_masking_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged(spark: SparkSession, data_dir: str, run_date: date, rules: scd2.MergeRules) -> DataFrame:
+def _merged(
+    spark: SparkSession, data_dir: str, run_date: date, rules: scd2.MergeRules
+) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_dir, copy=[PROVIDER_VERSIONS], attach=[RAW_CLAIMS])
     with warehouse.transaction() as tx:
         stage.rebuild_prescribers(tx, one_per_npi=rules.one_current)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom import tables
 from claimloom.plans import jobs
 from claimloom.plans.steps import Phase, StepFailed, run_phases
-from claimloom.queries.release import RUN_DATE, fresh_warehouse, settings_for
+from claimloom.queries.release import fresh_warehouse, settings_for
 from claimloom.sources.extracts import DQ_LOG, PROVIDER_VERSIONS, RAW_CLAIMS
 from claimloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -46,10 +47,12 @@ def refresh_rollback_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     not yet inserted. Nothing of it may show, and the restart needs no clean-up.
     """
     warehouse = _before_the_run(spark, data_dir)
+    today = settings_for(warehouse)
+    tomorrow = replace(today, run_date=today.run_date + timedelta(days=1))
     attempts = (
-        _interrupted_at(jobs.INSERT_STEP, jobs.refresh_phases(RUN_DATE)),
-        jobs.refresh_phases(RUN_DATE),
-        jobs.refresh_phases(RUN_DATE + timedelta(days=1)),
+        _interrupted_at(jobs.INSERT_STEP, jobs.refresh_phases(today)),
+        jobs.refresh_phases(today),
+        jobs.refresh_phases(tomorrow),
     )
     outcomes = []
     for number, phases in enumerate(attempts, start=1):

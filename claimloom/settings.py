@@ -14,11 +14,16 @@ _PREFIX = "spark.claimloom."
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the warehouse lies, the day of the run and the year that the release reports."""
+    """Where the warehouse lies, the day of the run and the year that the release reports.
+
+    With ``quarantine``, staging sets broken raw rows aside instead of zeroing their measures or
+    failing on their npi.
+    """
 
     warehouse: str
     run_date: date
     reporting_year: int
+    quarantine: bool = False
 
     @classmethod
     def from_session(
@@ -28,6 +33,7 @@ class Settings:
         warehouse: str | None = None,
         run_date: date | None = None,
         reporting_year: int | None = None,
+        quarantine: bool = False,
     ) -> Settings:
         """Complete the given values from ``spark.claimloom.*``; the run is today by default."""
 
@@ -39,4 +45,5 @@ class Settings:
             raise ValueError(f"no warehouse given, and {_PREFIX}warehouse is not set")
         run_date = run_date or date.fromisoformat(configured("runDate") or str(utc_now().date()))
         reporting_year = reporting_year or int(configured("reportingYear") or run_date.year)
-        return cls(warehouse, run_date, reporting_year)
+        quarantine = quarantine or configured("quarantine") == "true"
+        return cls(warehouse, run_date, reporting_year, quarantine)

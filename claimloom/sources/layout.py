@@ -14,11 +14,13 @@ from claimloom.session import shuffle_tasks
 _MIN_FILE_ROWS = 5_000
 _MAX_FILE_ROWS = 20_000_000
 
-# A filter reads whole row groups. A table gets at least about this many, so that a small table
-# can skip as well as a large one, whose row groups reach Parquet's limit in bytes first.
+# A filter skips whole row groups, and then whole pages inside the others. A table gets at least
+# about this many of each, so that a small one can skip as well as a large one.
 _ROW_GROUPS = 300
-_MIN_GROUP_ROWS = 100
+_PAGES = 1500
+_MIN_ROWS = 100
 _MAX_GROUP_ROWS = 100_000_000
+_MAX_PAGE_ROWS = 20_000
 
 
 def clustered(
@@ -48,10 +50,13 @@ def file_count(spark: SparkSession, expected_rows: int) -> int:
     return min(max(shuffle_tasks(spark), fewest), most)
 
 
-def row_group_options(expected_rows: int) -> dict[str, str]:
-    """Parquet writer options for a clustered table of about that size."""
-    group_rows = min(max(expected_rows // _ROW_GROUPS, _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
-    return {"parquet.block.row.count.limit": str(group_rows)}
+def parquet_options(expected_rows: int) -> dict[str, int]:
+    """Writer options for a clustered table of about that size."""
+    group_rows, page_rows = (max(expected_rows // n, _MIN_ROWS) for n in (_ROW_GROUPS, _PAGES))
+    return {
+        "parquet.block.row.count.limit": min(group_rows, _MAX_GROUP_ROWS),
+        "parquet.page.row.count.limit": min(page_rows, _MAX_PAGE_ROWS),
+    }
 
 
 @dataclass(frozen=True)

@@ -294,7 +294,7 @@ class Transaction(Snapshot):
         if table.cluster_by:
             clusters = [*partition_by, *table.cluster_by]
             rows = layout.clustered(rows, clusters, table.split_by, expected_rows)
-        options = {} if expected_rows is None else layout.row_group_options(expected_rows)
+        options = {} if expected_rows is None else layout.parquet_options(expected_rows)
         folder = self._new_folder(table)
         rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
         if not partition_by:

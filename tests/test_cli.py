@@ -11,7 +11,7 @@ from claimloom import tables
 from claimloom.cli import main
 from claimloom.functions.masking import NAME_MASK
 from claimloom.operators import audits, history
-from claimloom.plans import stage, views
+from claimloom.plans import views
 from claimloom.settings import Settings
 from claimloom.sources.extracts import DQ_LOG
 from tests.support import configured, csv_line, deliver, tuples, utc, write_extract
@@ -77,11 +77,11 @@ def test_an_unreadable_npi_fails_the_refresh_and_changes_nothing(warehouse, run,
     assert warehouse.snapshot().version == version
     assert warehouse.read(tables.STG_PRESCRIBERS).count() == 1
 
-    with warehouse.transaction() as tx:
-        stage.rebuild_screened_claims(tx)
+    assert run("load-year", "--quarantine") == 0
     quarantined = warehouse.read(tables.QUARANTINED_CLAIMS).select("prscrbr_npi", "reasons")
     assert tuples(quarantined) == [("n/a", "bad_npi")]
     assert tuples(warehouse.read(tables.STG_CLAIMS).select("claim_count")) == [(20,)]
+    assert tuples(warehouse.read(tables.FCT_CLAIMS).select("claim_count")) == [(20,)]
 
 
 def test_adopted_tables_can_be_rewritten(warehouse, run, odd_dir):

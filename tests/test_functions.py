@@ -115,7 +115,8 @@ def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark, delimiter):
     fields = F.when(sound, delimited.read_fields(line, ["a", "b", "c"], delimiter))
     values = F.array("fields.a", "fields.b", "fields.c")
     rows = frame(spark, "value string", [(line,) for line in lines]).withColumn("fields", fields)
-    read = rows.select(line, delimited.field_count(line, delimiter), F.when(sound, values)).collect()
+    counted = delimited.field_count(line, delimiter)
+    read = rows.select(line, counted, F.when(sound, values)).collect()
 
     assert sum(found is not None for _, _, found in read) > 1000
     for line, count, found in read:

@@ -84,9 +84,8 @@ def test_archived_lines_survive_the_trip_through_a_landing_folder(spark, warehou
     assert LandingFolder(spark, str(tmp_path / "landing")).files().count() == 6
     with warehouse.transaction() as tx:
         load.reload_folder(tx, str(tmp_path / "landing"))
-    assert_same_rows(
-        warehouse.read(LOAD_REJECTS, ENGINEER).select(*lines.columns), [row for row in rows if row[1] > 1]
-    )
+    rejects = warehouse.read(LOAD_REJECTS, ENGINEER).select(*lines.columns)
+    assert_same_rows(rejects, [row for row in rows if row[1] > 1])
 
 
 def test_only_new_and_failed_files_are_loaded_even_after_a_stop(warehouse, tmp_path, monkeypatch):
