@@ -231,7 +231,10 @@ class Transaction(Snapshot):
     def rewrite(self, table: Table) -> None:
         """Write the table anew in its own layout, merging the small files that appends leave."""
         rows = self.read(table)
-        self.replace(table, rows, rows.count() if table.cluster_by else None)
+        if table.cluster_by:
+            self.replace(table, rows, rows.count())
+        else:
+            self.replace(table, rows.hint("rebalance", *table.partition_columns))
 
     def attach(self, table: Table, path: str) -> None:
         """Add existing Parquet files to the table without copying them. They must not change."""
@@ -289,15 +292,14 @@ class Transaction(Snapshot):
     def _write(
         self, table: Table, rows: DataFrame, expected_rows: int | None = None
     ) -> dict[str, str | None]:
-        partition_by = [table.partition_by] if table.partition_by else []
         rows = table.conform(rows)
         if table.cluster_by:
-            clusters = [*partition_by, *table.cluster_by]
+            clusters = [*table.partition_columns, *table.cluster_by]
             rows = layout.clustered(rows, clusters, table.split_by, expected_rows)
         options = {} if expected_rows is None else layout.parquet_options(expected_rows)
         folder = self._new_folder(table)
-        rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
-        if not partition_by:
+        rows.write.options(**options).partitionBy(*table.partition_columns).parquet(folder.path)
+        if not table.partition_by:
             return {folder.name: None}
         return {f"{folder.name}/{part}": part for part in folder.names(f"{table.partition_by}=*")}
 

@@ -17,6 +17,9 @@ from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.streaming.sink import commit_batches
 from claimloom.tables import DIM_PROVIDER, LIVE_TOTALS, LOAD_LOG, STG_CLAIMS
 
+# Every batch reads the load log and adds a file to it, so its files are merged now and then.
+_BATCHES_PER_LOG_REWRITE = 25
+
 
 def load_and_stage(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     """Add arriving files to the raw table, the rejects, the load log and the claim staging.
@@ -30,6 +33,8 @@ def load_and_stage(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
         waiting = lookup(batch, loaded.select("file_name"), ["file_name"], "left_anti")
         added = load_lines(tx, waiting, batch_id=batch_id)
         tx.append(STG_CLAIMS, stage_claims(added.rows, keep=["file_name"]))
+        if (batch_id + 1) % _BATCHES_PER_LOG_REWRITE == 0:
+            tx.rewrite(LOAD_LOG)
 
     return commit_batches(lines, warehouse, "file_load", load)
 

@@ -43,6 +43,10 @@ class Table:
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     @property
     def name_columns(self) -> list[str]:
         """The columns that only privileged roles may read."""

@@ -81,6 +81,18 @@ def test_a_replayed_file_is_loaded_once(spark, warehouse, tmp_path):
     assert warehouse.read(tables.LOAD_REJECTS).count() == 1
 
 
+def test_a_long_stream_merges_the_files_of_its_load_log(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(claims, "_BATCHES_PER_LOG_REWRITE", 2)
+    for name in ("a.csv", "b.csv"):
+        deliver(tmp_path / "landing", name, csv_line())
+    lines = LandingFolder(spark, str(tmp_path / "landing")).line_stream(max_files_per_batch=1)
+    catch_up(claims.load_and_stage(warehouse, lines))
+
+    log = warehouse.read(tables.LOAD_LOG)
+    assert tuples(log.select("batch_id")) == [(0,), (1,)]
+    assert len(log.inputFiles()) == 1
+
+
 def test_a_replayed_batch_is_checked_and_logged_once(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, RAW_CLAIMS)
     feed.send(raw_row(), raw_row(prscrbr_npi=None))
