@@ -25,11 +25,11 @@ def predict_specialties(claims: DataFrame, prescribers: DataFrame) -> DataFrame:
     """
     evidence = materialize(claims.select("npi", "generic_name").dropna().distinct())
     agreed = F.when(F.min("specialty") == F.max("specialty"), F.min("specialty"))
+    fold = F.when(agreed.isNull(), "unlabelled").otherwise(fold_of(F.col("npi")))
     labels = materialize(
-        prescribers.groupBy("npi").agg(
-            F.when(agreed.isNull(), "unlabelled").otherwise(fold_of(F.col("npi"))).alias("fold"),
-            agreed.alias("known_specialty"),
-        ).join(evidence.select("npi").distinct(), "npi")
+        prescribers.groupBy("npi")
+        .agg(fold.alias("fold"), agreed.alias("known_specialty"))
+        .join(evidence.select("npi").distinct(), "npi")
     )
     evidence = evidence.unionByName(labels.select("npi", F.lit(_EVERYONE).alias("generic_name")))
     train = labels.where(F.col("fold") == TRAIN).select(

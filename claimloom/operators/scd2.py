@@ -99,19 +99,17 @@ def inferred_versions(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     It is valid from the npi's first year and has the state and specialty of its last. Its name
     holds the npi, because reports would merge equal names into one large prescriber.
     """
-    # Spark would move an anti join ahead of the grouping, and so shuffle the whole fact for it.
-    known = dimension.select("npi", F.lit(True).alias("known")).distinct()
+    year = F.col("reporting_year")
     unknown = (
-        fact.select("npi", "reporting_year", "specialty", "state")
-        .distinct()
+        fact.groupBy("npi", "specialty", "state")
+        .agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"))
         .groupBy("npi")
         .agg(
             F.concat(F.lit("Unknown prescriber "), "npi").alias("provider_name"),
-            greatest_row(["reporting_year"], ["specialty", "state"]).alias("last"),
-            F.min("reporting_year").alias("first_year"),
+            greatest_row(["last_year"], ["specialty", "state"]).alias("last"),
+            F.min("first_year").alias("first_year"),
         )
-        .join(known, "npi", "left")
-        .where(F.col("known").isNull())
+        .join(dimension.select("npi").distinct(), "npi", "left_anti")
         .select("npi", "provider_name", "last.specialty", "last.state", "first_year")
     )
     new_year = F.make_date("first_year", F.lit(1), F.lit(1))
