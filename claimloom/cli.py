@@ -21,6 +21,7 @@ from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import feeds
 from claimloom.streaming.claims import load_and_stage
+from claimloom.streaming.sink import run_stream
 from claimloom.tables import ALL_TABLES
 
 log = logging.getLogger(__name__)
@@ -78,18 +79,19 @@ def _load(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> Non
 def _watch(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Load and stage CSV files as a stream, each line exactly once."""
     landing = LandingFolder(warehouse.spark, options.landing)
-    _run_stream(load_and_stage(warehouse, landing.line_stream()), options.every)
+    writer = load_and_stage(warehouse, landing.line_stream())
+    run_stream(warehouse.spark, _repeating(writer, options.every))
 
 
 def _follow(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Feed the Parquet files that arrive in a folder through a streaming job."""
-    _run_stream(feeds.follow(warehouse, options.job, options.folder), options.every)
+    feed = feeds.FEEDS[options.job]
+    writer = feed.follow(warehouse, options.folder)
+    run_stream(warehouse.spark, _repeating(writer, options.every), stateful=feed.stateful)
 
 
-def _run_stream(writer: DataStreamWriter, every: str | None) -> None:
-    if every:
-        writer = writer.trigger(processingTime=every)
-    writer.start().awaitTermination()
+def _repeating(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    return writer.trigger(processingTime=every) if every else writer
 
 
 def _refresh(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:

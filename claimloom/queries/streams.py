@@ -71,7 +71,7 @@ def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     release.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.check_files, warehouse, _claim_feed(spark, data_dir))
+    replay_rows(monitoring.check_files, warehouse, _claim_feed(spark, data_dir), stateful=True)
     file_log = warehouse.snapshot().read_or_empty(tables.DQ_FILE_RESULTS)
     return monitoring.latest_file_results(file_log)
 
@@ -82,7 +82,7 @@ def stream_dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     A result that is logged late is counted, but never replaces a newer one.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.live_scorecard, warehouse, DQ_LOG.read(spark, data_dir))
+    replay_rows(monitoring.live_scorecard, warehouse, DQ_LOG.read(spark, data_dir), stateful=True)
     return warehouse.snapshot().read_or_empty(tables.LIVE_SCORECARD)
 
 
@@ -93,7 +93,7 @@ def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     count once.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.load_windows, warehouse, LOAD_LOG.read(spark, data_dir))
+    replay_rows(monitoring.load_windows, warehouse, LOAD_LOG.read(spark, data_dir), stateful=True)
     return warehouse.snapshot().read_or_empty(tables.LOAD_WINDOWS)
 
 

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.sources import extracts
 from claimloom.sources.files import file_stream
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import claims, monitoring, providers
+from claimloom.streaming.replay import StreamingJob
 
-# Each job, and the extract whose columns its files have.
-FEEDS = {
-    "provider-history": (providers.merge_runs, extracts.PROVIDER_UPDATES),
-    "provider-latest": (providers.upsert_latest, extracts.PROVIDER_UPDATES),
-    "claim-totals": (claims.running_totals, extracts.RAW_CLAIMS),
-    "file-checks": (monitoring.check_files, extracts.RAW_CLAIMS),
-    "scorecard": (monitoring.live_scorecard, extracts.DQ_LOG),
-    "load-windows": (monitoring.load_windows, extracts.LOAD_LOG),
-}
 
+@dataclass(frozen=True)
+class Feed:
+    """A job, the extract whose columns its files have, and whether it keeps streaming state."""
+
+    job: StreamingJob
+    extract: extracts.Extract
+    stateful: bool = False
 
-def follow(warehouse: Warehouse, name: str, folder: str) -> DataStreamWriter:
-    """A writer that feeds the files arriving in ``folder`` through one of the :data:`FEEDS`."""
-    job, extract = FEEDS[name]
-    return job(warehouse, file_stream(warehouse.spark).schema(extract.ddl).parquet(folder))
+    def follow(self, warehouse: Warehouse, folder: str) -> DataStreamWriter:
+        """A writer that feeds the files arriving in ``folder`` through the job."""
+        reader = file_stream(warehouse.spark).schema(self.extract.ddl)
+        return self.job(warehouse, reader.parquet(folder))
+
+
+FEEDS = {
+    "provider-history": Feed(providers.merge_runs, extracts.PROVIDER_UPDATES),
+    "provider-latest": Feed(providers.upsert_latest, extracts.PROVIDER_UPDATES),
+    "claim-totals": Feed(claims.running_totals, extracts.RAW_CLAIMS),
+    "file-checks": Feed(monitoring.check_files, extracts.RAW_CLAIMS, stateful=True),
+    "scorecard": Feed(monitoring.live_scorecard, extracts.DQ_LOG, stateful=True),
+    "load-windows": Feed(monitoring.load_windows, extracts.LOAD_LOG, stateful=True),
+}

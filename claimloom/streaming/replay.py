@@ -18,6 +18,7 @@ from claimloom.sources.files import Location, file_stream
 from claimloom.sources.landing import LandingFolder, write_deliveries
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.warehouse import Warehouse
+from claimloom.streaming.sink import run_stream
 
 StreamingJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
@@ -31,11 +32,12 @@ def replay_rows(
     *,
     delivery: Column | None = None,
     waves: int = WAVES,
+    stateful: bool = False,
 ) -> None:
     """Stream all ``rows`` through ``job``.
 
     Rows with the same ``delivery`` arrive together, in the order of its text. Without one they
-    arrive in no particular order.
+    arrive in no particular order. ``stateful`` says that the job keeps streaming state.
     """
     folder = scratch_folder(warehouse.spark, "replay")
     held, watched = folder / "held", folder / "watched"
@@ -45,7 +47,7 @@ def replay_rows(
     folder.remove_on_exit()
     watched.make_folder()
     stream = file_stream(warehouse.spark).schema(rows.schema).parquet(watched.path)
-    _deliver(job(warehouse, stream), held, watched, waves)
+    _deliver(job(warehouse, stream), held, watched, waves, stateful)
 
 
 def replay_files(
@@ -62,9 +64,11 @@ def replay_files(
     _deliver(job(warehouse, stream), held, watched, waves)
 
 
-def _deliver(writer: DataStreamWriter, held: Location, watched: Location, waves: int) -> None:
+def _deliver(
+    writer: DataStreamWriter, held: Location, watched: Location, waves: int, stateful: bool = False
+) -> None:
     deliveries = held.names("delivery=*")
     for first, end in pairwise(wave * len(deliveries) // waves for wave in range(waves + 1)):
         for name in deliveries[first:end]:
             (held / name).move_to(watched / name)
-        writer.start().awaitTermination()
+        run_stream(watched.spark, writer, stateful=stateful)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +12,29 @@ from claimloom.operators.ordering import latest_per_key
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.tables import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A cluster that grows on demand may have hardly any cores when a stream first starts.
+_MIN_STATE_STORES = 8
+
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, *, stateful: bool = False) -> None:
+    """Start a stream and wait until it ends.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch, which is
+    slow in a session that is sized for the claims. A ``stateful`` stream gets at most one per
+    core. It copies the session's settings as it starts, so they are changed for that moment only.
+    """
+    usual = spark.conf.get(_PARTITIONS)
+    if stateful:
+        cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_STORES)
+        spark.conf.set(_PARTITIONS, min(int(usual), cores))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+    query.awaitTermination()
+
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """A writer that saves its progress in the warehouse folder and ends once it has caught up.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -114,12 +115,16 @@ def test_batch_and_streamed_loads_can_take_turns(warehouse, run, tmp_path):
     assert tuples(loaded) == [(f"{number}.csv",) for number in range(4)]
 
 
-def test_a_followed_folder_is_taken_up_where_it_was_left(warehouse, run, tmp_path):
+def test_a_followed_folder_is_taken_up_where_it_was_left(spark, warehouse, run, tmp_path):
     for day, status in ((2, "FAIL"), (1, "PASS")):
         folder = tmp_path / "results" / status
         folder.mkdir(parents=True)
         write_extract(folder, DQ_LOG, [("costs", "fact", 1, 0, None, status, utc(2026, 7, day))])
-        assert run("follow", "scorecard", tmp_path / "results") == 0
+        with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+            assert run("follow", "scorecard", tmp_path / "results") == 0
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    state_stores = Path(warehouse.root.path).glob("_streams/*/state/0/[0-9]*")
+    assert len(list(state_stores)) == 8
     score = warehouse.read(tables.LIVE_SCORECARD).select("status", "results_seen", "last_pass_at")
     assert tuples(score) == [("FAIL", 2, utc(2026, 7, 1))]
 
