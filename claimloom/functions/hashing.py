@@ -1,17 +1,38 @@
-"""Spreading rows evenly over tasks."""
+"""Hashing whole rows, to tell them apart or to spread them evenly over tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
-def scatter(columns: Iterable[str]) -> Column:
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A hash of each row's content, in which it also matters where the nulls are."""
+    columns = list(_hashable_columns(rows))
+    return F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
+
+
+def scatter(rows: DataFrame) -> Column:
     """A pseudo-random bigint per row that comes out the same when a lost task runs again.
 
     ``rand()`` follows the order of rows, which a retry may change. This follows their content,
     and their input partition so that a flood of identical rows is spread as well.
     """
-    return F.xxhash64(*columns, F.spark_partition_id())
+    return F.xxhash64(*_hashable_columns(rows), F.spark_partition_id())
+
+
+def _hashable_columns(rows: DataFrame) -> Iterator[Column]:
+    for field in rows.schema:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        yield column if _can_hash(field.dataType) else column.cast("string")
+
+
+def _can_hash(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_can_hash(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _can_hash(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.hashing import scatter
 from claimloom.session import shuffle_tasks
+from claimloom.sources.literals import literal_rows
 
 # Salting copies rows of the right side, so only joins driven by the left side stay correct.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
@@ -45,9 +45,7 @@ def lookup(
         return equi_join(rows, other, on, how, null_safe=null_safe)
 
     # At most two hot keys per shuffle partition, whatever the size of the data.
-    hot = rows.sparkSession.createDataFrame(
-        pa.table({"_hash": list(pieces), "_pieces": list(pieces.values())})
-    )
+    hot = literal_rows(rows.sparkSession, "_hash bigint, _pieces bigint", pieces.items())
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
     piece_count = F.coalesce("_pieces", F.lit(1))
 
@@ -55,7 +53,7 @@ def lookup(
         marked = side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(rows, F.pmod(scatter(rows.columns), piece_count))
+    left = salted(rows, F.pmod(scatter(rows), piece_count))
     right = salted(other, F.explode(F.sequence(F.lit(0), piece_count - 1)))
     return equi_join(left, right, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 

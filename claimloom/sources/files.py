@@ -36,6 +36,10 @@ class Location:
         """The absolute form of the path, with its file system."""
         return self._fs.makeQualified(self._handle).toString()
 
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped."""
+        return self._fs.makeQualified(self._handle).toUri().toASCIIString()
+
     def absolute_path(self) -> str:
         """The absolute form of the path, without its file system or a closing slash."""
         return self._fs.makeQualified(self._handle).toUri().getPath().rstrip("/")
@@ -60,11 +64,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none; never replace one."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:

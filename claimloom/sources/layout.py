@@ -37,7 +37,7 @@ def clustered(
     """
     tasks = [] if expected_rows is None else [file_count(rows.sparkSession, expected_rows)]
     return (
-        rows.withColumn("_scatter", scatter(rows.columns))
+        rows.withColumn("_scatter", scatter(rows))
         .repartitionByRange(*tasks, *columns, *split_by, "_scatter")
         .drop("_scatter")
         .sortWithinPartitions(*columns)

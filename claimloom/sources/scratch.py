@@ -24,6 +24,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return Location(spark, root).new_folder(f"claimloom-{purpose}-")
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An empty scratch folder that is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    folder.make_folder()
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
 
