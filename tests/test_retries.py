@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
 from claimloom.operators.keys import with_dense_keys
 from claimloom.plans.load import load_lines
 from claimloom.sources.landing import LandingFolder
 from claimloom.tables import LOAD_REJECTS, RAW_CLAIMS
-from tests.support import configured, csv_line, deliver, tuples
+from tests.support import configured, csv_line, deliver, dying_once, tuples
 
 SMALL_TASKS = {
     "spark.sql.files.maxPartitionBytes": "20000",
@@ -18,18 +15,6 @@ SMALL_TASKS = {
 }
 
 
-def dying_once(rows: DataFrame) -> DataFrame:
-    """``rows``, from tasks whose first attempt fails after it has handed on some of them."""
-
-    def hand_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("executor lost")
-
-    return rows.mapInArrow(hand_on, rows.schema)
-
-
 def test_a_retried_load_keeps_every_line_once_and_in_its_place(spark, warehouse, tmp_path):
     lines = [csv_line(tot_clms=str(n)) if n % 50 else "a broken line" for n in range(2, 600)]
     deliver(tmp_path / "landing", "large.csv", *lines)
