@@ -76,7 +76,7 @@ class NgramModel:
         folder: str | None = None,
         *,
         order: int = 2,
-        discount: float = 0.9,
+        discount: float = 0.75,
         text_column: str = "text",
         block_bytes: int = BLOCK_BYTES,
     ) -> NgramModel:

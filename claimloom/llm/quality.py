@@ -51,8 +51,8 @@ class QualityClassifier:
         label_column: str = "quality",
         *,
         sample_rows: int = 20_000,
-        pooling: float = 0.1,
-        ridge: float = 0.1,
+        pooling: float = 0.5,
+        ridge: float = 0.01,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> QualityClassifier:

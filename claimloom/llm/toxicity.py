@@ -1,8 +1,8 @@
 """The expected severity of a text, from ordinal regression on the terms that it holds.
 
-Terms are lower-cased words and their stems. Only their presence counts and their weights are never
-negative, so harmless text around an insult does not hide it. One more feature, the logarithm of the
-number of words, allows for the stray terms that long texts hold by chance.
+Terms are lower-cased words and their stems. Their counts are damped but not divided by the length,
+and their weights are never negative, so harmless text around an insult does not hide it. One more
+feature, the logarithm of the length, allows for the stray terms that long texts hold by chance.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from claimloom.llm.columns import whole_text
 from claimloom.llm.labelled import labelled_sample
 from claimloom.llm.ordinal_regression import CumulativeLink, SparseRows
-from claimloom.llm.tasks import Batches, arrow_column, list_array, map_batches, run_starts, slices
+from claimloom.llm.tasks import Batches, arrow_column, list_array, map_batches, slices
 from claimloom.sources.scratch import materialize
 
-_STEM_LETTERS = 5
+# A word also counts by its first letters, so that its rare forms share what is known of them.
+_STEM_LETTERS = (5, 7)
 _NOT_IN_WORDS = r"[^\pL\pM\pN]+"
 
 # The length feature is near 0 for texts with far fewer terms than this.
@@ -54,9 +55,9 @@ class ToxicityModel:
         *,
         sample_rows: int = 20_000,
         max_terms: int = 4096,
-        least_evidence: float = 15.0,
-        lasso: float = 0.3,
-        ridge: float = 0.1,
+        least_evidence: float = 10.8,
+        lasso: float = 0.1,
+        ridge: float = 0.05,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> ToxicityModel:
@@ -140,7 +141,7 @@ def _count_terms(batches: Batches) -> Batches:
     """For each term of a slice of texts, how many of them hold it and how many toxic ones do."""
     for batch in batches:
         for rows in slices(batch["text"]):
-            terms, texts, places = _once_per_text(_terms_of(batch["text"][rows]))
+            (terms, texts, places), _ = _counted(_terms_of(batch["text"][rows]))
             toxic = batch["label"][rows].to_numpy()[texts] > 0
             counts = {"texts": places, "toxic": places[toxic]}
             yield pa.record_batch(
@@ -149,16 +150,17 @@ def _count_terms(batches: Batches) -> Batches:
 
 
 def _features(texts: pa.Array, known: pa.Array) -> SparseRows:
-    """A 1 for each known term of a text, and its length in the last column."""
+    """The damped count of each known term in a text, and its length in the last column."""
     terms, holders, places = _terms_of(texts)
     columns = pc.index_in(terms, known).fill_null(-1).to_numpy()[places]
-    _, rows, columns = _once_per_text(_Terms(known, holders[columns >= 0], columns[columns >= 0]))
+    hits = np.flatnonzero(columns >= 0)
+    (_, rows, columns), counts = _counted(_Terms(known, holders[hits], columns[hits]))
     lengths = np.log1p(np.bincount(holders, minlength=len(texts)) / _USUAL_TERMS)
     return SparseRows(
         (len(texts), len(known) + 1),
         np.append(rows, np.arange(len(texts))),
         np.append(columns, np.full(len(texts), len(known))),
-        np.append(np.ones(len(rows)), lengths),
+        np.append(np.log2(1 + counts), lengths),
     )
 
 
@@ -169,18 +171,22 @@ def _terms_of(texts: pa.Array) -> _Terms:
     spaced = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), _NOT_IN_WORDS, " ")
     words_of_piece = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
     words = words_of_piece.flatten()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), "-", "")
-    terms = pa.concat_arrays([words, stems]).dictionary_encode()
-
-    # Each word is followed by its stem, so a piece's terms are twice its words.
-    side_by_side = terms.indices.to_numpy().reshape(2, -1).T.reshape(-1)
-    in_order = list_array(side_by_side, 2 * words_of_piece.offsets.to_numpy()).take(coded.indices)
+    stems = [
+        pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), str(letters), "/")
+        for letters in _STEM_LETTERS
+    ]
+    terms, per_word = pa.concat_arrays([words, *stems]).dictionary_encode(), 1 + len(stems)
+
+    word_by_word = terms.indices.to_numpy().reshape(per_word, -1).T.reshape(-1)
+    terms_of_piece = list_array(word_by_word, per_word * words_of_piece.offsets.to_numpy())
+    in_order = terms_of_piece.take(coded.indices)
     per_text = np.diff(in_order.offsets.to_numpy()[pieces.offsets.to_numpy()])
     holders = np.repeat(np.arange(len(texts)), per_text)
     return _Terms(terms.dictionary, holders, in_order.flatten().to_numpy())
 
 
-def _once_per_text(found: _Terms) -> _Terms:
+def _counted(found: _Terms) -> tuple[_Terms, np.ndarray]:
+    """Each term once per text, and how often it occurs there."""
     span = max(len(found.terms), 1)
-    pairs = np.sort(found.texts * span + found.places)
-    return _Terms(found.terms, *np.divmod(pairs[run_starts(pairs)], span))
+    pairs, counts = np.unique(found.texts * span + found.places, return_counts=True)
+    return _Terms(found.terms, *np.divmod(pairs, span)), counts
