@@ -14,7 +14,7 @@ def width_for(distinct_values: int) -> int:
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
-    """The words of ``values``, padded to a whole group and by a word for :func:`take` to run into."""
+    """The words of ``values``, padded to a whole group and by a spare word for :func:`take`."""
     if len(values) and not 0 <= int(values.min()) <= int(values.max()) < 1 << width:
         raise ValueError(f"a value does not fit into {width} bits")
     groups = np.zeros((-(-len(values) // _GROUP), _GROUP), np.uint64)
@@ -29,7 +29,7 @@ def pack(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def unpack(packed: np.ndarray, width: int, count: int, dtype=np.int64) -> np.ndarray:
-    """The first ``count`` values, with one shift and mask over all groups for each place in them."""
+    """The first ``count`` values, with one shift and mask over all groups per place in them."""
     groups = -(-count // _GROUP)
     words = packed[: groups * width].reshape(groups, width).T.copy()
     lanes = np.empty((_GROUP, groups), dtype)

@@ -51,7 +51,7 @@ class ByteBpe:
             ids = self._encode(texts)
             return pa.StructArray.from_arrays([ids, self._decode(ids)], ["token_ids", "decoded"])
 
-        return arrow_column(both, whole_text(text), "struct<token_ids: array<int>, decoded: string>")
+        return arrow_column(both, whole_text(text), "token_ids array<int>, decoded string")
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         codec = _codec(self._file.value, self._pattern)

@@ -45,7 +45,8 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     links = materialize(links)
     tasks = links.count() // _LINKS_AT_ONCE + 1
     stars = connected_components(map_batches(links.repartition(tasks, "high"), _merge, LINKS))
-    labelled = nodes.join(stars.withColumnsRenamed({"high": node, "low": "component"}), node, "left")
+    roots = stars.withColumnsRenamed({"high": node, "low": "component"})
+    labelled = nodes.join(roots, node, "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", node)))
 
 

@@ -12,7 +12,7 @@ Words are told apart by 63-bit hashes.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -55,6 +55,10 @@ BASE_PSEUDO_COUNT = 0.1
 # contexts, and how many words follow each split context there.
 _FINDINGS = "kind string, context bigint, n bigint"
 
+# From a block to its parcels, and from a shard's distinct keys and their counts to its findings.
+_Sender = Callable[[Block], pa.RecordBatch]
+_Writer = Callable[[int, Columns, np.ndarray], Batches]
+
 
 class _Corpus(NamedTuple):
     uri: str
@@ -89,7 +93,7 @@ class NgramModel:
             raise ValueError("the order must be at least 1, and the discount between 0 and 1")
         spark, target = docs.sparkSession, _model_folder(docs.sparkSession, folder)
         with _tokenized(docs.select(F.lit(0), text_column), block_bytes) as corpus:
-            n_docs, n_tokens = corpus.blocks.agg(F.sum("n_docs"), F.sum("n_tokens")).fillna(0).first()
+            n_docs, n_tokens = corpus.blocks.groupBy().sum("n_docs", "n_tokens").fillna(0).first()
             count = min(max(shuffle_tasks(spark), n_tokens // SHARD_TOKENS + 1), MAX_SHARDS)
             shards = Shards(target.uri(), count, n_tokens, discount)
             findings = _build_vocabulary(corpus, shards)
@@ -203,16 +207,19 @@ def _tokenized(docs: DataFrame, block_bytes: int) -> Iterator[_Corpus]:
         folder.remove()
 
 
-def _send(corpus: _Corpus, parcels_of, columns: int) -> DataFrame:
+def _send(corpus: _Corpus, parcels_of: _Sender, columns: int) -> DataFrame:
     """The parcels that a function makes of each block."""
     uri, blocks = corpus
-    spread = blocks.repartition(shuffle_tasks(blocks.sparkSession), "block")
     return map_batches(
-        spread, lambda batches: map(parcels_of, listed_blocks(uri, batches)), parcels.schema(columns)
+        blocks.repartition(shuffle_tasks(blocks.sparkSession), "block"),
+        lambda batches: map(parcels_of, listed_blocks(uri, batches)),
+        parcels.schema(columns),
     )
 
 
-def _build(corpus: _Corpus, shards: Shards, order: int, counted_in, write) -> DataFrame:
+def _build(
+    corpus: _Corpus, shards: Shards, order: int, counted_in: _Sender, write: _Writer
+) -> DataFrame:
     """Sum what is ``counted_in`` each block, and have every shard ``write`` its part of it."""
 
     def merge(shard: int, mail: Iterator[Mail]) -> Batches:

@@ -98,8 +98,9 @@ def mix_sources(
     weights = _whole_weights([weight if at in sizes else 0 for at, weight in enumerate(wanted)])
     period, length = sum(weights), targets.length
     if length is None:
-        lasts = [sizes[at] * epochs // block_size * period // w for at, w in enumerate(weights) if w]
-        length = min(lasts, default=0) * block_size
+        blocks = {at: size * epochs // block_size for at, size in sizes.items() if weights[at]}
+        slots = min((count * period // weights[at] for at, count in blocks.items()), default=0)
+        length = slots * block_size
 
     weight = F.nullif(F.lit(weights)[F.col("lane")], F.lit(0))
     place = F.col("epoch") * F.col("size") + F.col("rank")
@@ -124,7 +125,9 @@ def mix_sources(
     return unboxed(needed, "epoch", *added)
 
 
-def mixed(docs: DataFrame, targets: MixTargets, source_column: str = "source", **options) -> DataFrame:
+def mixed(
+    docs: DataFrame, targets: MixTargets, source_column: str = "source", **options: int
+) -> DataFrame:
     """The rows that :func:`mix_sources` puts in the mix, in its order, with their own columns."""
     keyed = boxed(docs, source=F.col(source_column), content=row_hash(docs))
     schedule = mix_sources(keyed, targets, **options)
@@ -146,15 +149,15 @@ def _whole_weights(weights: Sequence[float]) -> list[int]:
     scaled = [int(weight * scale) for weight in exact]
     whole = [weight // (math.gcd(*scaled) or 1) for weight in scaled]
     if min(whole) < 0 or sum(whole) > MAX_PERIOD:
-        raise ValueError(f"weights must be at least 0 and no finer than 1/{MAX_PERIOD} of their sum")
+        raise ValueError(f"weights must be 0 or more, in steps of 1/{MAX_PERIOD} of their sum")
     return whole
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number each lane's rows from 0. Stretches of the draw spread a lane over all tasks."""
     stretch = F.shiftright("draw", 62 - shuffle_tasks(rows.sparkSession).bit_length())
-    one = F.lit(1)
-    return with_preceding(rows, ["lane"], ["draw"], stretch, sums={"rank": one}, totals={"size": one})
+    counts = {"sums": {"rank": F.lit(1)}, "totals": {"size": F.lit(1)}}
+    return with_preceding(rows, ["lane"], ["draw"], stretch, **counts)
 
 
 def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
@@ -169,7 +172,8 @@ def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
 
         def grant(winner: Column) -> Column:
             turns = F.transform(state["turns"], lambda n, lane: n + (lane == winner).cast("int"))
-            return F.struct(turns.alias("turns"), F.array_append(state["lanes"], winner).alias("lanes"))
+            lanes = F.array_append(state["lanes"], winner)
+            return F.struct(turns.alias("turns"), lanes.alias("lanes"))
 
         earliest = F.array_min(F.transform(state["turns"], claim))["lane"]
         # Passed through an array, the winner is worked out once and not once per use.
@@ -182,8 +186,8 @@ def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
     lanes = F.aggregate(slots, start, fill)["lanes"]
     turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot_in_period")) - 1
-    one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.posexplode(lanes).alias("slot_in_period", "lane")).withColumn("turn", turn)
+    granted = F.posexplode(lanes).alias("slot_in_period", "lane")
+    return spark.range(1, numPartitions=1).select(granted).withColumn("turn", turn)
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:

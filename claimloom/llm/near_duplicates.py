@@ -11,7 +11,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.hashing import row_hash
@@ -82,7 +82,7 @@ class SimHashDedup:
         distinct = boxed(docs, key=self._key(docs)).dropDuplicates(["key"])
         return unboxed(distinct.join(winners, "key", "left_semi"))
 
-    def _key(self, docs: DataFrame):
+    def _key(self, docs: DataFrame) -> Column:
         """Identifies a row, and is smallest for the row that should stay."""
         doc_id = F.col(self.id_column)
         return F.struct(
@@ -93,7 +93,7 @@ class SimHashDedup:
         """Each row's key and fingerprint, and each fingerprint's smallest key and component."""
         tables = HammingTables(CoveringMasks(self.radius), self.bucket_size)
         fingerprint = simhash(self.text_column, self.shingle_words, _one_vote_each)
-        rows = materialize(docs.select(self._key(docs).alias("key"), fingerprint.alias("fingerprint")))
+        rows = materialize(docs.select(self._key(docs), fingerprint).toDF("key", "fingerprint"))
         distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
         links = tables.search(distinct.select("fingerprint"), _connect, LINKS)
         return rows, with_component(distinct, "fingerprint", links)

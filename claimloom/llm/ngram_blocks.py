@@ -45,7 +45,7 @@ class Block:
         return np.cumsum(self.load("text", "hash_gaps"))
 
     def ngrams(self, order: int, shards: Shards) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """The distinct n-grams in order of shard: their shards, their word ids, and each token's."""
+        """The shards and word ids of the distinct n-grams, by shard, and each token's n-gram."""
         tokens, lengths = self.load("text", "tokens"), self.load("text", "lengths")
         columns, doc_starts = [tokens], offsets_of(lengths)[:-1]
         for _ in range(order - 1):
@@ -84,7 +84,7 @@ def write_blocks(uri: str, batches: Batches, block_bytes: int) -> Batches:
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted 63-bit hashes of the distinct words, all tokens, and each text's number of them."""
+    """The sorted 63-bit hashes of the distinct words, all tokens, and how many each text has."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = pieces.flatten().dictionary_encode()
     words = coded.dictionary.cast(pa.large_binary()).to_pylist()

@@ -68,7 +68,7 @@ class CumulativeLink:
         margins = features.times(self.weights)[:, None] - self.thresholds
         return np.exp(-np.logaddexp(0, -margins))
 
-    def loss_gradient(self, features: SparseRows, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def loss_gradient(self, features: SparseRows, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradient of the negative log-likelihood by the weights and by the thresholds."""
         rows, bins = np.arange(len(ranks)), len(self.thresholds) + 2
         above = np.pad(self.exceedance(features), ((0, 0), (1, 1)), constant_values=(1, 0))

@@ -66,7 +66,7 @@ def empty_parcels(recipients: DataFrame, columns: int) -> DataFrame:
 def deliver(
     parcels: DataFrame, receive: Callable[[int, Iterator[Mail]], Batches], result: str
 ) -> DataFrame:
-    """Call ``receive`` once for each recipient, with a stream of its rows in the order of senders."""
+    """Call ``receive`` once for each recipient, with a stream of its rows ordered by sender."""
 
     def by_recipient(batches: Batches) -> Batches:
         pieces = (piece for batch in batches for piece in _bounded_pieces(batch))

@@ -32,7 +32,11 @@ class Gaussian:
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
         """Up to a constant that depends only on the number of dimensions."""
-        whitened = np.linalg.solve(self.cholesky, (points - self.mean).T)
+        # Forward substitution, after which the squared length is the Mahalanobis distance.
+        whitened = (points - self.mean).T.copy()
+        for at, factors in enumerate(self.cholesky.T):
+            whitened[at] /= factors[at]
+            whitened[at + 1 :] -= np.outer(factors[at + 1 :], whitened[at])
         return -0.5 * np.square(whitened).sum(axis=0) - np.log(self.cholesky.diagonal()).sum()
 
 
@@ -93,7 +97,8 @@ class QualityClassifier:
 
         def shrunk(rows: np.ndarray, covariance: np.ndarray) -> Gaussian:
             blend = (1 - pooling) * covariance + pooling * pooled
-            return Gaussian(rows.mean(axis=0), np.linalg.cholesky((1 - ridge) * blend + ridge * diagonal))
+            cholesky = np.linalg.cholesky((1 - ridge) * blend + ridge * diagonal)
+            return Gaussian(rows.mean(axis=0), cholesky)
 
         return cls(log_prior_odds, tuple(map(shrunk, members, own)))
 

@@ -138,7 +138,7 @@ def write_token_files(
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``file``: ``first_id``, ``last_id``, ``n_docs``, ``n_tokens`` and its stream ``start``."""
+    """Per ``file``: ``first_id``, ``last_id``, ``n_docs``, ``n_tokens`` and ``start``."""
     return spark.read.parquet((Location(spark, folder) / "index").path)
 
 
@@ -192,7 +192,9 @@ def _by_file(blocks: Iterator[_Block], file_tokens: int) -> Iterator[list[_Block
         yield held
 
 
-def _write_file(uri: str, part: int, number: int, blocks: list[_Block], width: int) -> pa.RecordBatch:
+def _write_file(
+    uri: str, part: int, number: int, blocks: list[_Block], width: int
+) -> pa.RecordBatch:
     """Write one file and return its entry in the index."""
     name = f"part-{part:06}-{number:04}-{uuid.uuid4().hex}.tokens"
     doc_ids = pa.concat_arrays([block.doc_ids for block in blocks])

@@ -143,10 +143,8 @@ def _count_terms(batches: Batches) -> Batches:
         for rows in slices(batch["text"]):
             (terms, texts, places), _ = _counted(_terms_of(batch["text"][rows]))
             toxic = batch["label"][rows].to_numpy()[texts] > 0
-            counts = {"texts": places, "toxic": places[toxic]}
-            yield pa.record_batch(
-                {"term": terms} | {k: np.bincount(v, minlength=len(terms)) for k, v in counts.items()}
-            )
+            counts = [np.bincount(some, minlength=len(terms)) for some in (places, places[toxic])]
+            yield pa.record_batch([terms, *counts], names=["term", "texts", "toxic"])
 
 
 def _features(texts: pa.Array, known: pa.Array) -> SparseRows:

@@ -65,7 +65,7 @@ def test_the_transducer_merges_like_the_library_whatever_the_ranks(seed):
         assert transducer.run(data) == oracle.encode_ordinary(data.decode())
 
 
-@pytest.mark.parametrize("data", [b"a" * 5000, b"-" * 5000, prose(1, 900).replace(" ", "").encode()])
+@pytest.mark.parametrize("data", [b"a" * 5000, b"-" * 5000, b"".join(prose(1).encode().split())])
 def test_the_lookahead_does_not_grow_with_the_input(data):
     ranks = published_ranks()
     transducer, state, longest = MergeTransducer(ranks), MergeTransducer.START, 0

@@ -117,7 +117,8 @@ def test_each_stage_of_the_pipeline_does_its_part(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stages[-1].dtypes == stages[0].dtypes
         stages.append(materialize(stage(spark, stages[-1], folder)))
-    raw, good, harmless, unique, mix = (dict(tuples(docs["doc_id", "text"])) for docs in stages[:-1])
+    kept = (dict(tuples(docs.select("doc_id", "text"))) for docs in stages[:-1])
+    raw, good, harmless, unique, mix = kept
 
     assert raw.items() > good.items() > harmless.items() > unique.items() > mix.items()
     assert {labels[n][0] for n in good if n in labels} == {1}

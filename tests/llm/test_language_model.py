@@ -20,7 +20,7 @@ END = b""
 
 
 class PlainModel:
-    """Interpolated absolute discounting from counters, with probabilities rounded as in the trie."""
+    """Interpolated absolute discounting from counters, rounded as in the trie."""
 
     def __init__(self, texts, order: int, discount: float = 0.75):
         self.order, self.discount = order, discount
@@ -57,7 +57,9 @@ def _rounded(probability: float) -> float:
     return 10 ** (round(math.log10(probability) * 64) / 64)
 
 
-@pytest.mark.parametrize(("size", "universe"), [(0, 9), (1, 1), (500, 40), (900, 10**5), (90, 2**63)])
+@pytest.mark.parametrize(
+    ("size", "universe"), [(0, 9), (1, 1), (500, 40), (900, 10**5), (90, 2**63)]
+)
 def test_a_sequence_gives_its_values_and_their_successors(size, universe):
     draw = np.random.default_rng(size)
     values = np.sort(draw.integers(0, universe, size))
@@ -99,7 +101,8 @@ def test_scores_are_those_of_plain_counts_however_the_model_is_cut(spark, order,
     training = [*((n, prose(n)) for n in range(40)), *flood, *ODD_DOCUMENTS]
     scored = [*training, (700, prose(700)), (701, "the hot never-seen hot the ka")]
     with configured(spark, {"spark.sql.shuffle.partitions": str(shards)}):
-        model = NgramModel.fit(dying_once(documents(spark, training)), order=order, block_bytes=9000)
+        docs = dying_once(documents(spark, training))
+        model = NgramModel.fit(docs, order=order, block_bytes=9000)
     found = model.score(with_clashing_columns(documents(spark, scored)), block_bytes=20_000)
     plain = PlainModel([text for _, text in training], order)
     assert_same_rows(found, [(doc_id, *plain.row(text)) for doc_id, text in scored])

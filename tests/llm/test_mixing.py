@@ -69,7 +69,8 @@ def test_the_order_follows_the_seed_and_not_the_partitions(spark, no_broadcast):
 
 
 def test_null_unnamed_absent_and_weightless_sources(spark):
-    docs = with_clashing_columns(corpus(spark, x=2, y=1, z=4).union(documents(spark, ODD_DOCUMENTS)))
+    sourceless = documents(spark, ODD_DOCUMENTS)
+    docs = with_clashing_columns(corpus(spark, x=2, y=1, z=4).union(sourceless))
     schedule = mix_sources(docs, MixTargets({None: 3, "absent": 9, "z": 0}, others=1))
     assert [source is None for source in in_order(schedule)] == [True, True, True, False] * 3
     weightless = schedule.where("source = 'z'").select("position", "in_mix", "target_share", "rank")
@@ -78,7 +79,8 @@ def test_null_unnamed_absent_and_weightless_sources(spark):
 
 def test_tempered_targets_thin_out_only_the_large_sources(spark):
     docs = with_clashing_columns(corpus(spark, hot=160, a=10, b=10, c=6, rare=1))
-    assert tempered_targets(docs, named_sources=3) == MixTargets({"hot": 40, "a": 10, "b": 10}, 7, 67)
+    pooled = tempered_targets(docs, named_sources=3)
+    assert pooled == MixTargets({"hot": 40, "a": 10, "b": 10}, 7, 67)
     targets = tempered_targets(docs)
     result = mixed(docs, targets)
     assert result.dtypes == docs.dtypes

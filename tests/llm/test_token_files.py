@@ -20,6 +20,11 @@ from tests.support import configured, dying_once, frame, tuples
 
 ID_LISTS = "doc_id bigint, token_ids array<int>"
 
+SMALL_TASKS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "9",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 @pytest.mark.parametrize("width", [1, 2, 7, 16, 17, 31, 33, 63])
 @pytest.mark.parametrize("count", [0, 1, 64, 1000])
@@ -42,8 +47,7 @@ def test_files_from_retried_tasks_hold_one_stream_in_id_order(spark, tmp_path):
     draw = random.Random(6)
     rows = [(n * n - 50, draw.choices(range(1000), k=draw.randint(0, 400))) for n in range(300)]
     docs = frame(spark, ID_LISTS, draw.sample(rows, len(rows)))
-    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "9", "spark.sql.adaptive.enabled": "false"}
-    with configured(spark, small):
+    with configured(spark, SMALL_TASKS):
         write_token_files(dying_once(docs), f"{tmp_path}/é x", 1000, end_id=7, file_tokens=5000)
 
     lists = [[*ids, 7] for _, ids in rows]
