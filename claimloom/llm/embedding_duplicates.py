@@ -1,7 +1,6 @@
 """Groups of nearly parallel embeddings, found inside the cells of spherical k-means.
 
-This is the method of Abbas et al., "SemDeDup" (2023), except that a vector enters several of its
-nearest cells, so that a pair is not lost because a cell border runs between the two.
+This is the method of Abbas et al., "SemDeDup" (2023), with cells that overlap.
 """
 
 from __future__ import annotations
@@ -9,6 +8,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.components import smallest_reachable, with_component
-from claimloom.llm.spherical_kmeans import fit_centres, nearest_centres, unit_rows
-from claimloom.llm.tasks import (
-    Batches,
-    arrow_column,
-    list_array,
-    map_batches,
-    offsets_of,
-    runs,
-    whole_groups,
-)
+from claimloom.llm.embedding_cells import CellIndex
+from claimloom.llm.spherical_kmeans import as_matrix
+from claimloom.llm.tasks import Batches, map_batches, runs, whole_groups
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
-_CELL = ("cell", "length")
-_TILE = (*_CELL, "first_block", "second_block")
-
-# The most numbers in the sample that the centres are fitted on, whatever a vector's length.
-_SAMPLE_NUMBERS = 1 << 24
-_SAMPLE_ROWS_PER_CELL = 8
+_TILE = ("cell", "first_block", "second_block")
 
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors that share a cell and have a cosine of at least ``threshold``, in doubles.
 
-    The centres are fitted on at most ``sample_rows`` vectors (fewer if they are very long), and
-    then every vector enters its ``probes`` nearest cells; more probes miss fewer links. A cell is
-    cut into blocks of about ``block_rows``, and each pair of blocks is one matrix product. So a
-    cell of any size is compared in full, but by many tasks. Equal vectors are compared only once.
+    A cell of the ``index`` is cut into blocks of about ``block_rows``, and each pair of blocks is
+    one matrix product. So a cell of any size is compared in full, but by many tasks, and only
+    counts and spanning links leave them. Equal vectors are compared only once.
     """
 
     threshold: float = 0.9
-    probes: int = 5
-    sample_rows: int = 100_000
+    index: CellIndex = CellIndex()
     block_rows: int = 1024
     id_column: str = "vec_id"
     vector_column: str = "embedding"
@@ -88,38 +74,19 @@ class EmbeddingDedup:
 
     def _compare(self, nodes: DataFrame) -> DataFrame:
         """Per tile and linked ``node``: its ``links`` there, and a ``root`` that it reaches."""
-        placed = materialize(nodes.select("node", "copies", "vector", self._cells(nodes)))
-        members = placed.withColumn("cell", F.explode("cells")).withColumn("length", F.size("vector"))
-        blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
         tiles = (
-            lookup(members, materialize(members.groupBy(*_CELL).agg(blocks)), _CELL)
+            self.index.members(nodes.select("node", "copies", "vector"), self.threshold)
+            .withColumn("blocks", F.ceil(F.col("size") / self.block_rows))
             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("first_block", F.least("block", "partner"))
             .withColumn("second_block", F.greatest("block", "partner"))
-            .drop("blocks", "partner")
+            .drop("size", "blocks", "partner")
         )
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
         compare = partial(_compare_tiles, threshold=self.threshold)
         return map_batches(in_order, compare, "node bigint, root bigint, links bigint")
 
-    def _cells(self, nodes: DataFrame) -> Column:
-        """The nearest cells of ``vector``. Their number balances assigning against comparing."""
-        count, typical = nodes.agg(F.count("*"), F.percentile_approx(F.size("vector"), 0.5)).first()
-        if not count:
-            return F.array().cast("array<int>").alias("cells")
-        sample_rows = max(1, min(self.sample_rows, _SAMPLE_NUMBERS // typical))
-        sample = _sample(nodes, count, sample_rows, typical)
-        cells = min(math.isqrt(count * self.probes), len(sample) // _SAMPLE_ROWS_PER_CELL + 1)
-        # No larger than the sample, which is bounded.
-        centres = nodes.sparkSession.sparkContext.broadcast(fit_centres(sample, cells))
-
-        def assign(vectors: pa.Array) -> pa.Array:
-            nearest = nearest_centres(_directions(vectors, typical), centres.value, self.probes)
-            return list_array(nearest.reshape(-1), np.arange(len(nearest) + 1) * nearest.shape[1])
-
-        return arrow_column(assign, "vector", "array<int>").alias("cells")
-
 
 def _has_direction(vector: Column) -> Column:
     # In Spark NaN is above infinity. A null component makes the answer null.
@@ -127,30 +94,6 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda component: component != 0)
 
 
-def _sample(nodes: DataFrame, count: int, rows: int, length: int) -> np.ndarray:
-    """The directions of the ``rows`` vectors with the smallest digests."""
-    draw = F.col("digest.a")
-    # Only about twice as many as are needed leave their tasks.
-    contenders = nodes.where(draw / 2.0**64 + 0.5 <= (2 * rows + 64) / count)
-    chosen = contenders.orderBy(draw).limit(rows).select(F.slice("vector", 1, length))
-    return _directions(chosen.toArrow().column(0).combine_chunks(), length)
-
-
-def _matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
-    """Vectors cut or padded to ``length``, each scaled by a power of two so no square overflows."""
-    sizes, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()
-    if np.all(sizes == length):
-        matrix = values.reshape(-1, length).astype(np.float64)
-    else:
-        places = np.minimum(offsets_of(sizes)[:-1, None] + np.arange(length), len(values) - 1)
-        matrix = np.where(np.arange(length) < sizes[:, None], values[places], np.float64(0))
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
-
-
-def _directions(vectors: pa.ListArray, length: int) -> np.ndarray:
-    return unit_rows(_matrix(vectors, length).astype(np.float32))
-
-
 def _compare_tiles(batches: Batches, threshold: float) -> Batches:
     for batch in whole_groups(batches, _TILE):
         for rows in runs(*(batch[key].to_numpy() for key in _TILE)):
@@ -158,10 +101,10 @@ def _compare_tiles(batches: Batches, threshold: float) -> Batches:
 
 
 def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    cell, length, first_block, second_block = (tile[key][0].as_py() for key in _TILE)
+    _, first_block, second_block = (tile[key][0].as_py() for key in _TILE)
     block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     firsts, seconds = np.flatnonzero(block == first_block), np.flatnonzero(block == second_block)
-    vectors = _matrix(tile["vector"], length)
+    vectors = as_matrix(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     cosines = vectors[firsts] @ vectors[seconds].T
     cosines /= np.outer(norms[firsts], norms[seconds])
@@ -169,12 +112,7 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     left, right = firsts[left], seconds[right]
 
     # A pair counts once, and only in the first cell that the two share.
-    counted = left < right
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T
-    for of_left in cells:
-        earlier = np.where(of_left < cell, of_left, -1)[left]
-        for of_right in cells:
-            counted &= earlier != of_right[right]
+    counted = (left < right) & ~_overlap(tile["earlier"], left, right)
     left, right = left[counted], right[counted]
 
     links = np.zeros(len(tile), np.int64)
@@ -184,6 +122,18 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
 
+def _overlap(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether the lists of each pair of rows have a value in common."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    # The rest of a row is filled with its own number, which no other row has.
+    padded = np.repeat(np.arange(len(lists))[:, None], sizes.max(), axis=1)
+    padded[np.arange(sizes.max()) < sizes[:, None]] = lists.flatten().to_numpy()
+    shared = np.zeros(len(left), bool)
+    for of_left, of_right in product(padded.T, repeat=2):
+        shared |= of_left[left] == of_right[right]
+    return shared
+
+
 def _labels(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """``n_links`` and ``component_id`` for each ``digest``."""
     links = found.select(F.col("node").alias("high"), F.col("root").alias("low"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _ITERATIONS = 6
 
@@ -10,29 +14,61 @@ _ITERATIONS = 6
 _COSINES_AT_ONCE = 1 << 21
 
 
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length in doubles, each scaled by a power of two so no square overflows."""
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Each row at length 1; a row of zeros stays as it is."""
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms > 0, norms, 1)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def fit_centres(directions: np.ndarray, cells: int) -> np.ndarray:
-    """At most ``cells`` unit centres for unit rows, which must come in a random order."""
-    centres = directions[:cells]
+def fit_centres(directions: np.ndarray, cells: int, link_cosine: float) -> np.ndarray:
+    """At most ``cells`` unit centres for unit rows, which must come in a random order.
+
+    No two centres are as close as ``link_cosine``. A large group of near copies would otherwise
+    draw many centres and be cut into cells that its links run between.
+    """
+    centres = _thinned(directions[:cells], link_cosine)
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest_centres(directions, centres, 1)[:, 0], directions)
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+        for rows, cosines in _cosines(directions, centres):
+            np.add.at(sums, cosines.argmax(axis=1), directions[rows])
+        moved = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centres))
+        centres = _thinned(moved, link_cosine)
     return centres
 
 
-def nearest_centres(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each row the ``count`` centres with the highest cosines, in the order of their numbers."""
-    count, step = min(count, len(centres)), _COSINES_AT_ONCE // len(centres) + 1
-    nearest = np.empty((len(directions), count), np.int32)
+def nearest_centres(
+    directions: np.ndarray, centres: np.ndarray, count: int, link_cosine: float
+) -> np.ndarray:
+    """For each row its ``count`` nearest centres, with -1 for those that are too far to matter.
+
+    By the triangle inequality, the centre nearest to any row that this one links with is at most
+    twice the angle of a link further away than this row's own.
+    """
+    nearest = np.empty((len(directions), min(count, len(centres))), np.int32)
+    angles = np.empty(nearest.shape)
+    for rows, cosines in _cosines(directions, centres):
+        each = np.arange(len(cosines))
+        for rank in range(nearest.shape[1]):
+            best = nearest[rows, rank] = cosines.argmax(axis=1)
+            angles[rows, rank] = np.arccos(cosines[each, best].clip(-1, 1))
+            cosines[each, best] = -np.inf
+    return np.where(angles <= angles[:, :1] + 2 * math.acos(link_cosine), nearest, -1)
+
+
+def _thinned(centres: np.ndarray, link_cosine: float) -> np.ndarray:
+    kept = np.ones(len(centres), bool)
+    for rows, cosines in _cosines(centres, centres):
+        for centre, close in enumerate(cosines >= link_cosine, rows.start):
+            kept[centre] = not np.any(close[:centre] & kept[:centre])
+    return centres[kept]
+
+
+def _cosines(directions: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    step = _COSINES_AT_ONCE // len(centres) + 1
     for start in range(0, len(directions), step):
-        cosines = directions[start : start + step] @ centres.T
-        for rank in range(count):
-            best = nearest[start : start + step, rank] = cosines.argmax(axis=1)
-            cosines[np.arange(len(best)), best] = -np.inf
-    return np.sort(nearest, axis=1)
+        rows = slice(start, start + step)
+        yield rows, directions[rows] @ centres.T

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
+from claimloom.llm.embedding_cells import CellIndex
 from claimloom.llm.embedding_duplicates import EmbeddingDedup
 from claimloom.llm.spherical_kmeans import fit_centres, nearest_centres, unit_rows
 from tests.llm.corpora import components, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -23,9 +25,9 @@ def test_centres_settle_on_the_directions_of_the_clusters():
     draw = np.random.default_rng(1)
     cluster = np.arange(300) % 3
     points = unit_rows(np.eye(8)[cluster] + draw.normal(0, 0.1, (300, 8)))
-    centres = fit_centres(points, 3)
+    centres = fit_centres(points, 3, 0.9)
     assert np.all(centres.diagonal() > 0.99)
-    assert nearest_centres(points, centres, 1)[:, 0].tolist() == cluster.tolist()
+    assert nearest_centres(points, centres, 1, 0.9)[:, 0].tolist() == cluster.tolist()
 
 
 def test_a_crowded_cell_is_compared_in_full_block_by_block(spark, no_broadcast):
@@ -42,16 +44,25 @@ def test_a_crowded_cell_is_compared_in_full_block_by_block(spark, no_broadcast):
     assert_same_rows(found, [(n, links[n].sum(), min(group[n]), min(group[n]) == n) for n in ids])
 
 
-def test_most_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
+def test_near_copies_that_make_a_third_of_all_rows_lose_no_link(spark):
+    vectors = np.random.default_rng(4).normal(size=(9000, 64))
+    vectors[:3000] = vectors[0] + 0.03 * vectors[:3000]
+    found = EmbeddingDedup().groups(frame(spark, VECTORS, enumerate(vectors)))
+    sizes = found.groupBy("n_links", "kept").count()
+    assert tuples(sizes) == [(0, True, 6000), (2999, False, 2999), (2999, True, 1)]
+
+
+@pytest.mark.parametrize("cell_rows", [8192, 210])
+def test_most_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, cell_rows):
     draw = np.random.default_rng(3)
     base, other = unit_rows(draw.normal(size=(4000, 64))), draw.normal(size=(4000, 64))
     across = unit_rows(other - (other * base).sum(axis=1, keepdims=True) * base)
     cosine = np.where(np.arange(4000) % 2, 0.9 + 1e-9, 0.9 - 1e-9)[:, None]
     vectors = np.vstack([base, cosine * base + np.sqrt(1 - cosine**2) * across])
 
-    found = EmbeddingDedup(sample_rows=3000).groups(frame(spark, VECTORS, enumerate(vectors)))
-    linked = [row.vec_id for row in found.where("n_links > 0").collect()]
-    assert all(vec_id % 2 for vec_id in linked)
+    dedup = EmbeddingDedup(index=CellIndex(sample_rows=3000, cell_rows=cell_rows))
+    linked = dedup.groups(frame(spark, VECTORS, enumerate(vectors))).where("n_links > 0").collect()
+    assert all(row.vec_id % 2 == row.n_links == 1 for row in linked)
     assert len(linked) >= 0.97 * 4000
 
 
