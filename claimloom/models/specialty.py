@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,13 @@ from claimloom.sources.scratch import materialize
 # Every specialty is credited with half a prescriber of each substance.
 _SMOOTHING = 0.5
 
-# Staged names are never empty, so empty text can stand for a substance that everyone prescribes.
-# Its weights are the priors, and it makes every specialty a candidate for every prescriber.
-_EVERYONE = ""
-
 
 def predict_specialties(claims: DataFrame, prescribers: DataFrame) -> DataFrame:
     """Each npi's fold, its undisputed specialty if it has one, and the predicted specialty.
 
     The model is multinomial naive Bayes on the set of substances, learned from the train fold.
-    It stays a table and is applied by a join, so neither substances nor specialties are limited.
+    It is a table with one vector of log-likelihoods per substance, so the vocabulary has no limit
+    and the join that applies it adds no rows. Substances that it never saw don't count.
     """
     evidence = materialize(claims.select("npi", "generic_name").dropna().distinct())
     agreed = F.when(F.min("specialty") == F.max("specialty"), F.min("specialty"))
@@ -29,64 +28,52 @@ def predict_specialties(claims: DataFrame, prescribers: DataFrame) -> DataFrame:
     labels = materialize(
         prescribers.groupBy("npi")
         .agg(fold.alias("fold"), agreed.alias("known_specialty"))
-        .join(evidence.select("npi").distinct(), "npi")
+        .join(evidence.groupBy("npi").agg(F.count("*").alias("substances")), "npi")
     )
-    evidence = evidence.unionByName(labels.select("npi", F.lit(_EVERYONE).alias("generic_name")))
-    train = labels.where(F.col("fold") == TRAIN).select(
-        "npi", F.col("known_specialty").alias("specialty")
+    train = labels.where(F.col("fold") == TRAIN).withColumnRenamed("known_specialty", "specialty")
+    classes = _classes(train)
+    weights = _learn(lookup(evidence, train.select("npi", "specialty"), ["npi"]), classes)
+    sums = (
+        lookup(evidence, weights, ["generic_name"])
+        .groupBy("npi")
+        .agg(vector_to_array(Summarizer.sum(F.col("weights"))).alias("sums"))
     )
-    weights = materialize(_learn(lookup(evidence, train, ["npi"])))
-    return labels.join(_predict(evidence, weights), "npi", "left")
 
+    def badness(specialty: Column, place: Column) -> Column:
+        score = _log_units(specialty["prescribers"]) + F.zeroifnull(F.rint(F.col("sums")[place]))
+        return F.struct((-score).alias("badness"), specialty["specialty"].alias("specialty"))
 
-def _learn(examples: DataFrame) -> DataFrame:
-    """The log-likelihoods in sparse form.
+    best = F.array_min(F.transform("classes", badness))["specialty"].alias("predicted_specialty")
+    scored = labels.join(sums, "npi", "left").withColumn("classes", classes)
+    return scored.select("npi", "fold", "known_specialty", best)
 
-    Any substance scores a specialty's ``unseen`` value, plus a ``weight`` if the two were seen
-    together.
-    """
-    counts = materialize(examples.groupBy("specialty", "generic_name").count())
-    is_prior, count = F.col("generic_name") == _EVERYONE, F.col("count")
-    substances = counts.where(~is_prior).select("generic_name").distinct().count()
-    prescribed = F.sum(F.when(~is_prior, count))
-    priors = counts.groupBy("specialty").agg(
-        F.lit(_EVERYONE).alias("generic_name"),
-        _log_units(F.sum(F.when(is_prior, count))).alias("weight"),
-        _log_units(_SMOOTHING / (prescribed + _SMOOTHING * substances)).alias("unseen"),
-    )
-    seen = counts.where(~is_prior).select(
-        "specialty", "generic_name", _log_units(1 + count / _SMOOTHING).alias("weight")
+
+def _classes(train: DataFrame) -> Column:
+    """The specialties in order, each with its prescribers and their number of substances."""
+    sizes = train.groupBy("specialty").agg(
+        F.count("*").alias("prescribers"), F.sum("substances").alias("prescribed")
     )
-    return priors.unionByName(seen, allowMissingColumns=True)
+    return materialize(sizes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("all"))).scalar()
 
 
-def _predict(evidence: DataFrame, weights: DataFrame) -> DataFrame:
-    """The best-scoring specialty of each npi. Substances that the model never saw don't count."""
-    vocabulary = weights.select("generic_name").distinct()
-    sizes = (
-        lookup(evidence, vocabulary, ["generic_name"], "left_semi")
-        .groupBy("npi")
-        .agg((F.count("*") - 1).alias("substances"))
-    )
-    # The join multiplies rows by specialties. With an npi's rows together they are summed at
-    # once, and under a number in place of the long name.
-    numbered = weights.withColumn("label", F.xxhash64("specialty"))
-    seen = numbered.select("generic_name", "label", "weight")
-    sums = (
-        lookup(evidence.repartition("npi"), seen, ["generic_name"], counted_in=evidence)
-        .groupBy("npi", "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    priors = numbered.where(F.col("generic_name") == _EVERYONE)
-    score = F.col("weight") + F.col("substances") * F.col("unseen")
-    return (
-        lookup(sums, priors.select("label", "specialty", "unseen"), ["label"])
-        .join(sizes, "npi")
-        .groupBy("npi")
-        .agg(F.min(F.struct(-score, "specialty"))["specialty"].alias("predicted_specialty"))
+def _learn(examples: DataFrame, classes: Column) -> DataFrame:
+    """Per substance, its log-likelihood under each of the ``classes``."""
+    seen = materialize(
+        examples.groupBy("generic_name", "specialty")
+        .count()
+        .groupBy("generic_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("specialty", "count"))).alias("counts"))
     )
+    credited = _SMOOTHING * seen.count()
+
+    def weight(specialty: Column) -> Column:
+        count = F.zeroifnull(F.try_element_at("counts", specialty["specialty"]))
+        return _log_units((count + _SMOOTHING) / (specialty["prescribed"] + credited))
+
+    vector = array_to_vector(F.transform("classes", weight)).alias("weights")
+    return materialize(seen.withColumn("classes", classes).select("generic_name", vector))
 
 
 def _log_units(value: Column) -> Column:
-    """A logarithm in billionths: integer sums make a close call come out the same every time."""
-    return F.rint(F.log(value) * 1e9).cast("bigint")
+    """A logarithm in whole millionths, so that a close call comes out the same every time."""
+    return F.rint(F.log(value) * 1e6)
