@@ -21,10 +21,13 @@ from claimloom.operators.staging import (
     WITHHELD_MIN,
     stage_claims,
 )
+from claimloom.sources.scratch import materialize
 
 # The mark of a cell that is withheld only so that a small one cannot be worked out.
 COVER_MARK = "#"
 
+_MARGINS = ("state", "specialty")
+
 
 def suppression_bounds(raw: DataFrame) -> DataFrame:
     """Per drug, the least and greatest beneficiary total that its withheld counts allow."""
@@ -65,27 +68,36 @@ def senior_share(raw: DataFrame) -> DataFrame:
 def public_summary(fact: DataFrame, min_prescribers: int = WITHHELD_MAX + 1) -> DataFrame:
     """Totals per year, state and specialty, without the cells that could single someone out.
 
-    A cell with too few prescribers is marked '*' and shows no figures. If it is the only one of
-    its state and year, the state's total would give it away, so the next smallest cell is
-    withheld with it and marked '#'. Totals across states are not protected.
+    A cell with too few prescribers is marked '*' and shows no figures. If it is the only withheld
+    one of its state or of its specialty in that year, their total would give it away. So the next
+    smallest cell there is withheld with it and marked '#', and so on until no cell is alone.
     """
-    cell = ["reporting_year", "state", "specialty"]
     figures = {
         "prescribers": F.count_distinct("npi"),
         "total_claims": F.sum("claim_count"),
         "total_cost": to_dollars(F.sum(to_cents("total_drug_cost"))),
     }
-    # A window holds one row per specialty.
-    by_size = Window.partitionBy("reporting_year", "state").orderBy("prescribers", "specialty")
-    is_small = F.col("prescribers") < min_prescribers
-    covers = (F.row_number().over(by_size) == 2) & F.lag(is_small).over(by_size)
-    return (
-        fact.groupBy(*cell)
+    cells = materialize(
+        fact.groupBy("reporting_year", *_MARGINS)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .withColumn("withheld", F.when(is_small, WITHHELD_MARK).when(covers, COVER_MARK))
-        .select(
-            *cell,
-            "withheld",
-            *(F.when(F.col("withheld").isNull(), F.col(name)).alias(name) for name in figures),
-        )
+        .withColumn("withheld", F.when(F.col("prescribers") < min_prescribers, WITHHELD_MARK))
     )
+    # Every pass withholds more cells, so this ends.
+    while not _covered(cells).where("added").isEmpty():
+        cells = materialize(_covered(cells))
+    shown = (F.when(F.col("withheld").isNull(), F.col(name)).alias(name) for name in figures)
+    return cells.select("reporting_year", *_MARGINS, "withheld", *shown)
+
+
+def _covered(cells: DataFrame) -> DataFrame:
+    """Cover each lone withheld cell of a state, then of a specialty; ``added`` marks the covers."""
+    cells = cells.withColumn("added", F.lit(False))
+    for margin in _MARGINS:
+        # A window holds one row per cell. The second is open only if at most one is withheld.
+        line = Window.partitionBy("reporting_year", margin)
+        order = line.orderBy(F.col("withheld").isNull(), "prescribers", *_MARGINS)
+        first_open = F.col("withheld").isNull() & F.lag("withheld").over(order).isNotNull()
+        covers = first_open & (F.row_number().over(order) == 2)
+        mark = F.when(covers, COVER_MARK).otherwise(F.col("withheld"))
+        cells = cells.withColumns({"withheld": mark, "added": F.col("added") | covers})
+    return cells

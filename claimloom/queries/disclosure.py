@@ -30,6 +30,6 @@ def public_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals by state and specialty with small cells withheld, for publication.
 
     A cell of under 11 prescribers could single one of them out, so it shows a mark instead of
-    figures.
+    figures. Further cells are withheld until no total of a state or specialty gives one away.
     """
     return disclosure.public_summary(CLAIM_HISTORY.read(spark, data_dir))

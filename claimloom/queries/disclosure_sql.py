@@ -31,21 +31,28 @@ FROM (
     GROUP BY generic_name
 )"""
 
+# Even steps cover the states and odd ones the specialties, until two in a row add nothing.
 PUBLIC_SUMMARY = f"""
-WITH cells AS (
+WITH RECURSIVE passes AS (
     SELECT reporting_year, state, specialty, count(DISTINCT npi) AS people,
-           sum(claim_count)::BIGINT AS claims, sum({EXACT_COST})::DOUBLE AS cost
+           sum(claim_count)::BIGINT AS claims, sum({EXACT_COST})::DOUBLE AS cost,
+           if(people <= 10, '*', NULL) AS withheld, 0 AS step, 0 AS quiet
     FROM claim_history
-    GROUP BY ALL
-), judged AS (
-    SELECT *, count(*) FILTER (people <= 10) OVER (PARTITION BY reporting_year, state) AS small,
-           row_number() OVER (PARTITION BY reporting_year, state, people <= 10
-                              ORDER BY people, specialty NULLS FIRST) AS place
-    FROM cells
+    GROUP BY reporting_year, state, specialty
+    UNION ALL
+    SELECT reporting_year, state, specialty, people, claims, cost, if(covers, '#', withheld),
+           step + 1, if(bool_or(covers) OVER (), 0, quiet + 1)
+    FROM (
+        SELECT *, withheld IS NULL AND count(withheld) OVER (PARTITION BY reporting_year, line) = 1
+                  AND row_number() OVER (
+                      PARTITION BY reporting_year, line, withheld IS NULL
+                      ORDER BY people, state NULLS FIRST, specialty NULLS FIRST) = 1 AS covers
+        FROM (SELECT *, if(step % 2 = 0, state, specialty) AS line FROM passes WHERE quiet < 2)
+    )
 )
-SELECT reporting_year, state, specialty,
-       CASE WHEN people <= 10 THEN '*' WHEN small = 1 AND place = 1 THEN '#' END AS withheld,
+SELECT reporting_year, state, specialty, withheld,
        if(withheld IS NULL, people, NULL) AS prescribers,
        if(withheld IS NULL, claims, NULL) AS total_claims,
        if(withheld IS NULL, cost, NULL) AS total_cost
-FROM judged"""
+FROM passes
+WHERE quiet = 2"""

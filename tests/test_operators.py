@@ -81,21 +81,24 @@ def test_reconciliation_at_its_limit(spark, source, target, rate, status):
     assert result[2:] == (source, abs(source - target), rate, status)
 
 
-def test_a_lone_small_cell_is_covered_by_the_next_smallest(spark):
-    sizes = {"NY": (10, 12, 11), "CA": (1, 10, 11), "TX": (11, 11), None: (3,)}
+def test_a_lone_withheld_cell_is_covered_in_its_state_and_its_specialty(spark):
+    sizes = {"NY": (10, 11, 12), "CA": (13, 30, 14), "TX": (40, 15, 16), "WA": (50,), None: (60,)}
     rows = [
         (npi, 1, state, f"Specialty {place}", 1, 1, 1.0, 1, 2025)
         for state, cells in sizes.items()
         for place, size in enumerate(cells)
         for npi in range(size)
     ]
+    rows.append((1, 1, "NY", None, 1, 1, 1.0, 1, 2024))
     summary = disclosure.public_summary(frame(spark, FCT_CLAIMS.ddl, rows + rows))
     assert_same_rows(
         summary.select("state", "withheld", "prescribers", "total_cost"),
         [
-            *[("NY", "*", None, None), ("NY", None, 12, 24.0), ("NY", "#", None, None)],
-            *[("CA", "*", None, None), ("CA", "*", None, None), ("CA", None, 11, 22.0)],
-            *[("TX", None, 11, 22.0), ("TX", None, 11, 22.0), (None, "*", None, None)],
+            ("NY", "*", None, None),
+            *[("NY", "*", None, None), ("NY", "#", None, None), ("NY", None, 12, 24.0)],
+            *[("CA", "#", None, None), ("CA", None, 30, 60.0), ("CA", "#", None, None)],
+            *[("TX", None, 40, 80.0), ("TX", "#", None, None), ("TX", "#", None, None)],
+            *[("WA", None, 50, 100.0), (None, None, 60, 120.0)],
         ],
     )
 
