@@ -8,20 +8,24 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.functions.delimited import COMMA
+from claimloom.functions.delimited import COMMA, NULL_WORDS, RELEASE_CSV, FileFormat
 from claimloom.operators import quality, scd2
-from claimloom.plans import adopt, checks, jobs, load, views
+from claimloom.plans import adopt, checks, formats, jobs, load, stage, views
 from claimloom.session import build_session
 from claimloom.settings import Settings
+from claimloom.sources.extracts import PROVIDER_UPDATES
 from claimloom.sources.landing import LandingFolder
+from claimloom.sources.literals import literal_rows
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import feeds
-from claimloom.streaming.claims import load_and_stage
-from claimloom.streaming.sink import run_stream
+from claimloom.streaming.claims import watch_folder
+from claimloom.streaming.sink import STATE_STORES
 from claimloom.tables import ALL_TABLES
 
 log = logging.getLogger(__name__)
@@ -29,6 +33,7 @@ log = logging.getLogger(__name__)
 _TABLES = {table.name: table for table in ALL_TABLES}
 
 Command = Callable[[Warehouse, Settings, argparse.Namespace], None]
+Commands = dict[str, argparse.ArgumentParser]
 
 
 class ChecksFailed(RuntimeError):
@@ -58,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
     """Build every layer anew from a landing folder of CSV files."""
-    jobs.build(warehouse.spark, settings, options.landing)
+    jobs.build(warehouse.spark, settings, _landing(warehouse, options))
 
 
 def _adopt(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
@@ -66,32 +71,75 @@ def _adopt(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> No
     adopt.adopt_extracts(warehouse, options.extracts, copy=adopt.TABLE_OF)
 
 
-def _load(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
-    """Append the CSV files that were not loaded before to the raw table."""
+def _define_format(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
+    """Store a file format, for build, load and watch to name."""
+    defined = FileFormat(options.name, options.delimiter, options.header_lines, options.null_words)
+    with warehouse.transaction() as tx:
+        formats.define_format(tx, defined)
+
+
+def _landing(warehouse: Warehouse, options: argparse.Namespace) -> LandingFolder:
+    named = formats.named_format(warehouse.snapshot(), options.format)
+    file_format = replace(named, delimiter=options.delimiter or named.delimiter)
+    return LandingFolder(warehouse.spark, options.landing, file_format)
+
+
+def _load(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    """Append the CSV files that were not loaded before to the raw table, and check them."""
+    landing, then = _landing(warehouse, options), jobs.follow_up(options.then, settings)
     if options.replace:
         with warehouse.transaction() as tx:
-            report = load.reload_folder(tx, options.landing, options.delimiter).report
+            loaded = load.reload_folder(tx, landing)
+            then(tx, loaded.rows)
+        report = loaded.report
     else:
-        report = load.load_new_files(warehouse, options.landing, options.delimiter)
-    report.show(truncate=False)
+        report = load.load_new_files(warehouse, landing, then)
+    _print_whole(report.orderBy("file_name").drop("table_name", "batch_id", "commit_no"))
+
+
+def _print_whole(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
-def _watch(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
-    """Load and stage CSV files as a stream, each line exactly once."""
-    landing = LandingFolder(warehouse.spark, options.landing)
-    writer = load_and_stage(warehouse, landing.line_stream())
-    run_stream(warehouse.spark, _repeating(writer, options.every))
+def _watch(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    """Load, stage and check CSV files as a stream, each line exactly once."""
+    then = jobs.follow_up(options.then, settings)
+    _run_stream(watch_folder(warehouse, _landing(warehouse, options), then), options.every)
 
 
 def _follow(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Feed the Parquet files that arrive in a folder through a streaming job."""
-    feed = feeds.FEEDS[options.job]
-    writer = feed.follow(warehouse, options.folder)
-    run_stream(warehouse.spark, _repeating(writer, options.every), stateful=feed.stateful)
+    writer = feeds.FEEDS[options.job].follow(warehouse, options.folder, options.state_stores)
+    _run_stream(writer, options.every)
 
 
-def _repeating(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    return writer.trigger(processingTime=every) if every else writer
+def _run_stream(writer: DataStreamWriter, every: str | None) -> None:
+    (writer.trigger(processingTime=every) if every else writer).start().awaitTermination()
+
+
+def _withdraw(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    """Take loaded files out of the raw table, staging and the reporting year's fact."""
+    files = literal_rows(warehouse.spark, "file_name string", zip(options.files))
+    jobs.withdraw_files(warehouse.spark, settings, files, reseed=options.reseed)
+
+
+def _correct(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
+    """Correct staged prescribers, by hand or from a file of updates; merge then versions them."""
+    if (options.npi is None) == bool(options.values):
+        raise ValueError("--npi and --set go together")
+    with warehouse.transaction() as tx:
+        if options.updates:
+            updates = tx.spark.read.schema(PROVIDER_UPDATES.ddl).parquet(options.updates)
+            stage.correct_from_updates(tx, updates)
+        else:
+            stage.correct_prescriber(tx, options.npi, **dict(options.values))
+
+
+def _merge(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    """Version the providers from staging as it is stored, without restaging."""
+    jobs.merge_staged(warehouse.spark, settings, options.rules)
 
 
 def _refresh(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
@@ -127,7 +175,11 @@ def _rewrite(warehouse: Warehouse, _: Settings, options: argparse.Namespace) ->
 def _sql(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
     """Run Spark SQL over the tables and views, as a role sees them."""
     views.register_views(warehouse, options.role)
-    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    result = warehouse.spark.sql(options.statement)
+    if options.output:
+        result.write.save(options.output, options.output_format, header=True)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -150,32 +202,64 @@ def _shared_options() -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run: Command) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[_shared_options()], help=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    build, loading = command("build", _build), command("load", _load)
-    watch, follow = command("watch", _watch), command("follow", _follow)
-    refresh, load_year = command("refresh", _refresh), command("load-year", _load_year)
-    for reading in (build, loading, watch):
-        reading.add_argument("landing")
-    loading.add_argument(
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    runs: dict[str, Command] = {
+        "build": _build,
+        "adopt": _adopt,
+        "define-format": _define_format,
+        "load": _load,
+        "watch": _watch,
+        "withdraw": _withdraw,
+        "refresh": _refresh,
+        "load-year": _load_year,
+        "correct": _correct,
+        "merge": _merge,
+        "check": _check,
+        "run": _run_chores,
+        "follow": _follow,
+        "rewrite": _rewrite,
+        "sql": _sql,
+    }
+    commands = {}
+    for name, run in runs.items():
+        commands[name] = subparsers.add_parser(name, parents=[_shared_options()], help=run.__doc__)
+        commands[name].set_defaults(run=run)
+    for add_options in (_loading_options, _modelling_options, _other_options):
+        add_options(commands)
+    return parser
+
+
+def _loading_options(commands: Commands) -> None:
+    commands["adopt"].add_argument("extracts")
+    define = commands["define-format"].add_argument
+    define("name")
+    define("--delimiter", default=COMMA, help="the character between two fields")
+    define("--header-lines", type=int, default=1, help="how many lines to skip in each file")
+    define("--null-words", nargs="*", default=NULL_WORDS, help="the spellings of a missing value")
+    for name in ("build", "load", "watch"):
+        add = commands[name].add_argument
+        add("landing")
+        add("--format", default=RELEASE_CSV.name, help="a name given to define-format")
+        add("--delimiter", help="use this one instead of the format's")
+    for name, default in {"load": "check", "watch": "stage"}.items():
+        commands[name].add_argument(
+            "--then", choices=jobs.FOLLOW_UPS, default=default, help="what each load goes on to do"
+        )
+    commands["load"].add_argument(
         "--replace", action="store_true", help="start a new release: write the raw table anew"
     )
-    loading.add_argument("--delimiter", default=COMMA, help="the character between two fields")
-    follow.add_argument("job", choices=feeds.FEEDS)
-    follow.add_argument("folder")
-    for streaming in (watch, follow):
-        streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    for staging in (build, refresh, load_year):
-        staging.add_argument(
+    withdraw = commands["withdraw"].add_argument
+    withdraw("files", nargs="+", help="names as in the load log")
+    withdraw("--reseed", action="store_true", help="drop the provider history instead of merging")
+
+
+def _modelling_options(commands: Commands) -> None:
+    for name in ("build", "load", "watch", "withdraw", "refresh", "load-year"):
+        commands[name].add_argument(
             "--quarantine", action="store_true", help="set broken raw rows aside when staging"
         )
-    for merging in (refresh, load_year):
-        merging.add_argument(
+    for name in ("refresh", "load-year", "merge"):
+        commands[name].add_argument(
             "--strict",
             dest="rules",
             action="store_const",
@@ -183,14 +267,29 @@ def _parser() -> argparse.ArgumentParser:
             default=scd2.STANDARD,
             help="keep one current row per npi, see changes to null and close departed npis",
         )
-    command("adopt", _adopt).add_argument("extracts")
-    command("check", _check).add_argument(
+    source = commands["correct"].add_mutually_exclusive_group(required=True)
+    source.add_argument("--updates", help="Parquet files of prescriber updates")
+    source.add_argument("--npi", type=int, help="the one prescriber to correct")
+    commands["correct"].add_argument(
+        "--set", dest="values", type=_setting, action="append", default=[], help="COLUMN=VALUE"
+    )
+
+
+def _other_options(commands: Commands) -> None:
+    commands["check"].add_argument(
         "--gate", action="store_true", help="end with status 1 if a check fails"
     )
-    command("run", _run_chores).add_argument("chores", nargs="+", choices=jobs.CHORES)
-    command("rewrite", _rewrite).add_argument("table", choices=_TABLES, metavar="table")
-    sql = command("sql", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("--role", help="default: none, which sees no names")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    return parser
+    commands["run"].add_argument("chores", nargs="+", choices=jobs.CHORES)
+    commands["rewrite"].add_argument("table", choices=_TABLES, metavar="table")
+    follow = commands["follow"].add_argument
+    follow("job", choices=feeds.FEEDS)
+    follow("folder")
+    follow("--state-stores", type=int, default=STATE_STORES, help="counts at the first start only")
+    for name in ("watch", "follow"):
+        commands[name].add_argument("--every", help="keep running at this interval, as '5 minutes'")
+    sql = commands["sql"].add_argument
+    sql("statement")
+    sql("--role", help="default: none, which sees no names")
+    sql("--rows", type=int, default=20, help="how many rows to print")
+    sql("--output", help="write the whole result into this new folder instead")
+    sql("--output-format", choices=("parquet", "csv", "json"), default="parquet")

@@ -9,23 +9,38 @@ line, and Spark's parser reads the sound ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COMMA = ","
 
+# The usual spellings of a missing value.
+NULL_WORDS = ("", "NULL", "null")
+
 # Atomic groups keep matching linear and off the stack, however long a field is.
 _QUOTED = r'(?>"[^"]*")++'
 
-# A missing value is spelled as empty text, NULL or null, quoted or not. The parser takes only one
-# word for it, so read_fields blanks the lower-case one beforehand.
-_PARSER_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "nullValue": "NULL",
-    "emptyValue": "NULL",
-}
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """How a supplier writes files. Null words are matched exactly, after removing quotes."""
+
+    name: str
+    delimiter: str = COMMA
+    header_lines: int = 1
+    null_words: Sequence[str] = NULL_WORDS
+
+    def __post_init__(self):
+        _patterns(self.delimiter)
+        if self.header_lines < 0:
+            raise ValueError("the number of header lines must not be negative")
+
+    def is_header(self, line_no: Column) -> Column:
+        return line_no.between(1, self.header_lines)
 
 
 def has_fields(line: Column, count: int, delimiter: str = COMMA) -> Column:
@@ -42,13 +57,15 @@ def field_count(line: Column, delimiter: str = COMMA) -> Column:
 
 
 def read_fields(line: Column, columns: Sequence[str], delimiter: str = COMMA) -> Column:
-    """A sound line as a struct of unquoted texts, with null for every missing value."""
-    gap, _ = _patterns(delimiter)
-    # Other quoted fields are matched and put back whole, so that a "null" inside them stays.
-    null_or_quoted = rf'(?<![^{gap}])(?:(?:null|"null")(?![^{gap}])|({_QUOTED}))'
-    blanked = F.when(line.contains("null"), F.regexp_replace(line, null_or_quoted, "$1"))
+    """A sound line as a struct of unquoted texts, with null for the empty ones."""
     schema = ", ".join(f"{name} string" for name in columns)
-    return F.from_csv(blanked.otherwise(line), schema, {**_PARSER_OPTIONS, "sep": delimiter})
+    return F.from_csv(line, schema, {**_PARSER_OPTIONS, "sep": delimiter})
+
+
+def field_value(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    """A field of :func:`read_fields`, which is null only if it is one of the ``null_words``."""
+    text = F.coalesce(field, F.lit(""))
+    return F.when(~text.isin(*null_words), text)
 
 
 def _patterns(delimiter: str) -> tuple[str, str]:
@@ -57,3 +74,6 @@ def _patterns(delimiter: str) -> tuple[str, str]:
         raise ValueError(f"{delimiter!r} cannot separate fields")
     gap = rf"\x{{{ord(delimiter):x}}}"
     return gap, rf'(?>{_QUOTED}|[^"{gap}][^{gap}]*|)'
+
+
+RELEASE_CSV = FileFormat("release_csv")

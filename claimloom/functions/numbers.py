@@ -16,6 +16,10 @@ _FINITE_DIGITS = 308
 
 _WIDE_INTEGER = "decimal(38,0)"
 
+# Amounts below the limit are summed in this type, which leaves room for 10 ** 13 of the largest.
+WIDE_AMOUNT = "decimal(38,10)"
+_VAST_AMOUNT = 1e15
+
 
 def parse_id(text: Column | str) -> Column:
     """Digits, perhaps with outer spaces and leading zeros, as a bigint; otherwise null."""
@@ -66,6 +70,22 @@ def to_dollars(cents: Column) -> Column:
     return cents / 100
 
 
+def amount_parts(amount: str) -> tuple[Column, Column]:
+    """An amount as a wide decimal, whose sums are the same in any order, plus a double.
+
+    The double is 0 unless the amount is absurdly large, and keeps such a one from failing the job.
+    """
+    ordinary = F.abs(amount) < _VAST_AMOUNT
+    exact = F.when(ordinary, F.col(amount)).otherwise(0.0).cast(WIDE_AMOUNT)
+    return exact, F.when(~ordinary, F.col(amount)).otherwise(0.0)
+
+
+def sum_amounts(amount: str) -> Column:
+    """Aggregate: the sum of amounts that need not be whole cents, whatever their order."""
+    exact, vast = amount_parts(amount)
+    return F.sum(exact).cast("double") + F.sum(vast)
+
+
 def widen(integer: Column) -> Column:
     """An integer with room for 38 digits, for products that may pass 64 bits."""
     return integer.cast(_WIDE_INTEGER)

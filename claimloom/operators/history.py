@@ -124,23 +124,22 @@ def repair(dimension: DataFrame) -> DataFrame:
     """Redate the versions so that each npi has one unbroken timeline and at most one current row.
 
     Start dates are trusted: every version ends on the day before the next one starts. Of versions
-    that start together the newest key stays, and those that end before they start vanish. An npi
-    stays current if a flag or an open end says so; otherwise it ends when it last did.
+    that start together one stays: a current one, else that which lasts longest, then the newest
+    key. Those that end before they start vanish. An npi stays current if a flag or an open end
+    says so; otherwise it ends when it last did.
     """
     described = ["provider_name", "specialty", "state"]
     lasts_until = F.when(F.col("is_current"), F.lit(OPEN_END)).otherwise(F.col("expiry_date"))
     # One row per npi and day is left, which bounds the window by the calendar.
     starts = (
         dimension.where(~_is_inverted())
+        .withColumn("until", lasts_until)
         .groupBy("npi", "effective_date")
-        .agg(
-            greatest_row(["provider_key"], described).alias("version"),
-            F.max(lasts_until).alias("until"),
-        )
+        .agg(greatest_row(["is_current", "until", "provider_key"], described).alias("version"))
     )
     by_day = Window.partitionBy("npi").orderBy("effective_date")
     before_next = F.date_sub(F.lead("effective_date").over(by_day), 1)
-    expiry = F.coalesce(before_next, F.max("until").over(by_day))
+    expiry = F.coalesce(before_next, F.max("version.until").over(by_day))
     return (
         starts.select("npi", "version.*", "effective_date", expiry.alias("expiry_date"))
         .withColumn("is_current", F.col("expiry_date") == F.lit(OPEN_END))
@@ -148,6 +147,18 @@ def repair(dimension: DataFrame) -> DataFrame:
     )
 
 
+def retired_keys(dimension: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Each key that :func:`repair` removed, why, and the kept version that starts on its day."""
+    gone = dimension.join(repaired.select("provider_key").distinct(), "provider_key", "left_anti")
+    kept = repaired.select("npi", "effective_date", F.col("provider_key").alias("kept_key"))
+    reason = F.when(_is_inverted(), "ends_before_start").otherwise("same_start").alias("reason")
+    return (
+        lookup(gone, kept, ["npi", "effective_date"], "left", counted_in=dimension)
+        .select(F.col("provider_key").alias("retired_key"), "kept_key", "npi", reason)
+        .distinct()
+    )
+
+
 def rebuild_from_updates(updates: DataFrame) -> DataFrame:
     """Gapless versions by the day on which each change became true, whenever it arrived."""
     # One row per npi and day is left, which bounds the windows by the calendar.

@@ -7,7 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.delimited import COMMA, field_count, has_fields, read_fields
+from claimloom.functions.delimited import (
+    COMMA,
+    RELEASE_CSV,
+    FileFormat,
+    field_count,
+    field_value,
+    has_fields,
+    read_fields,
+)
 from claimloom.functions.numbers import widen
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
@@ -16,8 +24,11 @@ from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS
 # The outcomes of loading one file.
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 
+# A file that Spark will not open because of its name, and one whose rows were taken out again.
+SKIPPED, WITHDRAWN = "SKIPPED", "WITHDRAWN"
 
-def parse_lines(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
+
+def parse_lines(lines: DataFrame, file_format: FileFormat = RELEASE_CSV) -> DataFrame:
     """Judge every line (``file_name``, ``line_no``, ``line``, optionally ``segment``) alone.
 
     A good line is ``accepted`` and fills the release columns. A rejected one keeps ``line`` and
@@ -25,7 +36,12 @@ def parse_lines(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
     """
     if "segment" not in lines.columns:
         lines = lines.withColumn("segment", F.lit(0))
-    line, is_data, accepted = F.col("line"), F.col("line_no") != 1, F.col("accepted")
+    line, accepted, delimiter = F.col("line"), F.col("accepted"), file_format.delimiter
+    is_data = ~file_format.is_header(F.col("line_no"))
+    values = [
+        field_value(F.col(f"fields.{name}"), file_format.null_words).alias(name)
+        for name in RELEASE_COLUMNS
+    ]
     return (
         lines.withColumn("accepted", is_data & has_fields(line, len(RELEASE_COLUMNS), delimiter))
         .withColumn("fields", F.when(accepted, read_fields(line, RELEASE_COLUMNS, delimiter)))
@@ -34,7 +50,7 @@ def parse_lines(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
             "segment",
             F.when(is_data & ~accepted, F.col("line_no")).alias("line_no"),
             F.when(is_data & ~accepted, line).alias("line"),
-            "fields.*",
+            *values,
             "accepted",
         )
     )
@@ -116,6 +132,21 @@ def completed_loads(load_log: DataFrame) -> DataFrame:
     )
 
 
+def standing_loads(load_log: DataFrame) -> DataFrame:
+    """The files that were loaded and not withdrawn since, and whether they were ``streamed``."""
+    decisive = load_log.where(
+        (F.col("table_name") == RAW_CLAIMS.name)
+        & F.col("status").isin(LOADED, PARTIALLY_LOADED, WITHDRAWN)
+    )
+    withdrawn = (F.col("status") == WITHDRAWN).alias("withdrawn")
+    return (
+        decisive.groupBy("file_name")
+        .agg(F.max(F.struct(F.zeroifnull("commit_no"), withdrawn, "batch_id")).alias("last"))
+        .where(~F.col("last.withdrawn"))
+        .select("file_name", F.col("last.batch_id").isNotNull().alias("streamed"))
+    )
+
+
 def recent_loads(
     load_log: DataFrame,
     now: datetime,
@@ -135,7 +166,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     each line's SHA-256. Sums ignore order, count repeats and shrink before the shuffle, so no file
     is gathered in one task and no two files are compared.
     """
-    numbers = [widen(F.xxhash64(F.lit(seed), "digest")) for seed in range(3)]
+    is_data = F.col("digest").isNotNull()
+    numbers = [F.when(is_data, widen(F.xxhash64(F.lit(seed), "digest"))) for seed in range(3)]
     files = materialize(
         lines.withColumn("digest", F.when(F.col("line_no") != 1, F.sha2("line", 256)))
         .groupBy("file_name")

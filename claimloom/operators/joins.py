@@ -26,6 +26,7 @@ def lookup(
     *,
     null_safe: bool = False,
     counted_in: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, with ``other``, which may be of any size.
 
@@ -34,13 +35,14 @@ def lookup(
     come straight from a shuffle, and ``other`` is usually an aggregate.
 
     Finding the hot keys takes a pass over the key columns. If ``rows`` is dear to compute, let
-    them be ``counted_in`` the stored table that it derives from.
+    them be ``counted_in`` the stored table that it derives from, or in a summary whose column
+    ``weight`` says how many rows each of its own stands for.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN}, not {how!r}")
     if fits_broadcast(other):
         return equi_join(rows, other, on, how, null_safe=null_safe)
-    pieces = _hot_key_pieces(rows if counted_in is None else counted_in, on)
+    pieces = _hot_key_pieces(rows if counted_in is None else counted_in, on, weight)
     if not pieces:
         return equi_join(rows, other, on, how, null_safe=null_safe)
 
@@ -81,14 +83,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def _hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _hot_key_pieces(rows: DataFrame, on: Sequence[str], weight: str | None) -> dict[int, int]:
     """For the hash of each key that fills over half a task, the pieces to cut it into."""
     tasks = shuffle_tasks(rows.sparkSession)
     # Fewer than 2 * tasks keys can be that large; the extra row is the grand total.
     sizes = dict(
-        rows.select(F.xxhash64(*on).alias("_hash"))
+        rows.withColumn("_hash", F.xxhash64(*on))
         .rollup("_hash")
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .orderBy(F.desc("count"))
         .take(2 * tasks + 1)
     )

@@ -37,6 +37,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
+def summed_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the sum of every other column."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def top_ranks(
     rows: DataFrame, keys: Sequence[str], by: str, ranks: int, rank_column: str
 ) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import sum_where
+from claimloom.operators.ordering import summed_per_key
 from claimloom.operators.staging import MEASURES
+from claimloom.tables import RELEASE_COLUMNS
 
 PREVIEW_COLUMNS = (
     "prscrbr_npi",
@@ -100,3 +102,20 @@ def measure_classes(raw: DataFrame) -> DataFrame:
         .groupBy("file_name", "measure_name")
         .agg(*(sum_where(F.col("kind") == kind, "count").alias(f"{kind}_rows") for kind in kinds))
     )
+
+
+def loaded_file_profile(raw: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Per logged file its stored rows, rejected lines, null values and characters of text.
+
+    A wrong delimiter shows in the rejected lines, and a missing null word in the null values.
+    """
+    values = F.array_compact(F.array(*RELEASE_COLUMNS))
+    stored = raw.select(
+        "file_name",
+        F.lit(1).alias("row_count"),
+        F.lit(0).alias("error_count"),
+        (len(RELEASE_COLUMNS) - F.size(values)).alias("null_values"),
+        F.length(F.concat_ws("", *RELEASE_COLUMNS)).alias("text_length"),
+    )
+    both = stored.unionByName(load_log.select("file_name", "error_count"), allowMissingColumns=True)
+    return summed_per_key(both.fillna(0), ["file_name"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import utc_day
 from claimloom.functions.numbers import percentage
 from claimloom.operators.ordering import latest_per_key, with_preceding
+from claimloom.operators.staging import COST, becomes_claim
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
@@ -83,6 +84,17 @@ NEGATIVE_COST = Check("negative_drug_cost", "fact", below_count(1))
 ROW_RECONCILIATION = Check("raw_to_staging_row_reconciliation", "staging", below_count(1000), WARN)
 
 
+def arrival_results() -> Column:
+    """Aggregate over raw rows: the three checks, a layer earlier, where a null npi still shows."""
+    rows, staged = F.count("*"), F.count_if(becomes_claim())
+    negative = F.sum(F.when(becomes_claim(), (COST.staged() < 0).cast("int")))
+    return F.array(
+        replace(NULL_NPI, layer="raw").result(rows, rows - F.count("prscrbr_npi")),
+        replace(NEGATIVE_COST, layer="staging").result(staged, negative),
+        ROW_RECONCILIATION.result(rows, rows - staged),
+    )
+
+
 def scorecard(log: DataFrame) -> DataFrame:
     """The latest logged result of every check."""
     return latest_per_key(log, ["check_name"], RESULT_ORDER)

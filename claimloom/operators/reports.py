@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.numbers import (
     percentage,
     rounded_quotient,
+    sum_amounts,
     sum_where,
     to_cents,
     to_dollars,
@@ -121,7 +122,8 @@ def slice_totals(
         fact.where(in_slice(state, specialty, reporting_year))
         .groupBy("state", "specialty")
         .agg(
-            F.sum("total_drug_cost").alias("total_cost"), F.sum("claim_count").alias("total_claims")
+            sum_amounts("total_drug_cost").alias("total_cost"),
+            F.sum("claim_count").alias("total_claims"),
         )
     )
 
@@ -142,7 +144,20 @@ def state_year_totals(fact: DataFrame) -> DataFrame:
         F.count_distinct("npi").alias("prescribers"),
         F.count_distinct("drug_key").alias("drugs"),
         F.sum("claim_count").alias("total_claims"),
-        F.sum("total_drug_cost").alias("total_cost"),
+        sum_amounts("total_drug_cost").alias("total_cost"),
+    )
+
+
+def before_and_after(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows and cost of each state and specialty in two states of the fact."""
+    both = earlier.withColumn("moment", F.lit("before")).unionByName(
+        later.withColumn("moment", F.lit("after"))
+    )
+    moments = {moment: F.col("moment") == moment for moment in ("before", "after")}
+    cents = to_cents("total_drug_cost")
+    return both.groupBy("state", "specialty").agg(
+        *(F.count_if(at).alias(f"rows_{name}") for name, at in moments.items()),
+        *(to_dollars(sum_where(at, cents)).alias(f"cost_{name}") for name, at in moments.items()),
     )
 
 

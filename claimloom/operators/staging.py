@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import parse_amount, parse_count, parse_id, require_id
 from claimloom.functions.text import cleaned, cleaned_upper
+from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import greatest_row, group_by_hash
 
 # A release prints this mark in place of a count within these limits.
@@ -113,6 +114,19 @@ def state_and_specialty() -> list[Column]:
     ]
 
 
+def corrected_prescribers(prescribers: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Overwrite staged records with the non-null values of their npi's one row in ``corrections``.
+
+    Every record stays, and ``corrected`` says whether a value of it changed.
+    """
+    columns = corrections.drop("npi").columns
+    fixes = corrections.select("npi", F.struct(*columns).alias("fix"))
+    values = {name: F.coalesce(f"fix.{name}", name) for name in columns}
+    changes = F.array(*(~value.eqNullSafe(F.col(name)) for name, value in values.items()))
+    joined = lookup(prescribers, fixes, ["npi"], "left")
+    return joined.withColumns({**values, "corrected": F.array_max(changes)}).drop("fix")
+
+
 def apply_corrections(raw: DataFrame) -> DataFrame:
     """One staged claim per prescriber and drug, from the last load that brought one.
 

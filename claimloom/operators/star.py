@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.hashing import scatter
 from claimloom.functions.text import display_name
 from claimloom.operators.joins import equi_join, lookup
 from claimloom.operators.keys import next_key, with_dense_keys
 from claimloom.operators.staging import DRUG_NAMES
+from claimloom.sources import layout
+from claimloom.sources.scratch import materialize
 from claimloom.tables import FCT_CLAIMS
 
 _FACT_MEASURES = ("claim_count", "beneficiary_count", "total_drug_cost", "total_day_supply")
+_CLAIM_COLUMNS = ("npi", "drug_key", *_FACT_MEASURES)
+_KEY_SETS = [["npi"], list(DRUG_NAMES)]
 
 
 def provider_records(
@@ -70,13 +76,40 @@ def claim_fact(
     Claims that lack a drug name drop out unless ``match_unnamed_drugs``. A drug stored under
     several keys gets the smallest, so it never doubles a claim.
     """
-    drug_keys = drugs.groupBy(*DRUG_NAMES).agg(F.min("drug_key").alias("drug_key"))
-    dated = claims.select(
-        "npi", *DRUG_NAMES, *_FACT_MEASURES, F.lit(reporting_year).alias("reporting_year")
-    )
-    keyed = lookup(dated, drug_keys, DRUG_NAMES, null_safe=match_unnamed_drugs).drop(*DRUG_NAMES)
     practices = providers.select("npi", "state", "specialty")
-    return FCT_CLAIMS.conform(lookup(keyed, practices, ["npi"], counted_in=claims))
+    join = partial(lookup, counted_in=claims)
+    keyed = join(claims, _drug_keys(drugs), DRUG_NAMES, null_safe=match_unnamed_drugs)
+    fact = join(keyed.select(*_CLAIM_COLUMNS), practices, ["npi"])
+    return FCT_CLAIMS.conform(fact.withColumn("reporting_year", F.lit(reporting_year)))
+
+
+def clustered_claim_fact(
+    claims: DataFrame, drugs: DataFrame, providers: DataFrame, reporting_year: int
+) -> DataFrame:
+    """:func:`claim_fact` in the fact's layout, from one counting and one joining pass over claims.
+
+    The counts per npi and per drug tell the hot keys of both joins, and the size of each cluster.
+    """
+    counts = materialize(fully_named(claims).groupingSets(_KEY_SETS, "npi", *DRUG_NAMES).count())
+    per_drug = counts.where(F.col("drug_name").isNotNull())
+    per_npi = counts.where(F.col("drug_name").isNull()).drop(*DRUG_NAMES)
+    cluster = FCT_CLAIMS.cluster_by
+    sized = providers.select("npi", *cluster).join(per_npi, "npi")
+    extents = layout.cluster_extents(sized, cluster)
+    practices = materialize(lookup(sized, extents, cluster, null_safe=True, counted_in=providers))
+    total_rows = practices.agg(F.zeroifnull(F.sum("count"))).first()[0]
+
+    keyed = lookup(claims, _drug_keys(drugs), DRUG_NAMES, counted_in=per_drug, weight="count")
+    keyed = keyed.select(*_CLAIM_COLUMNS)
+    fact = lookup(keyed, practices, ["npi"], counted_in=per_npi, weight="count")
+    # A prescriber's rows take up as long a stretch of their cluster as they need, and no more.
+    draw = F.hash("npi") + F.pmod(scatter(keyed), F.col("count"))
+    dated = fact.withColumns({"reporting_year": F.lit(reporting_year), "draw": draw})
+    return layout.by_extents(dated, FCT_CLAIMS.sort_columns, F.col("draw"), total_rows)
+
+
+def _drug_keys(drugs: DataFrame) -> DataFrame:
+    return drugs.groupBy(*DRUG_NAMES).agg(F.min("drug_key").alias("drug_key"))
 
 
 def claim_detail(fact: DataFrame, providers: DataFrame, drugs: DataFrame) -> DataFrame:

@@ -57,5 +57,6 @@ def _completed(extract: Extract, rows: DataFrame) -> DataFrame:
     if extract is extracts.DRUG_CATALOG:
         return with_generic_flag(rows)
     if extract is extracts.LOAD_LOG:
-        return rows.withColumns({"first_error_line": F.lit(None), "batch_id": F.lit(None)})
+        unknown = tables.LOAD_LOG.columns.keys() - extract.columns.keys()
+        return rows.withColumns(dict.fromkeys(unknown, F.lit(None)))
     return rows

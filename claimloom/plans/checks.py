@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import utc_now
-from claimloom.operators.quality import NEGATIVE_COST, NULL_NPI, ROW_RECONCILIATION
+from claimloom.operators.quality import NEGATIVE_COST, NULL_NPI, ROW_RECONCILIATION, arrival_results
 from claimloom.sources.warehouse import Transaction
 from claimloom.tables import DQ_RESULTS, FCT_CLAIMS, RAW_CLAIMS, STG_CLAIMS, STG_PRESCRIBERS
 
 
-def log_results(tx: Transaction, *results: DataFrame) -> DataFrame:
-    """Append check results to the quality log with the present time, and return them as stored."""
-    stamped = reduce(DataFrame.unionByName, results).withColumn("checked_at", F.lit(utc_now()))
-    return tx.append(DQ_RESULTS, stamped)
+def log_results(tx: Transaction, *results: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Append check results to the quality log, by default as of now, and return them as stored."""
+    together = reduce(DataFrame.unionByName, results)
+    return tx.append(DQ_RESULTS, together.withColumn("checked_at", F.lit(at or utc_now())))
 
 
-def log_reconciliation(tx: Transaction) -> DataFrame:
+def log_reconciliation(tx: Transaction, at: datetime | None = None) -> DataFrame:
     """Check that staging kept the raw rows."""
-    return log_results(tx, _reconciliation(tx))
+    return log_results(tx, _reconciliation(tx), at=at)
 
 
-def log_all_checks(tx: Transaction) -> DataFrame:
+def log_all_checks(tx: Transaction, at: datetime | None = None) -> DataFrame:
     """Check the staged npis, the costs in the fact and the row counts.
 
     A layer that was never built is checked as an empty one, so it does not stop the others.
@@ -34,9 +35,17 @@ def log_all_checks(tx: Transaction) -> DataFrame:
         NULL_NPI.count_failures(tx.read_or_empty(STG_PRESCRIBERS), F.col("npi").isNull()),
         NEGATIVE_COST.count_failures(tx.read_or_empty(FCT_CLAIMS), F.col("total_drug_cost") < 0),
         _reconciliation(tx),
+        at=at,
     )
 
 
+def log_delivery_checks(tx: Transaction, new_raw: DataFrame) -> DataFrame:
+    """Check only the rows that a load has just added; the names then end in ``_delivery``."""
+    results = new_raw.agg(arrival_results().alias("results")).select(F.inline("results"))
+    name = F.concat("check_name", F.lit("_delivery"))
+    return log_results(tx, results.withColumn("check_name", name))
+
+
 def reset_log(tx: Transaction) -> None:
     """Start the quality log afresh. Earlier snapshots keep the old results."""
     tx.truncate(DQ_RESULTS)

@@ -24,8 +24,8 @@ def replace_year(tx: Transaction, reporting_year: int) -> None:
     """Make the staged claims that year of the fact. The files of other years stay as they are."""
     claims = tx.read(STG_CLAIMS)
     providers = scd2.current(tx.read(DIM_PROVIDER))
-    fact = star.claim_fact(claims, tx.read(DIM_DRUG), providers, reporting_year)
-    tx.replace_partitions(FCT_CLAIMS, [reporting_year], fact, expected_rows=claims.count())
+    fact = star.clustered_claim_fact(claims, tx.read(DIM_DRUG), providers, reporting_year)
+    tx.replace_partitions(FCT_CLAIMS, [reporting_year], fact, laid_out=True)
 
 
 def store_clustered(tx: Transaction, fact: DataFrame) -> None:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import scd2
+from claimloom.operators.ingest import WITHDRAWN
 from claimloom.plans import checks, facts, load, providers, stage, views
-from claimloom.plans.steps import Phase, Step, run_phases
+from claimloom.plans.steps import Phase, Step, run_phases, run_within
 from claimloom.settings import Settings
+from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.tables import STG_CLAIMS
 
@@ -28,18 +30,27 @@ CHORES: Mapping[str, Step] = {
     "reset-checks": checks.reset_log,
 }
 
+# What can follow a load, given its new raw rows. Each logs three checks. The first two look only
+# at those rows, and the others bring every layer up to date with the whole raw table.
+FOLLOW_UPS: Mapping[str, Callable[[Settings, DataFrame], list[Phase]]] = {
+    "check": lambda _, new_raw: [_check_delivery(new_raw)],
+    "stage": lambda settings, new_raw: [_stage_delivery(settings, new_raw)],
+    "load-year": lambda settings, _: _year_phases(settings),
+    "rebuild": lambda settings, _: [*_star_phases(settings), _check_phase(settings)],
+}
+
 
 def build(
-    spark: SparkSession, settings: Settings, landing: str, role: str | None = None
+    spark: SparkSession, settings: Settings, landing: LandingFolder, role: str | None = None
 ) -> Warehouse:
     """Build every layer anew from a landing folder, and offer the views to ``role``."""
     phases = [
         {"load files": partial(load.reload_folder, landing=landing)},
         *_star_phases(settings),
-        {"log checks": checks.log_all_checks, "mask names": providers.mask_names},
+        {**_check_phase(settings), "mask names": providers.mask_names},
     ]
     warehouse = _run(spark, settings, phases)
-    views.offer_views(warehouse.snapshot(), views.ALL_VIEWS, role)
+    views.offer_views(warehouse, views.ALL_VIEWS, role)
     return warehouse
 
 
@@ -59,17 +70,48 @@ def load_year(
     spark: SparkSession, settings: Settings, rules: scd2.MergeRules = scd2.STANDARD
 ) -> Warehouse:
     """Add the raw release to a fact of many years, keeping all stored keys and other years."""
-    expire, insert = _merge_phases(settings.run_date, rules)
+    return _run(spark, settings, _year_phases(settings, rules))
+
+
+def merge_staged(
+    spark: SparkSession, settings: Settings, rules: scd2.MergeRules = scd2.STANDARD
+) -> Warehouse:
+    """Version the providers from staging as it is stored, so that corrections made there count."""
+    return _run(spark, settings, _merge_phases(settings.run_date, rules))
+
+
+def withdraw_files(
+    spark: SparkSession, settings: Settings, files: DataFrame, *, reseed: bool = False
+) -> Warehouse:
+    """Take ``files`` (by ``file_name``) out of the raw table, staging and this year of the fact.
+
+    The remaining prescribers are merged into the provider history. With ``reseed`` the dimension
+    is made anew from them instead, as if the files had never come. Drugs keep their keys. Files
+    that are not in the warehouse change nothing.
+    """
+    warehouse = Warehouse(spark, settings.warehouse)
+    files = load.files_in_effect(warehouse.snapshot(), files)
+    if files.isEmpty():
+        return warehouse
+    removals = {
+        f"withdraw from {table.name}": partial(load.remove_rows_of, table=table, files=files)
+        for table in load.TRACEABLE
+    }
+    seeding = [{"seed providers": partial(providers.seed, run_date=settings.run_date)}]
     phases = [
-        _staging_phase(settings, one_per_npi=rules.one_current),
-        {**expire, "add new drugs": lambda tx: facts.add_new_drugs(tx, tx.read(STG_CLAIMS))},
-        insert,
+        {**removals, "log the withdrawal": partial(load.log_status, files=files, status=WITHDRAWN)},
+        {"stage prescribers": _staging_phase(settings)["stage prescribers"]},
+        *(seeding if reseed else _merge_phases(settings.run_date, scd2.STANDARD)),
         {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)},
-        {"log checks": checks.log_all_checks},
     ]
     return _run(spark, settings, phases)
 
 
+def follow_up(name: str, settings: Settings) -> load.FollowUp:
+    """One of the :data:`FOLLOW_UPS`, for a bulk load or a watched folder."""
+    return lambda tx, new_raw: run_within(tx, FOLLOW_UPS[name](settings, new_raw))
+
+
 def run_chores(spark: SparkSession, settings: Settings, names: Sequence[str]) -> Warehouse:
     """Run some of the :data:`CHORES` in the given order."""
     return _run(spark, settings, [{name: CHORES[name]} for name in names])
@@ -80,7 +122,7 @@ def refresh_phases(settings: Settings, rules: scd2.MergeRules = scd2.STANDARD) -
     return [
         _staging_phase(settings, one_per_npi=rules.one_current),
         *_merge_phases(settings.run_date, rules),
-        {"log reconciliation": checks.log_reconciliation},
+        {"log reconciliation": partial(checks.log_reconciliation, at=settings.checked_at)},
     ]
 
 
@@ -104,6 +146,30 @@ def _merge_phases(run_date: date, rules: scd2.MergeRules) -> list[Phase]:
     return [{"expire provider versions": expire}, {INSERT_STEP: insert}]
 
 
+def _year_phases(settings: Settings, rules: scd2.MergeRules = scd2.STANDARD) -> list[Phase]:
+    expire, insert = _merge_phases(settings.run_date, rules)
+    return [
+        _staging_phase(settings, one_per_npi=rules.one_current),
+        {**expire, "add new drugs": lambda tx: facts.add_new_drugs(tx, tx.read(STG_CLAIMS))},
+        insert,
+        {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)},
+        _check_phase(settings),
+    ]
+
+
+def _check_phase(settings: Settings) -> Phase:
+    return {"log checks": partial(checks.log_all_checks, at=settings.checked_at)}
+
+
+def _check_delivery(new_raw: DataFrame) -> Phase:
+    return {"check the delivery": partial(checks.log_delivery_checks, new_raw=new_raw)}
+
+
+def _stage_delivery(settings: Settings, new_raw: DataFrame) -> Phase:
+    staging = partial(stage.append_claims, raw=new_raw, quarantine=settings.quarantine)
+    return {"stage the delivery": staging, **_check_delivery(new_raw)}
+
+
 def _star_phases(settings: Settings) -> list[Phase]:
     return [
         _staging_phase(settings),

@@ -1,20 +1,42 @@
-"""Loading delivered CSV files into the raw layer."""
+"""Loading delivered CSV files into the raw layer. Every file is loaded, rejected or reported."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import utc_now
-from claimloom.functions.delimited import COMMA
+from claimloom.functions.delimited import RELEASE_CSV, FileFormat
 from claimloom.operators import ingest
+from claimloom.operators.joins import lookup
+from claimloom.operators.ordering import summed_per_key
 from claimloom.session import side_by_side
 from claimloom.sources.landing import LandingFolder
+from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import materialize
-from claimloom.sources.warehouse import Transaction, Warehouse
-from claimloom.tables import LOAD_LOG, LOAD_REJECTS, RAW_CLAIMS
+from claimloom.sources.warehouse import Snapshot, Transaction, Warehouse
+from claimloom.tables import (
+    LOAD_LOG,
+    LOAD_REJECTS,
+    QUARANTINED_CLAIMS,
+    RAW_CLAIMS,
+    STG_CLAIMS,
+    Table,
+)
+
+# The tables whose rows each come from one file, and name it.
+TRACEABLE = (RAW_CLAIMS, LOAD_REJECTS, STG_CLAIMS, QUARANTINED_CLAIMS)
+
+# The number of the commit that last wrote the raw table anew is kept under this name.
+_RELEASE_START = "release_start"
+
+# About this many names or paths of files are held at once.
+_FILES_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -24,45 +46,136 @@ class Load:
     rows: DataFrame
     report: DataFrame
 
+    def __add__(self, other: Load) -> Load:
+        return Load(self.rows.unionByName(other.rows), self.report.unionByName(other.report))
+
+
+# What is done with the new raw rows of a load, in the same transaction.
+FollowUp = Callable[[Transaction, DataFrame], object]
+
 
 def load_lines(
-    tx: Transaction, lines: DataFrame, delimiter: str = COMMA, batch_id: int | None = None
+    tx: Transaction,
+    lines: DataFrame,
+    file_format: FileFormat = RELEASE_CSV,
+    batch_id: int | None = None,
 ) -> Load:
     """Append good lines to the raw table, bad ones to the rejects, and log every file.
 
     The text is read and parsed once; rejects and counts come from the written columns.
     """
     loaded_at = utc_now()
-    parsed = ingest.parse_lines(lines, delimiter).withColumn("loaded_at", F.lit(loaded_at))
+    parsed = ingest.parse_lines(lines, file_format).withColumn("loaded_at", F.lit(loaded_at))
     stored = tx.append_accepted(RAW_CLAIMS, parsed)
     tallies = materialize(ingest.segment_tallies(stored))
-    rejects = ingest.rejected_lines(stored, tallies, delimiter)
+    rejects = ingest.rejected_lines(stored, tallies, file_format.delimiter)
+    _supersede_rejects(tx, tallies)
     _, report = side_by_side(
         tx.spark,
         lambda: tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at))),
-        lambda: tx.append(LOAD_LOG, ingest.load_log_entries(tallies, loaded_at, batch_id)),
+        lambda: _log(tx, ingest.load_log_entries(tallies, loaded_at, batch_id)),
     )
     return Load(ingest.good_rows(stored), report)
 
 
-def reload_folder(tx: Transaction, landing: str, delimiter: str = COMMA) -> Load:
-    """Write the raw table anew from every file in the landing folder."""
-    tx.truncate(RAW_CLAIMS)
-    return load_lines(tx, LandingFolder(tx.spark, landing).lines(), delimiter)
+def reload_folder(tx: Transaction, landing: LandingFolder) -> Load:
+    """Start a release: write the raw table anew from every file in the folder.
 
+    The old release's rejected and staged lines go with it. The load log keeps its earlier entries,
+    but they no longer say which files are loaded.
+    """
+    for table in TRACEABLE:
+        tx.drop(table)
+    tx.record_progress(_RELEASE_START, tx.version + 1)
+    opened = load_lines(tx, landing.lines(), landing.file_format)
+    return sum(log_hidden_files(tx, landing), opened)
 
-def load_new_files(warehouse: Warehouse, landing: str, delimiter: str = COMMA) -> DataFrame:
-    """Append the files that the load log does not show as loaded; return their log entries.
 
-    Files that were loaded before are never opened. Rows and log entries commit together, so a
-    run that stops midway can simply be started again. A file of which no line could be read
-    counts as new, so it can be tried again with another ``delimiter``.
+def load_new_files(
+    warehouse: Warehouse, landing: LandingFolder, then: FollowUp | None = None
+) -> DataFrame:
+    """Append the files that this release has not loaded yet, and return their log entries.
+
+    Files that were loaded before are never opened. Rows, log entries and whatever ``then`` does
+    commit together, so a run that stops midway can simply be started again. A file of which no
+    line could be read counts as new, so it can be tried again in another format.
     """
-    folder = LandingFolder(warehouse.spark, landing)
     with warehouse.transaction() as tx:
-        log = tx.read_or_empty(LOAD_LOG)
-        done = ingest.completed_loads(log).select("file_name").distinct()
-        waiting = folder.files().join(done, "file_name", "left_anti")
-        # One path per file: no more than Spark's own listing of the folder holds.
-        paths = [row.file_path for row in waiting.select("file_path").collect()]
-        return load_lines(tx, folder.lines(paths), delimiter).report if paths else log.limit(0)
+        waiting = landing.files().join(loaded_files(tx), "file_name", "left_anti")
+        chunks = map(landing.lines, _paths(waiting))
+        loads = [load_lines(tx, lines, landing.file_format) for lines in chunks]
+        if loads and then:
+            then(tx, reduce(Load.__add__, loads).rows)
+        loads += log_hidden_files(tx, landing)
+        return reduce(Load.__add__, loads).report if loads else tx.read_or_empty(LOAD_LOG).limit(0)
+
+
+def loaded_files(stored: Snapshot) -> DataFrame:
+    """The files whose rows the load log says that the raw table holds."""
+    return ingest.standing_loads(_log_of_release(stored))
+
+
+def files_in_effect(stored: Snapshot, files: DataFrame) -> DataFrame:
+    """Those of ``files`` that have raw rows or are logged as loaded, with their ``row_count``."""
+    with_rows = stored.read_or_empty(RAW_CLAIMS).select("file_name", F.lit(1).alias("row_count"))
+    logged = loaded_files(stored).select("file_name", F.lit(0))
+    present = summed_per_key(with_rows.union(logged), ["file_name"])
+    return materialize(present.join(files.select("file_name").distinct(), "file_name", "left_semi"))
+
+
+def log_hidden_files(tx: Transaction, landing: LandingFolder) -> list[Load]:
+    """Log the deliveries that Spark passes over because of their names, once per release."""
+    names, loads = landing.hidden_names(), []
+    while some := list(islice(names, _FILES_AT_ONCE)):
+        known = _log_of_release(tx).where(F.col("status") == ingest.SKIPPED)
+        new = literal_rows(tx.spark, "file_name string", zip(some)).join(known, "file_name", "anti")
+        if not new.isEmpty():
+            report = log_status(tx, new.withColumn("row_count", F.lit(0)), ingest.SKIPPED)
+            loads.append(Load(tx.read_or_empty(RAW_CLAIMS).limit(0), report))
+    return loads
+
+
+def log_status(tx: Transaction, files: DataFrame, status: str) -> DataFrame:
+    """Log that something other than a load happened to files (``file_name``, ``row_count``)."""
+    known = {"table_name": RAW_CLAIMS.name, "status": status, "loaded_at": utc_now()}
+    missing = [name for name in LOAD_LOG.columns if name not in files.columns]
+    return _log(tx, files.withColumns({name: F.lit(known.get(name)) for name in missing}))
+
+
+def remove_rows_of(tx: Transaction, table: Table, files: DataFrame) -> None:
+    """Rewrite a table, if it exists, without the rows that came from ``files``."""
+    if tx.has(table):
+        names = files.select("file_name")
+        tx.replace(table, lookup(tx.read(table), names, ["file_name"], "left_anti"))
+
+
+def _log(tx: Transaction, entries: DataFrame) -> DataFrame:
+    return tx.append(LOAD_LOG, entries.withColumn("commit_no", F.lit(tx.version + 1)))
+
+
+def _log_of_release(stored: Snapshot) -> DataFrame:
+    first_commit = stored.progress(_RELEASE_START) or 0
+    return stored.read_or_empty(LOAD_LOG).where(F.zeroifnull("commit_no") >= first_commit)
+
+
+def _supersede_rejects(tx: Transaction, tallies: DataFrame) -> None:
+    """Drop the earlier rejects of the files that are being read from their start again."""
+    if tx.has(LOAD_REJECTS):
+        begun = tallies.where(F.col("segment.piece") <= 0).select("file_name").distinct()
+        rejected = tx.read_or_empty(LOAD_LOG).where(F.col("error_count") > 0).select("file_name")
+        retried = begun.join(rejected.distinct(), "file_name", "left_semi")
+        if not retried.isEmpty():
+            remove_rows_of(tx, LOAD_REJECTS, retried)
+
+
+def _paths(files: DataFrame) -> Iterator[list[str]]:
+    """The paths of all ``files`` in bounded lists, with the pieces of a delivery together."""
+    paths, previous = [], None
+    for name, path in files.select("file_name", "file_path").orderBy("file_name").toLocalIterator():
+        if len(paths) >= _FILES_AT_ONCE and name != previous:
+            yield paths
+            paths = []
+        paths.append(path)
+        previous = name
+    if paths:
+        yield paths

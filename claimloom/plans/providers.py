@@ -18,6 +18,7 @@ from claimloom.tables import (
     DIM_PROVIDER_FLAT,
     FCT_CLAIMS,
     RAW_CLAIMS,
+    RETIRED_KEYS,
     STG_PRESCRIBERS,
 )
 
@@ -64,8 +65,10 @@ def compact_history(tx: Transaction) -> None:
 
 
 def repair_history(tx: Transaction) -> None:
-    """Rewrite the dimension without gaps, overlaps or second current rows."""
-    tx.replace(DIM_PROVIDER, history.repair(tx.read(DIM_PROVIDER)))
+    """Rewrite the dimension without gaps, overlaps or second current rows; map retired keys."""
+    damaged = tx.read(DIM_PROVIDER)
+    tx.replace(DIM_PROVIDER, history.repair(damaged))
+    tx.append(RETIRED_KEYS, history.retired_keys(damaged, tx.read(DIM_PROVIDER)))
 
 
 def infer_missing(tx: Transaction) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import parse_id
 from claimloom.operators import staging
+from claimloom.operators.history import UPDATE_ORDER
+from claimloom.operators.ordering import latest_per_key
 from claimloom.sources.warehouse import Transaction
 from claimloom.tables import (
     CORRECTED_CLAIMS,
@@ -34,10 +37,19 @@ def rebuild_claims(tx: Transaction) -> None:
 
 def rebuild_screened_claims(tx: Transaction) -> None:
     """Stage only the sound raw rows, and quarantine the others whole."""
-    screened = staging.screen_claims(tx.read(RAW_CLAIMS))
     tx.truncate(STG_CLAIMS)
-    broken = tx.append_accepted(STG_CLAIMS, screened).where(~F.col("accepted"))
-    tx.replace(QUARANTINED_CLAIMS, broken.select("raw_row.*", "reasons"))
+    tx.truncate(QUARANTINED_CLAIMS)
+    append_claims(tx, tx.read(RAW_CLAIMS), quarantine=True)
+
+
+def append_claims(tx: Transaction, raw: DataFrame, *, quarantine: bool = False) -> None:
+    """Stage some raw rows. Without ``quarantine`` for broken ones, a bad npi fails the job."""
+    if quarantine:
+        screened = tx.append_accepted(STG_CLAIMS, staging.screen_claims(raw))
+        broken = screened.where(~F.col("accepted"))
+        tx.append(QUARANTINED_CLAIMS, broken.select("raw_row.*", "reasons"))
+    else:
+        tx.append(STG_CLAIMS, staging.stage_claims(raw, keep=["file_name"]))
 
 
 def rebuild_corrected_claims(tx: Transaction) -> None:
@@ -55,3 +67,15 @@ def correct_prescriber(tx: Transaction, npi: int, **values: str | None) -> None:
         for name, value in values.items()
     }
     tx.replace(STG_PRESCRIBERS, tx.read(STG_PRESCRIBERS).withColumns(corrected))
+
+
+def correct_from_updates(tx: Transaction, updates: DataFrame) -> DataFrame:
+    """Give staged records the state and specialty of their npi's newest update, where it has them.
+
+    Returns the ``corrected_rows`` of each npi that changed.
+    """
+    fixes = updates.select("npi", "state", "specialty", *UPDATE_ORDER)
+    newest = latest_per_key(fixes, ["npi"], UPDATE_ORDER)
+    records = staging.corrected_prescribers(tx.read(STG_PRESCRIBERS), newest.drop(*UPDATE_ORDER))
+    tx.replace(STG_PRESCRIBERS, records)
+    return records.where("corrected").groupBy("npi").agg(F.count("*").alias("corrected_rows"))

@@ -29,8 +29,13 @@ class StepFailed(RuntimeError):
 def run_phases(warehouse: Warehouse, phases: Sequence[Phase]) -> None:
     """Run the phases in order and commit after the last; roll back at the first that fails."""
     with warehouse.transaction() as tx:
-        for phase in phases:
-            side_by_side(tx.spark, *(partial(_run_step, tx, *step) for step in phase.items()))
+        run_within(tx, phases)
+
+
+def run_within(tx: Transaction, phases: Sequence[Phase]) -> None:
+    """Run the phases in order, as part of a transaction that is open already."""
+    for phase in phases:
+        side_by_side(tx.spark, *(partial(_run_step, tx, *step) for step in phase.items()))
 
 
 def _run_step(tx: Transaction, name: str, work: Step) -> None:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import quality, reports, scd2
-from claimloom.sources.warehouse import Snapshot, Warehouse
+from claimloom.sources.warehouse import COMMIT_LISTENERS, Warehouse
 from claimloom.tables import ALL_TABLES, DIM_DRUG, DIM_PROVIDER, DQ_RESULTS, FCT_CLAIMS, Table
 
 
@@ -37,30 +39,64 @@ SCORECARD = View("v_dq_pipeline_scorecard", (DQ_RESULTS,), quality.scorecard)
 ALL_VIEWS = (TOP_PRESCRIBERS, BRAND_RATIOS, YOY_DRUG_VOLUME, SCORECARD)
 
 
+@dataclass(frozen=True)
+class _Offer:
+    """A name in a session: what it shows, from which warehouse, to whom, and as of what state."""
+
+    view: View
+    root: str
+    role: str | None
+    shown: list | None = None
+
+
+_offers: WeakKeyDictionary[SparkSession, dict[str, _Offer]] = WeakKeyDictionary()
+
+
 def register_views(warehouse: Warehouse, role: str | None = None) -> None:
-    """Name the newest commit's tables, and the views over them, in the session.
+    """Name every table, and the views over them, in the session, as ``role`` sees them."""
+    plain = [View(table.name, (table,), lambda rows: rows) for table in ALL_TABLES]
+    offer_views(warehouse, [*plain, *ALL_VIEWS], role)
 
-    The views are the same for every role; they are built on the tables as ``role`` sees them.
-    Names that this commit cannot serve are withdrawn, so none keeps an earlier role's rights.
-    """
-    snapshot = warehouse.snapshot()
-    for item in (*ALL_TABLES, *ALL_VIEWS):
-        warehouse.spark.catalog.dropTempView(item.name)
-    for table in filter(snapshot.has, ALL_TABLES):
-        snapshot.read_as(table, role).createOrReplaceTempView(table.name)
-    offer_views(snapshot, [view for view in ALL_VIEWS if all(map(snapshot.has, view.inputs))], role)
 
+def offer_views(warehouse: Warehouse, views: Sequence[View], role: str | None = None) -> None:
+    """Name some views in the warehouse's session, and keep them true to its newest commit.
 
-def offer_views(snapshot: Snapshot, views: Sequence[View], role: str | None = None) -> None:
-    """Name some views in the session, all over one commit and as ``role`` sees it."""
-    needed = {table for view in views for table in view.inputs}
-    readings = {table: snapshot.read_as(table, role) for table in needed}
-    for view in views:
-        report = view.definition(*(readings[table] for table in view.inputs))
-        report.createOrReplaceTempView(view.name)
+    The views are the same for every role; they are built on the tables as ``role`` sees them. They
+    follow the commits of this process by themselves, and those of others on :func:`refresh_views`.
+    A name exists while its tables do, so none keeps an earlier role's rights.
+    """
+    root = warehouse.root.qualified()
+    offered = _offers.setdefault(warehouse.spark, {})
+    offered.update({view.name: _Offer(view, root, role) for view in views})
+    COMMIT_LISTENERS.add(_follow_commit)
+    refresh_views(warehouse)
+
+
+def refresh_views(warehouse: Warehouse) -> None:
+    """Bind the session's views of this warehouse to its newest commit, where that changed them."""
+    root, snapshot = warehouse.root.qualified(), warehouse.snapshot()
+    offered, read = _offers.get(warehouse.spark, {}), cache(snapshot.read_as)
+    for name, offer in list(offered.items()):
+        state = [snapshot.state_of(table) for table in offer.view.inputs]
+        if offer.root != root or offer.shown == state:
+            continue
+        if all(map(snapshot.has, offer.view.inputs)):
+            tables = (read(table, offer.role) for table in offer.view.inputs)
+            offer.view.definition(*tables).createOrReplaceTempView(name)
+        else:
+            warehouse.spark.catalog.dropTempView(name)
+        offered[name] = replace(offer, shown=state)
 
 
 def open_view(warehouse: Warehouse, view: View, role: str | None = None) -> DataFrame:
     """Name one view in the session, as ``role`` sees it, and read it by that name."""
-    offer_views(warehouse.snapshot(), [view], role)
+    offer_views(warehouse, [view], role)
     return warehouse.spark.table(view.name)
+
+
+def _follow_commit(written: Warehouse) -> None:
+    root = written.root.qualified()
+    for session, offered in list(_offers.items()):
+        alive = session.sparkContext is written.spark.sparkContext
+        if alive and any(offer.root == root for offer in list(offered.values())):
+            refresh_views(Warehouse(session, root))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom import tables
 from claimloom.functions.dates import utc_now
+from claimloom.functions.delimited import FileFormat
 from claimloom.operators import audits, ingest, profiling
 from claimloom.plans import load
 from claimloom.queries.release import (
@@ -20,6 +21,7 @@ from claimloom.queries.release import (
 )
 from claimloom.session import side_by_side
 from claimloom.sources.extracts import LANDING_LINES, LOAD_LOG, RAW_CLAIMS
+from claimloom.sources.landing import LandingFolder
 
 _REPORT_COLUMNS = (
     "file_name",
@@ -106,7 +108,8 @@ def failed_file_reload(spark: SparkSession, data_dir: str, *, delimiter: str = "
     warehouse, landing = fresh_warehouse(spark, data_dir), restore_landing_folder(spark, data_dir)
     with warehouse.transaction() as tx:
         load.reload_folder(tx, landing)
-    return load.load_new_files(warehouse, landing, delimiter).select(*_REPORT_COLUMNS)
+    retry = LandingFolder(spark, landing.path, FileFormat("retry", delimiter))
+    return load.load_new_files(warehouse, retry).select(*_REPORT_COLUMNS)
 
 
 def recent_load_history(

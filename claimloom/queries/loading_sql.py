@@ -6,14 +6,15 @@ from claimloom.queries.staging_sql import MEASURE_VALUES
 from claimloom.tables import RELEASE_COLUMNS
 
 
-def _data_lines(delimiter: str) -> str:
+def data_lines(delimiter: str) -> str:
+    """The data lines of ``landing_lines``, with ``good`` and their still quoted ``fields``."""
     field = f'(?:"(?:[^"]|"")*"|[^"{delimiter}][^{delimiter}]*|)'
     return f"""
     SELECT *, len(fields) AS field_count, coalesce(len(fields) = 22, false) AS good
     FROM (
         SELECT file_name, line_no, line,
-               CASE WHEN regexp_full_match(line, '{field}(?:{delimiter}{field})*')
-                    THEN regexp_extract_all(line || '{delimiter}', '({field}){delimiter}', 1)
+               CASE WHEN regexp_full_match(line, '{field}(?:[{delimiter}]{field})*')
+                    THEN regexp_extract_all(line || '{delimiter}', '({field})[{delimiter}]', 1)
                END AS fields
         FROM landing_lines
         WHERE line_no <> 1
@@ -34,12 +35,12 @@ def _file_report(delimiter: str) -> str:
                count(*) FILTER (NOT good) AS error_count,
                min(line_no) FILTER (NOT good) AS first_error_line
         FROM (SELECT DISTINCT file_name FROM landing_lines)
-        LEFT JOIN ({_data_lines(delimiter)}) USING (file_name)
+        LEFT JOIN ({data_lines(delimiter)}) USING (file_name)
         GROUP BY file_name
     )"""
 
 
-_DATA_LINES = _data_lines(",")
+_DATA_LINES = data_lines(",")
 
 _NAMED_VALUES = ", ".join(
     f"CASE WHEN texts[{place}] NOT IN ('', 'NULL', 'null') THEN texts[{place}] END AS {name}"

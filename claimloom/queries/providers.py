@@ -92,7 +92,8 @@ def scd2_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after its gaps, overlaps and wrong current flags have been mended.
 
-    Afterwards a date finds at most one version of an npi, and no report counts a claim twice.
+    Afterwards a date finds at most one version of an npi, and no report counts a claim twice. The
+    keys of removed versions are mapped to the kept ones in ``retired_provider_keys``.
     """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     with warehouse.transaction() as tx:

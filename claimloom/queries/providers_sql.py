@@ -125,7 +125,9 @@ WITH sound AS (
     SELECT *, max(if(is_current, DATE '9999-12-31', expiry_date)) OVER (PARTITION BY npi) AS ends
     FROM provider_versions
     WHERE expiry_date >= effective_date
-    QUALIFY provider_key = max(provider_key) OVER (PARTITION BY npi, effective_date)
+    QUALIFY row_number() OVER (
+        PARTITION BY npi, effective_date
+        ORDER BY is_current DESC, if(is_current, NULL, expiry_date) DESC, provider_key DESC) = 1
 )
 SELECT v.provider_key, v.npi, v.provider_name, v.specialty, v.state, v.effective_date,
        coalesce(n.effective_date - 1, v.ends) AS expiry_date,

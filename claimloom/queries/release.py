@@ -6,14 +6,17 @@ from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.operators import staging, star
+from claimloom.operators.joins import lookup
 from claimloom.plans.adopt import adopt_extracts
 from claimloom.session import side_by_side
 from claimloom.settings import Settings
+from claimloom.sources.deliveries import Deliveries
 from claimloom.sources.extracts import LANDING_LINES, Extract
-from claimloom.sources.landing import write_deliveries
-from claimloom.sources.scratch import materialize, scratch_folder
+from claimloom.sources.landing import LandingFolder, write_deliveries
+from claimloom.sources.scratch import lasting_folder, materialize
 from claimloom.sources.warehouse import Warehouse
 
 # The extracts show the warehouse at RUN_TIME, with the files loaded since RELEASE_START.
@@ -36,17 +39,24 @@ def fresh_warehouse(
     attach: Iterable[Extract] = (),
 ) -> Warehouse:
     """A new warehouse with copies of the extracts that a job changes, and the others attached."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path)
+    warehouse = Warehouse(spark, lasting_folder(spark, "warehouse").path)
     adopt_extracts(warehouse, data_dir, copy=copy, attach=attach)
     return warehouse
 
 
-def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived lines out as CSV files in a new landing folder, and return its path."""
-    folder = scratch_folder(spark, "landing")
+def restore_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
+    """Lay the archived lines out as CSV files in a new landing folder."""
+    folder = lasting_folder(spark, "landing") / "files"
     write_deliveries(LANDING_LINES.read(spark, data_dir), folder.path)
-    folder.remove_on_exit()
-    return folder.path
+    return LandingFolder(spark, folder.path)
+
+
+def deliveries_by_arrival(spark: SparkSession, data_dir: str, *borders: datetime) -> Deliveries:
+    """The archived files in groups from 1, each border starting the next by first arrival."""
+    lines = LANDING_LINES.read(spark, data_dir)
+    passed = [(F.min("arrived_at") >= F.lit(border)).cast("int") for border in borders]
+    groups = lines.groupBy("file_name").agg(sum(passed, F.lit(1)).alias("group"))
+    return Deliveries.of_lines(lookup(lines, materialize(groups), ["file_name"]), F.col("group"))
 
 
 def settings_for(warehouse: Warehouse) -> Settings:

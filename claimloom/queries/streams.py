@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimloom import tables
 from claimloom.operators.staging import CLAIM_SOURCES
-from claimloom.queries.release import ENGINEER, fresh_warehouse
+from claimloom.plans import jobs
+from claimloom.queries.release import ENGINEER, fresh_warehouse, settings_for
 from claimloom.sources.extracts import (
     DQ_LOG,
     LANDING_LINES,
@@ -18,6 +19,7 @@ from claimloom.sources.extracts import (
 )
 from claimloom.streaming import claims, monitoring, providers
 from claimloom.streaming.replay import replay_files, replay_rows
+from claimloom.streaming.sink import STATE_STORES
 
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     neither loses nor repeats a line.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_files(claims.load_and_stage, warehouse, LANDING_LINES.read(spark, data_dir))
+    staging = jobs.follow_up("stage", settings_for(warehouse))
+    replay_files(warehouse, LANDING_LINES.read(spark, data_dir), staging)
     staged = warehouse.snapshot().read_or_empty(tables.STG_CLAIMS)
     return staged.select("file_name", *staged.drop("file_name").columns)
 
@@ -39,7 +42,7 @@ def stream_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     replay_rows(claims.running_totals, warehouse, _claim_feed(spark, data_dir))
-    return warehouse.snapshot().read_or_empty(tables.LIVE_TOTALS)
+    return claims.with_total_cost(warehouse.snapshot().read_or_empty(tables.LIVE_TOTALS))
 
 
 def stream_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,7 @@ def stream_provider_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = fresh_warehouse(spark, data_dir, attach=[PROVIDER_VERSIONS])
     replay_rows(providers.upsert_latest, warehouse, PROVIDER_UPDATES.read(spark, data_dir))
-    return warehouse.read(tables.PROVIDER_LATEST, ENGINEER).drop("update_id", "bucket")
+    return warehouse.read(tables.PROVIDER_LATEST, ENGINEER).drop("update_id")
 
 
 def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,8 @@ def stream_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     release.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.check_files, warehouse, _claim_feed(spark, data_dir), stateful=True)
+    raw = _claim_feed(spark, data_dir)
+    replay_rows(monitoring.check_files, warehouse, raw, state_stores=STATE_STORES)
     file_log = warehouse.snapshot().read_or_empty(tables.DQ_FILE_RESULTS)
     return monitoring.latest_file_results(file_log)
 
@@ -82,7 +86,8 @@ def stream_dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     A result that is logged late is counted, but never replaces a newer one.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.live_scorecard, warehouse, DQ_LOG.read(spark, data_dir), stateful=True)
+    results = DQ_LOG.read(spark, data_dir)
+    replay_rows(monitoring.live_scorecard, warehouse, results, state_stores=STATE_STORES)
     return warehouse.snapshot().read_or_empty(tables.LIVE_SCORECARD)
 
 
@@ -93,7 +98,7 @@ def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     count once.
     """
     warehouse = fresh_warehouse(spark, data_dir)
-    replay_rows(monitoring.load_windows, warehouse, LOAD_LOG.read(spark, data_dir), stateful=True)
+    replay_rows(monitoring.load_windows, warehouse, LOAD_LOG.read(spark, data_dir))
     return warehouse.snapshot().read_or_empty(tables.LOAD_WINDOWS)
 
 

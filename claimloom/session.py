@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,6 +53,16 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the settings of ``spark``, whose own settings and views do not affect it."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings or {})).items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -67,5 +78,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +17,15 @@ class Settings:
     """Where the warehouse lies, the day of the run and the year that the release reports.
 
     With ``quarantine``, staging sets broken raw rows aside instead of zeroing their measures or
-    failing on their npi.
+    failing on their npi. Checks are logged with the present time, or as ``checked_at`` in a run
+    that stands in for an earlier one.
     """
 
     warehouse: str
     run_date: date
     reporting_year: int
     quarantine: bool = False
+    checked_at: datetime | None = None
 
     @classmethod
     def from_session(

@@ -37,7 +37,9 @@ CLAIM_HISTORY = Extract("claim_history", tables.FCT_CLAIMS.columns)
 PROVIDER_VERSIONS = Extract("provider_versions", tables.DIM_PROVIDER.columns)
 DRUG_CATALOG = Extract("drug_catalog", _without(tables.DIM_DRUG, "is_generic"))
 DQ_LOG = Extract("dq_log", tables.DQ_RESULTS.columns)
-LOAD_LOG = Extract("load_log", _without(tables.LOAD_LOG, "first_error_line", "batch_id"))
+LOAD_LOG = Extract(
+    "load_log", _without(tables.LOAD_LOG, "first_error_line", "batch_id", "commit_no")
+)
 LANDING_LINES = Extract(
     "landing_lines",
     {"file_name": "string", "line_no": "bigint", "line": "string", "arrived_at": "timestamp"},

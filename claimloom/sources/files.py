@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -48,10 +49,13 @@ class Location:
         """The names in this folder that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def find(self, pattern: str) -> Iterator[str]:
+        """The relative paths, at any depth below this folder, whose last name matches a pattern."""
+        start, folders = len(self.absolute_path()) + 1, ""
+        while self._glob(f"{folders}*"):
+            for status in self._glob(folders + pattern):
+                yield status.getPath().toUri().getPath()[start:]
+            folders += "*/"
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)

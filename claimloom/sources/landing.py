@@ -1,16 +1,17 @@
 """The landing folder: CSV deliveries, read line by line.
 
 A delivery is a plain file, named by its path within the folder, or a series of pieces in
-folders ``piece=<number>-<encoded name>``, which is how :func:`write_deliveries` lets many tasks
-write one large delivery. Every physical file starts with a header line.
+folders ``piece=<number>-<hash of its name>``, which is how :func:`write_deliveries` lets many tasks
+write one large delivery under a name of any length. The table ``_names`` then holds the real names.
+Every physical file starts with the format's header lines.
 
 Spark reads a large file in several splits at once, so lines are numbered per ``segment`` (one
-split of one physical file): a header is line 1 and data lines count from 2.
+split of one physical file): header lines come first, and data lines count on after them.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote, unquote_plus, urlsplit
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -18,39 +19,68 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.delimited import RELEASE_CSV, FileFormat
+from claimloom.operators.joins import lookup
 from claimloom.session import shuffle_tasks
 from claimloom.sources.files import Location, file_stream
 from claimloom.tables import RELEASE_COLUMNS
 
+NAME_TABLE = "_names"
+
 _MIN_PIECE_LINES = 5_000
 _MAX_PIECE_LINES = 1_000_000
 
-_PIECE_FOLDER = re.compile(r"(?:^|/)piece=(-?[0-9]+)-([^/]*)/[^/]+$")
+_PIECE_FOLDER = re.compile(r"(?:^|/)piece=(-?[0-9]+)-([0-9a-f]{64})/[^/]+$")
+
+# Spark passes over names that start with a dot, or with an underscore unless they are partitions.
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_BOOKKEEPING = ("_SUCCESS", "_temporary", NAME_TABLE)
 
 
 class LandingFolder:
     """Reads deliveries as rows of ``file_name``, ``segment``, ``line_no`` and ``line``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = RELEASE_CSV):
         self.spark = spark
         self.path = path
-        self._locate = _locator(Location(spark, path).absolute_path())
+        self.file_format = file_format
+        self._folder = Location(spark, path)
+        self._locate = _locator(self._folder.absolute_path(), file_format.header_lines)
 
     def files(self) -> DataFrame:
         """``file_name`` and ``file_path`` of every physical file, without opening any."""
         listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        return self._placed(listing).select("place.file_name", F.col("path").alias("file_path"))
+        placed = self._placed(listing).select("place.file_name", F.col("path").alias("file_path"))
+        return self.named(placed)
+
+    def hidden_names(self) -> Iterator[str]:
+        """The files and folders that no reader of Spark opens, so that they can be reported."""
+        for path in self._folder.find("[._]*"):
+            *folders, name = path.split("/")
+            in_view = not any(map(_HIDDEN.fullmatch, folders))
+            if in_view and _HIDDEN.fullmatch(name) and name not in _BOOKKEEPING:
+                yield path
 
     def lines(self, only: Sequence[str] | None = None) -> DataFrame:
         """The lines of all files, or of those with the given paths."""
         paths = self.path if only is None else [_without_wildcards(path) for path in only]
-        return self._numbered(self.spark.read.text(paths, recursiveFileLookup=True))
+        return self.named(self._numbered(self.spark.read.text(paths, recursiveFileLookup=True)))
 
-    def line_stream(self, max_files_per_batch: int = 1000) -> DataFrame:
-        """The lines of files as they arrive."""
+    def line_stream(self, max_files_per_batch: int) -> DataFrame:
+        """The lines of files as they arrive. Each batch has still to be :meth:`named`."""
         reader = file_stream(self.spark).option("maxFilesPerTrigger", max_files_per_batch)
         return self._numbered(reader.text(self.path))
 
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Give the deliveries that came in pieces their real ``file_name``."""
+        table = self._folder / NAME_TABLE
+        if not table.exists():
+            return rows
+        reader = self.spark.read.schema("file_name string, real_name string")
+        joined = lookup(rows, reader.parquet(f"{table.path}/*.parquet"), ["file_name"], "left")
+        name = F.coalesce("real_name", "file_name")
+        return joined.withColumn("file_name", name).drop("real_name")
+
     def _placed(self, scan: DataFrame) -> DataFrame:
         split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")
         return scan.withColumn("place", self._locate(split))
@@ -65,25 +95,31 @@ class LandingFolder:
 
 
 def write_deliveries(
-    lines: DataFrame, path: str, *, grouped_by: Sequence[str] = (), piece_lines: int | None = None
+    lines: DataFrame,
+    path: str,
+    file_format: FileFormat = RELEASE_CSV,
+    *,
+    grouped_by: Sequence[str] = (),
+    piece_lines: int | None = None,
 ) -> None:
     """Lay archived lines (``file_name``, ``line_no``, ``line``) out as a new landing folder.
 
     A delivery is cut into pieces of ``piece_lines``, by default half a task's fair share. The
     columns in ``grouped_by`` become folders above the pieces.
     """
-    tasks = shuffle_tasks(lines.sparkSession)
+    tasks, name_hash = shuffle_tasks(lines.sparkSession), F.sha2("file_name", 256)
     if piece_lines is None:
         piece_lines = min(max(lines.count() // (2 * tasks), _MIN_PIECE_LINES), _MAX_PIECE_LINES)
     numbered = lines.withColumn("number", F.floor((F.col("line_no") - 1) / piece_lines))
-    # Every piece that does not hold its delivery's own header gets the standard one.
+    # Every piece that does not hold its delivery's own header lines gets standard ones.
+    missing = file_format.header_lines - F.count_if(file_format.is_header(F.col("line_no")))
+    header = F.lit(file_format.delimiter.join(RELEASE_COLUMNS))
     added_headers = (
         numbered.groupBy(*grouped_by, "file_name", "number")
-        .agg(F.bool_or(F.col("line_no") == 1).alias("has_header"))
-        .where(~F.col("has_header"))
-        .withColumn("line", F.lit(",".join(RELEASE_COLUMNS)))
+        .agg(F.array_repeat(header, missing.cast("int")).alias("line"))
+        .withColumn("line", F.explode("line"))
     )
-    piece = F.concat_ws("-", "number", F.url_encode("file_name")).alias("piece")
+    piece = F.concat_ws("-", "number", name_hash).alias("piece")
     folders = [*grouped_by, "piece"]
     (
         numbered.unionByName(added_headers, allowMissingColumns=True)
@@ -94,13 +130,15 @@ def write_deliveries(
         .write.partitionBy(*folders)
         .text(path)
     )
+    names = lines.select("file_name").distinct().select(name_hash, "file_name")
+    names.toDF("file_name", "real_name").write.parquet(f"{path}/{NAME_TABLE}")
 
 
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _locator(root: str):
+def _locator(root: str, header_lines: int):
     """A function that gives each row, from its split's offset and URI, its place in a delivery.
 
     The text source has no row index, and a window would shuffle every line to make one. This
@@ -111,8 +149,7 @@ def _locator(root: str):
     def delivery(uri: str) -> tuple[str, int]:
         relative = unquote(urlsplit(uri).path).removeprefix(f"{root}/")
         piece = _PIECE_FOLDER.search(relative)
-        # Spark escapes the already encoded name once more when it makes the folder.
-        return (unquote_plus(unquote(piece[2])), int(piece[1])) if piece else (relative, 0)
+        return (piece[2], int(piece[1])) if piece else (relative, 0)
 
     @F.arrow_udf("file_name string, piece bigint, offset bigint, line_no bigint")
     def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -122,7 +159,7 @@ def _locator(root: str):
             for split, rows in zip(runs.values.to_pylist(), np.diff(runs.run_ends, prepend=0)):
                 offset, _, uri = split.partition(" ")
                 if split != open_split:
-                    open_split, line_no = split, 1 if offset == "0" else 2
+                    open_split, line_no = split, 1 if offset == "0" else header_lines + 1
                 columns = [pa.repeat(value, rows) for value in (*delivery(uri), int(offset))]
                 columns.append(pa.array(np.arange(line_no, line_no + rows)))
                 places.append(

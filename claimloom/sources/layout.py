@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from claimloom.functions.hashing import scatter
 from claimloom.session import shuffle_tasks
@@ -14,13 +15,9 @@ from claimloom.session import shuffle_tasks
 _MIN_FILE_ROWS = 5_000
 _MAX_FILE_ROWS = 20_000_000
 
-# A filter skips whole row groups, and then whole pages inside the others. A table gets at least
-# about this many of each, so that a small one can skip as well as a large one.
-_ROW_GROUPS = 300
-_PAGES = 1500
-_MIN_ROWS = 100
-_MAX_GROUP_ROWS = 100_000_000
-_MAX_PAGE_ROWS = 20_000
+# A filter skips whole files and row groups, and then whole pages inside the others. Clustered
+# tables of every size have Parquet's usual row groups and these short pages.
+CLUSTERED_OPTIONS = {"parquet.page.row.count.limit": 500}
 
 
 def clustered(
@@ -44,21 +41,36 @@ def clustered(
     )
 
 
+def cluster_extents(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each cluster's ``cluster_start`` and ``cluster_rows``, from a ``count`` of its future rows.
+
+    The window sees one row per cluster.
+    """
+    earlier = Window.orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.groupBy(*columns).agg(
+        F.zeroifnull(F.sum(F.sum("count")).over(earlier)).alias("cluster_start"),
+        F.sum("count").alias("cluster_rows"),
+    )
+
+
+def by_extents(rows: DataFrame, columns: Sequence[str], draw: Column, total_rows: int) -> DataFrame:
+    """Like :func:`clustered` for rows that know their :func:`cluster_extents`.
+
+    No sample is needed then, so ``rows`` are computed only once. Those of a cluster with nearby
+    values of ``draw`` share a file.
+    """
+    files = file_count(rows.sparkSession, total_rows)
+    place = F.col("cluster_start") + F.pmod(draw, F.col("cluster_rows"))
+    file = F.floor(place / (total_rows // files + 1)).cast("int")
+    return rows.repartitionById(files, file).sortWithinPartitions(*columns)
+
+
 def file_count(spark: SparkSession, expected_rows: int) -> int:
     """One file per shuffle task, unless the files would then be tiny or huge."""
     fewest, most = expected_rows // _MAX_FILE_ROWS + 1, expected_rows // _MIN_FILE_ROWS + 1
     return min(max(shuffle_tasks(spark), fewest), most)
 
 
-def parquet_options(expected_rows: int) -> dict[str, int]:
-    """Writer options for a clustered table of about that size."""
-    group_rows, page_rows = (max(expected_rows // n, _MIN_ROWS) for n in (_ROW_GROUPS, _PAGES))
-    return {
-        "parquet.block.row.count.limit": min(group_rows, _MAX_GROUP_ROWS),
-        "parquet.page.row.count.limit": min(page_rows, _MAX_PAGE_ROWS),
-    }
-
-
 @dataclass(frozen=True)
 class ScanCost:
     """How many rows a table holds, how many a filter had to read, and how many it kept."""

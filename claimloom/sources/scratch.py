@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from claimloom.sources.files import Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -39,7 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     read by column, and it tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder, scope = scratch_folder(spark, "step"), _short_lived.get()
+    if scope is not None:
+        scope.append(folder)
     rows.write.parquet(folder.path)
-    folder.remove_on_exit()
+    if scope is None:
+        folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block materializes as soon as it ends, as each batch of a stream must."""
+    folders: list[OwnFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -4,16 +4,19 @@ Every write goes to a new folder, ``<root>/<layer>/<table>/write_id=<random>``.
 manifest in ``<root>/_commits`` lists the folders of each table, the masks bound to its columns
 and the progress of the streams. Readers follow the newest manifest, so nothing of a transaction
 shows until its manifest appears, and no stored file is ever changed.
+
+A warehouse has one writer at a time. The scheduler that starts the jobs must see to that.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import reduce
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +29,11 @@ from claimloom.tables import ALL_TABLES, Table
 
 log = logging.getLogger(__name__)
 
+# These are called after every commit that this process makes, to any warehouse.
+COMMIT_LISTENERS: set[Callable[[Warehouse], None]] = set()
 
-class ConcurrentChange(RuntimeError):
-    """Another transaction changed something that this one used. Running it again is safe."""
+# This many appended folders are merged into one, and this many merged ones again.
+_FOLDERS_PER_MERGE = 8
 
 
 class MissingTable(LookupError):
@@ -46,8 +51,7 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The warehouse as of one commit, by default the newest."""
         if version is None:
-            newest = self._commits.last_name("*.json")
-            version = int(newest.removesuffix(".json")) if newest else 0
+            version = self._newest_version()
         entries = json.loads(self._manifest(version).read_text()) if version else {}
         return Snapshot(self, version, entries)
 
@@ -55,46 +59,32 @@ class Warehouse:
         """The committed table as ``role`` sees it."""
         return self.snapshot().read_as(table, role)
 
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only commits before the last ``keep_versions`` use.
-
-        The warehouse never deletes committed data; this list is for a retention job.
-        """
-        newest = self.snapshot().version
-        old, kept = set(), set()
-        for version in range(1, newest + 1):
-            in_use = kept if version > newest - max(keep_versions, 1) else old
-            in_use.update(self.snapshot(version).own_folders())
-        return sorted(old - kept)
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes when it ends, or discard them all if it raises."""
-        transaction = Transaction(self.snapshot())
+        base = self.snapshot()
+        transaction = Transaction(base)
         try:
             yield transaction
         except BaseException:
             transaction.discard()
             raise
-        # After any other error the manifest may have appeared, so the data has to stay.
-        try:
-            self._commit(transaction)
-        except ConcurrentChange:
-            transaction.discard()
-            raise
-
-    def _commit(self, transaction: Transaction) -> None:
-        while True:
-            newest = self.snapshot()
-            entries = transaction.applied_to(newest)
-            if entries == newest.entries:
-                return
-            try:
-                self._manifest(newest.version + 1).publish_text(json.dumps(entries, indent=1))
-            except FileExistsError:
-                continue
-            log.info("committed version %d of %s", newest.version + 1, self.root.path)
-            return
+        if transaction.entries != base.entries:
+            # After an error here the manifest may have appeared, so the data has to stay.
+            self._manifest(base.version + 1).publish_text(json.dumps(transaction.entries, indent=1))
+            log.info("committed version %d of %s", base.version + 1, self.root.path)
+            for listener in tuple(COMMIT_LISTENERS):
+                listener(self)
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+        version, step = 0, 1
+        while self._manifest(version + step).exists():
+            version, step = version + step, step * 2
+        while step := step // 2:
+            if self._manifest(version + step).exists():
+                version += step
+        return version
 
     def _manifest(self, version: int) -> Location:
         return self._commits / f"{version:012d}.json"
@@ -120,7 +110,7 @@ class Snapshot:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """:meth:`read`, taking a table that was never written as empty."""
-        return self._scan(table, self._folders(table))
+        return table.resolve(self._scan(table, self._folders(table)))
 
     def read_as(self, table: Table, role: str | None) -> DataFrame:
         """The stored rows with every bound mask applied for ``role``.
@@ -140,14 +130,9 @@ class Snapshot:
         folders = self._folders(table)
         return self._scan(table, {name: folders[name] for name in folders if name not in old})
 
-    def own_folders(self) -> list[str]:
-        """The folders inside the warehouse that hold this state; attached ones are left out."""
-        return [
-            f"{self._home(table)}/{folder}"
-            for table in ALL_TABLES
-            for folder in self._folders(table)
-            if not _is_attached(folder)
-        ]
+    def state_of(self, table: Table) -> Any:
+        """A value that is equal in two snapshots only if readers see the same table in both."""
+        return self._get("table", table.name), self._get("masks", table.name)
 
     def progress(self, name: str) -> Any:
         """What a job last recorded under ``name``, or None."""
@@ -186,17 +171,15 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version, dict(base.entries))
-        self._base = base.entries
-        self._used: set[str] = set()
         self._written: list[OwnFolder] = []
 
     def replace(self, table: Table, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole table. ``expected_rows`` sizes a clustered one's files."""
-        self._set("table", table.name, self._write(table, rows, expected_rows))
+        self._set("table", table.name, self._write(table, _in_layout(table, rows, expected_rows)))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just those rows as stored."""
-        added = self._write(table, rows)
+        added = self._write(table, _in_layout(table, rows), _merged_prefix(0))
         self._add(table, added)
         return self._scan(table, added)
 
@@ -206,7 +189,7 @@ class Transaction(Snapshot):
         The rows are computed once and written into two folders. The accepted one joins the table
         as it is, and the few other rows can be read back without touching it.
         """
-        folder = self._new_folder(table)
+        folder = self._new_folder(table, _merged_prefix(0))
         rows.write.partitionBy("accepted").parquet(folder.path)
         part = "accepted=true"
         (folder / part).make_folder()
@@ -214,27 +197,40 @@ class Transaction(Snapshot):
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def replace_partitions(
-        self,
-        table: Table,
-        values: Iterable[int | bool],
-        rows: DataFrame,
-        expected_rows: int | None = None,
+        self, table: Table, values: Iterable[int | bool], rows: DataFrame, *, laid_out: bool = False
     ) -> None:
-        """Drop some partitions and add ``rows``, leaving the files of all others as they are."""
+        """Drop some partitions and add ``rows``, leaving the files of all others as they are.
+
+        Rows that the caller has ``laid_out`` are not clustered again.
+        """
         folders = self._folders(table)
         if None in folders.values():
             raise ValueError(f"{table.name} has files that are not partitioned; rewrite it first")
         dropped = {f"{table.partition_by}={str(value).lower()}" for value in values}
         kept = {folder: part for folder, part in folders.items() if part not in dropped}
-        self._set("table", table.name, kept | self._write(table, rows, expected_rows))
+        added = self._write(table, rows if laid_out else _in_layout(table, rows))
+        self._set("table", table.name, kept | added)
+
+    def merge_appends(self) -> None:
+        """Keep the folders that appends leave few, without rewriting whole tables.
+
+        After ``n`` appends a table has in the order of ``log n`` folders, and a row has been
+        rewritten as often.
+        """
+        for table in ALL_TABLES:
+            for merges in count():
+                folders, prefix = self._folders(table), _merged_prefix(merges)
+                alike = {name: part for name, part in folders.items() if name.startswith(prefix)}
+                if len(alike) < _FOLDERS_PER_MERGE:
+                    break
+                rows = _packed(table, table.resolve(self._scan(table, alike)))
+                kept = {name: part for name, part in folders.items() if name not in alike}
+                merged = self._write(table, rows, _merged_prefix(merges + 1))
+                self._set("table", table.name, kept | merged)
 
     def rewrite(self, table: Table) -> None:
         """Write the table anew in its own layout, merging the small files that appends leave."""
-        rows = self.read(table)
-        if table.cluster_by:
-            self.replace(table, rows, rows.count())
-        else:
-            self.replace(table, rows.hint("rebalance", *table.partition_columns))
+        self._set("table", table.name, self._write(table, _packed(table, self.read(table))))
 
     def attach(self, table: Table, path: str) -> None:
         """Add existing Parquet files to the table without copying them. They must not change."""
@@ -259,51 +255,53 @@ class Transaction(Snapshot):
         """Commit a small JSON value together with the tables that it describes."""
         self._set("progress", name, value)
 
-    def applied_to(self, newest: Snapshot) -> dict[str, Any]:
-        """The manifest that results from committing on top of ``newest``."""
-        stale = sorted(key for key in self._used if newest.entries.get(key) != self._base.get(key))
-        if stale:
-            raise ConcurrentChange(f"changed by another job meanwhile: {', '.join(stale)}")
-        changes = {key: value for key, value in self.entries.items() if key in self._used}
-        return newest.entries | changes
-
     def discard(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._written:
             folder.remove()
         log.warning("rolled back; nothing was committed to %s", self.warehouse.root.path)
 
-    def _get(self, kind: str, name: str) -> Any:
-        self._used.add(f"{kind}/{name}")
-        return super()._get(kind, name)
-
     def _set(self, kind: str, name: str, value: Any) -> None:
-        self._used.add(f"{kind}/{name}")
         self.entries[f"{kind}/{name}"] = value
 
     def _add(self, table: Table, folders: dict[str, str | None]) -> None:
         self._set("table", table.name, self._folders(table) | folders)
 
-    def _new_folder(self, table: Table) -> OwnFolder:
-        folder = Location(self.spark, self._home(table)).new_folder("write_id=")
+    def _new_folder(self, table: Table, prefix: str) -> OwnFolder:
+        folder = Location(self.spark, self._home(table)).new_folder(prefix)
         self._written.append(folder)
         return folder
 
     def _write(
-        self, table: Table, rows: DataFrame, expected_rows: int | None = None
+        self, table: Table, rows: DataFrame, prefix: str = "write_id="
     ) -> dict[str, str | None]:
-        rows = table.conform(rows)
-        if table.cluster_by:
-            clusters = [*table.partition_columns, *table.cluster_by]
-            rows = layout.clustered(rows, clusters, table.split_by, expected_rows)
-        options = {} if expected_rows is None else layout.parquet_options(expected_rows)
-        folder = self._new_folder(table)
-        rows.write.options(**options).partitionBy(*table.partition_columns).parquet(folder.path)
+        folder = self._new_folder(table, prefix)
+        writer = table.conform(rows).write.partitionBy(*table.partition_columns)
+        options = layout.CLUSTERED_OPTIONS if table.cluster_by else {}
+        writer.options(**options).parquet(folder.path)
         if not table.partition_by:
             return {folder.name: None}
         return {f"{folder.name}/{part}": part for part in folder.names(f"{table.partition_by}=*")}
 
 
+def _in_layout(table: Table, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    if not table.cluster_by:
+        return rows
+    return layout.clustered(table.conform(rows), table.sort_columns, table.split_by, expected_rows)
+
+
+def _packed(table: Table, stored: DataFrame) -> DataFrame:
+    """Stored rows in the table's layout, and in files of a good size."""
+    if table.cluster_by:
+        return _in_layout(table, stored, stored.count())
+    return stored.hint("rebalance", *table.partition_columns)
+
+
+def _merged_prefix(merges: int) -> str:
+    """How the name of a folder of appended rows starts once they were merged that often."""
+    return f"write_id=appended{merges}-"
+
+
 def _is_attached(folder: str) -> bool:
     """Whether a manifest names the folder by its URI rather than within its table's home."""
     return ":/" in folder

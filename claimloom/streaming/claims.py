@@ -6,37 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.functions.numbers import sum_where
+from claimloom.functions.numbers import amount_parts, sum_where
 from claimloom.operators import scd2
-from claimloom.operators.ingest import completed_loads
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage_claims
 from claimloom.operators.star import fully_named, is_generic
-from claimloom.plans.load import load_lines
+from claimloom.plans import load
+from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.streaming.sink import commit_batches
-from claimloom.tables import DIM_PROVIDER, LIVE_TOTALS, LOAD_LOG, STG_CLAIMS
+from claimloom.tables import DIM_PROVIDER, LIVE_TOTALS
 
-# Every batch reads the load log and adds a file to it, so its files are merged now and then.
-_BATCHES_PER_LOG_REWRITE = 25
 
+def watch_folder(
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    then: load.FollowUp,
+    max_files_per_batch: int = 1000,
+) -> DataStreamWriter:
+    """Add arriving files to the raw table, the rejects and the load log, and ``then`` go on.
 
-def load_and_stage(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Add arriving files to the raw table, the rejects, the load log and the claim staging.
-
-    The checkpoint knows only the stream's own files, so those that a batch job has loaded are
-    looked up in the load log and passed over.
+    The checkpoint knows only the stream's own files, so those that a batch job has loaded for this
+    release are looked up in the load log and passed over. Hidden files start no batch, so they are
+    logged now and with every batch.
     """
 
-    def load(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
-        loaded = completed_loads(tx.read_or_empty(LOAD_LOG)).where(F.col("batch_id").isNull())
-        waiting = lookup(batch, loaded.select("file_name"), ["file_name"], "left_anti")
-        added = load_lines(tx, waiting, batch_id=batch_id)
-        tx.append(STG_CLAIMS, stage_claims(added.rows, keep=["file_name"]))
-        if (batch_id + 1) % _BATCHES_PER_LOG_REWRITE == 0:
-            tx.rewrite(LOAD_LOG)
+    def load_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
+        loaded = load.loaded_files(tx).where(~F.col("streamed")).select("file_name")
+        waiting = lookup(landing.named(batch), loaded, ["file_name"], "left_anti")
+        added = load.load_lines(tx, waiting, landing.file_format, batch_id)
+        if not added.report.isEmpty():
+            then(tx, added.rows)
+        load.log_hidden_files(tx, landing)
 
-    return commit_batches(lines, warehouse, "file_load", load)
+    with warehouse.transaction() as tx:
+        load.log_hidden_files(tx, landing)
+    lines = landing.line_stream(max_files_per_batch)
+    return commit_batches(lines, warehouse, "file_load", load_batch)
 
 
 def running_totals(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
@@ -45,8 +51,7 @@ def running_totals(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     A batch is summed per npi before it meets the dimension. A stream-static join could not do
     that, and would send a large prescriber's rows to one task.
     """
-    cell = ["state", "specialty"]
-    sums = [F.sum(name).alias(name) for name in LIVE_TOTALS.columns if name not in cell]
+    exact_cost, vast_cost = amount_parts("total_drug_cost")
 
     def add(tx: Transaction, batch: DataFrame, _: int) -> None:
         per_npi = (
@@ -56,15 +61,21 @@ def running_totals(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
                 F.count("*").alias("fact_rows"),
                 sum_where(~is_generic(), "claim_count").alias("brand_claims"),
                 sum_where(is_generic(), "claim_count").alias("generic_claims"),
-                F.sum("total_drug_cost").alias("total_cost"),
+                F.sum(exact_cost).alias("exact_cost"),
+                F.sum(vast_cost).alias("vast_cost"),
             )
         )
-        providers = scd2.current(tx.read(DIM_PROVIDER)).select("npi", *cell)
+        providers = scd2.current(tx.read(DIM_PROVIDER)).select("npi", "state", "specialty")
         arrived = lookup(providers, per_npi, ["npi"]).drop("npi")
-        both = tx.read_or_empty(LIVE_TOTALS).unionByName(arrived)
-        tx.replace(LIVE_TOTALS, both.groupBy(*cell).agg(*sums))
+        tx.append(LIVE_TOTALS, LIVE_TOTALS.resolve(arrived))
 
     claims = stage_claims(raw).select(
         "npi", "drug_name", "generic_name", "claim_count", "total_drug_cost"
     )
     return commit_batches(claims, warehouse, LIVE_TOTALS.name, add)
+
+
+def with_total_cost(totals: DataFrame) -> DataFrame:
+    """The stored running totals with their cost as one number."""
+    total = F.col("exact_cost").cast("double") + F.col("vast_cost")
+    return totals.withColumn("total_cost", total).drop("exact_cost", "vast_cost")

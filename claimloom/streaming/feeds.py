@@ -11,6 +11,7 @@ from claimloom.sources.files import file_stream
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import claims, monitoring, providers
 from claimloom.streaming.replay import StreamingJob
+from claimloom.streaming.sink import STATE_STORES, stream_session
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,12 @@ class Feed:
     extract: extracts.Extract
     stateful: bool = False
 
-    def follow(self, warehouse: Warehouse, folder: str) -> DataStreamWriter:
+    def follow(
+        self, warehouse: Warehouse, folder: str, state_stores: int = STATE_STORES
+    ) -> DataStreamWriter:
         """A writer that feeds the files arriving in ``folder`` through the job."""
-        reader = file_stream(warehouse.spark).schema(self.extract.ddl)
-        return self.job(warehouse, reader.parquet(folder))
+        session = stream_session(warehouse.spark, state_stores if self.stateful else None)
+        return self.job(warehouse, file_stream(session).schema(self.extract.ddl).parquet(folder))
 
 
 FEEDS = {
@@ -33,5 +36,5 @@ FEEDS = {
     "claim-totals": Feed(claims.running_totals, extracts.RAW_CLAIMS),
     "file-checks": Feed(monitoring.check_files, extracts.RAW_CLAIMS, stateful=True),
     "scorecard": Feed(monitoring.live_scorecard, extracts.DQ_LOG, stateful=True),
-    "load-windows": Feed(monitoring.load_windows, extracts.LOAD_LOG, stateful=True),
+    "load-windows": Feed(monitoring.load_windows, extracts.LOAD_LOG),
 }

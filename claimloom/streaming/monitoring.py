@@ -1,13 +1,11 @@
 """Live quality checks and load monitoring.
 
-These streams set no watermark: log rows arrive weeks late and must still count. Their state
-grows with files, checks and load attempts, never with claims.
+These streams set no watermark: log rows arrive weeks late and must still count. Their streaming
+state is one row per file or check. What grows with the log itself is kept in a table.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,25 +14,15 @@ from claimloom.functions.dates import utc_now
 from claimloom.operators import quality
 from claimloom.operators.ingest import LOAD_FAILED
 from claimloom.operators.ordering import greatest_row, latest_per_key
-from claimloom.operators.staging import COST, becomes_claim
+from claimloom.sources.scratch import materialize
 from claimloom.sources.warehouse import Transaction, Warehouse
-from claimloom.streaming.sink import commit_batches, upsert_batches
-from claimloom.tables import DQ_FILE_RESULTS, LIVE_SCORECARD, LOAD_WINDOWS
+from claimloom.streaming.sink import commit_batches
+from claimloom.tables import COUNTED_LOADS, DQ_FILE_RESULTS, LIVE_SCORECARD, LOAD_WINDOWS
 
 
 def check_files(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """After each batch, log the three checks over all rows so far of every file in the batch.
-
-    Arriving rows are checked a layer earlier than stored ones, where a null npi still shows.
-    """
-    rows, staged = F.count("*"), F.count_if(becomes_claim())
-    negative = F.sum(F.when(becomes_claim(), (COST.staged() < 0).cast("int")))
-    results = F.array(
-        replace(quality.NULL_NPI, layer="raw").result(rows, rows - F.count("prscrbr_npi")),
-        replace(quality.NEGATIVE_COST, layer="staging").result(staged, negative),
-        quality.ROW_RECONCILIATION.result(rows, rows - staged),
-    )
-    per_file = raw.groupBy("file_name").agg(results.alias("results"))
+    """After each batch, log the three checks over all rows so far of every file in the batch."""
+    per_file = raw.groupBy("file_name").agg(quality.arrival_results().alias("results"))
 
     def log(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         stamps = {"checked_at": F.lit(utc_now()), "batch_id": F.lit(batch_id)}
@@ -63,22 +51,36 @@ def live_scorecard(warehouse: Warehouse, results: DataFrame) -> DataStreamWriter
         )
         .select("check_name", "latest.*", "results_seen", "last_pass_at")
     )
-    return upsert_batches(scores, warehouse, LIVE_SCORECARD, ["check_name"])
+
+    def upsert(tx: Transaction, changed: DataFrame, _: int) -> None:
+        tx.append(LIVE_SCORECARD, changed)
+
+    return commit_batches(scores, warehouse, LIVE_SCORECARD.name, upsert)
 
 
 def load_windows(
     warehouse: Warehouse, load_log: DataFrame, length: str = "2 hours", step: str = "1 hour"
 ) -> DataStreamWriter:
-    """Keep the attempts and rows of each table per sliding window; a repeated entry counts once."""
-    windows = (
-        load_log.dropDuplicates()
-        .groupBy(F.window("loaded_at", length, step), "table_name")
-        .agg(
+    """Keep the attempts and rows of each table per sliding window; a repeated entry counts once.
+
+    A batch is compared with the entries counted so far, of which only its own span of time is read.
+    """
+
+    def add(tx: Transaction, batch: DataFrame, _: int) -> None:
+        instant = F.unix_micros("loaded_at")
+        span = batch.agg(F.min(instant), F.max(instant)).first()
+        in_span = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        counted = tx.read_or_empty(COUNTED_LOADS).where(in_span)
+        rest = F.to_json(F.struct(*batch.drop("loaded_at").columns))
+        entries = batch.distinct().withColumn("digest", F.unhex(F.sha2(rest, 256)))
+        new = materialize(entries.join(counted, list(COUNTED_LOADS.columns), "left_anti"))
+        windows = new.groupBy(F.window("loaded_at", length, step), "table_name").agg(
             F.count("*").alias("attempts"),
             F.count_if(F.col("status") == LOAD_FAILED).alias("failed_attempts"),
             F.zeroifnull(F.sum("row_count")).alias("rows_loaded"),
             F.zeroifnull(F.sum("error_count")).alias("rows_rejected"),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return upsert_batches(windows, warehouse, LOAD_WINDOWS, ["window_start", "table_name"])
+        tx.append(LOAD_WINDOWS, windows.withColumn("window_start", F.col("window.start")))
+        tx.append(COUNTED_LOADS, new)
+
+    return commit_batches(load_log, warehouse, LOAD_WINDOWS.name, add)

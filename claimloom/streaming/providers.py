@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,78 +14,66 @@ from claimloom.operators.history import UPDATE_ORDER
 from claimloom.operators.ordering import latest_per_key
 from claimloom.operators.star import provider_records
 from claimloom.plans import providers
+from claimloom.sources.scratch import materialize, scratch_scope
 from claimloom.sources.warehouse import Transaction, Warehouse
 from claimloom.streaming.sink import checkpointed, commit_batches
-from claimloom.tables import DIM_PROVIDER, PROVIDER_LATEST
+from claimloom.tables import DIM_PROVIDER, LATE_UPDATES, PROVIDER_LATEST
 
-# The names under which these streams keep their progress in the warehouse.
-_MERGED_RUNS = "provider_runs"
-_BUCKETS = "provider_latest_buckets"
+log = logging.getLogger(__name__)
 
-_MIN_BUCKETS = 8
+# Under this name the warehouse keeps the last batch that was begun and the last merged run.
+_MERGED_RUNS = "provider_runs"
 
 
 def merge_runs(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     """Merge the feed into the type 2 dimension, one transaction per ``run_date``.
 
-    The feed must deliver whole runs in date order. The dates of merged runs commit with their
-    versions, so a run that is replayed or delivered again is skipped.
+    The feed should deliver whole runs in date order. Rows that come after their run or a later one
+    was merged, or that name no run, are set aside in ``late_provider_updates``. Each commit holds
+    its batch number and run date, so a replayed batch resumes where it stopped.
     """
 
-    def merge(batch: DataFrame, _: int) -> None:
-        runs = latest_per_key(batch, ["npi", "run_date"], UPDATE_ORDER).persist()
-        try:
-            # At most one value per calendar day.
-            for (run_date,) in sorted(runs.select("run_date").distinct().collect()):
-                source = runs.where(F.col("run_date") == F.lit(run_date))
-                with warehouse.transaction() as tx:
-                    merged = tx.progress(_MERGED_RUNS) or []
-                    if str(run_date) in merged:
-                        continue
-                    if merged and str(run_date) < merged[-1]:
-                        raise ValueError(f"run {run_date} arrived after run {merged[-1]}")
-                    providers.merge(tx, source.drop("run_date", *UPDATE_ORDER), run_date)
-                    tx.record_progress(_MERGED_RUNS, [*merged, str(run_date)])
-        finally:
-            runs.unpersist()
+    @scratch_scope()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        begun, merged = warehouse.snapshot().progress(_MERGED_RUNS) or (None, str(date.min))
+        runs = materialize(latest_per_key(batch, ["npi", "run_date"], UPDATE_ORDER))
+        is_open = F.coalesce(F.col("run_date") > F.lit(merged).cast("date"), F.lit(False))
+        # At most one value per calendar day.
+        run_is_open = dict(runs.select("run_date", is_open).distinct().collect())
+        if begun != batch_id and not all(run_is_open.values()):
+            log.warning("batch %d has updates for closed runs; see %s", batch_id, LATE_UPDATES.name)
+            with warehouse.transaction() as tx:
+                tx.append(LATE_UPDATES, batch.where(~is_open))
+                _finish(tx, batch_id, merged)
+        for run_date in sorted(filter(run_is_open.get, run_is_open)):
+            source = runs.where(F.col("run_date") == F.lit(run_date))
+            with warehouse.transaction() as tx:
+                providers.merge(tx, source.drop("run_date", *UPDATE_ORDER), run_date)
+                _finish(tx, batch_id, str(run_date))
 
     records = provider_records(updates, ["run_date", *UPDATE_ORDER])
     return checkpointed(records, warehouse, _MERGED_RUNS).foreachBatch(merge)
 
 
-def upsert_latest(
-    warehouse: Warehouse, updates: DataFrame, bucket_rows: int = 1_000_000
-) -> DataStreamWriter:
+def upsert_latest(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     """Keep each npi's newest record, starting from the dimension's current rows.
 
-    A row remembers the update that it came from, so a stale update never overwrites it. The
-    table is hashed into buckets of about ``bucket_rows``, and a batch rewrites only its own.
+    A batch appends one row for each of its npis. A row remembers the update that it came from, and
+    the table shows the newest, so a stale update never overwrites another.
     """
-    buckets = _seed_latest(warehouse, bucket_rows)
+    with warehouse.transaction() as tx:
+        if not tx.has(PROVIDER_LATEST):
+            current = scd2.current(tx.read_or_empty(DIM_PROVIDER))
+            seed = latest_per_key(current, ["npi"], ["provider_key"])
+            tx.replace(PROVIDER_LATEST, seed.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None))))
 
     def upsert(tx: Transaction, batch: DataFrame, _: int) -> None:
-        touched = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
-        both = tx.read(PROVIDER_LATEST).where(F.col("bucket").isin(touched)).unionByName(batch)
-        newest = latest_per_key(both, ["npi"], UPDATE_ORDER)
-        tx.replace_partitions(PROVIDER_LATEST, touched, newest.hint("rebalance", "bucket"))
+        tx.append(PROVIDER_LATEST, PROVIDER_LATEST.resolve(batch))
 
-    records = provider_records(updates, UPDATE_ORDER).withColumn("bucket", _bucket(buckets))
+    records = provider_records(updates, UPDATE_ORDER)
     return commit_batches(records, warehouse, PROVIDER_LATEST.name, upsert)
 
 
-def _seed_latest(warehouse: Warehouse, bucket_rows: int) -> int:
-    """Fill the table unless an earlier start did, and return its number of buckets."""
-    with warehouse.transaction() as tx:
-        if not tx.has(PROVIDER_LATEST):
-            current = scd2.current(tx.read_or_empty(DIM_PROVIDER))
-            buckets = max(current.count() // bucket_rows, _MIN_BUCKETS)
-            seed = latest_per_key(current, ["npi"], ["provider_key"]).withColumns(
-                {**dict.fromkeys(UPDATE_ORDER, F.lit(None)), "bucket": _bucket(buckets)}
-            )
-            tx.replace(PROVIDER_LATEST, seed.hint("rebalance", "bucket"))
-            tx.record_progress(_BUCKETS, buckets)
-        return tx.progress(_BUCKETS)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("npi"), buckets).cast("int")
+def _finish(tx: Transaction, batch_id: int, last_run: str) -> None:
+    tx.merge_appends()
+    tx.record_progress(_MERGED_RUNS, [batch_id, last_run])

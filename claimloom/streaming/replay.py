@@ -8,17 +8,19 @@ caught up, as it does under a scheduler.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.sources.files import Location, file_stream
-from claimloom.sources.landing import LandingFolder, write_deliveries
-from claimloom.sources.scratch import scratch_folder
+from claimloom.functions.delimited import RELEASE_CSV, FileFormat
+from claimloom.plans.load import FollowUp
+from claimloom.sources.deliveries import Deliveries
+from claimloom.sources.files import file_stream
+from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.sink import run_stream
+from claimloom.streaming.claims import watch_folder
+from claimloom.streaming.sink import stream_session
 
 StreamingJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
@@ -32,43 +34,33 @@ def replay_rows(
     *,
     delivery: Column | None = None,
     waves: int = WAVES,
-    stateful: bool = False,
+    state_stores: int | None = None,
 ) -> None:
     """Stream all ``rows`` through ``job``.
 
     Rows with the same ``delivery`` arrive together, in the order of its text. Without one they
-    arrive in no particular order. ``stateful`` says that the job keeps streaming state.
+    arrive in no particular order. A job that keeps streaming state needs ``state_stores``.
     """
-    folder = scratch_folder(warehouse.spark, "replay")
-    held, watched = folder / "held", folder / "watched"
     if delivery is None:
         delivery = F.pmod(F.xxhash64(*rows.columns), waves)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held.path)
-    folder.remove_on_exit()
-    watched.make_folder()
-    stream = file_stream(warehouse.spark).schema(rows.schema).parquet(watched.path)
-    _deliver(job(warehouse, stream), held, watched, waves, stateful)
+    deliveries = Deliveries.of_rows(rows, delivery)
+    reader = file_stream(stream_session(warehouse.spark, state_stores)).schema(rows.schema)
+    writer = job(warehouse, reader.parquet(deliveries.folder.path))
+    for _ in deliveries.in_waves(waves):
+        writer.start().awaitTermination()
 
 
 def replay_files(
-    job: StreamingJob, warehouse: Warehouse, lines: DataFrame, *, waves: int = WAVES
-) -> None:
-    """Stream archived ``lines`` through ``job`` as CSV files that arrive in a landing folder."""
-    folder = scratch_folder(warehouse.spark, "replay")
-    held, watched = folder / "held", folder / "watched"
-    deliveries = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), waves))
-    write_deliveries(deliveries, held.path, grouped_by=["delivery"])
-    folder.remove_on_exit()
-    watched.make_folder()
-    stream = LandingFolder(warehouse.spark, watched.path).line_stream()
-    _deliver(job(warehouse, stream), held, watched, waves)
-
-
-def _deliver(
-    writer: DataStreamWriter, held: Location, watched: Location, waves: int, stateful: bool = False
-) -> None:
-    deliveries = held.names("delivery=*")
-    for first, end in pairwise(wave * len(deliveries) // waves for wave in range(waves + 1)):
-        for name in deliveries[first:end]:
-            (held / name).move_to(watched / name)
-        run_stream(watched.spark, writer, stateful=stateful)
+    warehouse: Warehouse,
+    lines: DataFrame,
+    then: FollowUp,
+    file_format: FileFormat = RELEASE_CSV,
+    waves: int = WAVES,
+) -> LandingFolder:
+    """Load archived ``lines`` as CSV files that arrive in a watched folder; return that folder."""
+    deliveries = Deliveries.of_lines(lines, F.pmod(F.xxhash64("file_name"), waves), file_format)
+    landing = LandingFolder(warehouse.spark, deliveries.folder.path, file_format)
+    writer = watch_folder(warehouse, landing, then)
+    for _ in deliveries.in_waves(waves):
+        writer.start().awaitTermination()
+    return landing

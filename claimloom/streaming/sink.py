@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.operators.ordering import latest_per_key
+from claimloom.session import sibling_session
+from claimloom.sources.scratch import scratch_scope
 from claimloom.sources.warehouse import Transaction, Warehouse
-from claimloom.tables import Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# The streams keep one state row per file or check, for which a few stores are plenty.
+STATE_STORES = 8
 
-# A cluster that grows on demand may have hardly any cores when a stream first starts.
-_MIN_STATE_STORES = 8
 
-
-def run_stream(spark: SparkSession, writer: DataStreamWriter, *, stateful: bool = False) -> None:
-    """Start a stream and wait until it ends.
+def stream_session(spark: SparkSession, state_stores: int | None) -> SparkSession:
+    """The session to read a stream in: ``spark``, or one of its own if the stream keeps state.
 
     Spark keeps one state store per shuffle partition and commits each in every batch, which is
-    slow in a session that is sized for the claims. A ``stateful`` stream gets at most one per
-    core. It copies the session's settings as it starts, so they are changed for that moment only.
+    slow in a session that is sized for the claims. A checkpoint keeps the number it started with.
     """
-    usual = spark.conf.get(_PARTITIONS)
-    if stateful:
-        cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_STORES)
-        spark.conf.set(_PARTITIONS, min(int(usual), cores))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
-    query.awaitTermination()
+    if state_stores is None:
+        return spark
+    return sibling_session(spark, {"spark.sql.shuffle.partitions": str(state_stores)})
 
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
@@ -61,10 +51,11 @@ def commit_batches(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as tx:
+        with scratch_scope(), warehouse.transaction() as tx:
             committed = tx.progress(name)
             if committed is None or batch_id > committed:
                 apply(tx, batch, batch_id)
+                tx.merge_appends()
                 tx.record_progress(name, batch_id)
             elif batch_id == committed:
                 # The stream's own state moves on only if the batch is computed.
@@ -76,17 +67,3 @@ def commit_batches(
                 )
 
     return checkpointed(stream, warehouse, name).foreachBatch(commit)
-
-
-def upsert_batches(
-    aggregate: DataFrame, warehouse: Warehouse, table: Table, keys: Sequence[str]
-) -> DataStreamWriter:
-    """A writer that mirrors a streaming aggregate in ``table``, replacing the changed groups."""
-
-    def upsert(tx: Transaction, changed: DataFrame, _: int) -> None:
-        # A union reads the batch once, so its stateful operators run once.
-        stored = tx.read_or_empty(table).withColumn("_fresh", F.lit(False))
-        both = stored.unionByName(table.conform(changed).withColumn("_fresh", F.lit(True)))
-        tx.replace(table, latest_per_key(both, keys, ["_fresh"]))
-
-    return commit_batches(aggregate, warehouse, table.name, upsert)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from claimloom.functions.numbers import WIDE_AMOUNT
+from claimloom.operators.ordering import latest_per_key, summed_per_key
+
 # The columns that spell out a prescriber's name, in whichever table. A rejected line may too.
 _NAME_COLUMNS = (
     "provider_name",
@@ -30,6 +34,9 @@ class Table:
     ``partition_by`` names a never-null number or flag whose values can be replaced one at a
     time. ``cluster_by`` names the columns by which every write orders the rows, and
     ``split_by`` those along which a cluster is cut if it fills several files.
+
+    A stream updates a table by appending changes, so that a batch costs what it brings. The table's
+    ``combine`` folds any of its rows into one per key, for readers and when folders are merged.
     """
 
     layer: str
@@ -38,6 +45,7 @@ class Table:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     split_by: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def ddl(self) -> str:
@@ -47,11 +55,19 @@ class Table:
     def partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
+    @property
+    def sort_columns(self) -> list[str]:
+        return [*self.partition_columns, *self.cluster_by]
+
     @property
     def name_columns(self) -> list[str]:
         """The columns that only privileged roles may read."""
         return [name for name in self.columns if name in _NAME_COLUMNS]
 
+    def resolve(self, stored: DataFrame) -> DataFrame:
+        """What the stored rows amount to."""
+        return self.conform(self.combine(stored)) if self.combine else stored
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Reduce ``rows`` to this table's columns, in their order and with their types."""
         return rows.selectExpr(
@@ -104,7 +120,8 @@ LOAD_REJECTS = Table(
     },
 )
 
-# batch_id is null unless a stream loaded the file.
+# batch_id is null unless a stream loaded the file. commit_no orders the entries whatever the clocks
+# said, and is null in an adopted log.
 LOAD_LOG = Table(
     "raw",
     "load_log",
@@ -118,6 +135,7 @@ LOAD_LOG = Table(
         "first_error_line": "bigint",
         "loaded_at": "timestamp",
         "batch_id": "bigint",
+        "commit_no": "bigint",
     },
 )
 
@@ -189,8 +207,20 @@ PROVIDER_HISTORY = Table(
 PROVIDER_LATEST = Table(
     "analytics",
     "provider_latest",
-    {**_PROVIDER, "changed_at": "timestamp", "update_id": "bigint", "bucket": "int"},
-    partition_by="bucket",
+    {**_PROVIDER, "changed_at": "timestamp", "update_id": "bigint"},
+    combine=partial(latest_per_key, keys=["npi"], order=["changed_at", "update_id"]),
+)
+
+# Updates that came after their run had been merged.
+LATE_UPDATES = Table(
+    "staging", "late_provider_updates", {**PROVIDER_LATEST.columns, "run_date": "date"}
+)
+
+# Where the versions went that a repair removed; kept_key is null if none took their place.
+RETIRED_KEYS = Table(
+    "analytics",
+    "retired_provider_keys",
+    {"retired_key": "bigint", "kept_key": "bigint", "npi": "bigint", "reason": "string"},
 )
 
 DIM_DRUG = Table(
@@ -235,6 +265,7 @@ SPEND_SUMMARY = Table(
     },
 )
 
+# The whole cost is exact_cost plus vast_cost, which is 0 unless some amount was absurdly large.
 LIVE_TOTALS = Table(
     "analytics",
     "live_totals",
@@ -244,8 +275,10 @@ LIVE_TOTALS = Table(
         "fact_rows": "bigint",
         "brand_claims": "bigint",
         "generic_claims": "bigint",
-        "total_cost": "double",
+        "exact_cost": WIDE_AMOUNT,
+        "vast_cost": "double",
     },
+    combine=partial(summed_per_key, keys=["state", "specialty"]),
 )
 
 DQ_RESULTS = Table(
@@ -272,8 +305,12 @@ LIVE_SCORECARD = Table(
     "analytics",
     "live_scorecard",
     {**DQ_RESULTS.columns, "results_seen": "bigint", "last_pass_at": "timestamp"},
+    combine=partial(latest_per_key, keys=["check_name"], order=["results_seen"]),
 )
 
+# The log entries that the load windows have counted, each as its time and a digest of the rest.
+COUNTED_LOADS = Table("staging", "counted_loads", {"loaded_at": "timestamp", "digest": "binary"})
+
 LOAD_WINDOWS = Table(
     "analytics",
     "load_windows",
@@ -285,6 +322,7 @@ LOAD_WINDOWS = Table(
         "rows_loaded": "bigint",
         "rows_rejected": "bigint",
     },
+    combine=partial(summed_per_key, keys=["window_start", "table_name"]),
 )
 
 ALL_TABLES = (
@@ -300,6 +338,8 @@ ALL_TABLES = (
     DIM_PROVIDER_COMPACT,
     PROVIDER_HISTORY,
     PROVIDER_LATEST,
+    LATE_UPDATES,
+    RETIRED_KEYS,
     DIM_DRUG,
     FCT_CLAIMS,
     SPEND_SUMMARY,
@@ -307,5 +347,6 @@ ALL_TABLES = (
     DQ_RESULTS,
     DQ_FILE_RESULTS,
     LIVE_SCORECARD,
+    COUNTED_LOADS,
     LOAD_WINDOWS,
 )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimloom.session import build_session
 from claimloom.sources.warehouse import Warehouse
-from tests import odd_extracts
-from tests.support import NO_BROADCAST, configured
+from tests import handwritten, odd_extracts
+from tests.support import NO_BROADCAST, configured, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +45,20 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every Parquet table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """The smallest shared extracts plus odd rows, with a third of the claims on one npi."""
@@ -52,3 +69,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def empty_dir(spark, tmp_path_factory) -> str:
     """Extracts without any row."""
     return odd_extracts.write_empty(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a query on the rows that are given for its extracts by name."""
+    return partial(handwritten.run_on, spark, tmp_path)

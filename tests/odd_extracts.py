@@ -161,6 +161,7 @@ def _landing_lines() -> list[tuple]:
     ]
     files = {
         "sub dir/a+b%20=c [1]*é.csv": [HEADER, *awkward],
+        "заявки請求" * 25: [HEADER, sound, "not a record"],
         "_hidden.csv": [sound, sound, sound],
         "blank header.csv": ["", sound],
         "header only.csv": [HEADER],

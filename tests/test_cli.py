@@ -14,8 +14,8 @@ from claimloom.functions.masking import NAME_MASK
 from claimloom.operators import audits, history
 from claimloom.plans import views
 from claimloom.settings import Settings
-from claimloom.sources.extracts import DQ_LOG
-from tests.support import configured, csv_line, deliver, tuples, utc, write_extract
+from claimloom.sources.extracts import DQ_LOG, PROVIDER_UPDATES
+from tests.support import HEADER, configured, csv_line, deliver, tuples, utc, write_extract
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def test_a_warehouse_through_two_releases(spark, warehouse, run, tmp_path, capsy
         ("NY", date(2025, 7, 1)),
     ]
     assert run("check", "--gate") == 1
-    assert warehouse.read(tables.DQ_RESULTS).count() == 9
+    assert warehouse.read(tables.DQ_RESULTS).count() == 4 * 3
 
     report = f"SELECT provider_name, total_spend FROM {views.TOP_PRESCRIBERS.name}"
     capsys.readouterr()
@@ -121,14 +121,80 @@ def test_a_followed_folder_is_taken_up_where_it_was_left(spark, warehouse, run,
         folder.mkdir(parents=True)
         write_extract(folder, DQ_LOG, [("costs", "fact", 1, 0, None, status, utc(2026, 7, day))])
         with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
-            assert run("follow", "scorecard", tmp_path / "results") == 0
+            assert run("follow", "scorecard", tmp_path / "results", "--state-stores", 3) == 0
             assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     state_stores = Path(warehouse.root.path).glob("_streams/*/state/0/[0-9]*")
-    assert len(list(state_stores)) == 8
+    assert len(list(state_stores)) == 3
     score = warehouse.read(tables.LIVE_SCORECARD).select("status", "results_seen", "last_pass_at")
     assert tuples(score) == [("FAIL", 2, utc(2026, 7, 1))]
 
 
+def test_a_watch_with_quarantine_gets_past_a_repeated_header(warehouse, run, tmp_path):
+    deliver(tmp_path / "landing", "glued.csv", csv_line(), HEADER, csv_line())
+    assert run("watch", tmp_path / "landing") == 1
+    deliver(tmp_path / "landing", "later.csv", csv_line())
+    assert run("watch", tmp_path / "landing", "--quarantine") == 0
+    assert warehouse.read(tables.STG_CLAIMS).count() == 3
+    assert tuples(warehouse.read(tables.QUARANTINED_CLAIMS).select("file_name")) == [("glued.csv",)]
+
+
+def test_a_load_reports_every_file_and_checks_its_delivery(warehouse, run, tmp_path, capsys):
+    for number in range(25):
+        deliver(tmp_path / "landing", f"{number}.csv", csv_line(tot_drug_cst=str(number - 1)))
+    assert run("load", tmp_path / "landing") == 0
+    assert capsys.readouterr().out.count("\tLOADED\t") == 25
+    assert tuples(warehouse.read(tables.DQ_RESULTS)["check_name", "records_checked", "status"]) == [
+        ("negative_drug_cost_delivery", 25, "FAIL"),
+        ("null_npi_rate_delivery", 25, "PASS"),
+        ("raw_to_staging_row_reconciliation_delivery", 25, "PASS"),
+    ]
+
+
+def test_every_loader_takes_a_stored_format(spark, warehouse, run, tmp_path):
+    line = csv_line(tot_benes="n/a").replace(",", "|")
+    options = ("--delimiter", "|", "--header-lines", 2, "--null-words", "", "n/a")
+    assert run("define-format", "piped", *options) == 0
+    for command in ("build", "load", "watch"):
+        deliver(tmp_path / "landing", f"{command}.csv", "a second header", line)
+        assert run(command, tmp_path / "landing", "--format", "piped") == 0
+    assert run("load", tmp_path / "landing", "--format", "unknown") == 1
+    assert warehouse.read(tables.LOAD_REJECTS).isEmpty()
+
+    statement = "SELECT tot_benes FROM raw_claims"
+    assert run("sql", statement, "--rows", 1, "--output", tmp_path / "out") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(None,)] * 3
+
+
+def test_corrections_are_versioned_by_a_merge_that_does_not_restage(warehouse, run, tmp_path):
+    deliver(tmp_path / "landing", "a.csv", csv_line(prscrbr_npi="7"))
+    assert run("load", tmp_path / "landing", "--then", "load-year", "--run-date", "2026-07-01") == 0
+    update = {"update_id": 1, "npi": 7, "state": "CA", "changed_at": utc(2026, 7, 2)}
+    write_extract(tmp_path, PROVIDER_UPDATES, [update])
+    assert run("correct", "--npi", 7) == 1
+    assert run("correct", "--npi", 7, "--set", "specialty=Urology") == 0
+    assert run("correct", "--updates", PROVIDER_UPDATES.path(tmp_path)) == 0
+    assert run("merge", "--run-date", "2026-07-03") == 0
+    versions = warehouse.read(tables.DIM_PROVIDER).select("is_current", "state", "specialty")
+    assert tuples(versions) == [(False, "NY", "Cardiology"), (True, "CA", "Urology")]
+
+
+@pytest.mark.parametrize(("options", "versions"), [([], 2), (["--reseed"], 1)])
+def test_a_withdrawn_file_is_gone_and_can_load_again(warehouse, run, tmp_path, options, versions):
+    deliver(tmp_path / "landing", "right.csv", csv_line())
+    deliver(tmp_path / "landing", "wrong.csv", csv_line(prscrbr_state_abrvtn="CA"), "broken")
+    assert run("load", tmp_path / "landing", "--then", "rebuild") == 0
+    assert run("withdraw", "wrong.csv", *options) == 0
+    assert tuples(warehouse.read(tables.FCT_CLAIMS).select("state")) == [("NY",)]
+    assert warehouse.read(tables.DIM_PROVIDER).count() == versions
+    assert warehouse.read(tables.LOAD_REJECTS).isEmpty()
+
+    version = warehouse.snapshot().version
+    assert run("withdraw", "wrong.csv", *options) == 0
+    assert warehouse.snapshot().version == version
+    assert run("load", tmp_path / "landing") == 0
+    assert warehouse.read(tables.RAW_CLAIMS).count() == 2
+
+
 def test_settings_come_from_arguments_before_the_session(spark):
     with pytest.raises(ValueError, match="spark.claimloom.warehouse"):
         Settings.from_session(spark)

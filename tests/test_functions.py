@@ -113,7 +113,7 @@ def test_lines_are_read_as_a_strict_csv_reader_reads_them(spark, delimiter):
     line = F.col("value")
     sound = delimited.has_fields(line, 3, delimiter)
     fields = F.when(sound, delimited.read_fields(line, ["a", "b", "c"], delimiter))
-    values = F.array("fields.a", "fields.b", "fields.c")
+    values = F.array(*(delimited.field_value(F.col(f"fields.{name}")) for name in "abc"))
     rows = frame(spark, "value string", [(line,) for line in lines]).withColumn("fields", fields)
     counted = delimited.field_count(line, delimiter)
     read = rows.select(line, counted, F.when(sound, values)).collect()

@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators import reports
+from claimloom.operators import reports, star
+from claimloom.plans import facts
 from claimloom.queries.star import SCAN_TARGET, clustered_scan_fraction
 from claimloom.sources.extracts import CLAIM_HISTORY
-from claimloom.sources.layout import clustered, file_count
+from claimloom.sources.layout import clustered, file_count, measure_scan
+from claimloom.tables import DIM_DRUG, DIM_PROVIDER, FCT_CLAIMS, STG_CLAIMS, Table
 from tests.support import configured, physical_plan, tuples, write_extract
 
 
+def generated(spark, table: Table, size: int, **columns: str):
+    """Rows of a table whose columns are expressions of ``id``, or null."""
+    values = {name: F.expr(columns.get(name, "NULL")) for name in table.columns}
+    return table.conform(spark.range(size).withColumns(values))
+
+
+def stored_files(rows) -> list[pq.FileMetaData]:
+    return [pq.read_metadata(urlsplit(name).path) for name in rows.inputFiles()]
+
+
 def test_clustering_brings_a_slice_below_the_scan_target(spark, tmp_path):
+    # Whole pages are read, so a table of only a hundred pages would miss the target.
     states = ["NY", None, "", *(f"S{number}" for number in range(20))]
     specialties = ["Internal Medicine", None, "A/B", "Oncology", "Urology"]
     rows = [
         (n, 1, states[n % 23], specialties[n % 5], 1, 1, 1.0, 1, 2024 + n % 2)
-        for n in range(46_000)
+        for n in range(230_000)
     ]
     write_extract(tmp_path, CLAIM_HISTORY, rows)
 
     layouts = {row.layout: row for row in clustered_scan_fraction(spark, str(tmp_path)).collect()}
 
     for row in layouts.values():
-        assert (row.table_rows, row.rows_matched) == (46_000, 400)
+        assert (row.table_rows, row.rows_matched) == (230_000, 2000)
         assert row.rows_matched <= row.rows_read == round(row.scan_fraction * row.table_rows)
     assert layouts["unclustered"].scan_fraction == 1 and not layouts["unclustered"].meets_target
     assert layouts["clustered"].scan_fraction < SCAN_TARGET and layouts["clustered"].meets_target
@@ -52,3 +69,41 @@ def test_a_slice_is_filtered_in_the_scan_and_reads_few_columns(spark, odd_dir):
         plan = physical_plan(totals)
     assert "EqualTo(state,NY), EqualTo(specialty,Mail)" in plan
     assert "struct<state:string,specialty:string,claim_count:bigint,total_drug_cost:double>" in plan
+
+
+@pytest.mark.parametrize("size", [3_000, 300_000])
+def test_pages_and_row_groups_do_not_depend_on_the_size_of_the_table(spark, warehouse, size):
+    rows = generated(spark, FCT_CLAIMS, size, state="lpad(id, 6, '0')", reporting_year="2026")
+    with warehouse.transaction() as tx:
+        facts.store_clustered(tx, rows)
+    fact = warehouse.read(FCT_CLAIMS)
+    assert {file.num_row_groups for file in stored_files(fact)} == {1}
+    assert measure_scan(fact, F.col("state") == "000700").rows_read == 500
+
+
+@pytest.mark.parametrize("broadcast_limit", ["32m", "-1"])
+def test_the_fact_is_counted_once_and_joined_once(spark, warehouse, written_plans, broadcast_limit):
+    drug, hot = {"drug_name": "'A'", "generic_name": "id % 2"}, "if(id % 3 = 0, 7, id % 2000)"
+    practice = {"state": "nullif(id % 10, 0)", "specialty": "id % 3", "is_current": "true"}
+    claims = generated(spark, STG_CLAIMS, 60_000, npi=hot, claim_count="id", **drug)
+    with warehouse.transaction() as tx:
+        tx.replace(STG_CLAIMS, claims)
+        tx.replace(DIM_DRUG, generated(spark, DIM_DRUG, 2, drug_key="id", **drug))
+        tx.replace(DIM_PROVIDER, generated(spark, DIM_PROVIDER, 2100, npi="id % 1990", **practice))
+    written_plans.clear()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.shuffle.partitions": "10",
+    }
+    with configured(spark, settings), warehouse.transaction() as tx:
+        facts.replace_year(tx, 2026)
+
+    counting, joining = [plan for plan in written_plans if STG_CLAIMS.name in plan]
+    assert counting.count(STG_CLAIMS.name) == joining.count(STG_CLAIMS.name) == 1
+    assert "claim_count" not in counting and "rangepartitioning" not in joining
+    assert ("_salt" in joining) == (broadcast_limit == "-1")
+    fact = warehouse.read(FCT_CLAIMS)
+    plain = star.claim_fact(*map(warehouse.read, (STG_CLAIMS, DIM_DRUG, DIM_PROVIDER)), 2026)
+    assert tuples(fact) == tuples(plain)
+    assert max(file.num_rows for file in stored_files(fact)) < fact.count() / 8
+    assert measure_scan(fact, reports.in_slice("4", "2")).fraction < SCAN_TARGET

@@ -6,6 +6,7 @@ import gzip
 
 import pytest
 
+from claimloom.functions.delimited import FileFormat
 from claimloom.plans import load
 from claimloom.queries.release import ENGINEER
 from claimloom.sources.landing import LandingFolder, write_deliveries
@@ -14,8 +15,15 @@ from tests.support import HEADER, assert_same_rows, configured, csv_line, delive
 
 REPORT = ("file_name", "status", "row_parsed", "row_count", "error_count", "first_error_line")
 
+SEMICOLONS = FileFormat("semicolons", ";")
 
-def test_every_line_is_loaded_or_rejected_with_its_reason(warehouse, tmp_path):
+
+@pytest.fixture
+def folder(spark, tmp_path) -> LandingFolder:
+    return LandingFolder(spark, str(tmp_path / "landing"))
+
+
+def test_every_line_is_loaded_or_rejected_with_its_reason(warehouse, folder, tmp_path):
     landing = tmp_path / "landing"
     short, long, broken = csv_line()[:-1], csv_line() + ",", csv_line(brnd_name='"Zor"vax')
     deliver(landing, "mixed.csv", csv_line(brnd_name='"Zor, vax"'), short, "", broken, long)
@@ -25,7 +33,7 @@ def test_every_line_is_loaded_or_rejected_with_its_reason(warehouse, tmp_path):
     (landing / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line()}".encode()))
 
     with warehouse.transaction() as tx:
-        load.reload_folder(tx, str(landing))
+        load.reload_folder(tx, folder)
 
     assert_same_rows(
         warehouse.read(RAW_CLAIMS).select("file_name", "brnd_name", "ge65_tot_benes"),
@@ -57,7 +65,7 @@ def test_every_line_is_loaded_or_rejected_with_its_reason(warehouse, tmp_path):
     )
 
 
-def test_a_large_file_is_read_in_splits_and_keeps_its_line_numbers(spark, warehouse, tmp_path):
+def test_a_large_file_read_in_splits_keeps_its_line_numbers(spark, warehouse, folder, tmp_path):
     lines = [f"bad {number}" if number % 97 == 0 else csv_line() for number in range(2, 1000)]
     deliver(tmp_path / "landing", "large.csv", *lines)
     small_splits = {
@@ -65,7 +73,7 @@ def test_a_large_file_is_read_in_splits_and_keeps_its_line_numbers(spark, wareho
         "spark.sql.execution.arrow.maxRecordsPerBatch": "32",
     }
     with configured(spark, small_splits), warehouse.transaction() as tx:
-        added = load.reload_folder(tx, str(tmp_path / "landing"))
+        added = load.reload_folder(tx, folder)
     assert len(warehouse.read(RAW_CLAIMS).inputFiles()) > 5
     assert added.rows.count() == 988
     assert tuples(warehouse.read(LOAD_REJECTS, ENGINEER).select("line_no", "line")) == [
@@ -73,7 +81,7 @@ def test_a_large_file_is_read_in_splits_and_keeps_its_line_numbers(spark, wareho
     ]
 
 
-def test_archived_lines_survive_the_trip_through_a_landing_folder(spark, warehouse, tmp_path):
+def test_archived_lines_survive_a_trip_through_a_landing_folder(spark, warehouse, folder, tmp_path):
     rows = [
         (name, number, f' "{name}" \\ {number} ' if number % 5 else "")
         for name, size in {"huge.csv": 45, "_odd/../é %41+.csv": 3}.items()
@@ -83,41 +91,94 @@ def test_archived_lines_survive_the_trip_through_a_landing_folder(spark, warehou
     write_deliveries(lines, str(tmp_path / "landing"), piece_lines=10)
     assert LandingFolder(spark, str(tmp_path / "landing")).files().count() == 6
     with warehouse.transaction() as tx:
-        load.reload_folder(tx, str(tmp_path / "landing"))
+        load.reload_folder(tx, folder)
     rejects = warehouse.read(LOAD_REJECTS, ENGINEER).select(*lines.columns)
     assert_same_rows(rejects, [row for row in rows if row[1] > 1])
 
 
-def test_only_new_and_failed_files_are_loaded_even_after_a_stop(warehouse, tmp_path, monkeypatch):
+def test_only_new_and_failed_files_are_loaded_even_after_a_stop(
+    warehouse, folder, tmp_path, monkeypatch
+):
     landing = tmp_path / "landing"
     deliver(landing, "first [1].csv", csv_line())
     deliver(landing, "repaired.csv", "not a record")
-    load.load_new_files(warehouse, str(landing))
+    load.load_new_files(warehouse, folder)
     deliver(landing, "repaired.csv", csv_line(), csv_line())
     deliver(landing, "second.csv", csv_line())
 
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(load.ingest, "load_log_entries", None)
-        load.load_new_files(warehouse, str(landing))
-    report = load.load_new_files(warehouse, str(landing))
+        load.load_new_files(warehouse, folder)
+    report = load.load_new_files(warehouse, folder)
 
     assert dict(tuples(report["file_name", "row_count"])) == {"repaired.csv": 2, "second.csv": 1}
     version = warehouse.snapshot().version
-    assert load.load_new_files(warehouse, str(landing)).isEmpty()
+    assert load.load_new_files(warehouse, folder).isEmpty()
     assert warehouse.snapshot().version == version
     assert warehouse.read(RAW_CLAIMS).count() == 4
 
 
-def test_a_failed_file_is_loaded_with_its_own_delimiter(warehouse, tmp_path):
+def test_a_failed_file_is_loaded_with_its_own_delimiter(warehouse, folder, tmp_path):
     line = csv_line(brnd_name='"Zor,vax"', gnrc_name="null").replace(",", ";")
     deliver(tmp_path / "landing", "commas.csv", csv_line())
     deliver(tmp_path / "landing", "semicolons.csv", line, "a;b")
-    load.load_new_files(warehouse, str(tmp_path / "landing"))
-    report = load.load_new_files(warehouse, str(tmp_path / "landing"), ";")
+    load.load_new_files(warehouse, folder)
+    report = load.load_new_files(warehouse, LandingFolder(folder.spark, folder.path, SEMICOLONS))
 
     assert tuples(report.select(*REPORT)) == [("semicolons.csv", "PARTIALLY_LOADED", 2, 1, 1, 3)]
     assert_same_rows(
         warehouse.read(RAW_CLAIMS).select("brnd_name", "gnrc_name"),
         [("Zorvax", "Zorvastatin"), ("Zor;vax", None)],
     )
-    assert tuples(warehouse.read(LOAD_REJECTS).select("field_count")) == [(1,), (1,), (2,)]
+    assert tuples(warehouse.read(LOAD_REJECTS).select("field_count")) == [(2,)]
+
+
+def test_retries_replace_a_files_rejects_and_leave_those_of_others(warehouse, folder, tmp_path):
+    deliver(tmp_path / "landing", "partial.csv", csv_line(), "short")
+    deliver(tmp_path / "landing", "failed.csv", "a;b", "c;d")
+    for _ in range(2):
+        load.load_new_files(warehouse, folder)
+        rejects = warehouse.read(LOAD_REJECTS).select("file_name", "line_no")
+        assert tuples(rejects) == [("failed.csv", 2), ("failed.csv", 3), ("partial.csv", 3)]
+
+
+def test_a_late_file_is_loaded_though_the_last_release_had_its_name(spark, warehouse, tmp_path):
+    old, new = (LandingFolder(spark, str(tmp_path / year)) for year in ("2025", "2026"))
+    deliver(tmp_path / "2025", "part2.csv", csv_line())
+    load.load_new_files(warehouse, old)
+    deliver(tmp_path / "2026", "part1.csv", csv_line())
+    with warehouse.transaction() as tx:
+        load.reload_folder(tx, new)
+    deliver(tmp_path / "2026", "part2.csv", csv_line())
+    load.load_new_files(warehouse, new)
+    loaded = warehouse.read(RAW_CLAIMS).select("file_name")
+    assert tuples(loaded) == [("part1.csv",), ("part2.csv",)]
+
+
+def test_hidden_deliveries_are_logged_as_skipped_once(warehouse, folder, tmp_path):
+    hidden = [".early.csv", "_late.csv", "_old", "june/_part.csv"]
+    for name in (".early.csv", "_late.csv", "_old/_a.csv", "june/_part.csv", "_SUCCESS", "a.csv"):
+        deliver(tmp_path / "landing", name, csv_line())
+    report = load.load_new_files(warehouse, folder).select("status", "file_name")
+    assert tuples(report) == [("LOADED", "a.csv"), *(("SKIPPED", name) for name in hidden)]
+    assert load.load_new_files(warehouse, folder).isEmpty()
+
+
+def test_many_files_load_in_chunks_and_in_one_commit(warehouse, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "_FILES_AT_ONCE", 2)
+    for number in range(3):
+        deliver(tmp_path / "landing", f"{number}.csv", csv_line())
+    assert load.load_new_files(warehouse, folder).count() == 3
+    assert (warehouse.read(RAW_CLAIMS).count(), warehouse.snapshot().version) == (3, 1)
+
+
+@pytest.mark.parametrize("header_lines", [0, 2])
+def test_a_format_sets_the_header_lines_and_null_words(spark, warehouse, tmp_path, header_lines):
+    lines = [csv_line(brnd_name='"-"', gnrc_name="NULL")] * 299 + ["broken"]
+    deliver(tmp_path / "landing", "large.csv", *lines[1:], header=lines[0])
+    file_format = FileFormat("dashes", header_lines=header_lines, null_words=["-"])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        load.load_new_files(warehouse, LandingFolder(spark, str(tmp_path / "landing"), file_format))
+    values = warehouse.read(RAW_CLAIMS).select("brnd_name", "gnrc_name", "ge65_tot_benes")
+    assert tuples(values) == [(None, "NULL", "")] * (299 - header_lines)
+    assert tuples(warehouse.read(LOAD_REJECTS).select("line_no")) == [(300,)]

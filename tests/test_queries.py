@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from claimloom.queries import (
     estimates_sql,
     loading,
     loading_sql,
+    operations,
+    operations_sql,
     providers,
     providers_sql,
     quality,
@@ -71,6 +75,11 @@ EXPECTED = {
     providers.provider_masking_by_role: providers_sql.DIMENSION_BY_ROLE,
     refresh.scheduled_refresh: refresh_sql.ROWS_PER_NPI_AFTER_REFRESH,
     refresh.refresh_rollback_restart: refresh_sql.ROWS_AFTER_EACH_ATTEMPT,
+    operations.checks_after_every_load: operations_sql.SCORECARD_AFTER_EACH_LOAD,
+    operations.release_rollover: operations_sql.VOLUME_AFTER_TWO_RELEASES,
+    operations.live_views_across_commit: operations_sql.VIEW_TOTALS_AROUND_YEAR_LOAD,
+    operations.staging_corrections_merge: operations_sql.DIMENSION_AFTER_CORRECTIONS,
+    operations.delivery_backout: operations_sql.FACT_AROUND_WITHDRAWAL,
     quality.dq_scorecard: quality_sql.SCORECARD,
     quality.dq_failure_streaks: quality_sql.FAILURE_STREAKS,
     quality.row_loss_waterfall: quality_sql.LOSS_WATERFALL,
@@ -148,11 +157,11 @@ def _name(query) -> str:
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=_name)
-def test_odd_rows(spark, odd_dir, query):
+def test_odd_rows(spark, odd_dir, written_plans, query):
     result = query(spark, odd_dir)
     assert_matches_sql(result, EXPECTED[query], odd_dir)
-    plan = physical_plan(result)
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    for plan in (*written_plans, physical_plan(result)):
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("query", JOINING, ids=_name)

@@ -11,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimloom import tables
-from claimloom.sources.extracts import PROVIDER_UPDATES, RAW_CLAIMS, Extract
+from claimloom.plans import jobs
+from claimloom.queries.release import settings_for
+from claimloom.sources.extracts import LOAD_LOG, PROVIDER_UPDATES, RAW_CLAIMS, Extract
 from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import claims, monitoring, providers
@@ -60,37 +62,46 @@ def crash(warehouse: FlakyWarehouse, writer) -> None:
         catch_up(writer)
 
 
-def update(update_id: int, state: str, day: int, run_month: int) -> tuple:
+def watch(warehouse: Warehouse, tmp_path: Path, **options):
+    landing = LandingFolder(warehouse.spark, str(tmp_path / "landing"))
+    staging = jobs.follow_up("stage", settings_for(warehouse))
+    return claims.watch_folder(warehouse, landing, staging, **options)
+
+
+def update(update_id: int, state: str, day: int, run_month: int, npi: int = 1) -> tuple:
     changed_at, run_date = utc(2026, 7, day), date(2026, run_month, 1)
-    return (update_id, 1, "Quill", None, None, state, "Cardiology", changed_at, run_date)
+    return (update_id, npi, "Quill", None, None, state, "Cardiology", changed_at, run_date)
 
 
 def test_a_replayed_file_is_loaded_once(spark, warehouse, tmp_path):
     deliver(tmp_path / "landing", "a.csv", csv_line(), csv_line(), "a broken line")
-    lines = LandingFolder(spark, str(tmp_path / "landing")).line_stream()
-    crash(warehouse, claims.load_and_stage(warehouse, lines))
+    crash(warehouse, watch(warehouse, tmp_path))
     deliver(tmp_path / "landing", "b.csv", csv_line())
-    catch_up(claims.load_and_stage(warehouse, lines))
+    catch_up(watch(warehouse, tmp_path))
     version = warehouse.snapshot().version
-    catch_up(claims.load_and_stage(warehouse, lines))
+    catch_up(watch(warehouse, tmp_path))
 
     assert warehouse.snapshot().version == version
     for table in (tables.RAW_CLAIMS, tables.STG_CLAIMS):
         per_file = warehouse.read(table).groupBy("file_name").count()
         assert tuples(per_file) == [("a.csv", 2), ("b.csv", 1)]
     assert warehouse.read(tables.LOAD_REJECTS).count() == 1
+    assert warehouse.read(tables.DQ_RESULTS).count() == 2 * 3
 
 
-def test_a_long_stream_merges_the_files_of_its_load_log(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(claims, "_BATCHES_PER_LOG_REWRITE", 2)
+def test_a_long_stream_keeps_few_folders_and_no_scratch(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimloom.sources.warehouse._FOLDERS_PER_MERGE", 2)
     for name in ("a.csv", "b.csv"):
-        deliver(tmp_path / "landing", name, csv_line())
-    lines = LandingFolder(spark, str(tmp_path / "landing")).line_stream(max_files_per_batch=1)
-    catch_up(claims.load_and_stage(warehouse, lines))
+        deliver(tmp_path / "landing", name, csv_line(), "a broken line")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    catch_up(watch(warehouse, tmp_path, max_files_per_batch=1))
 
-    log = warehouse.read(tables.LOAD_LOG)
-    assert tuples(log.select("batch_id")) == [(0,), (1,)]
-    assert len(log.inputFiles()) == 1
+    assert set(scratch.iterdir()) == before
+    for table in (tables.RAW_CLAIMS, tables.STG_CLAIMS, tables.LOAD_REJECTS, tables.LOAD_LOG):
+        rows = warehouse.read(table)
+        assert tuples(rows.select("file_name")) == [("a.csv",), ("b.csv",)]
+        assert len(rows.inputFiles()) == 1
 
 
 def test_a_replayed_batch_is_checked_and_logged_once(spark, warehouse, tmp_path):
@@ -113,10 +124,43 @@ def test_a_batch_of_two_runs_resumes_between_them(spark, warehouse, tmp_path):
     catch_up(providers.merge_runs(warehouse, feed.stream))
     versions = warehouse.read(tables.DIM_PROVIDER).select("provider_key", "state", "is_current")
     assert tuples(versions) == [(1, "NY", False), (2, "CA", True)]
+    assert not warehouse.snapshot().has(tables.LATE_UPDATES)
+
+
+def test_rows_for_a_closed_run_are_set_aside_once(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, PROVIDER_UPDATES)
+    feed.send(update(1, "NY", 5, 9))
+    catch_up(providers.merge_runs(warehouse, feed.stream))
+    feed.send(update(2, "CA", 5, 9, npi=2), update(3, "TX", 7, 8), update(4, "WA", 9, 10))
+    crash(warehouse, providers.merge_runs(warehouse, feed.stream))
+    catch_up(providers.merge_runs(warehouse, feed.stream))
+
+    assert tuples(warehouse.read(tables.LATE_UPDATES).select("update_id")) == [(2,), (3,)]
+    assert tuples(warehouse.read(tables.DIM_PROVIDER).select("state")) == [("NY",), ("WA",)]
 
-    feed.send(update(3, "TX", 7, 9))
-    with pytest.raises(StreamingQueryException, match="2026-09-01 arrived after run 2026-10-01"):
-        catch_up(providers.merge_runs(warehouse, feed.stream))
+
+def test_a_batch_of_updates_writes_only_its_own_rows(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, PROVIDER_UPDATES)
+    for size, day in ((1000, 1), (60, 2)):
+        before = warehouse.snapshot()
+        feed.send(*(update(npi, f"S{day}", day, 8, npi) for npi in range(size)))
+        catch_up(providers.upsert_latest(warehouse, feed.stream))
+        assert warehouse.snapshot().written_since(before, tables.PROVIDER_LATEST).count() == size
+    states = warehouse.read(tables.PROVIDER_LATEST).groupBy("state").count()
+    assert tuples(states) == [("S1", 940), ("S2", 60)]
+
+
+def test_a_log_entry_counts_once_across_batches_without_streaming_state(spark, warehouse, tmp_path):
+    entry = ("a.csv", "raw_claims", "LOADED", 5, None, None, utc(2026, 7, 1, 1))
+    feed = Feed(spark, tmp_path, LOAD_LOG)
+    feed.send(entry, entry)
+    crash(warehouse, monitoring.load_windows(warehouse, feed.stream))
+    feed.send(entry, ("b.csv", *entry[1:]))
+    catch_up(monitoring.load_windows(warehouse, feed.stream))
+
+    windows = [(utc(2026, 7, 1, hour), "raw_claims", 2, 0, 10, 0) for hour in (0, 1)]
+    assert tuples(warehouse.read(tables.LOAD_WINDOWS)) == windows
+    assert not list(Path(warehouse.root.path).glob("_streams/*/state"))
 
 
 def test_a_stale_update_does_not_overwrite_a_newer_one(spark, warehouse, tmp_path):

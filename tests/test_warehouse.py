@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.masking import NAME_MASK, Mask
 from claimloom.plans.providers import mask_names
 from claimloom.sources.scratch import materialize
-from claimloom.sources.warehouse import ConcurrentChange, MissingTable, Warehouse
+from claimloom.sources.warehouse import MissingTable, Warehouse
 from claimloom.tables import DIM_DRUG, DIM_PROVIDER_FLAT, FCT_CLAIMS, RAW_CLAIMS
 from tests.support import frame, physical_plan, raw_frame, raw_row, tuples
 
@@ -55,7 +55,7 @@ def test_a_failed_transaction_removes_its_own_files_and_nothing_else(spark, ware
     assert list((tmp_path / "outside").glob("*.parquet"))
 
 
-def test_earlier_versions_stay_readable_until_they_are_retired(spark, warehouse):
+def test_earlier_versions_stay_readable(spark, warehouse):
     for key in (1, 2):
         with warehouse.transaction() as tx:
             tx.replace(DIM_DRUG, drugs(spark, key))
@@ -63,7 +63,6 @@ def test_earlier_versions_stay_readable_until_they_are_retired(spark, warehouse)
         tx.drop(DIM_DRUG)
     assert not warehouse.snapshot().has(DIM_DRUG)
     assert keys(warehouse.snapshot(1).read(DIM_DRUG)) == [1]
-    assert warehouse.superseded_folders(keep_versions=2) == warehouse.snapshot(1).own_folders()
 
 
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
@@ -90,19 +89,32 @@ def test_an_attached_table_is_rewritten_before_a_partition_is_replaced(spark, wa
     assert tuples(warehouse.read(FCT_CLAIMS).select("reporting_year")) == [(2025,)]
 
 
-def test_overlapping_jobs_conflict_only_over_what_both_used(spark, warehouse):
-    with warehouse.transaction() as slow:
+def test_the_newest_of_any_number_of_versions_is_found(warehouse):
+    for number in range(1, 20):
+        with warehouse.transaction() as tx:
+            tx.record_progress("runs", number)
+        assert warehouse.snapshot().version == warehouse.snapshot().progress("runs") == number
+
+
+def test_a_job_that_was_overtaken_does_not_replace_the_newer_commit(warehouse):
+    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
         slow.truncate(FCT_CLAIMS)
         with warehouse.transaction() as fast:
             fast.truncate(DIM_DRUG)
-    assert warehouse.snapshot().has(FCT_CLAIMS) and warehouse.snapshot().has(DIM_DRUG)
+    assert warehouse.snapshot().has(DIM_DRUG) and not warehouse.snapshot().has(FCT_CLAIMS)
 
-    with pytest.raises(ConcurrentChange, match="dim_drug"), warehouse.transaction() as slow:
-        slow.read(DIM_DRUG)
-        slow.drop(FCT_CLAIMS)
-        with warehouse.transaction() as fast:
-            fast.append(DIM_DRUG, drugs(spark, 1))
-    assert warehouse.snapshot().has(FCT_CLAIMS)
+
+def test_merged_appends_leave_few_folders_and_the_base_untouched(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("claimloom.sources.warehouse._FOLDERS_PER_MERGE", 2)
+    with warehouse.transaction() as tx:
+        tx.replace(DIM_DRUG, drugs(spark, 0))
+        base = set(tx.read(DIM_DRUG).inputFiles())
+        for appends in range(1, 8):
+            tx.append(DIM_DRUG, drugs(spark, appends))
+            tx.merge_appends()
+            files = set(tx.read(DIM_DRUG).inputFiles())
+            assert len({Path(name).parent for name in files - base}) == appends.bit_count()
+    assert base < files and keys(warehouse.read(DIM_DRUG)) == list(range(8))
 
 
 def test_masks_follow_the_role_and_outlive_a_rebuild(spark, warehouse):
