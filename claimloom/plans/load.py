@@ -69,7 +69,7 @@ def load_lines(
     stored = tx.append_accepted(RAW_CLAIMS, parsed)
     tallies = materialize(ingest.segment_tallies(stored))
     rejects = ingest.rejected_lines(stored, tallies, file_format.delimiter)
-    _supersede_rejects(tx, tallies)
+    _supersede_rejects(tx, tallies, streamed=batch_id is not None)
     _, report = side_by_side(
         tx.spark,
         lambda: tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at))),
@@ -158,14 +158,17 @@ def _log_of_release(stored: Snapshot) -> DataFrame:
     return stored.read_or_empty(LOAD_LOG).where(F.zeroifnull("commit_no") >= first_commit)
 
 
-def _supersede_rejects(tx: Transaction, tallies: DataFrame) -> None:
-    """Drop the earlier rejects of the files that are being read from their start again."""
-    if tx.has(LOAD_REJECTS):
-        begun = tallies.where(F.col("segment.piece") <= 0).select("file_name").distinct()
-        rejected = tx.read_or_empty(LOAD_LOG).where(F.col("error_count") > 0).select("file_name")
-        retried = begun.join(rejected.distinct(), "file_name", "left_semi")
-        if not retried.isEmpty():
-            remove_rows_of(tx, LOAD_REJECTS, retried)
+def _supersede_rejects(tx: Transaction, files: DataFrame, streamed: bool) -> None:
+    """Drop the rejects that earlier attempts at ``files`` have left."""
+    if not tx.has(LOAD_REJECTS):
+        return
+    attempts = _log_of_release(tx).where(F.col("error_count") > 0)
+    if streamed:
+        # A stream reads nothing twice, so its own entries are of a delivery's other pieces.
+        attempts = attempts.where(F.col("batch_id").isNull())
+    retried = files.select("file_name").intersect(attempts.select("file_name"))
+    if not retried.isEmpty():
+        remove_rows_of(tx, LOAD_REJECTS, retried)
 
 
 def _paths(files: DataFrame) -> Iterator[list[str]]:

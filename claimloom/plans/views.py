@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
@@ -13,6 +14,8 @@ from claimloom.operators import quality, reports, scd2
 from claimloom.sources.warehouse import COMMIT_LISTENERS, Warehouse
 from claimloom.tables import ALL_TABLES, DIM_DRUG, DIM_PROVIDER, DQ_RESULTS, FCT_CLAIMS, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class View:
@@ -95,8 +98,16 @@ def open_view(warehouse: Warehouse, view: View, role: str | None = None) -> Data
 
 
 def _follow_commit(written: Warehouse) -> None:
+    """The commit stands whatever happens here, so views that cannot follow it are withdrawn."""
     root = written.root.qualified()
     for session, offered in list(_offers.items()):
-        alive = session.sparkContext is written.spark.sparkContext
-        if alive and any(offer.root == root for offer in list(offered.values())):
+        names = [name for name, offer in list(offered.items()) if offer.root == root]
+        if not names or session.sparkContext is not written.spark.sparkContext:
+            continue
+        try:
             refresh_views(Warehouse(session, root))
+        except Exception:
+            log.exception("withdrawing the views of %s, which could not follow its commit", root)
+            for name in names:
+                del offered[name]
+                session.catalog.dropTempView(name)

@@ -61,3 +61,14 @@ def test_a_name_belongs_to_the_warehouse_that_offered_it_last(spark, warehouse,
     assert not spark.catalog.tableExists(views.SCORECARD.name)
     log_result(warehouse, 1, "PASS")
     assert shown(spark, views.SCORECARD, "status") == [("PASS",)]
+
+
+def test_a_view_that_cannot_follow_is_withdrawn_and_the_commit_stands(spark, warehouse):
+    def only_result(log):
+        (_,) = log.collect()
+        return log
+
+    log_result(warehouse, 1, "PASS")
+    views.offer_views(warehouse, [views.View("only_result", (DQ_RESULTS,), only_result)])
+    log_result(warehouse, 2, "FAIL")
+    assert warehouse.read(DQ_RESULTS).count() == 2 and not spark.catalog.tableExists("only_result")
