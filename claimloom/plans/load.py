@@ -73,7 +73,7 @@ def load_lines(
     _, report = side_by_side(
         tx.spark,
         lambda: tx.append(LOAD_REJECTS, rejects.withColumn("loaded_at", F.lit(loaded_at))),
-        lambda: _log(tx, ingest.load_log_entries(tallies, loaded_at, batch_id)),
+        lambda: log_entries(tx, ingest.load_log_entries(tallies, loaded_at, batch_id)),
     )
     return Load(ingest.good_rows(stored), report)
 
@@ -135,11 +135,16 @@ def log_hidden_files(tx: Transaction, landing: LandingFolder) -> list[Load]:
     return loads
 
 
+def log_entries(tx: Transaction, entries: DataFrame) -> DataFrame:
+    """Append entries to the load log under this commit's number, and return them as stored."""
+    return tx.append(LOAD_LOG, entries.withColumn("commit_no", F.lit(tx.version + 1)))
+
+
 def log_status(tx: Transaction, files: DataFrame, status: str) -> DataFrame:
     """Log that something other than a load happened to files (``file_name``, ``row_count``)."""
     known = {"table_name": RAW_CLAIMS.name, "status": status, "loaded_at": utc_now()}
     missing = [name for name in LOAD_LOG.columns if name not in files.columns]
-    return _log(tx, files.withColumns({name: F.lit(known.get(name)) for name in missing}))
+    return log_entries(tx, files.withColumns({name: F.lit(known.get(name)) for name in missing}))
 
 
 def remove_rows_of(tx: Transaction, table: Table, files: DataFrame) -> None:
@@ -149,10 +154,6 @@ def remove_rows_of(tx: Transaction, table: Table, files: DataFrame) -> None:
         tx.replace(table, lookup(tx.read(table), names, ["file_name"], "left_anti"))
 
 
-def _log(tx: Transaction, entries: DataFrame) -> DataFrame:
-    return tx.append(LOAD_LOG, entries.withColumn("commit_no", F.lit(tx.version + 1)))
-
-
 def _log_of_release(stored: Snapshot) -> DataFrame:
     first_commit = stored.progress(_RELEASE_START) or 0
     return stored.read_or_empty(LOAD_LOG).where(F.zeroifnull("commit_no") >= first_commit)

@@ -65,7 +65,7 @@ def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tallies = ingest.segment_tallies(ingest.parse_lines(LANDING_LINES.read(spark, data_dir)))
     with fresh_warehouse(spark, data_dir).transaction() as tx:
-        stored = tx.append(tables.LOAD_LOG, ingest.load_log_entries(tallies, utc_now()))
+        stored = load.log_entries(tx, ingest.load_log_entries(tallies, utc_now()))
     return stored.select(*_REPORT_COLUMNS)
 
 

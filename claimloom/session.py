@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # These must be known before the session starts.
@@ -59,7 +61,9 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = No
     inherited = sibling.conf.getAll
     for name, value in (spark.conf.getAll | dict(settings or {})).items():
         if inherited.get(name) != value:
-            sibling.conf.set(name, value)
+            # Spark refuses the settings of the application, which the two share anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
     return sibling
 
 
