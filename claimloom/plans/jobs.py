@@ -15,7 +15,7 @@ from claimloom.plans.steps import Phase, Step, run_phases, run_within
 from claimloom.settings import Settings
 from claimloom.sources.landing import LandingFolder
 from claimloom.sources.warehouse import Transaction, Warehouse
-from claimloom.tables import STG_CLAIMS
+from claimloom.tables import FCT_CLAIMS, STG_CLAIMS, STG_PRESCRIBERS
 
 INSERT_STEP = "insert provider versions"
 
@@ -83,27 +83,29 @@ def merge_staged(
 def withdraw_files(
     spark: SparkSession, settings: Settings, files: DataFrame, *, reseed: bool = False
 ) -> Warehouse:
-    """Take ``files`` (by ``file_name``) out of the raw table, staging and this year of the fact.
+    """Take ``files`` (by ``file_name``) out of the raw table and every layer that has been built.
 
-    The remaining prescribers are merged into the provider history. With ``reseed`` the dimension
-    is made anew from them instead, as if the files had never come. Drugs keep their keys. Files
-    that are not in the warehouse change nothing.
+    Staging and this year of the fact are made from the remaining raw rows, whose prescribers are
+    merged into the provider history. With ``reseed`` the dimension is made anew instead, as if the
+    files had never come. Drugs keep their keys. Files that are not in the warehouse change nothing.
     """
-    warehouse = Warehouse(spark, settings.warehouse)
-    files = load.files_in_effect(warehouse.snapshot(), files)
+    stored = Warehouse(spark, settings.warehouse).snapshot()
+    files = load.files_in_effect(stored, files)
     if files.isEmpty():
-        return warehouse
+        return stored.warehouse
+    restage = stored.has(STG_PRESCRIBERS)
     removals = {
         f"withdraw from {table.name}": partial(load.remove_rows_of, table=table, files=files)
         for table in load.TRACEABLE
+        if not (restage and table is STG_CLAIMS)
     }
-    seeding = [{"seed providers": partial(providers.seed, run_date=settings.run_date)}]
-    phases = [
-        {**removals, "log the withdrawal": partial(load.log_status, files=files, status=WITHDRAWN)},
-        {"stage prescribers": _staging_phase(settings)["stage prescribers"]},
-        *(seeding if reseed else _merge_phases(settings.run_date, scd2.STANDARD)),
-        {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)},
-    ]
+    phases = [{**removals, "log files": partial(load.log_status, files=files, status=WITHDRAWN)}]
+    if restage:
+        seeding = [{"seed providers": partial(providers.seed, run_date=settings.run_date)}]
+        phases.append(_staging_phase(settings))
+        phases += seeding if reseed else _merge_phases(settings.run_date, scd2.STANDARD)
+    if restage and stored.has(FCT_CLAIMS):
+        phases += [{"add new drugs": _add_staged_drugs}, _fact_phase(settings)]
     return _run(spark, settings, phases)
 
 
@@ -150,13 +152,21 @@ def _year_phases(settings: Settings, rules: scd2.MergeRules = scd2.STANDARD) ->
     expire, insert = _merge_phases(settings.run_date, rules)
     return [
         _staging_phase(settings, one_per_npi=rules.one_current),
-        {**expire, "add new drugs": lambda tx: facts.add_new_drugs(tx, tx.read(STG_CLAIMS))},
+        {**expire, "add new drugs": _add_staged_drugs},
         insert,
-        {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)},
+        _fact_phase(settings),
         _check_phase(settings),
     ]
 
 
+def _add_staged_drugs(tx: Transaction) -> None:
+    facts.add_new_drugs(tx, tx.read(STG_CLAIMS))
+
+
+def _fact_phase(settings: Settings) -> Phase:
+    return {"replace the year": partial(facts.replace_year, reporting_year=settings.reporting_year)}
+
+
 def _check_phase(settings: Settings) -> Phase:
     return {"log checks": partial(checks.log_all_checks, at=settings.checked_at)}
 
@@ -177,7 +187,7 @@ def _star_phases(settings: Settings) -> list[Phase]:
             "seed providers": partial(providers.seed, run_date=settings.run_date),
             "key drugs": facts.rebuild_drugs,
         },
-        {"build fact": partial(facts.replace_year, reporting_year=settings.reporting_year)},
+        _fact_phase(settings),
     ]
 
 

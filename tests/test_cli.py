@@ -195,6 +195,16 @@ def test_a_withdrawn_file_is_gone_and_can_load_again(warehouse, run, tmp_path, o
     assert warehouse.read(tables.RAW_CLAIMS).count() == 2
 
 
+def test_a_file_can_be_withdrawn_before_anything_is_built(warehouse, run, tmp_path):
+    for name in ("right.csv", "wrong.csv"):
+        deliver(tmp_path / "landing", name, csv_line())
+    assert run("load", tmp_path / "landing", "--then", "stage") == 0
+    assert run("withdraw", "wrong.csv") == 0
+    for table in (tables.RAW_CLAIMS, tables.STG_CLAIMS):
+        assert tuples(warehouse.read(table).select("file_name")) == [("right.csv",)]
+    assert not warehouse.snapshot().has(tables.FCT_CLAIMS)
+
+
 def test_settings_come_from_arguments_before_the_session(spark):
     with pytest.raises(ValueError, match="spark.claimloom.warehouse"):
         Settings.from_session(spark)
