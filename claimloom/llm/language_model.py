@@ -266,8 +266,8 @@ def _with_vocabulary(corpus: _Corpus, shards: Shards) -> _Corpus:
         return parcels.wrap(shards.of_words(hashes), block.number, [hashes])
 
     def answer(shard: int, mail: Iterator[Mail]) -> Batches:
-        for blocks, (hashes,) in mail:
-            yield parcels.wrap(blocks, shard, shards.look_up_words(shard, hashes))
+        look_up = shards.word_reader(shard)
+        return (parcels.wrap(blocks, shard, look_up(words)) for blocks, words in mail)
 
     def keep(number: int, mail: Iterator[Mail]) -> Batches:
         ids, counts, shares = parcels.all_columns(mail)
@@ -286,9 +286,8 @@ def _look_up_ngrams(corpus: _Corpus, shards: Shards, order: int) -> DataFrame:
         return parcels.wrap(homes, block.number, ngrams)
 
     def answer(shard: int, mail: Iterator[Mail]) -> Batches:
-        sender = order * shards.count + shard
-        for blocks, ngrams in mail:
-            yield parcels.wrap(blocks, sender, shards.look_up_ngrams(shard, ngrams))
+        sender, look_up = order * shards.count + shard, shards.ngram_reader(shard, order)
+        return (parcels.wrap(blocks, sender, look_up(ngrams)) for blocks, ngrams in mail)
 
     return parcels.deliver(_send(corpus, ask, order), answer, parcels.schema(2))
 
@@ -300,7 +299,8 @@ def _frequent(ngrams: Columns, counts: np.ndarray, shards: Shards) -> pa.RecordB
 
 
 def _finding(kind: str, contexts: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"kind": pa.repeat(kind, len(contexts)), "context": contexts, "n": numbers})
+    kinds = pa.repeat(kind, len(contexts))
+    return pa.record_batch({"kind": kinds, "context": contexts, "n": numbers})
 
 
 def _totals(findings: DataFrame, kind: str) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ the model is cut into shards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ from claimloom.llm.elias_fano import ABSENT, EliasFano, Trie
 from claimloom.llm.tasks import run_starts
 
 Columns = Sequence[np.ndarray]
+Reader = Callable[[Columns], Columns]
 
 # The ids of words that training never saw, and of the end of a text, which also pads its start.
 UNKNOWN, END = 0, 1
@@ -126,12 +127,16 @@ class Shards:
         write_arrays(self.file(1, shard), EliasFano.encode(hashes, "hashes") | packed)
         return ids
 
-    def look_up_words(self, shard: int, hashes: np.ndarray) -> list[np.ndarray]:
-        """The id, count and share of each word; all are 0 for an unknown one."""
+    def word_reader(self, shard: int) -> Reader:
+        """Tells the id, count and share of word hashes; all are 0 for an unknown word."""
         file = ArrayFile(self.file(1, shard))
-        places, known = EliasFano(file, "hashes").successor(hashes)
-        nodes = np.where(known, places, ABSENT)
-        return [_stored(file, name, nodes, 0) for name in ("ids", "counts", "shares")]
+
+        def look_up(words: Columns) -> Columns:
+            places, known = EliasFano(file, "hashes").successor(words[0])
+            nodes = np.where(known, places, ABSENT)
+            return [_stored(file, name, nodes, 0) for name in ("ids", "counts", "shares")]
+
+        return look_up
 
     def write_ngrams(self, shard: int, ngrams: Columns, counts: np.ndarray) -> list[np.ndarray]:
         """Store distinct, sorted n-grams. Returns each split context, and its followers here."""
@@ -152,14 +157,18 @@ class Shards:
         codes = quantise(self.discount * followers / totals)
         SplitContexts.write(self.file(order, "backoffs"), hashes, codes)
 
-    def look_up_ngrams(self, shard: int, ngrams: Columns) -> list[np.ndarray]:
-        """The share of each n-gram and the backoff of its context."""
-        order = len(ngrams)
+    def ngram_reader(self, shard: int, order: int) -> Reader:
+        """Tells the share of n-grams and the backoff of their contexts."""
         file = ArrayFile(self.file(order, shard))
-        *_, contexts, leaves = Trie(file, order).walk(ngrams)
-        split = SplitContexts(self.file(order, "backoffs")).values(hash_rows(ngrams[:-1]))
-        backoffs = np.where(split > 0, split, _stored(file, "backoffs", contexts, CERTAIN))
-        return [_stored(file, "shares", leaves, IMPOSSIBLE), backoffs]
+        split_contexts = SplitContexts(self.file(order, "backoffs"))
+
+        def look_up(ngrams: Columns) -> Columns:
+            *_, contexts, leaves = Trie(file, order).walk(ngrams)
+            split = split_contexts.values(hash_rows(ngrams[:-1]))
+            backoffs = np.where(split > 0, split, _stored(file, "backoffs", contexts, CERTAIN))
+            return [_stored(file, "shares", leaves, IMPOSSIBLE), backoffs]
+
+        return look_up
 
 
 def _packed(**columns: np.ndarray) -> dict[str, np.ndarray]:

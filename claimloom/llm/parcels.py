@@ -25,6 +25,7 @@ from claimloom.llm.tasks import (
     run_starts,
     runs,
 )
+from claimloom.session import shuffle_tasks
 
 # A recipient is handed about this many rows at a time.
 _ROWS_AT_ONCE = 1 << 16
@@ -73,8 +74,10 @@ def deliver(
         for recipient, own in groupby(pieces, lambda piece: piece["recipient"][0].as_py()):
             yield from receive(recipient, map(_unwrap, own))
 
-    in_order = parcels.repartition("recipient").sortWithinPartitions("recipient", "sender")
-    return map_batches(in_order, by_recipient, result)
+    # Recipients that are numbered in a row are dealt evenly, where hashing would pile some up.
+    tasks = shuffle_tasks(parcels.sparkSession)
+    dealt = parcels.repartitionById(tasks, (F.col("recipient") % tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions("recipient", "sender"), by_recipient, result)
 
 
 def all_columns(mail: Iterator[Mail]) -> list[np.ndarray]:
