@@ -78,8 +78,9 @@ class SimHashDedup:
         """
         _, fingerprints = self._linked(docs)
         winners = fingerprints.groupBy("component").agg(F.min("key").alias("key"))
-        # Repeats are dropped before the shuffle, and the join then reuses that shuffle.
-        distinct = boxed(docs, key=self._key(docs)).dropDuplicates(["key"])
+        # With the stored key's very type, the join reuses the shuffle that drops repeated rows.
+        key = self._key(docs).cast(winners.schema["key"].dataType)
+        distinct = boxed(docs, key=key).dropDuplicates(["key"])
         return unboxed(distinct.join(winners, "key", "left_semi"))
 
     def _key(self, docs: DataFrame) -> Column:

@@ -24,7 +24,7 @@ from tests.llm.corpora import (
     smallest,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, configured, frame, tuples
+from tests.support import assert_same_rows, configured, frame, physical_plan, tuples
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
 
@@ -142,6 +142,8 @@ def test_exactly_one_row_of_each_group_stays(spark, no_broadcast):
     docs = with_clashing_columns(documents(spark, [*copies, *ODD_DOCUMENTS]))
     kept = SimHashDedup().drop_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    # The texts are shuffled once, and the keys of the winners twice.
+    assert physical_plan(kept).count("Exchange") == 3
     ids = [None, -(2**62), 3, 9001, 9004, 9005, 9006, 9006]
     assert tuples(kept.select("doc_id", "key")) == [(doc_id, "mine") for doc_id in ids]
 
