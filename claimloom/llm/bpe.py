@@ -10,11 +10,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from claimloom.llm.bpe_automata import MergeTransducer, Utf8Stream
 from claimloom.llm.columns import whole_text
+from claimloom.llm.pieces import Splitter
 from claimloom.llm.tasks import arrow_column, joined_bytes, list_array, offsets_of
 from claimloom.llm.vocabularies import broadcast_file
 
@@ -74,7 +74,7 @@ class Codec:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         entries = (line.split() for line in rank_file.splitlines() if line.strip())
         ranks = {b64decode(token): int(rank) for token, rank in entries}
-        self._pieces_of = regex.compile(pattern).findall
+        self._pieces_of = Splitter(pattern)
         self._ids_of = _PieceCache(ranks).__getitem__
         # The entry after the highest rank stands for every id that is out of range.
         tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import codecs
 import random
+import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -44,11 +46,24 @@ def codec() -> Codec:
 
 
 @examples
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from(" \n\x1c\x85'ste")))
+@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\x1c\x85'ste")))
 def test_any_text_gets_the_ids_of_the_library(codec, expected, text):
     assert codec.encode(text).tolist() == expected.encode_ordinary(text)
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # A letter or digit merges with any byte after it, so every border of a piece shows in the ids.
+    merges = [bytes([first, byte]) for first in b"a1" for byte in range(256)]
+    ranks = BYTES | {token: 256 + rank for rank, token in enumerate(merges)}
+    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(t), rank) for t, rank in ranks.items())
+    codec, oracle = Codec(rank_file), library(ranks)
+    for plane in range(0, sys.maxunicode, 1 << 16):
+        # The planes above the first four hold no letters or digits, and their start is enough.
+        codes = range(plane, plane + (1 << 16 if plane < 4 << 16 else 512))
+        text = "".join(f"a{chr(c)}1{chr(c)}" for c in codes if not 0xD800 <= c < 0xE000)
+        assert np.array_equal(codec.encode(text), oracle.encode_ordinary(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_transducer_merges_like_the_library_whatever_the_ranks(seed):
     draw, tokens = random.Random(seed), [b"a", b"b", b"c"]
