@@ -26,6 +26,9 @@ _SAMPLE_NUMBERS = 1 << 23
 # A sample that is expected to have this many rows is never empty.
 _LEAST_SAMPLE_ROWS = 64
 
+# Keeps rounding from letting a vector into a core that it lies just outside of.
+_CORE_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -35,30 +38,60 @@ class CellIndex:
     Then every vector enters its ``probes`` nearest cells, so that a pair is not lost because a
     border runs between the two. With five probes, one level finds 96 in 100 or more of the pairs
     that have a cosine of exactly 0.9 among scattered vectors, and nearly all closer ones.
+
+    The vectors within half the angle of a link from a top-level centre are its core, and all link
+    with each other. A cell's largest core is its crowd if it has more than ``crowd_rows`` members
+    there. They need no comparing among themselves, so they neither fill the cell nor draw centres.
     """
 
     probes: int = 5
     sample_rows: int = 50_000
     cell_rows: int = 8192
+    crowd_rows: int = 1024
 
     def members(self, nodes: DataFrame, link_cosine: float) -> DataFrame:
-        """Each row of ``nodes`` once per ``cell`` of its ``vector``, with that cell's ``size``.
+        """Each row of ``nodes`` once per ``cell`` of its ``vector``, with its ``core`` or null.
 
+        ``crowd_size`` rows of the cell are ``in_crowd``, and ``size`` counts the others.
         ``earlier`` lists the row's cells that precede this one or an ancestor of it. So of all the
         cells that two rows share, at most one has no ``earlier`` cell in common.
         """
         # All vectors of one length start in the same cell.
-        roots = {"cell": F.size("vector"), "earlier": F.array().cast("array<bigint>")}
-        crowded, _ = _sized(nodes.withColumns({**roots, "above": F.lit(0)}))
+        roots = {
+            "cell": F.size("vector"),
+            "earlier": F.array().cast("array<bigint>"),
+            "above": F.lit(0),
+            "core": F.lit(None).cast("bigint"),
+        }
+        large, _ = self._sized(nodes.withColumns(roots))
         leaves = []
-        # A cell that holds much of its parent is one tight group, which no split would divide.
+        # A cell that holds much of its parent is one close group, which no split would divide.
         splits = F.col("size").between(self.cell_rows + 1, F.col("above") / self.probes - 1)
         while True:
-            members, sizes = _sized(self._split(crowded, link_cosine))
+            members, sizes = self._sized(self._split(large, link_cosine))
             leaves.append(members.where(~splits).drop("above"))
             if sizes.where(splits).isEmpty():
                 return reduce(DataFrame.unionByName, leaves)
-            crowded = materialize(members.where(splits))
+            large = materialize(members.where(splits))
+
+    def _sized(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members with the sizes of their cell, and one row of sizes per cell."""
+        crowds = F.col("core").isNotNull() & (F.col("count") > self.crowd_rows)
+        crowd = F.max(F.when(crowds, F.struct("count", "core")))
+        sizes = materialize(
+            members.groupBy("cell", "above", "core")
+            .count()
+            .groupBy("cell", "above")
+            .agg(
+                F.sum("count").alias("total"),
+                crowd["core"].alias("crowd"),
+                F.zeroifnull(crowd["count"]).alias("crowd_size"),
+            )
+            .withColumn("size", F.col("total") - F.col("crowd_size"))
+        )
+        sized = lookup(members, sizes, ["cell", "above"], counted_in=sizes, weight="total")
+        in_crowd = F.coalesce(F.col("core") == F.col("crowd"), F.lit(False))
+        return sized.withColumn("in_crowd", in_crowd).drop("total", "crowd"), sizes
 
     def _split(self, members: DataFrame, link_cosine: float) -> DataFrame:
         """Fit centres for each cell, and move its members into the cells of the nearest ones."""
@@ -66,12 +99,14 @@ class CellIndex:
         supply_workers(spark)
         uri = lasting_folder(spark, "centres").uri()
         wanted = F.least(F.lit(self.sample_rows), _SAMPLE_NUMBERS / F.size("vector"))
-        sample = members.withColumn("draw", F.xxhash64("cell", "vector") / 2.0**64 + 0.5).where(
-            F.col("draw") * F.col("size") <= F.greatest(wanted, F.lit(_LEAST_SAMPLE_ROWS))
+        sample = (
+            members.where(~F.col("in_crowd"))
+            .withColumn("draw", F.xxhash64("cell", "vector") / 2.0**64 + 0.5)
+            .where(F.col("draw") * F.col("size") <= F.greatest(wanted, F.lit(_LEAST_SAMPLE_ROWS)))
         )
 
         def fit(rows: pa.Table) -> pa.Table:
-            directions = _directions(rows.sort_by("draw")["vector"].combine_chunks())
+            directions = _units(rows.sort_by("draw")["vector"].combine_chunks()).astype("f4")
             # This many cells balance the work of assigning against that of comparing.
             cells = min(math.isqrt(rows["size"][0].as_py() * self.probes), _MAX_CENTRES)
             cells = min(cells, len(rows) // _SAMPLE_ROWS_PER_CENTRE + 1)
@@ -83,11 +118,16 @@ class CellIndex:
         fitted = by_cell.applyInArrow(fit, members.select("cell").schema)
         fitted.write.format("noop").mode("append").save()
         assign = partial(self._assign, uri=uri, link_cosine=link_cosine)
-        schema = members.withColumn("nearest", F.array(F.lit(0))).schema.simpleString()
+        assigned = {"nearest": F.array(F.lit(0)), "central": F.lit(True)}
+        schema = members.withColumns(assigned).schema.simpleString()
         placed = materialize(map_batches(members.sortWithinPartitions("cell"), assign, schema))
 
         children = F.transform(F.sort_array("nearest"), lambda centre: F.xxhash64("cell", centre))
+        # Only at the top does a vector have one nearest centre, and so one core in all its cells.
+        joins_core = F.col("central") & (F.col("above") == 0)
+        top_core = F.when(joins_core, F.xxhash64("cell", F.col("nearest")[0]))
         moved = {
+            "core": F.coalesce("core", top_core),
             "cell": F.col("child"),
             "earlier": F.concat("earlier", F.slice("children", 1, F.col("place"))),
             "above": F.col("size"),
@@ -96,25 +136,21 @@ class CellIndex:
             placed.withColumn("children", children)
             .select("*", F.posexplode("children").alias("place", "child"))
             .withColumns(moved)
-            .select(*members.drop("size").columns)
+            .select(*members.drop("size", "crowd_size", "in_crowd").columns)
         )
 
     def _assign(self, batches: Batches, uri: str, link_cosine: float) -> Batches:
         centres_of = lru_cache(1)(lambda cell: ArrayFile(f"{uri}/{cell}.arrow")["centres"])
         for batch in batches:
             for rows in runs(batch["cell"].to_numpy()):
-                cell, directions = batch["cell"][rows.start], _directions(batch["vector"][rows])
-                centres = centres_of(cell.as_py()).reshape(-1, directions.shape[1])
-                nearest = nearest_centres(directions, centres, self.probes, link_cosine)
+                cell, units = batch["cell"][rows.start], _units(batch["vector"][rows])
+                centres = centres_of(cell.as_py()).reshape(-1, units.shape[1])
+                nearest = nearest_centres(units.astype("f4"), centres, self.probes, link_cosine)
+                to_centre = (units * unit_rows(centres[nearest[:, 0]].astype("f8"))).sum(axis=1)
+                central = pa.array(to_centre >= math.cos(math.acos(link_cosine) / 2) + _CORE_MARGIN)
                 lists = list_array(nearest[nearest >= 0], offsets_of((nearest >= 0).sum(axis=1)))
-                yield batch[rows].append_column("nearest", lists)
-
-
-def _sized(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members with the ``size`` of their cell, and the cells with theirs and that ``above``."""
-    sizes = materialize(members.groupBy("cell", "above").agg(F.count("*").alias("size")))
-    return lookup(members, sizes, ["cell", "above"], counted_in=sizes, weight="size"), sizes
+                yield batch[rows].append_column("nearest", lists).append_column("central", central)
 
 
-def _directions(vectors: pa.ListArray) -> np.ndarray:
-    return unit_rows(as_matrix(vectors)).astype(np.float32)
+def _units(vectors: pa.ListArray) -> np.ndarray:
+    return unit_rows(as_matrix(vectors))

@@ -32,7 +32,8 @@ class EmbeddingDedup:
 
     A cell of the ``index`` is cut into blocks of about ``block_rows``, and each pair of blocks is
     one matrix product. So a cell of any size is compared in full, but by many tasks, and only
-    counts and spanning links leave them. Equal vectors are compared only once.
+    counts and spanning links leave them. Equal vectors are compared only once. The links within a
+    core of the index are certain and only counted, so a crowd of near copies takes linear time.
     """
 
     threshold: float = 0.9
@@ -63,7 +64,9 @@ class EmbeddingDedup:
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        labels = _labels(nodes.drop("vector"), materialize(self._compare(nodes)))
+        members = self.index.members(nodes.select("node", "copies", "vector"), self.threshold)
+        found = materialize(self._compare(members).unionByName(_links_within_cores(members)))
+        labels = _labels(nodes.drop("vector"), found)
         component = F.coalesce("component_id", "id")
         return lookup(rows.drop("vector"), labels, ["digest"], "left").select(
             F.col("id").alias(self.id_column),
@@ -72,16 +75,20 @@ class EmbeddingDedup:
             component.eqNullSafe(F.col("id")).alias("kept"),
         )
 
-    def _compare(self, nodes: DataFrame) -> DataFrame:
+    def _compare(self, members: DataFrame) -> DataFrame:
         """Per tile and linked ``node``: its ``links`` there, and a ``root`` that it reaches."""
+        # The crowd's blocks follow the others, and are paired only with those.
+        blocks, crowd_blocks = (F.ceil(F.col(n) / self.block_rows) for n in ("size", "crowd_size"))
+        in_crowd, draw = F.col("in_crowd"), F.xxhash64("node")
+        of_crowd = blocks + F.pmod(draw, crowd_blocks)
+        partners = F.when(in_crowd, blocks).otherwise(blocks + crowd_blocks)
         tiles = (
-            self.index.members(nodes.select("node", "copies", "vector"), self.threshold)
-            .withColumn("blocks", F.ceil(F.col("size") / self.block_rows))
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            members.where(blocks > 0)
+            .withColumn("block", F.when(in_crowd, of_crowd).otherwise(F.pmod(draw, blocks)))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumn("first_block", F.least("block", "partner"))
             .withColumn("second_block", F.greatest("block", "partner"))
-            .drop("size", "blocks", "partner")
+            .drop("size", "crowd_size", "in_crowd", "partner")
         )
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
         compare = partial(_compare_tiles, threshold=self.threshold)
@@ -94,6 +101,17 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda component: component != 0)
 
 
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    """Per ``node`` of a core: the core's ``root``, and its ``links`` with all the others in it."""
+    # Every node has exactly one cell that no other precedes.
+    inside = members.where(F.size("earlier") == 0).select("node", "copies", "core").dropna()
+    cores = materialize(
+        inside.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    )
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(inside, cores, ["core"]).select("node", "root", links).where("links > 0")
+
+
 def _compare_tiles(batches: Batches, threshold: float) -> Batches:
     for batch in whole_groups(batches, _TILE):
         for rows in runs(*(batch[key].to_numpy() for key in _TILE)):
@@ -111,8 +129,9 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     left, right = np.nonzero(cosines >= threshold)
     left, right = firsts[left], seconds[right]
 
-    # A pair counts once, and only in the first cell that the two share.
-    counted = (left < right) & ~_overlap(tile["earlier"], left, right)
+    # A pair counts once: in its core if it has one, or else in the first cell that the two share.
+    core = pc.coalesce(tile["core"], tile["node"]).to_numpy()
+    counted = (left < right) & (core[left] != core[right]) & ~_overlap(tile["earlier"], left, right)
     left, right = left[counted], right[counted]
 
     links = np.zeros(len(tile), np.int64)

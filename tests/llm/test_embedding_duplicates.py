@@ -52,6 +52,32 @@ def test_near_copies_that_make_a_third_of_all_rows_lose_no_link(spark):
     assert tuples(sizes) == [(0, True, 6000), (2999, False, 2999), (2999, True, 1)]
 
 
+@pytest.mark.parametrize("crowd_rows", [20, 1024])
+def test_a_core_and_the_vectors_around_it_get_the_links_of_all_pairs(spark, crowd_rows):
+    draw = np.random.default_rng(5)
+    spread = np.linspace(0.01, 0.45, 600)[:, None]
+    around = draw.normal(size=32) + spread * draw.normal(size=(600, 32))
+    vectors = draw.permutation(np.vstack([around, around[::20], draw.normal(size=(300, 32))]))
+    links, ids = all_links(vectors), range(len(vectors))
+    group = components(ids, zip(*np.nonzero(links)))
+
+    dedup = EmbeddingDedup(index=CellIndex(probes=64, crowd_rows=crowd_rows), block_rows=100)
+    found = dedup.groups(frame(spark, VECTORS, enumerate(vectors)))
+    assert_same_rows(found, [(n, links[n].sum(), min(group[n]), min(group[n]) == n) for n in ids])
+
+
+def test_a_crowd_does_not_keep_its_cell_from_being_split(spark):
+    vectors = np.random.default_rng(6).normal(size=(9000, 64))
+    vectors[:3000] = vectors[0] + 0.03 * vectors[:3000]
+    rows, index = frame(spark, VECTORS, enumerate(vectors)), CellIndex(2, 400, cell_rows=100)
+    members = index.members(rows.toDF("node", "vector"), 0.9).where("node < 3000")
+    assert tuples(members.selectExpr("count(DISTINCT core)", "count_if(core IS NULL)")) == [(1, 0)]
+    assert members.where("in_crowd").selectExpr("max(size)").first()[0] <= 100
+
+    sizes = EmbeddingDedup(index=index).groups(rows).groupBy("n_links", "kept").count()
+    assert tuples(sizes) == [(0, True, 6000), (2999, False, 2999), (2999, True, 1)]
+
+
 @pytest.mark.parametrize("cell_rows", [8192, 210])
 def test_most_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, cell_rows):
     draw = np.random.default_rng(3)
