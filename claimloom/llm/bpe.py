@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -14,16 +13,18 @@ from pyspark.sql import Column, SparkSession
 
 from claimloom.llm.bpe_automata import MergeTransducer, Utf8Stream
 from claimloom.llm.columns import whole_text
-from claimloom.llm.pieces import Splitter
-from claimloom.llm.tasks import arrow_column, joined_bytes, list_array, offsets_of
+from claimloom.llm.pieces import SPLIT_PATTERN, split_texts
+from claimloom.llm.tasks import arrow_column, joined_bytes, joined_lists, list_array, slices
+from claimloom.llm.transition_table import TransitionTable
 from claimloom.llm.vocabularies import broadcast_file
 
-# The pieces that GPT-2 style vocabularies merge within: contractions, words, numbers, other signs
-# and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A table of this many transitions is started anew, which bounds the memory and changes no result.
+_MAX_TRANSITIONS = 1 << 19
+_BYTES_SIDE_BY_SIDE = 1 << 19
+
+# Longer pieces are too few to gain from going through the transducer side by side.
+_LONGEST_SIDE_BY_SIDE = 256
 
-_CACHED_PIECES = 1 << 18
-_LONGEST_CACHED_PIECE = 64
 _IDS_PER_CHUNK = 1 << 14
 
 
@@ -54,9 +55,7 @@ class ByteBpe:
         return arrow_column(both, whole_text(text), "token_ids array<int>, decoded string")
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        codec = _codec(self._file.value, self._pattern)
-        ids = [codec.encode(text) for text in texts.to_pylist()]
-        return list_array(np.concatenate(ids), offsets_of([len(of_text) for of_text in ids]))
+        return _codec(self._file.value, self._pattern).encode_all(texts)
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         codec = _codec(self._file.value, self._pattern)
@@ -74,8 +73,10 @@ class Codec:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         entries = (line.split() for line in rank_file.splitlines() if line.strip())
         ranks = {b64decode(token): int(rank) for token, rank in entries}
-        self._pieces_of = Splitter(pattern)
-        self._ids_of = _PieceCache(ranks).__getitem__
+        self._pattern, self._transducer = pattern, MergeTransducer(ranks)
+        self._table = TransitionTable(self._transducer)
+        self._vocabulary = pa.array(ranks.keys(), pa.binary())
+        self._ranks = np.fromiter(ranks.values(), np.int32)
         # The entry after the highest rank stands for every id that is out of range.
         tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():
@@ -83,7 +84,14 @@ class Codec:
         self._tokens = pa.array(tokens, pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._ids_of, self._pieces_of(text))), np.int32)
+        return self.encode_all(pa.array([text], pa.string())).values.to_numpy()
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A piece that occurs several times in them is merged only once."""
+        pieces = split_texts(texts, self._pattern)
+        coded = pieces.values.dictionary_encode()
+        ids, places = self._encode_pieces(coded.dictionary)
+        return joined_lists(ids, places[coded.indices.to_numpy()], pieces.offsets.to_numpy())
 
     def decode(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """The text that each chunk of ids completes, as it arrives, and then the end of it."""
@@ -94,23 +102,25 @@ class Codec:
             yield stream.feed(data.tobytes())
         yield stream.close()
 
-
-class _PieceCache(dict):
-    """The ids of pieces as the bytes of 32-bit integers; few pieces make up most of any text."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks, self._transducer = ranks, MergeTransducer(ranks)
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Lists of ids, and the place of each piece's list among them."""
         # A piece that is a token stays whole, even if no order of merges would reach it.
-        ids = [self._ranks[data]] if data in self._ranks else self._transducer.run(data)
-        packed = array("i", ids).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(data) <= _LONGEST_CACHED_PIECE:
-            self[piece] = packed
-        return packed
+        entries = pc.index_in(pieces, self._vocabulary).fill_null(-1).to_numpy()
+        is_token, fits = entries >= 0, pc.binary_length(pieces).to_numpy() <= _LONGEST_SIDE_BY_SIDE
+        whole, short, long = map(np.flatnonzero, (is_token, ~is_token & fits, ~is_token & ~fits))
+        one_by_one = [self._transducer.run(piece) for piece in pieces.take(long).to_pylist()]
+        ids = [
+            list_array(self._ranks[entries[whole]], np.arange(len(whole) + 1)),
+            *self._side_by_side(pieces.take(short)),
+            pa.array(one_by_one, pa.list_(pa.int32())),
+        ]
+        return pa.concat_arrays(ids), np.concatenate([whole, short, long]).argsort(kind="stable")
+
+    def _side_by_side(self, pieces: pa.BinaryArray) -> Iterator[pa.ListArray]:
+        for rows in slices(pieces, _BYTES_SIDE_BY_SIDE):
+            if len(self._table) >= _MAX_TRANSITIONS:
+                self._table = TransitionTable(self._transducer)
+            yield self._table.run(pieces[rows])
 
 
 # A worker keeps its codec from task to task, with the transitions that it has learnt.

@@ -29,9 +29,9 @@ class MergeTransducer:
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 1 << 18):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = ranks
+        self._ranks, self._sizes = ranks, {rank: len(token) for token, rank in ranks.items()}
         self._beginnings = {token[:size] for token in ranks for size in range(1, len(token))}
-        self.step = lru_cache(max_transitions)(self._determinise)
+        self.step = lru_cache(max_transitions)(self.determinise)
         self.finish = lru_cache(max_transitions // 2)(self._merge)
 
     def run(self, data: bytes) -> list[int]:
@@ -42,7 +42,7 @@ class MergeTransducer:
         tokens += self.finish(state)
         return tokens
 
-    def _determinise(self, state: bytes, byte: int) -> tuple[bytes, Tokens]:
+    def determinise(self, state: bytes, byte: int) -> tuple[bytes, Tokens]:
         """The next state, and the tokens that no further byte can change."""
         pending = state + bytes([byte])
         paths = [
@@ -52,16 +52,16 @@ class MergeTransducer:
         ]
         if () in paths:
             return pending, ()
-        parts = self._merged_parts(pending)
-        tokens, agreed = tuple(self._ranks[part] for part in parts), len(parts)
+        tokens = self.finish(pending)
+        agreed = len(tokens)
         for path in paths:
             while path[:agreed] != tokens[:agreed]:
                 agreed -= 1
-        return b"".join(parts[agreed:]), tokens[:agreed]
+        return pending[sum(map(self._sizes.get, tokens[:agreed])) :], tokens[:agreed]
 
     def _merge(self, state: bytes) -> Tokens:
         """The tokens of a state when the input ends there."""
-        return tuple(self._ranks[part] for part in self._merged_parts(state))
+        return tuple(map(self._ranks.get, self._merged_parts(state)))
 
     def _merged_parts(self, data: bytes) -> list[bytes]:
         """Join neighbours while any make a token: the lowest rank first, and the leftmost of it."""

@@ -1,43 +1,96 @@
-"""Cutting a text into the pieces that byte-level BPE merges within."""
+"""Cutting texts into the pieces that byte-level BPE merges within.
+
+Signs are classed by the Unicode tables of the tokenizer libraries. Those of ``regex`` can be years
+ahead, and a sign that it takes for a letter would join a word where they start a new piece. Such
+signs count as unassigned ones.
+"""
 
 from __future__ import annotations
 
-import re
 import sys
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
+from claimloom.llm.tasks import binary_array, joined_bytes, list_array
+
+# The pieces that GPT-2 style vocabularies merge within: contractions, words, numbers, other signs
+# and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# What follows the apostrophe in that pattern's contractions, and the kinds of its signs.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_OTHER, _LETTER, _NUMBER, _BLANK = range(4)
+
 # A code point that no version of Unicode will ever assign.
 _NONCHARACTER = chr(0xFFFF)
 
 
-class Splitter:
-    """The matches of a pattern, by the Unicode tables of the tokenizer libraries.
+def split_texts(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
+    """For each text, none of which may be null, the bytes of every match of ``pattern``.
 
-    The tables of ``regex`` can be years ahead of theirs, and a sign that it takes for a letter
-    would join a word where they start a new piece. Such signs are matched as unassigned ones.
+    The matches of the usual pattern are found for all texts at once, and others one at a time.
     """
+    if pattern != SPLIT_PATTERN:
+        matches = [_matches(text, pattern) for text in texts.to_pylist()]
+        return pa.array(matches, pa.list_(pa.binary()))
+    data, text_offsets = joined_bytes(texts)
+    sign_offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    signs = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+    borders = sign_offsets[_piece_borders(signs, sign_offsets.searchsorted(text_offsets))]
+    return list_array(binary_array(data, borders), borders.searchsorted(text_offsets))
+
+
+def _piece_borders(signs: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
+    """The places among the code points of several texts where a piece starts or the last ends."""
+    between_texts = np.zeros(len(signs) + 1, bool)
+    between_texts[text_borders] = True
+    kinds, is_border = _kinds()[signs], between_texts.copy()
+    is_border[1:-1] |= kinds[1:] != kinds[:-1]
+
+    # The last blank before another sign leaves its run, and a plain space joins that sign.
+    blank = kinds == _BLANK
+    last_blanks = np.flatnonzero(blank[:-1] & ~blank[1:] & ~between_texts[1:-1])
+    is_border[last_blanks] = True
+    is_border[last_blanks[signs[last_blanks] == ord(" ")] + 1] = False
 
-    def __init__(self, pattern: str):
-        self._pattern, self._newer = regex.compile(pattern), _newer_signs()
-        self._as_unassigned = dict.fromkeys(map(ord, self._newer), _NONCHARACTER)
-        # With one range for all the higher planes, the scan is a table lookup per sign.
-        basic = "".join(sign for sign in self._newer if sign < _NONCHARACTER)
-        self._suspects = re.compile(f"[{basic}\U00010000-\U0010ffff]").findall
+    apostrophes = np.flatnonzero((signs == ord("'")) & is_border[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for distance, letter in enumerate(ending, 1):
+            found = found[~between_texts[found + distance]]
+            found = found[signs[found + distance] == ord(letter)]
+        is_border[found + 1], is_border[found + 1 + len(ending)] = False, True
+    return np.flatnonzero(is_border)
 
-    def __call__(self, text: str) -> list[str]:
-        if text.isascii() or self._newer.isdisjoint(self._suspects(text)):
-            return self._pattern.findall(text)
-        matches = self._pattern.finditer(text.translate(self._as_unassigned))
-        return [text[match.start() : match.end()] for match in matches]
+
+def _matches(text: str, pattern: str) -> list[bytes]:
+    found = regex.finditer(pattern, text.translate(_newer_signs_as_unassigned()))
+    return [text[match.start() : match.end()].encode() for match in found]
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds, every_sign = np.full(sys.maxunicode + 1, _OTHER, np.uint8), _every_sign()
+    for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _BLANK: r"\s+"}.items():
+        for match in regex.finditer(pattern, every_sign):
+            kinds[match.start() : match.end()] = kind
+    kinds[list(_newer_signs_as_unassigned())] = _OTHER
+    return kinds
 
 
 @cache
-def _newer_signs() -> frozenset[str]:
-    """The signs that ``regex`` knows and ``tokenizers`` does not."""
-    every_sign = "".join(map(chr, range(sys.maxunicode + 1)))
-    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", every_sign)
-    return frozenset(Replace(Regex(r"\P{Cn}+"), "").normalize_str(assigned))
+def _newer_signs_as_unassigned() -> dict[int, str]:
+    """Translates the signs that ``regex`` knows and ``tokenizers`` does not."""
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", _every_sign())
+    newer = Replace(Regex(r"\P{Cn}+"), "").normalize_str(assigned)
+    return dict.fromkeys(map(ord, newer), _NONCHARACTER)
+
+
+def _every_sign() -> str:
+    return str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "surrogatepass")

@@ -114,9 +114,17 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def joined_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of binary values without nulls, and the offset of each value in them."""
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of texts or binary values without nulls, and the offset of each value in them."""
     _, offset_buffer, data = values.buffers()
-    kind = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    kind = np.int64 if values.type in (pa.large_binary(), pa.large_string()) else np.int32
     offsets = np.frombuffer(offset_buffer, kind, values.offset + len(values) + 1)[values.offset :]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def joined_lists(lists: pa.ListArray, order: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Line up lists of numbers in ``order``, and join those that ``offsets`` cut out of it."""
+    values = lists.values.to_numpy()
+    # Arrow gathers short runs of bytes several times faster than short lists.
+    data, borders = joined_bytes(binary_array(values, lists.offsets.to_numpy()).take(order))
+    return list_array(data.view(values.dtype), borders[offsets] // values.itemsize)

@@ -9,14 +9,18 @@ import sys
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimloom.llm.bpe import SPLIT_PATTERN, ByteBpe, Codec
+from claimloom.llm.bpe import ByteBpe, Codec
 from claimloom.llm.bpe_automata import MergeTransducer, Utf8Stream
+from claimloom.llm.pieces import SPLIT_PATTERN, split_texts
 from claimloom.llm.queries import BYTE_VOCABULARY
+from claimloom.llm.transition_table import TransitionTable
 from claimloom.llm.vocabularies import tokenizer_path
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, frame, tuples
@@ -51,12 +55,21 @@ def test_any_text_gets_the_ids_of_the_library(codec, expected, text):
     assert codec.encode(text).tolist() == expected.encode_ordinary(text)
 
 
-def test_every_code_point_is_split_as_the_library_splits_it():
+@settings(examples, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from([*"'' \n\xa0sdlrveSé7!😀", "'ll", "'re", "'t", "  "]))))
+def test_texts_that_are_split_together_each_get_the_matches_of_the_pattern(parts):
+    texts = ["".join(of_text) for of_text in parts]
+    matches = [[piece.encode() for piece in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert split_texts(pa.array(["skipped '", *texts])[1:]).to_pylist() == matches
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{L}+|\p{N}{1,3}|[^\p{L}\p{N}]+"])
+def test_every_code_point_is_split_as_the_library_splits_it(pattern):
     # A letter or digit merges with any byte after it, so every border of a piece shows in the ids.
     merges = [bytes([first, byte]) for first in b"a1" for byte in range(256)]
     ranks = BYTES | {token: 256 + rank for rank, token in enumerate(merges)}
     rank_file = b"\n".join(b"%s %d" % (base64.b64encode(t), rank) for t, rank in ranks.items())
-    codec, oracle = Codec(rank_file), library(ranks)
+    codec, oracle = Codec(rank_file, pattern), library(ranks, pattern)
     for plane in range(0, sys.maxunicode, 1 << 16):
         # The planes above the first four hold no letters or digits, and their start is enough.
         codes = range(plane, plane + (1 << 16 if plane < 4 << 16 else 512))
@@ -75,9 +88,18 @@ def test_the_transducer_merges_like_the_library_whatever_the_ranks(seed):
     ranks = BYTES | {token: 256 + rank for rank, token in enumerate(merges)}
     # So few transitions are kept that most are forgotten and worked out again.
     transducer, oracle = MergeTransducer(ranks, max_transitions=16), library(ranks, ".+")
-    for _ in range(30):
-        data = b"".join(draw.choices(tokens, k=12))
-        assert transducer.run(data) == oracle.encode_ordinary(data.decode())
+    pieces = [b"".join(draw.choices(tokens, k=12)) for _ in range(30)]
+    ids = [oracle.encode_ordinary(piece.decode()) for piece in pieces]
+    assert [transducer.run(piece) for piece in pieces] == ids
+    assert TransitionTable(transducer).run(pa.array([b"", *pieces])).to_pylist() == [[], *ids]
+
+
+def test_a_table_that_is_started_anew_gives_the_same_ids(monkeypatch, codec, expected):
+    monkeypatch.setattr("claimloom.llm.bpe._MAX_TRANSITIONS", 50)
+    monkeypatch.setattr("claimloom.llm.bpe._BYTES_SIDE_BY_SIDE", 100)
+    texts = [prose(1), "", "ab" * 128, "ab" * 129, prose(2), ""]
+    ids = codec.encode_all(pa.array(texts, pa.large_string()))
+    assert ids.to_pylist() == [expected.encode_ordinary(text) for text in texts]
 
 
 @pytest.mark.parametrize("data", [b"a" * 5000, b"-" * 5000, b"".join(prose(1).encode().split())])
