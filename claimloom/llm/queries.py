@@ -70,7 +70,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from bit-packed token files."""
-    tokenizer = JsonTokenizer(spark, tokenizer_path(WORD_VOCABULARY), by_word=True)
+    vocabulary = tokenizer_path(WORD_VOCABULARY)
+    tokenizer = JsonTokenizer(spark, vocabulary, by_word=True, uncased_letter_runs=True)
     docs = DOCUMENTS.read(spark, data_dir).withColumn("text", whole_text("text"))
     folder = lasting_folder(spark, "tokens").path
     token_files.write_token_files(

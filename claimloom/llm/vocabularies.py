@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from claimloom.llm.tasks import joined_bytes, list_array
+from claimloom.llm.tasks import binary_array, joined_bytes, joined_lists, list_array
 
 MAX_FILE_BYTES = 64 << 20
 
@@ -39,35 +39,51 @@ class JsonTokenizer:
 
     With ``by_word`` the library sees each distinct word once, which is several times faster. The
     ids are the same only if the tokenizer splits at white space and drops it.
+
+    ``uncased_letter_runs`` says that it also lower-cases, and gives its model each run of letters
+    as it is. "Word", "word" and "word." are then merged once, and skip the library's other steps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, by_word: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        by_word: bool = False,
+        uncased_letter_runs: bool = False,
+    ):
+        if uncased_letter_runs and not by_word:
+            raise ValueError("uncased_letter_runs needs by_word")
         self._file, self._by_word = broadcast_file(spark, path), by_word
+        self._letter_runs = uncased_letter_runs
         self.vocabulary_size = max(Tokenizer.from_file(path).get_vocab().values()) + 1
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        loaded, texts = _loaded(self._file.value), texts.fill_null("")
+        loaded, texts = _loaded(self._file.value, self._letter_runs), texts.fill_null("")
         if not self._by_word:
             return _as_id_lists(loaded.encode(texts.to_pylist()))
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_stops_apart(texts) if self._letter_runs else texts)
         coded = words.flatten().dictionary_encode()
-        of_word = _as_id_lists(loaded.encode_cached(coded.dictionary.to_pylist()), coded.indices)
-        return list_array(of_word.values, of_word.offsets.to_numpy()[words.offsets.to_numpy()])
+        distinct = coded.dictionary
+        if self._letter_runs:
+            distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
+        ids = _as_id_lists(loaded.encode_cached(distinct.to_numpy(zero_copy_only=False).tolist()))
+        return joined_lists(ids, coded.indices.to_numpy(), words.offsets.to_numpy())
 
 
 class _LoadedTokenizer:
     """Gives the ids of each text as the bytes of 32-bit integers."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, letter_runs: bool):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._for_letters = Tokenizer(self._tokenizer.model) if letter_runs else self._tokenizer
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return _encoded(self._tokenizer, texts)
 
     def encode_cached(self, words: list[str]) -> list[bytes]:
         if len(self._recent) > _CACHED_WORDS:
@@ -76,19 +92,35 @@ class _LoadedTokenizer:
         missing = [word for word, ids in zip(words, found) if ids is None]
         added = dict(zip(missing, map(self._older.get, missing)))
         new = [word for word, ids in added.items() if ids is None]
-        added.update(zip(new, self.encode(new)))
+        letters = [word for word in new if word.isascii() and word.isalpha()]
+        added.update(zip(letters, _encoded(self._for_letters, letters)))
+        others = [word for word in new if added[word] is None]
+        added.update(zip(others, self.encode(others)))
         self._recent.update(added)
         return list(map(added.get, words, found))
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: bytes) -> _LoadedTokenizer:
+def _loaded(definition: bytes, letter_runs: bool) -> _LoadedTokenizer:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _LoadedTokenizer(definition)
+    return _LoadedTokenizer(definition, letter_runs)
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [array("i", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space before every full stop or comma that follows a letter from a to z."""
+    data, offsets = joined_bytes(texts)
+    before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    stops = before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+    spaced = np.insert(data, stops, ord(" "))
+    return binary_array(spaced, offsets + stops.searchsorted(offsets)).view(pa.string())
 
 
-def _as_id_lists(encoded: list[bytes], order: pa.Array | None = None) -> pa.ListArray:
-    values = pa.array(encoded, pa.large_binary())
-    data, offsets = joined_bytes(values if order is None else values.take(order))
+def _as_id_lists(encoded: list[bytes]) -> pa.ListArray:
+    data, offsets = joined_bytes(pa.array(encoded, pa.large_binary()))
     return list_array(data.view(np.int32), offsets // 4)

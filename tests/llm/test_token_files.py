@@ -91,12 +91,16 @@ def test_an_id_outside_the_vocabulary_fails_the_job(spark, tmp_path, token):
     assert not (tmp_path / "index").exists()
 
 
-@pytest.mark.parametrize("by_word", [False, True])
-def test_texts_get_the_ids_of_the_library_also_word_by_word(spark, monkeypatch, by_word):
+@pytest.mark.parametrize("options", [(), ("by_word",), ("by_word", "uncased_letter_runs")])
+def test_texts_get_the_ids_of_the_library_also_word_by_word(spark, monkeypatch, options):
     monkeypatch.setattr("claimloom.llm.vocabularies._CACHED_WORDS", 3)
     path = tokenizer_path(WORD_VOCABULARY)
     texts = ["ΟΔΟΣ e \u0301 it 's<|endoftext|>!\u2003 12", *(text for _, text in ODD_DOCUMENTS)]
-    library, tokenizer = Tokenizer.from_file(path), JsonTokenizer(spark, path, by_word=by_word)
+    # Made-up jumbles of what case, composition, contractions and special tokens could change.
+    signs = [*"aJsS.,' \n7é\u030c", "Word", "'ll", "<|endoftext|>", "<|EndOfText|>"]
+    texts += ["".join(random.Random(seed).choices(signs, k=seed % 12)) for seed in range(3000)]
+    library = Tokenizer.from_file(path)
+    tokenizer = JsonTokenizer(spark, path, **dict.fromkeys(options, True))
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     for first in (0, 4, 0):
         assert tokenizer(pa.array(texts)[first:]).to_pylist() == expected[first:]
