@@ -17,19 +17,21 @@ from dataclasses import dataclass
 from fractions import Fraction
 from statistics import median_high
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.hashing import row_hash
+from claimloom.llm import pfair
 from claimloom.llm.columns import boxed, unboxed
 from claimloom.operators.ordering import with_preceding
 from claimloom.session import shuffle_tasks
+from claimloom.sources.literals import literal_rows
+from claimloom.sources.scratch import materialize
 
-# The longest period, and so the most rows that are broadcast.
+# The longest period that is broadcast, and that weights may need beyond the length of their mix.
 MAX_PERIOD = 20_000
 
-# Derived targets are rounded to about this many slots.
-_RESOLUTION = 4096
+_TEAMS = "team bigint, weight bigint, members bigint"
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,7 @@ def tempered_targets(
     typical = median_high(largest.values())
     quotas = {s: min(n, round(typical * (n / typical) ** exponent)) for s, n in largest.items()}
     rest = docs.count() - sum(largest.values()) if len(largest) == named_sources else 0
-    periods = math.ceil((sum(quotas.values()) + rest) / _RESOLUTION)
-    weights = {source: max(1, quota // periods) for source, quota in quotas.items()}
-    others = rest and max(1, rest // periods)
-    return MixTargets(weights, others, length=periods * (sum(weights.values()) + others))
+    return MixTargets(quotas, rest, length=sum(quotas.values()) + rest)
 
 
 def mix_sources(
@@ -95,29 +94,32 @@ def mix_sources(
     # One entry for each weight that the caller gave.
     sizes = dict(rows.groupBy("lane").count().collect())
     wanted = [*targets.weights.values(), targets.others]
-    weights = _whole_weights([weight if at in sizes else 0 for at, weight in enumerate(wanted)])
+    present = [weight if at in sizes else 0 for at, weight in enumerate(wanted)]
+    weights = _whole_weights(present, max(MAX_PERIOD, targets.length or 0))
     period, length = sum(weights), targets.length
     if length is None:
         blocks = {at: size * epochs // block_size for at, size in sizes.items() if weights[at]}
         slots = min((count * period // weights[at] for at, count in blocks.items()), default=0)
         length = slots * block_size
 
+    teams = literal_rows(spark, _TEAMS, [(at, w, 1) for at, w in enumerate(weights) if w])
+    turns = materialize(pfair.one_period(teams, period)).withColumnRenamed("team", "lane")
     weight = F.nullif(F.lit(weights)[F.col("lane")], F.lit(0))
     place = F.col("epoch") * F.col("size") + F.col("rank")
-    block = _div(place, block_size)
-    slot = _div(block, weight) * period + F.col("slot_in_period")
+    block = pfair.quotient(place, block_size)
+    slot = pfair.quotient(block, weight) * period + F.col("slot_in_period")
     position = slot * block_size + place % block_size
     scheduled = (
         _ranked(rows)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("turn", block % weight)
-        .join(F.broadcast(_one_period(spark, weights)), ["lane", "turn"], "left")
+        .join(F.broadcast(turns) if period <= MAX_PERIOD else turns, ["lane", "turn"], "left")
     )
     added = {
         "target_share": F.zeroifnull(weight / max(period, 1)),
-        "release": _release(block, weight, period),
+        "release": pfair.release(block, weight, period),
         "slot": slot,
-        "deadline": _deadline(block, weight, period),
+        "deadline": pfair.deadline(block, weight, period),
         "position": position,
         "in_mix": F.coalesce(position < length, F.lit(False)),
     }
@@ -142,14 +144,14 @@ def _lane(source: Column, names: Sequence[str | None]) -> Column:
     return F.when(source.isNull(), of_null).when(listed >= 0, listed).otherwise(unnamed).cast("int")
 
 
-def _whole_weights(weights: Sequence[float]) -> list[int]:
+def _whole_weights(weights: Sequence[float], longest: int) -> list[int]:
     """The smallest whole numbers in the same proportions."""
     exact = [Fraction(weight).limit_denominator(10**9) for weight in weights]
     scale = math.lcm(*(weight.denominator for weight in exact))
     scaled = [int(weight * scale) for weight in exact]
     whole = [weight // (math.gcd(*scaled) or 1) for weight in scaled]
-    if min(whole) < 0 or sum(whole) > MAX_PERIOD:
-        raise ValueError(f"weights must be 0 or more, in steps of 1/{MAX_PERIOD} of their sum")
+    if min(whole) < 0 or sum(whole) > longest:
+        raise ValueError(f"weights must be 0 or more, in steps of 1/{longest} of their sum")
     return whole
 
 
@@ -158,45 +160,3 @@ def _ranked(rows: DataFrame) -> DataFrame:
     stretch = F.shiftright("draw", 62 - shuffle_tasks(rows.sparkSession).bit_length())
     counts = {"sums": {"rank": F.lit(1)}, "totals": {"size": F.lit(1)}}
     return with_preceding(rows, ["lane"], ["draw"], stretch, **counts)
-
-
-def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: the ``slot_in_period`` of each lane and turn."""
-    period = sum(weights)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(turn: Column, lane: Column) -> Column:
-            weight = F.nullif(F.lit(weights)[lane], F.lit(0))
-            due = F.struct(_deadline(turn, weight, period).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(turn, weight, period) <= slot, due)
-
-        def grant(winner: Column) -> Column:
-            turns = F.transform(state["turns"], lambda n, lane: n + (lane == winner).cast("int"))
-            lanes = F.array_append(state["lanes"], winner)
-            return F.struct(turns.alias("turns"), lanes.alias("lanes"))
-
-        earliest = F.array_min(F.transform(state["turns"], claim))["lane"]
-        # Passed through an array, the winner is worked out once and not once per use.
-        return F.transform(F.array(earliest), grant)[0]
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(weights)).alias("turns"),
-        F.array().cast("array<int>").alias("lanes"),
-    )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    lanes = F.aggregate(slots, start, fill)["lanes"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot_in_period")) - 1
-    granted = F.posexplode(lanes).alias("slot_in_period", "lane")
-    return spark.range(1, numPartitions=1).select(granted).withColumn("turn", turn)
-
-
-def _release(block: Column, weight: Column, period: int) -> Column:
-    return _div(block * period, weight)
-
-
-def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _div((block + 1) * period + weight - 1, weight)
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))

@@ -9,8 +9,9 @@ from fractions import Fraction
 import pytest
 
 from claimloom.llm.mixing import MixTargets, mix_sources, mixed, tempered_targets
+from claimloom.llm.pfair import one_period
 from tests.llm.corpora import ODD_DOCUMENTS, documents, with_clashing_columns
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def corpus(spark, **sizes: int):
@@ -89,6 +90,25 @@ def test_tempered_targets_thin_out_only_the_large_sources(spark):
     assert order == slot_by_slot(targets.weights, 67)
 
 
+def test_every_source_of_a_long_mix_gets_exactly_its_quota(spark):
+    docs = corpus(spark, hot=16_004, a=4001, b=4001, c=3999, d=1237, rare=1)
+    quotas = {"hot": 8002, "a": 4001, "b": 4001, "c": 3999, "d": 1237, "rare": 1}
+    schedule = mix_sources(docs, tempered_targets(docs))
+    found = tuples(schedule.where("in_mix").select("position", "source"))
+    assert Counter(source for _, source in found) == quotas
+    assert found == list(enumerate(slot_by_slot(quotas, sum(quotas.values()))))
+
+
+@pytest.mark.parametrize("stretch_slots", [1, 7, 64])
+def test_stretches_join_up_to_the_schedule_of_the_whole_period(spark, stretch_slots):
+    teams = [(0, 3, 4), (1, 211, 1), (2, 1, 17), (3, 59, 2), (4, 2, 5), (5, 13, 1), (6, 7, 3)]
+    weights = {(team, m): weight for team, weight, members in teams for m in range(members)}
+    period, rows = sum(weights.values()), frame(spark, "team int, weight long, members long", teams)
+    found = tuples(one_period(rows, period, stretch_slots).select("slot_in_period", "team", "turn"))
+    lanes = [(slot, (team, turn % teams[team][2])) for slot, team, turn in found]
+    assert lanes == list(enumerate(slot_by_slot(weights, period)))
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixed(corpus(spark), tempered_targets(corpus(spark))).collect() == []
 
