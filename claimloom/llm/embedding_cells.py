@@ -26,9 +26,12 @@ _SAMPLE_NUMBERS = 1 << 23
 # A sample that is expected to have this many rows is never empty.
 _LEAST_SAMPLE_ROWS = 64
 
-# Keeps rounding from letting a vector into a core that it lies just outside of.
+# Keeps rounding from letting a vector into a core, or from putting it out of a core's reach.
 _CORE_MARGIN = 1e-9
 
+# What a member is told about its cell.
+_SIZES = ("size", "crowd", "crowd_size", "in_crowd")
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -42,6 +45,8 @@ class CellIndex:
     The vectors within half the angle of a link from a top-level centre are its core, and all link
     with each other. A cell's largest core is its crowd if it has more than ``crowd_rows`` members
     there. They need no comparing among themselves, so they neither fill the cell nor draw centres.
+    When the cell is split its crowd stays behind, and meets there every member within one and a
+    half link angles of the core's centre. By the triangle inequality no other can link with it.
     """
 
     probes: int = 5
@@ -54,8 +59,11 @@ class CellIndex:
 
         ``crowd_size`` rows of the cell are ``in_crowd``, and ``size`` counts the others.
         ``earlier`` lists the row's cells that precede this one or an ancestor of it. So of all the
-        cells that two rows share, at most one has no ``earlier`` cell in common.
+        cells that two rows share, at most one has no ``earlier`` cell in common. A cell that
+        ``was_split`` counts only for pairs with one row in its crowd; the others meet further down.
         """
+        supply_workers(nodes.sparkSession)
+        uri = lasting_folder(nodes.sparkSession, "centres").uri()
         # All vectors of one length start in the same cell.
         roots = {
             "cell": F.size("vector"),
@@ -68,11 +76,22 @@ class CellIndex:
         # A cell that holds much of its parent is one close group, which no split would divide.
         splits = F.col("size").between(self.cell_rows + 1, F.col("above") / self.probes - 1)
         while True:
-            members, sizes = self._sized(self._split(large, link_cosine))
-            leaves.append(members.where(~splits).drop("above"))
+            members, sizes = self._sized(self._split(large, uri, link_cosine))
+            leaves.append(members.where(~splits).withColumn("was_split", F.lit(False)))
             if sizes.where(splits).isEmpty():
-                return reduce(DataFrame.unionByName, leaves)
+                return reduce(DataFrame.unionByName, leaves).drop("above", "crowd")
             large = materialize(members.where(splits))
+            if not sizes.where(splits & F.col("crowd").isNotNull()).isEmpty():
+                crowds = self._crowds_with_neighbours(large, uri, link_cosine)
+                leaves.append(crowds.withColumn("was_split", F.lit(True)))
+                large = large.where(~F.col("in_crowd"))
+
+    def _crowds_with_neighbours(self, large: DataFrame, uri: str, link_cosine: float) -> DataFrame:
+        """Each cell that has a crowd, cut down to it and the members that could link with it."""
+        crowded = large.where(F.col("crowd").isNotNull()).sortWithinPartitions("crowd")
+        in_reach = partial(_in_reach_of_crowd, uri=uri, link_cosine=link_cosine)
+        near = map_batches(crowded, in_reach, crowded.schema.simpleString())
+        return self._sized(materialize(near.drop(*_SIZES)))[0]
 
     def _sized(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members with the sizes of their cell, and one row of sizes per cell."""
@@ -91,13 +110,10 @@ class CellIndex:
         )
         sized = lookup(members, sizes, ["cell", "above"], counted_in=sizes, weight="total")
         in_crowd = F.coalesce(F.col("core") == F.col("crowd"), F.lit(False))
-        return sized.withColumn("in_crowd", in_crowd).drop("total", "crowd"), sizes
+        return sized.withColumn("in_crowd", in_crowd).drop("total"), sizes
 
-    def _split(self, members: DataFrame, link_cosine: float) -> DataFrame:
+    def _split(self, members: DataFrame, uri: str, link_cosine: float) -> DataFrame:
         """Fit centres for each cell, and move its members into the cells of the nearest ones."""
-        spark = members.sparkSession
-        supply_workers(spark)
-        uri = lasting_folder(spark, "centres").uri()
         wanted = F.least(F.lit(self.sample_rows), _SAMPLE_NUMBERS / F.size("vector"))
         sample = (
             members.where(~F.col("in_crowd"))
@@ -125,7 +141,9 @@ class CellIndex:
         children = F.transform(F.sort_array("nearest"), lambda centre: F.xxhash64("cell", centre))
         # Only at the top does a vector have one nearest centre, and so one core in all its cells.
         joins_core = F.col("central") & (F.col("above") == 0)
-        top_core = F.when(joins_core, F.xxhash64("cell", F.col("nearest")[0]))
+        nearest = F.col("nearest")[0]
+        # A core's number tells its centre, and is negative so that no node has the same.
+        top_core = F.when(joins_core, -F.col("cell").cast("bigint") * _MAX_CENTRES - nearest)
         moved = {
             "core": F.coalesce("core", top_core),
             "cell": F.col("child"),
@@ -136,7 +154,7 @@ class CellIndex:
             placed.withColumn("children", children)
             .select("*", F.posexplode("children").alias("place", "child"))
             .withColumns(moved)
-            .select(*members.drop("size", "crowd_size", "in_crowd").columns)
+            .select(*members.drop(*_SIZES).columns)
         )
 
     def _assign(self, batches: Batches, uri: str, link_cosine: float) -> Batches:
@@ -152,5 +170,17 @@ class CellIndex:
                 yield batch[rows].append_column("nearest", lists).append_column("central", central)
 
 
+def _in_reach_of_crowd(batches: Batches, uri: str, link_cosine: float) -> Batches:
+    least_cosine = math.cos(min(1.5 * math.acos(link_cosine), math.pi)) - _CORE_MARGIN
+    centres_of = lru_cache(1)(lambda cell: ArrayFile(f"{uri}/{cell}.arrow")["centres"])
+    for batch in batches:
+        for rows in runs(batch["crowd"].to_numpy()):
+            top_cell, nearest = divmod(-batch["crowd"][rows.start].as_py(), _MAX_CENTRES)
+            units = _units(batch["vector"][rows])
+            centres = centres_of(top_cell).reshape(-1, units.shape[1])
+            centre = unit_rows(centres[[nearest]].astype("f8"))[0]
+            yield batch[rows].filter(units @ centre >= least_cosine)
+
+
 def _units(vectors: pa.ListArray) -> np.ndarray:
     return unit_rows(as_matrix(vectors))

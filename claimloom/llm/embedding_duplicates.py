@@ -82,13 +82,15 @@ class EmbeddingDedup:
         in_crowd, draw = F.col("in_crowd"), F.xxhash64("node")
         of_crowd = blocks + F.pmod(draw, crowd_blocks)
         partners = F.when(in_crowd, blocks).otherwise(blocks + crowd_blocks)
+        # In a cell that was split, the others meet each other further down.
+        first_partner = F.when(_passes_through(), blocks).otherwise(0)
         tiles = (
             members.where(blocks > 0)
             .withColumn("block", F.when(in_crowd, of_crowd).otherwise(F.pmod(draw, blocks)))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .withColumn("partner", F.explode(F.sequence(first_partner, partners - 1)))
             .withColumn("first_block", F.least("block", "partner"))
             .withColumn("second_block", F.greatest("block", "partner"))
-            .drop("size", "crowd_size", "in_crowd", "partner")
+            .drop("size", "crowd_size", "in_crowd", "was_split", "partner")
         )
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
         compare = partial(_compare_tiles, threshold=self.threshold)
@@ -101,10 +103,15 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda component: component != 0)
 
 
+def _passes_through() -> Column:
+    return F.col("was_split") & ~F.col("in_crowd")
+
+
 def _links_within_cores(members: DataFrame) -> DataFrame:
     """Per ``node`` of a core: the core's ``root``, and its ``links`` with all the others in it."""
-    # Every node has exactly one cell that no other precedes.
-    inside = members.where(F.size("earlier") == 0).select("node", "copies", "core").dropna()
+    # Every node stays in exactly one cell that no other precedes.
+    first_cells = members.where((F.size("earlier") == 0) & ~_passes_through())
+    inside = first_cells.select("node", "copies", "core").dropna()
     cores = materialize(
         inside.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
     )

@@ -78,6 +78,23 @@ def test_a_crowd_does_not_keep_its_cell_from_being_split(spark):
     assert tuples(sizes) == [(0, True, 6000), (2999, False, 2999), (2999, True, 1)]
 
 
+@pytest.mark.parametrize("probes", [2, 3])
+def test_a_crowd_keeps_the_links_to_its_neighbours_when_its_cell_is_split(spark, probes):
+    draw = np.random.default_rng(7)
+    crowd = np.eye(64)[0] + draw.normal(0, 0.005, (500, 64))
+    # A few neighbours just outside the core, and a wide ring that makes the cell too large.
+    cosine = np.r_[np.linspace(0.895, 0.92, 8), np.full(700, 0.6)][:, None]
+    across = np.sqrt(1 - cosine**2) * unit_rows(draw.normal(size=(708, 63)))
+    vectors = np.vstack([crowd, np.hstack([cosine, across]), draw.normal(size=(5000, 64))])
+    links, ids = all_links(vectors), range(len(vectors))
+    group = components(ids, zip(*np.nonzero(links)))
+
+    index = CellIndex(probes, sample_rows=1000, cell_rows=400, crowd_rows=100)
+    dedup = EmbeddingDedup(index=index, block_rows=128)
+    found = dedup.groups(frame(spark, VECTORS, enumerate(vectors)))
+    assert_same_rows(found, [(n, links[n].sum(), min(group[n]), min(group[n]) == n) for n in ids])
+
+
 @pytest.mark.parametrize("cell_rows", [8192, 210])
 def test_most_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, cell_rows):
     draw = np.random.default_rng(3)
