@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from statistics import median_high
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from claimloom.functions.hashing import row_hash
 from claimloom.llm import pfair
 from claimloom.llm.columns import boxed, unboxed
-from claimloom.operators.ordering import with_preceding
+from claimloom.operators.joins import equi_join, lookup
+from claimloom.operators.ordering import integer_block, lower_medians, with_preceding
 from claimloom.session import shuffle_tasks
 from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import materialize
@@ -47,28 +48,45 @@ class MixTargets:
     length: int | None = None
 
 
+@dataclass(frozen=True)
+class SourceQuotas:
+    """A ``table`` of any size with the ``quota`` of rows that the mix takes from each ``source``.
+
+    A source's weight is the number of blocks that its quota needs. If it does not fill the last
+    one, the rest of that block's positions stay empty.
+    """
+
+    table: DataFrame
+
+
+class _Lanes(NamedTuple):
+    """Ranked ``rows`` that know their place in one of the ``teams`` that share a ``period``."""
+
+    rows: DataFrame
+    teams: DataFrame
+    period: int
+    in_mix: Column
+
+
 def tempered_targets(
-    docs: DataFrame, source_column: str = "source", exponent: float = 0.5, named_sources: int = 200
-) -> MixTargets:
+    docs: DataFrame, source_column: str = "source", exponent: float = 0.5
+) -> SourceQuotas:
     """Targets that keep large sources from dominating, and that need no document twice.
 
-    Sources up to the median size are taken whole, and one that is ``x`` times as large gets
-    ``x ** exponent`` times as many positions. Beyond the ``named_sources`` largest, all sources are
-    taken whole and mixed as one.
+    Sources up to the upper median size of all sources are taken whole, and one that is ``x`` times
+    as large gets ``x ** exponent`` times as many positions.
     """
-    sizes = docs.groupBy(F.col(source_column).cast("string").alias("source")).count()
-    largest = dict(sizes.orderBy(F.desc("count"), "source").take(named_sources))
-    if not largest:
-        return MixTargets({}, others=1)
-    typical = median_high(largest.values())
-    quotas = {s: min(n, round(typical * (n / typical) ** exponent)) for s, n in largest.items()}
-    rest = docs.count() - sum(largest.values()) if len(largest) == named_sources else 0
-    return MixTargets(quotas, rest, length=sum(quotas.values()) + rest)
+    sizes = materialize(docs.groupBy(F.col(source_column).cast("string").alias("source")).count())
+    size = F.col("count")
+    middle = lower_medians(sizes.select((-size).alias("negated")), [], "negated").first()
+    typical = -middle["median"] if middle else 1
+    quota = F.least(size, F.rint(typical * (size / typical) ** exponent)).cast("bigint")
+    return SourceQuotas(sizes.select("source", quota.alias("quota")))
 
 
 def mix_sources(
     docs: DataFrame,
-    targets: MixTargets,
+    targets: MixTargets | SourceQuotas,
     source_column: str = "source",
     *,
     block_size: int = 1,
@@ -79,8 +97,9 @@ def mix_sources(
 
     Also added are the ``target_share`` of its source, its ``epoch``, and the ``release``, ``slot``
     and ``deadline`` of its block of ``block_size`` rows. Of equal deadlines, that of the source
-    named first wins. A source gives its rows in an order drawn from ``seed`` and their content;
-    texts, null ids and repeated rows play no other part.
+    named first wins; with quotas it is the heavier source, then the larger, then the first by name.
+    A source gives its rows in an order drawn from ``seed`` and their content; texts, null ids and
+    repeated rows play no other part.
 
     A source that runs dry starts over, which repeats its rows, at most ``epochs`` times in all;
     after that its positions stay empty. Sources without rows are left out of the shares. Rows of
@@ -88,47 +107,42 @@ def mix_sources(
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
-    spark = docs.sparkSession
-    lane = _lane(F.col(source_column).cast("string"), list(targets.weights))
-    rows = boxed(docs, lane=lane, draw=row_hash(docs, seed))
-    # One entry for each weight that the caller gave.
-    sizes = dict(rows.groupBy("lane").count().collect())
-    wanted = [*targets.weights.values(), targets.others]
-    present = [weight if at in sizes else 0 for at, weight in enumerate(wanted)]
-    weights = _whole_weights(present, max(MAX_PERIOD, targets.length or 0))
-    period, length = sum(weights), targets.length
-    if length is None:
-        blocks = {at: size * epochs // block_size for at, size in sizes.items() if weights[at]}
-        slots = min((count * period // weights[at] for at, count in blocks.items()), default=0)
-        length = slots * block_size
-
-    teams = literal_rows(spark, _TEAMS, [(at, w, 1) for at, w in enumerate(weights) if w])
-    turns = materialize(pfair.one_period(teams, period)).withColumnRenamed("team", "lane")
-    weight = F.nullif(F.lit(weights)[F.col("lane")], F.lit(0))
-    place = F.col("epoch") * F.col("size") + F.col("rank")
+    rows = boxed(docs, lane=F.col(source_column).cast("string"), draw=row_hash(docs, seed))
+    if isinstance(targets, SourceQuotas):
+        ranked, teams, period, in_mix = _lanes_by_quota(rows, targets, block_size)
+    else:
+        ranked, teams, period, in_mix = _lanes_by_weight(rows, targets, block_size, epochs)
+
+    turns = materialize(pfair.one_period(teams, period))
+    weight, place = F.col("weight"), F.col("place")
     block = pfair.quotient(place, block_size)
     slot = pfair.quotient(block, weight) * period + F.col("slot_in_period")
-    position = slot * block_size + place % block_size
     scheduled = (
-        _ranked(rows)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("turn", block % weight)
-        .join(F.broadcast(turns) if period <= MAX_PERIOD else turns, ["lane", "turn"], "left")
+        ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("place", F.col("epoch") * F.col("size") + F.col("rank"))
+        .withColumn("turn", block % weight * F.col("members") + F.col("member"))
+        .join(F.broadcast(turns) if period <= MAX_PERIOD else turns, ["team", "turn"], "left")
     )
     added = {
         "target_share": F.zeroifnull(weight / max(period, 1)),
         "release": pfair.release(block, weight, period),
         "slot": slot,
         "deadline": pfair.deadline(block, weight, period),
-        "position": position,
-        "in_mix": F.coalesce(position < length, F.lit(False)),
+        "position": slot * block_size + place % block_size,
     }
-    needed = scheduled.withColumns(added).where(F.col("in_mix") | (F.col("epoch") == 0))
-    return unboxed(needed, "epoch", *added)
+    needed = (
+        scheduled.withColumns(added)
+        .withColumn("in_mix", F.coalesce(in_mix, F.lit(False)))
+        .where(F.col("in_mix") | (F.col("epoch") == 0))
+    )
+    return unboxed(needed, "epoch", *added, "in_mix")
 
 
 def mixed(
-    docs: DataFrame, targets: MixTargets, source_column: str = "source", **options: int
+    docs: DataFrame,
+    targets: MixTargets | SourceQuotas,
+    source_column: str = "source",
+    **options: int,
 ) -> DataFrame:
     """The rows that :func:`mix_sources` puts in the mix, in its order, with their own columns."""
     keyed = boxed(docs, source=F.col(source_column), content=row_hash(docs))
@@ -136,6 +150,50 @@ def mixed(
     return unboxed(schedule.where("in_mix").orderBy("position"))
 
 
+def _lanes_by_quota(rows: DataFrame, quotas: SourceQuotas, block_size: int) -> _Lanes:
+    """A lane per source and a team per weight; ``n`` slots allow under ``sqrt(2 * n)`` weights."""
+    by_source = quotas.table.groupBy(F.col("source").cast("string").alias("lane"))
+    wanted = by_source.agg(F.sum("quota").alias("quota")).where(F.col("quota") > 0)
+    ordered = materialize(
+        equi_join(rows.groupBy("lane").count(), wanted, ["lane"], null_safe=True)
+        .orderBy(F.desc("count"), "lane")
+        .withColumn("order", F.monotonically_increasing_id())
+        .withColumn("weight", pfair.quotient(F.col("quota") + block_size - 1, block_size))
+        .withColumn("team", -F.col("weight"))
+    )
+    counts = {"sums": {"member": F.lit(1)}, "totals": {"members": F.lit(1)}}
+    numbered = with_preceding(ordered, ["team"], ["order"], integer_block("order"), **counts)
+    lanes = materialize(numbered.drop("order"))
+    teams = lanes.where(F.col("member") == 0).select("team", "weight", "members")
+    period = lanes.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+    sized = {"counted_in": lanes, "weight": "count"}
+    ranked = lookup(_ranked(rows), lanes, ["lane"], "left", null_safe=True, **sized)
+    return _Lanes(ranked, teams, period, F.col("place") < F.col("quota"))
+
+
+def _lanes_by_weight(rows: DataFrame, targets: MixTargets, block_size: int, epochs: int) -> _Lanes:
+    """A lane, which is a team of its own, for each weight that the caller gave."""
+    rows = rows.withColumn("lane", _lane(F.col("lane"), list(targets.weights)))
+    sizes = dict(rows.groupBy("lane").count().collect())
+    wanted = [*targets.weights.values(), targets.others]
+    present = [weight if at in sizes else 0 for at, weight in enumerate(wanted)]
+    weights = _whole_weights(present, max(MAX_PERIOD, targets.length or 0))
+    period, length = sum(weights), targets.length
+    if length is None:
+        blocks = {at: size * epochs // block_size for at, size in sizes.items() if weights[at]}
+        slots = min((count * period // weights[at] for at, count in blocks.items()), default=0)
+        length = slots * block_size
+
+    teams = literal_rows(rows.sparkSession, _TEAMS, [(n, w, 1) for n, w in enumerate(weights) if w])
+    alone = {
+        "team": F.col("lane"),
+        "weight": F.nullif(F.lit(weights)[F.col("lane")], F.lit(0)),
+        "member": F.lit(0),
+        "members": F.lit(1),
+    }
+    return _Lanes(_ranked(rows).withColumns(alone), teams, period, F.col("position") < length)
+
+
 def _lane(source: Column, names: Sequence[str | None]) -> Column:
     """The place of a source among ``names``, or the place after them."""
     listed = F.array_position(F.lit(names).cast("array<string>"), source) - 1

@@ -80,14 +80,13 @@ def test_null_unnamed_absent_and_weightless_sources(spark):
 
 def test_tempered_targets_thin_out_only_the_large_sources(spark):
     docs = with_clashing_columns(corpus(spark, hot=160, a=10, b=10, c=6, rare=1))
-    pooled = tempered_targets(docs, named_sources=3)
-    assert pooled == MixTargets({"hot": 40, "a": 10, "b": 10}, 7, 67)
-    targets = tempered_targets(docs)
+    quotas, targets = {"hot": 40, "a": 10, "b": 10, "c": 6, "rare": 1}, tempered_targets(docs)
+    assert dict(tuples(targets.table)) == quotas
     result = mixed(docs, targets)
     assert result.dtypes == docs.dtypes
     order = [row.source for row in result.collect()]
-    assert Counter(order) == {"hot": 40, "a": 10, "b": 10, "c": 6, "rare": 1}
-    assert order == slot_by_slot(targets.weights, 67)
+    assert Counter(order) == quotas
+    assert order == slot_by_slot(quotas, 67)
 
 
 def test_every_source_of_a_long_mix_gets_exactly_its_quota(spark):
@@ -99,6 +98,23 @@ def test_every_source_of_a_long_mix_gets_exactly_its_quota(spark):
     assert found == list(enumerate(slot_by_slot(quotas, sum(quotas.values()))))
 
 
+def test_each_of_many_sources_counts_for_the_median_and_has_its_own_lane(spark, no_broadcast):
+    large, small = [f"large{n:03}" for n in range(110)], [f"small{n:03}" for n in range(190)]
+    docs = corpus(spark, hot=800, **dict.fromkeys(large, 8), **dict.fromkeys(small, 2))
+    quotas = {"hot": 40, **dict.fromkeys(large, 4), **dict.fromkeys(small, 2)}
+    schedule = mix_sources(docs, tempered_targets(docs))
+    found = tuples(schedule.where("in_mix").select("position", "source", "target_share"))
+    assert [row[:2] for row in found] == list(enumerate(slot_by_slot(quotas, 860)))
+    assert all(share == pytest.approx(quotas[source] / 860) for _, source, share in found)
+    assert schedule.count() == docs.count()
+
+
+def test_quotas_are_met_in_blocks_and_for_the_null_source(spark):
+    docs = corpus(spark, hot=28, a=7, none=5).replace("none", None, "source")
+    result = mixed(docs, tempered_targets(docs), block_size=3)
+    assert Counter(row.source for row in result.collect()) == {"hot": 14, "a": 7, None: 5}
+
+
 @pytest.mark.parametrize("stretch_slots", [1, 7, 64])
 def test_stretches_join_up_to_the_schedule_of_the_whole_period(spark, stretch_slots):
     teams = [(0, 3, 4), (1, 211, 1), (2, 1, 17), (3, 59, 2), (4, 2, 5), (5, 13, 1), (6, 7, 3)]
