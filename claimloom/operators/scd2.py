@@ -100,16 +100,21 @@ def inferred_versions(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     holds the npi, because reports would merge equal names into one large prescriber.
     """
     year = F.col("reporting_year")
+    # Stored, or Spark may move the join below this aggregate, expecting a broadcast, and then sort
+    # every claim by npi when the dimension proves too large for one.
+    spans = materialize(
+        fact.groupBy("npi", "specialty", "state").agg(
+            F.min(year).alias("first_year"), F.max(year).alias("last_year")
+        )
+    )
     unknown = (
-        fact.groupBy("npi", "specialty", "state")
-        .agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"))
+        spans.join(dimension.select("npi").distinct(), "npi", "left_anti")
         .groupBy("npi")
         .agg(
             F.concat(F.lit("Unknown prescriber "), "npi").alias("provider_name"),
             greatest_row(["last_year"], ["specialty", "state"]).alias("last"),
             F.min("first_year").alias("first_year"),
         )
-        .join(dimension.select("npi").distinct(), "npi", "left_anti")
         .select("npi", "provider_name", "last.specialty", "last.state", "first_year")
     )
     new_year = F.make_date("first_year", F.lit(1), F.lit(1))

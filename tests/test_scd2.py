@@ -10,8 +10,9 @@ from claimloom.functions.dates import OPEN_END
 from claimloom.operators import history, scd2
 from claimloom.plans import providers
 from claimloom.queries.release import ENGINEER
+from claimloom.sources.extracts import CLAIM_HISTORY
 from claimloom.tables import DIM_PROVIDER, DIM_PROVIDER_FLAT
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, write_extract
 
 SEEDED, MERGED, MERGED_AGAIN = date(2026, 1, 1), date(2026, 1, 2), date(2026, 1, 3)
 
@@ -118,3 +119,31 @@ def test_a_strict_merge_settles_at_once(warehouse, seeded, source):
             results.append(tuples(tx.read(DIM_PROVIDER)))
     assert results[0] == results[1]
     assert sorted(row[1] for row in results[0] if row[-1]) == [1, 2, 3, 4, 5, 6, 8]
+
+
+def test_placeholders_are_found_without_joining_single_claims(
+    spark, tmp_path, seeded, written_plans
+):
+    # These claims are made up for the test. Only npi 1 has a version.
+    columns = ("npi", "specialty", "state", "reporting_year")
+    claims = [
+        *[(1, "Cardiology", "NY", 2025)] * 500,
+        *[(20, "Urology", "TX", 2023)] * 500,
+        (20, "Oncology", "CA", 2022),
+        (20, "Oncology", "CA", 2025),
+        (21, None, "WY", 2024),
+        (21, "Oncology", None, 2024),
+        (21, "Cardiology", "NY", 2024),
+        (None, "Urology", "NV", 2025),
+    ]
+    write_extract(tmp_path, CLAIM_HISTORY, (dict(zip(columns, claim)) for claim in claims))
+
+    inferred = scd2.inferred_versions(seeded, CLAIM_HISTORY.read(spark, str(tmp_path)))
+
+    assert tuples(inferred) == [
+        (10, None, None, "Urology", "NV", date(2025, 1, 1), OPEN_END, True),
+        (11, 20, "Unknown prescriber 20", "Oncology", "CA", date(2022, 1, 1), OPEN_END, True),
+        (12, 21, "Unknown prescriber 21", "Oncology", None, date(2024, 1, 1), OPEN_END, True),
+    ]
+    (over_claims,) = [plan for plan in written_plans if CLAIM_HISTORY.name in plan]
+    assert "partial_min" in over_claims and "Join" not in over_claims
