@@ -2,6 +2,10 @@
 
 Each one sums the fact by its foreign key before it meets a dimension, so a prescriber or drug
 with a huge share of the claims enters the join as a few rows.
+
+The reports behind the views also take the fact as a list of disjoint parts, oldest first, and add
+each part to the sums of those before it. Spark computes equal sums once per statement, so reports
+that are read together share the work on the first parts that they have in common.
 """
 
 from __future__ import annotations
@@ -20,14 +24,16 @@ from claimloom.functions.numbers import (
     to_dollars,
 )
 from claimloom.operators.joins import lookup
-from claimloom.operators.ordering import top_ranks
+from claimloom.operators.ordering import summed_per_key, top_ranks
 from claimloom.operators.star import is_generic
 
 TOP_RANKS = 10
 
+Fact = DataFrame | list[DataFrame]
+
 
 def top_prescribers_by_state(
-    fact: DataFrame, providers: DataFrame, ranks: int = TOP_RANKS, *, by_npi: bool = False
+    fact: Fact, providers: DataFrame, ranks: int = TOP_RANKS, *, by_npi: bool = False
 ) -> DataFrame:
     """The first ranks by spend in each state; equal spend shares a rank.
 
@@ -35,7 +41,7 @@ def top_prescribers_by_state(
     Namesakes of one state and specialty merge unless ``by_npi``.
     """
     identity = ["state", *(["npi"] if by_npi else []), "provider_name", "specialty"]
-    spend = fact.groupBy("npi").agg(F.sum(to_cents("total_drug_cost")).alias("cents"))
+    spend = _sums(fact, ["npi"], to_cents("total_drug_cost").alias("cents"))
     groups = (
         lookup(providers.select("npi", "state", "provider_name", "specialty"), spend, ["npi"])
         .groupBy(*identity)
@@ -59,12 +65,11 @@ def rank_overflow(top_prescribers: DataFrame, ranks: int = TOP_RANKS) -> DataFra
     )
 
 
-def specialty_brand_ratios(fact: DataFrame, drugs: DataFrame) -> DataFrame:
+def specialty_brand_ratios(fact: Fact, drugs: DataFrame) -> DataFrame:
     """Per specialty, its brand and generic claims and the brands' share of them."""
     brand, generic = F.col("brand_claims"), F.col("generic_claims")
     return (
-        fact.groupBy("specialty", "drug_key")
-        .agg(F.sum("claim_count").alias("claims"))
+        _claim_sums(fact, ["specialty", "drug_key"])
         .join(drugs.select("drug_key", is_generic().alias("generic")), "drug_key")
         .groupBy("specialty")
         .agg(
@@ -82,9 +87,7 @@ def top_brand_specialties(ratios: DataFrame, size: int = 15, low_volume: int = 1
     return _first_page(busy, order, size)
 
 
-def yoy_drug_volume(
-    fact: DataFrame, drugs: DataFrame, *, consecutive_only: bool = False
-) -> DataFrame:
+def yoy_drug_volume(fact: Fact, drugs: DataFrame, *, consecutive_only: bool = False) -> DataFrame:
     """Per drug name and year, its claims and their change since its previous year with claims.
 
     With ``consecutive_only`` a year that follows a gap is compared with nothing.
@@ -96,8 +99,7 @@ def yoy_drug_volume(
         previous = F.when(follows, previous)
     base = F.col("previous_year_claims")
     return (
-        fact.groupBy("drug_key", "reporting_year")
-        .agg(F.sum("claim_count").alias("claims"))
+        _claim_sums(fact, ["drug_key", "reporting_year"])
         .join(drugs.select("drug_key", "drug_name"), "drug_key")
         .groupBy("drug_name", "reporting_year")
         .agg(F.sum("claims").alias("total_claims"))
@@ -161,6 +163,22 @@ def before_and_after(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def _sums(fact: Fact, keys: Sequence[str], value: Column) -> DataFrame:
+    """One row per key, with the sum of ``value`` over the whole fact."""
+    first, *later = fact if isinstance(fact, list) else [fact]
+    sums = summed_per_key(first.select(*keys, value), keys)
+    for part in later:
+        sums = summed_per_key(sums.unionByName(part.select(*keys, value)), keys)
+    return sums
+
+
+def _claim_sums(fact: Fact, keys: Sequence[str]) -> DataFrame:
+    """The ``claims`` by ``keys``, or of parts by finer keys that serve both reports on claims."""
+    if isinstance(fact, list):
+        keys = ["specialty", "drug_key", "reporting_year"]
+    return _sums(fact, keys, F.col("claim_count").alias("claims"))
+
+
 def _first_page(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
     """The first ``size`` rows with a ``row_no``. The window sees only the rows of the page."""
     row_no = F.row_number().over(Window.orderBy(*order))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import quality, reports, scd2
-from claimloom.sources.warehouse import COMMIT_LISTENERS, Warehouse
+from claimloom.sources.warehouse import COMMIT_LISTENERS, Snapshot, Warehouse
 from claimloom.tables import ALL_TABLES, DIM_DRUG, DIM_PROVIDER, DQ_RESULTS, FCT_CLAIMS, Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ class View:
     definition: Callable[..., DataFrame]
 
 
-def _top_current_prescribers(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+def _top_current_prescribers(fact: reports.Fact, dimension: DataFrame) -> DataFrame:
     return reports.top_prescribers_by_state(fact, scd2.current(dimension))
 
 
@@ -49,6 +49,7 @@ class _Offer:
     view: View
     root: str
     role: str | None
+    read_together: bool
     shown: list | None = None
 
 
@@ -61,30 +62,43 @@ def register_views(warehouse: Warehouse, role: str | None = None) -> None:
     offer_views(warehouse, [*plain, *ALL_VIEWS], role)
 
 
-def offer_views(warehouse: Warehouse, views: Sequence[View], role: str | None = None) -> None:
+def offer_views(
+    warehouse: Warehouse,
+    views: Sequence[View],
+    role: str | None = None,
+    *,
+    read_together: bool = False,
+) -> None:
     """Name some views in the warehouse's session, and keep them true to its newest commit.
 
     The views are the same for every role; they are built on the tables as ``role`` sees them. They
     follow the commits of this process by themselves, and those of others on :func:`refresh_views`.
     A name exists while its tables do, so none keeps an earlier role's rights.
+
+    ``read_together`` suits statements that hold several standing reports, or the same ones from
+    before and after a commit: they then share their sums of the fact. A report that is read alone
+    is cheaper without it.
     """
     root = warehouse.root.qualified()
     offered = _offers.setdefault(warehouse.spark, {})
-    offered.update({view.name: _Offer(view, root, role) for view in views})
+    for view in views:
+        offered[view.name] = _Offer(view, root, role, read_together and view in ALL_VIEWS)
     COMMIT_LISTENERS.add(_follow_commit)
     refresh_views(warehouse)
 
 
 def refresh_views(warehouse: Warehouse) -> None:
     """Bind the session's views of this warehouse to its newest commit, where that changed them."""
-    root, snapshot = warehouse.root.qualified(), warehouse.snapshot()
-    offered, read = _offers.get(warehouse.spark, {}), cache(snapshot.read_as)
+    root = warehouse.root.qualified()
+    # Spark takes two scans for the same only if their paths are spelled alike.
+    snapshot = Warehouse(warehouse.spark, root).snapshot()
+    offered, read = _offers.get(warehouse.spark, {}), cache(partial(_read, snapshot))
     for name, offer in list(offered.items()):
         state = [snapshot.state_of(table) for table in offer.view.inputs]
         if offer.root != root or offer.shown == state:
             continue
         if all(map(snapshot.has, offer.view.inputs)):
-            tables = (read(table, offer.role) for table in offer.view.inputs)
+            tables = (read(table, offer.role, offer.read_together) for table in offer.view.inputs)
             offer.view.definition(*tables).createOrReplaceTempView(name)
         else:
             warehouse.spark.catalog.dropTempView(name)
@@ -97,6 +111,14 @@ def open_view(warehouse: Warehouse, view: View, role: str | None = None) -> Data
     return warehouse.spark.table(view.name)
 
 
+def _read(
+    snapshot: Snapshot, table: Table, role: str | None, split_fact: bool
+) -> DataFrame | list[DataFrame]:
+    if split_fact and table is FCT_CLAIMS:
+        return [part.read_as(table, role) for part in snapshot.split_by_write(table)]
+    return snapshot.read_as(table, role)
+
+
 def _follow_commit(written: Warehouse) -> None:
     """The commit stands whatever happens here, so views that cannot follow it are withdrawn."""
     root = written.root.qualified()

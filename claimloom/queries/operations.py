@@ -117,7 +117,8 @@ def live_views_across_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_dir, copy=_STAR, attach=[RAW_CLAIMS, DQ_LOG])
     readers = {ENGINEER: spark, ANALYST: sibling_session(spark)}
     for role, session in readers.items():
-        views.offer_views(Warehouse(session, warehouse.root.path), views.ALL_VIEWS, role)
+        seen = Warehouse(session, warehouse.root.path)
+        views.offer_views(seen, views.ALL_VIEWS, role, read_together=True)
     before = [_reading(readers, "before", name) for name in _READINGS]
     jobs.load_year(spark, replace(settings_for(warehouse), checked_at=RUN_TIME))
     after = [_reading(readers, "after", name) for name in _READINGS]

@@ -124,6 +124,22 @@ class Snapshot:
             {column: mask.seen_by(role, F.col(column)) for column, mask in masks.items()}
         )
 
+    def split_by_write(self, table: Table) -> list[Snapshot]:
+        """Snapshots, oldest first, that each hold what is left of one write to the table.
+
+        A write that a commit leaves alone is the same scan before and after that commit.
+        """
+        writes: dict[str, dict[str, str | None]] = {}
+        for folder, partition in self._folders(table).items():
+            writes.setdefault(folder.removesuffix(f"/{partition}"), {})[folder] = partition
+        # The rows of a table that combines its changes mean something only together.
+        if table.combine or not writes:
+            return [self]
+        return [
+            Snapshot(self.warehouse, self.version, self.entries | {f"table/{table.name}": folders})
+            for folders in writes.values()
+        ]
+
     def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The stored rows that were appended or rewritten after an ``earlier`` snapshot."""
         old = earlier._folders(table)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.sources.extracts import ALL_EXTRACTS, Extract
-from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS
+from claimloom.tables import RAW_CLAIMS, RELEASE_COLUMNS, Table
 
 HEADER = ",".join(RELEASE_COLUMNS)
 
@@ -155,6 +155,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame, table: Table) -> int:
+    """Run ``rows`` and count what the scans of a stored table hand on. Reused ones count once."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if "Scan" in node.nodeName() and f"/{table.name}/" in node.toString():
+            return node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        return sum(below(children.apply(index)) for index in range(children.size()))
+
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows.collect()
+        return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

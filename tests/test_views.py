@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+
 from claimloom.functions.masking import NAME_MASK
 from claimloom.plans import views
+from claimloom.queries.operations import live_views_across_commit
+from claimloom.queries.operations_sql import VIEW_TOTALS_AROUND_YEAR_LOAD
 from claimloom.session import sibling_session
 from claimloom.sources.warehouse import Warehouse
 from claimloom.tables import DIM_DRUG, DIM_PROVIDER, DQ_RESULTS, FCT_CLAIMS
 from tests.handwritten import claim, version
-from tests.support import frame, tuples, utc
+from tests.support import assert_matches_sql, frame, raw_row, rows_scanned, tuples, utc
 
 
 def log_result(warehouse: Warehouse, day: int, status: str) -> None:
@@ -72,3 +76,41 @@ def test_a_view_that_cannot_follow_is_withdrawn_and_the_commit_stands(spark, war
     views.offer_views(warehouse, [views.View("only_result", (DQ_RESULTS,), only_result)])
     log_result(warehouse, 2, "FAIL")
     assert warehouse.read(DQ_RESULTS).count() == 2 and not spark.catalog.tableExists("only_result")
+
+
+def test_views_around_a_commit_read_each_claim_once_for_spend_and_once_for_volume(ask, tmp_path):
+    totals = ask(
+        live_views_across_commit,
+        claim_history=[claim(year=2024 + number % 2) for number in range(50)],
+        raw_claims=[raw_row()] * 3,
+        provider_versions=[version(1)],
+        drug_catalog=[(1, "ZORVAX", "ZORVASTATIN")],
+    )
+    assert rows_scanned(totals, FCT_CLAIMS) == 2 * (50 + 3)
+    assert_matches_sql(totals, VIEW_TOTALS_AROUND_YEAR_LOAD, str(tmp_path))
+
+
+@pytest.mark.parametrize("change", ["replace a year", "mask a column", "empty the fact"])
+def test_views_that_are_read_together_equal_the_plain_ones(spark, warehouse, no_broadcast, change):
+    odd = [claim(None), claim(drug=None), claim(drug=9), claim(2, specialty=None, claims=None)]
+    claims = [claim(cost=0.005, year=2024)] * 2 + [claim(2, -1, drug=2, year=2023), *odd]
+    providers = [version(1), version(2), version(3, 2, name=None, state=None), version(4, None)]
+    with warehouse.transaction() as tx:
+        tx.append(FCT_CLAIMS, frame(spark, FCT_CLAIMS.ddl, claims))
+        tx.append(FCT_CLAIMS, frame(spark, FCT_CLAIMS.ddl, claims[1:]))
+        tx.append(DIM_DRUG, frame(spark, DIM_DRUG.ddl, [(1, "A", "A"), (1, "A", "X"), (2, None)]))
+        tx.append(DIM_PROVIDER, frame(spark, DIM_PROVIDER.ddl, providers))
+    together = Warehouse(sibling_session(spark), warehouse.root.path)
+    views.offer_views(warehouse, views.ALL_VIEWS)
+    views.offer_views(together, views.ALL_VIEWS, read_together=True)
+
+    with warehouse.transaction() as tx:
+        if change == "replace a year":
+            tx.replace_partitions(FCT_CLAIMS, [2023], frame(spark, FCT_CLAIMS.ddl, claims[2:3]))
+        elif change == "mask a column":
+            tx.bind_mask(FCT_CLAIMS, "specialty", NAME_MASK)
+        else:
+            tx.truncate(FCT_CLAIMS)
+
+    for view in (views.TOP_PRESCRIBERS, views.BRAND_RATIOS, views.YOY_DRUG_VOLUME):
+        assert shown(together.spark, view, "*") == shown(spark, view, "*")
