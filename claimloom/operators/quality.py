@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,26 +59,39 @@ class Check:
             F.when(self.tolerance(checked, failed), PASS).otherwise(self.on_breach).alias("status"),
         )
 
-    def count_failures(self, rows: DataFrame, fails: Column) -> DataFrame:
-        """Check each row. An empty table proves nothing, so it breaches the check."""
-        failed = F.sum(F.when(fails, 1).otherwise(0))
-        return self._judge(rows.agg(F.count("*").alias("checked"), failed.alias("failed")))
+    def count_failures(
+        self, rows: DataFrame, fails: Column, *, counted_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Check each row. An empty table proves nothing, so it breaches the check.
+
+        If the same rows can be ``counted_in`` a source that knows its size, ``fails`` becomes a
+        filter, so that stored files skip the pages whose statistics rule out a failure.
+        """
+        if counted_in is None:
+            failed = F.sum(F.when(fails, 1).otherwise(0))
+            return self._judge(rows.agg(F.count("*").alias("checked"), failed.alias("failed")))
+        counts = _sizes(checked=counted_in, found=rows.where(fails))
+        failed = F.when(F.col("checked") > 0, F.col("found"))
+        return self._judge(counts.withColumn("failed", failed))
 
     def reconcile(self, source: DataFrame, target: DataFrame) -> DataFrame:
         """Check that ``target`` has as many rows as ``source``."""
-        counts = source.agg(F.count("*").alias("source_rows")).unionByName(
-            target.agg(F.count("*").alias("target_rows")), allowMissingColumns=True
-        )
-        before, after = F.sum("source_rows"), F.sum("target_rows")
-        return self._judge(
-            counts.agg(before.alias("checked"), F.abs(before - after).alias("failed"))
-        )
+        counts = _sizes(checked=source, kept=target)
+        return self._judge(counts.withColumn("failed", F.abs(F.col("checked") - F.col("kept"))))
 
     def _judge(self, counts: DataFrame) -> DataFrame:
         result = self.result(F.col("checked"), F.col("failed"))
         return counts.select(result.alias("result")).select("result.*")
 
 
+def _sizes(**tables: DataFrame) -> DataFrame:
+    """One row with the number of rows of each table, under its name."""
+    counts = (rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    # A count that is taken from footers is null if the files are all empty.
+    return together.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tables))
+
+
 # The standing checks of a load, with their layers and tolerances.
 NULL_NPI = Check("null_npi_rate", "staging", below_percent(1))
 NEGATIVE_COST = Check("negative_drug_cost", "fact", below_count(1))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import utc_now
 from claimloom.operators.quality import NEGATIVE_COST, NULL_NPI, ROW_RECONCILIATION, arrival_results
-from claimloom.sources.warehouse import Transaction
+from claimloom.sources.warehouse import Snapshot, Transaction
 from claimloom.tables import DQ_RESULTS, FCT_CLAIMS, RAW_CLAIMS, STG_CLAIMS, STG_PRESCRIBERS
 
 
@@ -29,12 +29,20 @@ def log_all_checks(tx: Transaction, at: datetime | None = None) -> DataFrame:
     """Check the staged npis, the costs in the fact and the row counts.
 
     A layer that was never built is checked as an empty one, so it does not stop the others.
+    The claim tables are counted by their files' footers, and of the fact only the pages that can
+    hold a negative cost are read.
     """
+    footers = tx.for_counting()
     return log_results(
         tx,
         NULL_NPI.count_failures(tx.read_or_empty(STG_PRESCRIBERS), F.col("npi").isNull()),
-        NEGATIVE_COST.count_failures(tx.read_or_empty(FCT_CLAIMS), F.col("total_drug_cost") < 0),
-        _reconciliation(tx),
+        NEGATIVE_COST.count_failures(
+            tx.read_or_empty(FCT_CLAIMS),
+            # The same as < 0, but Parquet records a least cost of 0 as -0.0 and ranks it below 0.
+            F.col("total_drug_cost") < -0.0,
+            counted_in=footers.read_or_empty(FCT_CLAIMS),
+        ),
+        _reconciliation(footers),
         at=at,
     )
 
@@ -51,5 +59,5 @@ def reset_log(tx: Transaction) -> None:
     tx.truncate(DQ_RESULTS)
 
 
-def _reconciliation(tx: Transaction) -> DataFrame:
-    return ROW_RECONCILIATION.reconcile(tx.read(RAW_CLAIMS), tx.read_or_empty(STG_CLAIMS))
+def _reconciliation(stored: Snapshot) -> DataFrame:
+    return ROW_RECONCILIATION.reconcile(stored.read(RAW_CLAIMS), stored.read_or_empty(STG_CLAIMS))

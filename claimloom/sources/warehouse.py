@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.masking import NAME_MASK, Mask
+from claimloom.session import sibling_session
 from claimloom.sources import layout
 from claimloom.sources.files import Location, OwnFolder
 from claimloom.tables import ALL_TABLES, Table
@@ -35,6 +36,12 @@ COMMIT_LISTENERS: set[Callable[[Warehouse], None]] = set()
 # This many appended folders are merged into one, and this many merged ones again.
 _FOLDERS_PER_MERGE = 8
 
+# Only Spark's second Parquet source can answer an aggregate from the footers of the files.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class MissingTable(LookupError):
     """The warehouse does not hold the table."""
@@ -124,6 +131,11 @@ class Snapshot:
             {column: mask.seen_by(role, F.col(column)) for column, mask in masks.items()}
         )
 
+    def for_counting(self) -> Snapshot:
+        """The same tables, read so that counting a whole one opens only its files' footers."""
+        session = sibling_session(self.spark, _FOOTER_COUNTS)
+        return Snapshot(Warehouse(session, self.warehouse.root.path), self.version, self.entries)
+
     def split_by_write(self, table: Table) -> list[Snapshot]:
         """Snapshots, oldest first, that each hold what is left of one write to the table.
 
