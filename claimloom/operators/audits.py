@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import sum_where, to_cents, to_dollars
@@ -151,25 +151,28 @@ def fact_duplicates(fact: DataFrame) -> DataFrame:
 
 
 def release_diff(claims: DataFrame, old_fact: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Per npi, how many drugs the staged ``claims`` add to, keep or drop from ``old_fact``."""
-    names = fully_named(drugs).select("drug_key", *staging.DRUG_NAMES)
-    old = lookup(old_fact.select("npi", "drug_key"), names, ["drug_key"])
-    pair = ["npi", *staging.DRUG_NAMES]
-    sightings = old.select(*pair, F.lit(False).alias("is_new")).unionByName(
-        fully_named(claims).select(*pair, F.lit(True).alias("is_new"))
-    )
-    now, before = F.col("now"), F.col("before")
-    presence = (
-        F.when(~F.bool_or(before), "joined").when(~F.bool_or(now), "left").otherwise("stayed")
-    )
-    return (
-        sightings.groupBy(*pair)
-        .agg(F.bool_or("is_new").alias("now"), F.bool_or(~F.col("is_new")).alias("before"))
-        .groupBy("npi")
-        .agg(
-            presence.alias("presence"),
-            F.count_if(~before).alias("drugs_added"),
-            F.count_if(now & before).alias("drugs_kept"),
-            F.count_if(~now).alias("drugs_dropped"),
-        )
+    """Per npi, how many drugs the staged ``claims`` add to, keep or drop from ``old_fact``.
+
+    Each task gathers an npi's drugs into sets before the shuffle: known drugs by a number, and only
+    the others by name. However many claims an npi has, a set holds each drug at most once.
+    """
+    names = staging.DRUG_NAMES
+    # One number per pair of names, which may have several keys. The window sees only the catalog.
+    catalog = fully_named(drugs).withColumn("drug_no", F.dense_rank().over(Window.orderBy(*names)))
+    by_key, by_name = catalog.select("drug_key", "drug_no"), catalog.select(*names, "drug_no")
+    old = lookup(old_fact.select("npi", "drug_key"), by_key, ["drug_key"])
+    new = lookup(fully_named(claims).select("npi", *names), by_name.distinct(), names, "left")
+    numbers = F.collect_set("drug_no")
+    unknown = F.collect_set(F.when(F.col("drug_no").isNull(), F.struct(*names)))
+    new_sets = new.groupBy("npi").agg(numbers.alias("now"), F.size(unknown).alias("unknown"))
+    sets = new_sets.join(old.groupBy("npi").agg(numbers.alias("before")), "npi", "full")
+    now = F.zeroifnull(F.array_size("now") + F.col("unknown"))
+    before = F.zeroifnull(F.array_size("before"))
+    kept = F.zeroifnull(F.array_size(F.array_intersect("now", "before"))).cast("bigint")
+    return sets.select(
+        "npi",
+        F.when(before == 0, "joined").when(now == 0, "left").otherwise("stayed").alias("presence"),
+        (now - kept).alias("drugs_added"),
+        kept.alias("drugs_kept"),
+        (before - kept).alias("drugs_dropped"),
     )

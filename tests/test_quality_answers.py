@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
+import pytest
+
 from claimloom.queries import disclosure, quality
 from tests.handwritten import claim
-from tests.support import raw_row, tuples, utc
+from tests.support import NO_BROADCAST, configured, physical_plan, raw_row, tuples, utc
 
 
 def test_a_run_with_any_bad_row_extends_a_streak_until_a_clean_run(ask):
@@ -70,6 +73,30 @@ def test_a_release_is_compared_with_the_named_drugs_of_the_last_year(ask):
     ]
 
 
+def test_a_release_and_the_last_year_are_each_shuffled_once_as_sets_per_npi(ask):
+    drugs = [(1, "A", "X")]
+    changes = ask(
+        quality.release_diff, raw_claims=[raw_row()], claim_history=[claim()], drug_catalog=drugs
+    )
+    plan = re.sub(r"#\d+L?", "", physical_plan(changes))
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == ["npi", "npi"]
+    assert plan.count("partial_collect_set(drug_no") == 2
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_release_is_compared_by_names_despite_null_and_repeated_keys(spark, ask, settings):
+    drugs = [(1, "A", "X"), (1, "A", "X"), (1, "B", "X"), (None, "C", "X"), (2, "", "")]
+    old = [claim(1), claim(1), claim(1, drug=None), claim(None, drug=2), claim(2, drug=None)]
+    new = [("A", "X"), ("C", "X"), ("D", "EF"), ("DE", "F"), ("DE", "F"), (" ", "X")]
+    raw = [raw_row(prscrbr_npi="1", brnd_name=brand, gnrc_name=name) for brand, name in new]
+    raw.append(raw_row(prscrbr_npi=None))
+    with configured(spark, settings):
+        assert tuples(ask(quality.release_diff)) == []
+        assert tuples(ask(quality.release_diff, raw_claims=raw)) == [(1, "joined", 4, 0, 0)]
+        changes = ask(quality.release_diff, raw_claims=raw, claim_history=old, drug_catalog=drugs)
+        assert tuples(changes) == [(None, "left", 0, 0, 1), (1, "stayed", 3, 1, 1)]
+
+
 def test_only_a_star_widens_the_bounds(ask):
     raw = [raw_row(gnrc_name=None, tot_benes=value) for value in ("12", "*", " * ", "**", None)]
     assert tuples(ask(disclosure.suppression_bounds, raw_claims=raw)) == [
