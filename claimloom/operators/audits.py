release_diff: shuffle one set of drugs per prescriber, in less memory

Symptom: Comparing a release with last year shuffled 69 MB for 72 MB of input; gathering drugs into sets (60d2fb6) cut that, but needed a 51 MB task even for small tables.
Evidence: Every pair of prescriber and drug crossed the shuffle with both drug names; the 51 MB came from making the already sorted catalog distinct with a hash aggregate.
Fix: Keep the sets of drug numbers, and take each pair of names from its first row in the sorted catalog instead of aggregating.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 278 -> 178 s, shuffle 0.73 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 71 MB; at 6 GB of input CPU 768 -> 391 s, shuffle 4.72 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; with hot keys, at 1 GB of input CPU 284 -> 229 s, shuffle 0.58 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 71 MB.

@@ -158,10 +158,15 @@ def release_diff(claims: DataFrame, old_fact: DataFrame, drugs: DataFrame) -> Da
     """
     names = staging.DRUG_NAMES
     # One number per pair of names, which may have several keys. The window sees only the catalog.
-    catalog = fully_named(drugs).withColumn("drug_no", F.dense_rank().over(Window.orderBy(*names)))
-    by_key, by_name = catalog.select("drug_key", "drug_no"), catalog.select(*names, "drug_no")
+    in_order = Window.orderBy(*names)
+    catalog = fully_named(drugs).withColumns(
+        {"drug_no": F.rank().over(in_order), "row_no": F.row_number().over(in_order)}
+    )
+    by_key = catalog.select("drug_key", "drug_no")
+    first_of_pair = F.col("row_no") == F.col("drug_no")
+    by_name = catalog.where(first_of_pair).select(*names, "drug_no")
     old = lookup(old_fact.select("npi", "drug_key"), by_key, ["drug_key"])
-    new = lookup(fully_named(claims).select("npi", *names), by_name.distinct(), names, "left")
+    new = lookup(fully_named(claims).select("npi", *names), by_name, names, "left")
     numbers = F.collect_set("drug_no")
     unknown = F.collect_set(F.when(F.col("drug_no").isNull(), F.struct(*names)))
     new_sets = new.groupBy("npi").agg(numbers.alias("now"), F.size(unknown).alias("unknown"))

@@ -83,6 +83,15 @@ def test_a_release_and_the_last_year_are_each_shuffled_once_as_sets_per_npi(ask)
     assert plan.count("partial_collect_set(drug_no") == 2
 
 
+def test_a_release_meets_each_pair_of_names_once_without_aggregating_the_catalog(ask):
+    drugs = [(1, "A", "X"), (2, "A", "X"), (None, "A", "X"), (3, "B", "X"), (3, "B", "X")]
+    old = [claim(1, drug=key) for key in (1, 2, 3, 3)]
+    raw = [raw_row(prscrbr_npi="1", brnd_name="A", gnrc_name=name) for name in ("X", "X", None)]
+    changes = ask(quality.release_diff, raw_claims=raw, claim_history=old, drug_catalog=drugs)
+    assert "HashAggregate(keys=[drug_name" not in physical_plan(changes)
+    assert tuples(changes) == [(1, "stayed", 0, 1, 1)]
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 def test_a_release_is_compared_by_names_despite_null_and_repeated_keys(spark, ask, settings):
     drugs = [(1, "A", "X"), (1, "A", "X"), (1, "B", "X"), (None, "C", "X"), (2, "", "")]
